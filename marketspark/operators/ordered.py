@@ -5,7 +5,7 @@ about equal size, each range is scanned on its own, and what the earlier ranges
 carried in afterwards.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +20,14 @@ _RANGE = "_range"
 def scan(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[ColumnOrName],
+    order: Sequence[str],
     *,
+    descending: bool = False,
     running: Mapping[str, ColumnOrName] | None = None,
     totals: Mapping[str, ColumnOrName] | None = None,
     previous: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Add columns that depend on a row's place in its group, in ascending ``order``.
+    """Add columns that depend on a row's place in its group, sorted by ``order``.
 
     Each mapping goes from the name of a new column to its input: ``running`` sums the input up to
     and including the row, ``totals`` sums it over the whole group, and ``previous`` takes it from
@@ -35,13 +36,14 @@ def scan(
     """
     running, totals, previous = running or {}, totals or {}, previous or {}
     piece = [*group, _RANGE]
+    sort_keys = [F.desc(name) if descending else F.asc(name) for name in order]
     # Range boundaries come from a sample. Storing the rows makes both readers see the same ones.
     ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id())
+        rows.repartitionByRange(*group, *sort_keys).withColumn(_RANGE, F.spark_partition_id())
     )
 
     whole_piece = Window.partitionBy(*piece)
-    in_order = whole_piece.orderBy(*order)
+    in_order = whole_piece.orderBy(*sort_keys)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns(
         {name: F.sum(value).over(so_far) for name, value in running.items()}
@@ -49,20 +51,29 @@ def scan(
         | {name: F.lag(_boxed(value)).over(in_order) for name, value in previous.items()}
     )
 
-    carries = _carries(ranged, group, order, running, totals, previous)
-    sums = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in [*running, *totals]}
-    lags = {name: F.coalesce(name, f"_carry.{name}")["value"] for name in previous}
+    summed = {**running, **totals}
+    last_by = F.min_by if descending else F.max_by
+    pieces = ranged.groupBy(*piece).agg(
+        *[total(value).alias(name) for name, value in summed.items()],
+        *[last_by(_boxed(value), F.struct(*order)).alias(name) for name, value in previous.items()],
+    )
+    carries = _carries(pieces, group, running, totals, previous)
     joined = join_nulls_equal(local, F.broadcast(carries), piece, "left")
+    sums = {name: F.zeroifnull(name) + F.zeroifnull(f"_carry.{name}") for name in summed}
+    lags = {name: F.coalesce(name, f"_carry.{name}")["value"] for name in previous}
     return joined.withColumns(sums | lags).drop(_RANGE, "_carry")
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_positions(
+    rows: DataFrame, group: Sequence[str], value: str, copies: str | None = None
+) -> DataFrame:
     """One row per group and distinct non-null value, with its place among the group's values.
 
     ``n_below`` counts the rows with a smaller value, ``n_equal`` those with this value, and
-    ``n_values`` all rows of the group that have a value.
+    ``n_values`` all rows of the group that have a value. A row counts ``copies`` times, if given.
     """
-    counts = rows.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("n_equal"))
+    n_equal = (F.sum(copies) if copies else F.count("*")).alias("n_equal")
+    counts = rows.dropna(subset=[value]).groupBy(*group, value).agg(n_equal)
     placed = scan(
         counts, group, [value], running={"n_up_to": "n_equal"}, totals={"n_values": "n_equal"}
     )
@@ -101,22 +112,17 @@ def spread(label: str, value: str, labels: Sequence[str]) -> list[Column]:
 
 
 def _carries(
-    ranged: DataFrame,
+    pieces: DataFrame,
     group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    running: Mapping[str, ColumnOrName],
-    totals: Mapping[str, ColumnOrName],
-    previous: Mapping[str, ColumnOrName],
+    running: Iterable[str],
+    totals: Iterable[str],
+    previous: Iterable[str],
 ) -> DataFrame:
     """What each piece of a group needs to know about the group's pieces in other ranges.
 
     A boundary cuts at most one group, so there are fewer than two rows per range, however large
     the table is.
     """
-    pieces = ranged.groupBy(*group, _RANGE).agg(
-        *named(**{name: total(value) for name, value in {**running, **totals}.items()}),
-        *[F.max_by(_boxed(value), F.struct(*order)).alias(name) for name, value in previous.items()],
-    )
     in_order = Window.partitionBy(*group).orderBy(_RANGE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,10 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marketspark.plans import queries as plan_queries
+from marketspark.reports import queries as report_queries
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plan_queries,)
+    for module in (plan_queries, report_queries)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketspark.sources.files import escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,18 @@ def default_output_folder(spark: SparkSession, data_dir: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage.
 
-    This is for costly results that are read more than once, and for the steps of a loop.
+    This is for costly results that are read more than once.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the steps of a loop.
+
+    A checkpoint keeps the size estimate of its plan, which every join multiplies until planning
+    itself stalls. A written table is planned by its real size.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
