@@ -9,10 +9,7 @@ from pyspark.sql.types import NumericType
 from marketspark.functions.values import total
 from marketspark.operators.joins import stack
 from marketspark.operators.ordered import column_medians
-from marketspark.plans import products
-from marketspark.sources.catalog import Marketplace
 from marketspark.sources.workspace import materialize
-from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 Aggregate = Callable[[str], Column]
 
@@ -32,32 +29,26 @@ AGGREGATES = (*_FOLDS, "median", "nunique")
 _DISTINCT_DECIMALS = 6
 
 
-def summary(
-    market: Marketplace, aggregate: str | Aggregate = "mean", tariff: Tariff = STANDARD_TARIFF
-) -> DataFrame:
+def summary(product_economics: DataFrame, aggregate: str | Aggregate = "mean") -> DataFrame:
     """Per category, one aggregate of every numeric product column; ``quantity`` is always summed.
 
     ``aggregate`` is one of ``AGGREGATES``, or a function from a column name to a Spark aggregate.
     """
-    return _summarise(_categorised_products(market, [aggregate], tariff), aggregate)
+    return _summarise(_categorised(product_economics, [aggregate]), aggregate)
 
 
-def summaries(
-    market: Marketplace, aggregates: Sequence[str], tariff: Tariff = STANDARD_TARIFF
-) -> DataFrame:
+def summaries(product_economics: DataFrame, aggregates: Sequence[str]) -> DataFrame:
     """The ``summary`` for several named aggregates, told apart by the column ``agg``."""
-    rows = _categorised_products(market, aggregates, tariff)
+    rows = _categorised(product_economics, aggregates)
     labelled = stack(_summarise(rows, name).withColumn("agg", F.lit(name)) for name in aggregates)
     return labelled.select("category", "agg", *_numeric_columns(rows))
 
 
-def _categorised_products(
-    market: Marketplace, aggregates: Sequence[str | Aggregate], tariff: Tariff
-) -> DataFrame:
+def _categorised(products: DataFrame, aggregates: Sequence[str | Aggregate]) -> DataFrame:
     for aggregate in aggregates:
         if not callable(aggregate) and aggregate not in AGGREGATES:
-            raise ValueError(f"unknown aggregate {aggregate!r}; choose from {', '.join(AGGREGATES)}")
-    rows = products.economics(market, tariff).where(F.col("category").isNotNull())
+            raise ValueError(f"unknown aggregate {aggregate!r}; choose from {AGGREGATES}")
+    rows = products.where(F.col("category").isNotNull())
     read_once = len(aggregates) == 1 and aggregates[0] not in ("median", "nunique")
     return rows if read_once else materialize(rows)
 

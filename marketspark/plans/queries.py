@@ -145,7 +145,7 @@ def category_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the mean product and the units sold of each category."""
-    rows = categories.summary(Marketplace.from_parquet(spark, data_dir))
+    rows = categories.summary(products.economics(Marketplace.from_parquet(spark, data_dir)))
     return publish(rows, "category_summary", data_dir, output_dir)
 
 
@@ -153,7 +153,8 @@ def category_summary_median(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the median product and the units sold of each category."""
-    rows = categories.summary(Marketplace.from_parquet(spark, data_dir), "median")
+    economics = products.economics(Marketplace.from_parquet(spark, data_dir))
+    rows = categories.summary(economics, "median")
     return publish(rows, "category_summary_median", data_dir, output_dir)
 
 
@@ -163,7 +164,8 @@ def category_summary_aggregates(
     aggregates: Sequence[str] = ("sum", "min", "max", "std", "var", "count", "nunique"),
 ) -> DataFrame:
     """Totals, extremes, spread and counts of the products of each category."""
-    return categories.summaries(Marketplace.from_parquet(spark, data_dir), aggregates)
+    economics = products.economics(Marketplace.from_parquet(spark, data_dir))
+    return categories.summaries(economics, aggregates)
 
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:

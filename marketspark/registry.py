@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketspark.jobs import queries as job_queries
 from marketspark.plans import queries as plan_queries
 from marketspark.reports import queries as report_queries
+from marketspark.streaming import queries as stream_queries
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plan_queries, report_queries)
+    for module in (plan_queries, report_queries, job_queries, stream_queries)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

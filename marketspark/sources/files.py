@@ -1,9 +1,19 @@
 """File names and headers on whichever file system Spark reads from: local, HDFS or object store."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How many calls to the file system are in flight at once when many files are concerned.
+FILE_THREADS = 16
+
+
+class FileInfo(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path."""
@@ -27,10 +37,13 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted paths of the files, not folders, that match a glob pattern."""
-        entries = self._system.globStatus(self._path(pattern)) or []
-        return sorted(entry.getPath().toString() for entry in entries if entry.isFile())
+    def matching(self, pattern: str) -> list[FileInfo]:
+        """The files, not folders, that match a glob pattern, sorted by path."""
+        return sorted(
+            FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
+            for entry in self._system.globStatus(self._path(pattern)) or []
+            if entry.isFile()
+        )
 
     def first_bytes(self, path: str, count: int) -> bytes:
         stream = self._system.open(self._path(path))

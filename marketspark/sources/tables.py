@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators.joins import join_nulls_equal
+from marketspark.operators.joins import join_nulls_equal, stack
 from marketspark.sources.files import Files, escape_glob
 from marketspark.sources.workspace import default_output_folder
 
@@ -32,8 +32,8 @@ class _Version(NamedTuple):
 class Table:
     """A table that is replaced whole or appended to, by one writer at a time.
 
-    A write may carry a label, such as the number of a batch. A second write with the same label
-    is skipped, which makes it safe to replay the batch.
+    A write may carry a label, such as the number of a batch. An addition under a label that was
+    already written is skipped, which makes it safe to replay the batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,8 +44,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._current())
 
-    def has_label(self, label: str) -> bool:
-        return any(v.label == label and self._is_complete(v) for v in self._versions())
+    def last_label(self) -> str | None:
+        """The label of the latest finished write, if it has one."""
+        current = self._current()
+        return current[-1].label if current else None
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now. All others in it may be cleaned up."""
@@ -54,22 +56,24 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self._current())
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, SNAPSHOT, label)
+    def replace(self, rows: DataFrame, label: str | None = None, **options: object) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. Options go to the writer."""
+        return self._write(rows, SNAPSHOT, label, **options)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(rows, INCREMENT, label)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, **options: object) -> DataFrame:
         versions = self._versions()
-        written = [v for v in versions if label and v.label == label and self._is_complete(v)]
-        if written:
-            return self._read(written)
+        if label and kind == INCREMENT:
+            written = [v for v in versions if v.label == label and self._is_complete(v)]
+            if written:
+                return self._read(written)
         number = versions[-1].number + 1 if versions else 1
         folder = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.options(**options).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
     def _read(self, versions: Sequence[_Version]) -> DataFrame:
@@ -111,13 +115,15 @@ class KeyedTable(Table):
     def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> None:
         """Insert or replace ``rows``, at most one per key; those that meet ``delete`` leave."""
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
-        current = self._current()
-        if not current:
-            self.replace(rows.where(~deleted), label)
-            return
-        self._write(rows.withColumn(_DELETED, deleted), INCREMENT, label)
-        if len(current) >= self.compact_after:
-            self.replace(self.read())
+        self._apply(rows.withColumn(_DELETED, deleted), label)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the only rows of some groups, given as distinct values of key columns."""
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if self.exists():
+            old = join_nulls_equal(self.read().select(*self.key), groups, groups.columns, "left_semi")
+            changes = stack([changes, old.withColumn(_DELETED, F.lit(True))])
+        self._apply(changes, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         raise TypeError("appending could repeat a key; use merge")
@@ -128,12 +134,23 @@ class KeyedTable(Table):
         if len(current) == 1:
             return snapshot
         changes = self._read(current[1:])
-        # Folder names begin with the version number, so the greatest path is the latest write.
-        latest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
+        # The latest folder wins, and within one folder a row wins over the deletion of its key.
+        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        precedence = F.struct(folder, ~F.col(_DELETED))
+        latest = F.max_by(F.struct(*changes.columns), precedence).alias("row")
         changed = changes.groupBy(*self.key).agg(latest).select("row.*")
         untouched = join_nulls_equal(snapshot, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changed.where(~F.col(_DELETED)).drop(_DELETED))
 
+    def _apply(self, changes: DataFrame, label: str | None) -> None:
+        current = self._current()
+        if not current:
+            self.replace(changes.where(~F.col(_DELETED)).drop(_DELETED), label)
+            return
+        self._write(changes, INCREMENT, label)
+        if len(current) >= self.compact_after:
+            self.replace(self.read())
+
 
 def publish(rows: DataFrame, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``name``, built from ``data_dir``, and return its rows as stored."""
