@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketspark.functions.values import ColumnOrName
+from marketspark.functions.values import ColumnOrName, is_finite
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -17,6 +17,10 @@ class Position(NamedTuple):
     lat: ColumnOrName
     lng: ColumnOrName
 
+    def is_known(self) -> Column:
+        """Whether both coordinates are finite numbers."""
+        return is_finite(self.lat) & is_finite(self.lng)
+
 
 def distance_km(origin: Position, destination: Position) -> Column:
     """Great-circle distance by the haversine formula; null if any coordinate is null."""

@@ -10,11 +10,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def verbatim(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def named(**expressions: ColumnOrName) -> list[Column]:
     """Expressions aliased by keyword, for ``select`` and ``agg``."""
     return [as_column(expression).alias(name) for name, expression in expressions.items()]
@@ -44,3 +39,9 @@ def is_finite(value: ColumnOrName) -> Column:
 def rounded_money(amount: ColumnOrName) -> Column:
     """An amount without the noise of floating-point sums, fit for comparing and ranking."""
     return F.round(amount, 4)
+
+
+def log_scale(amount: ColumnOrName) -> Column:
+    """``log(1 + amount)`` for a model's input, and 0 for any amount that is not a positive number."""
+    amount = as_column(amount)
+    return F.when((amount > 0) & is_finite(amount), F.log1p(amount)).otherwise(0.0)

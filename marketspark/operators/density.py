@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.values import is_finite, named, verbatim, weighted_mean
+from marketspark.functions.values import is_finite, named, weighted_mean
 from marketspark.operators.joins import lookup
 from marketspark.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def kernel_density(
     into their mean, so the work depends on the spread of the values and no longer on their number.
     With 64 bins, the error is far below 1% of a curve's peak.
     """
-    values = rows.select(*named(group=verbatim(dimension), value=verbatim(variable).cast("double")))
+    values = rows.select(*named(group=dimension, value=F.col(variable).cast("double")))
     usable = values.where(F.col("group").isNotNull() & is_finite("value"))
     counts = materialize(usable.groupBy("group", "value").agg(F.count("*").alias("weight")))
     grids = materialize(_grids(counts, grid_size))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
@@ -39,6 +39,18 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return linear.join(by_rank, ["variable_a", "variable_b"])
 
 
+def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with these columns scaled to mean 0 and sample deviation 1; a constant becomes 0."""
+
+    def scaled(moments: Row) -> Column:
+        if moments.min_value == moments.max_value:
+            return F.lit(0.0)
+        return (F.col(moments.variable) - moments.mean_value) / moments.std_value
+
+    summary = rows.agg(*map(_moments, columns)).first()
+    return rows.withColumns({moments.variable: scaled(moments) for moments in summary})
+
+
 def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*[F.col(column).cast("double") for column in columns])
 

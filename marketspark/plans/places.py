@@ -38,7 +38,8 @@ def centroids_of(market: Marketplace, role: str) -> DataFrame:
 
 def located(market: Marketplace, rows: DataFrame, role: str) -> DataFrame:
     """The rows whose seller or customer prefix has both coordinates, with these added."""
-    return lookup(rows, centroids_of(market, role).dropna(), f"{role}_zip_code_prefix")
+    centroids = centroids_of(market, role).where(Position(f"{role}_lat", f"{role}_lng").is_known())
+    return lookup(rows, centroids, f"{role}_zip_code_prefix")
 
 
 def with_customer(market: Marketplace, orders: DataFrame, *columns: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""All queries by name. A query is a public function of ``(spark, data_dir)`` in a queries module."""
+"""All queries by name: the public functions of ``(spark, data_dir)`` in the queries modules."""
 
 import inspect
 from collections.abc import Callable
@@ -6,15 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marketspark.jobs import queries as job_queries
+from marketspark.models import queries as model_queries
 from marketspark.plans import queries as plan_queries
 from marketspark.reports import queries as report_queries
 from marketspark.streaming import queries as stream_queries
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plan_queries, report_queries, job_queries, stream_queries)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
+    for module in (plan_queries, report_queries, model_queries, job_queries, stream_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,10 +1,10 @@
 """How close sellers are to customers, and how far the positions of zip prefixes can be trusted."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
-from marketspark.functions.values import is_finite, named
+from marketspark.functions.values import named
 from marketspark.operators.geometric_median import geometric_medians
 from marketspark.operators.joins import lookup
 from marketspark.operators.ordered import column_medians
@@ -27,7 +27,7 @@ _CENTRE = Position(lat="centre_lat", lng="centre_lng")
 def nearest_seller(market: Marketplace) -> DataFrame:
     """For each located prefix with customers, the nearest prefix with sellers, however far."""
     sites = _listings(market).groupBy(SELLER_ZIP).agg(F.count("*").alias("n_sellers"))
-    sites = materialize(_on_the_map(market, sites, "seller", SELLER_POSITION))
+    sites = materialize(places.located(market, sites, "seller"))
     pairs = nearest(_customer_areas(market), CUSTOMER_POSITION, sites, SELLER_POSITION, SELLER_ZIP)
     return pairs.select(CUSTOMER_ZIP, "n_customers", SELLER_ZIP, "distance_km", "n_sellers")
 
@@ -42,7 +42,7 @@ def sellers_in_range(market: Marketplace, radius_km: float = 25.0) -> DataFrame:
     chains = listings.groupBy("seller_id").agg((F.count("*") > 1).alias("is_chain"))
     listings = materialize(lookup(listings, chains, "seller_id"))
     sites = listings.groupBy(SELLER_ZIP).agg(F.count_if(~F.col("is_chain")).alias("n_single"))
-    sites = _on_the_map(market, sites, "seller", SELLER_POSITION)
+    sites = places.located(market, sites, "seller")
 
     areas = _customer_areas(market)
     pairs = pairs_within(areas, CUSTOMER_POSITION, sites, SELLER_POSITION, radius_km)
@@ -63,7 +63,7 @@ def sellers_in_range(market: Marketplace, radius_km: float = 25.0) -> DataFrame:
 
 def stray_points(market: Marketplace, beyond_km: float = 50.0) -> DataFrame:
     """The distinct sample points that lie far from the median position of their prefix."""
-    points = market.geolocation().where(F.col(ZIP).isNotNull() & _is_finite(SAMPLE_POINT))
+    points = market.geolocation().where(F.col(ZIP).isNotNull() & SAMPLE_POINT.is_known())
     centres = column_medians(points, [ZIP], SAMPLE_POINT).toDF(ZIP, *_CENTRE)
     return (
         lookup(points, centres, ZIP)
@@ -94,12 +94,4 @@ def _listings(market: Marketplace) -> DataFrame:
 
 def _customer_areas(market: Marketplace) -> DataFrame:
     areas = market.customers(CUSTOMER_ZIP).groupBy(CUSTOMER_ZIP).agg(F.count("*").alias("n_customers"))
-    return materialize(_on_the_map(market, areas, "customer", CUSTOMER_POSITION))
-
-
-def _on_the_map(market: Marketplace, rows: DataFrame, role: str, position: Position) -> DataFrame:
-    return places.located(market, rows, role).where(_is_finite(position))
-
-
-def _is_finite(position: Position) -> Column:
-    return is_finite(position.lat) & is_finite(position.lng)
+    return materialize(places.located(market, areas, "customer"))

@@ -52,6 +52,9 @@ class Files:
         finally:
             stream.close()
 
+    def touch(self, path: str) -> None:
+        self._system.createNewFile(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new name. An existing file is never replaced."""
         destination = self._path(target)
