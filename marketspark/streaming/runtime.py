@@ -6,6 +6,7 @@ under its old number, and the tables skip a batch number that they have already
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class LiveTable(NamedTuple):
@@ -64,7 +66,7 @@ class StreamJob:
             .trigger(**self._trigger)
             .foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
         )
-        with _unless_set(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _unless_set(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     def maintain(

@@ -3,21 +3,23 @@ from pathlib import Path
 
 import pytest
 
-from marketspark import build_session
+from marketspark import Marketplace, build_session
+from tests.awkward_market import awkward_tables
+from tests.support import AS_ON_A_CLUSTER, settings, write_market
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -27,3 +29,29 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample marketplaces sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_market(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_market(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir) -> Marketplace:
+    return Marketplace.from_parquet(spark, sample_dir)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    with settings(spark, AS_ON_A_CLUSTER):
+        yield
