@@ -1,11 +1,13 @@
-"""Text to typed values. Whatever cannot be read becomes null; nothing here raises."""
+"""Text columns to typed values. Whatever cannot be read becomes null; nothing here raises.
+
+These expressions are applied to every column of every export, so they are written as SQL text,
+which reaches the JVM in one call instead of one per operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
 
-from marketspark.functions.values import is_finite
-
 # What spreadsheets, databases and data frame libraries write in place of a missing value.
 MISSING_MARKERS = (
     "",
@@ -29,45 +31,54 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Spark's casts trim blanks and accept forms such as "1d" or "2023-1-2", so the shape is checked first.
-INTEGER_PATTERN = r"\A[+-]?\d+\z"
-DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+# Spark's casts trim blanks and accept forms such as "1d" or "2023-1-2", so shapes are checked first.
+_INTEGER = r"\A[+-]?\d+\z"
+_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: Column) -> Column:
-    """A valid time written as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast(TimestampNTZType()))
+def null_if_missing(column: str) -> Column:
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if({column} IN ({markers}), NULL, {column})")
 
 
-def parse_double(text: Column) -> Column:
-    """A finite decimal number, with or without an exponent."""
-    number = text.try_cast(DoubleType())
-    return F.when(text.rlike(DECIMAL_PATTERN) & is_finite(number), number)
-
-
-def parse_integer(text: Column, data_type: IntegralType) -> Column:
-    """A decimal number that is whole and fits the type: "4.0" and "004" are 4, "4.5" is null."""
-    # A decimal keeps all 19 digits of a bigint; the double notices fractions too small for it.
-    exact = text.try_cast("decimal(38, 19)")
-    is_whole = (parse_double(text) % 1 == 0) & (exact % 1 == 0)
-    digits_only = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))
-    return digits_only.when(is_whole, exact.try_cast(data_type))
-
+def parse(column: str, data_type: DataType) -> Column:
+    """Read a text column as one of the types that the input tables declare.
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """Read text as any of the types that the input tables declare."""
+    A time must be a valid ``yyyy-MM-dd HH:mm:ss``, and a double a finite decimal number, with or
+    without an exponent. An integer is such a number that is whole and fits: "4.0" and "004" are 4.
+    """
     match data_type:
         case StringType():
-            return text
+            return F.col(column)
         case TimestampNTZType():
-            return parse_time(text)
+            return F.expr(f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)")
         case DoubleType():
-            return parse_double(text)
+            return F.expr(_double(column))
         case IntegralType():
-            return parse_integer(text, data_type)
+            return F.expr(_integer(column, data_type.simpleString()))
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
+
+
+def inferred_type(column: str) -> Column:
+    """An aggregate that names the narrowest of "integer", "double" and "string" that fits all values.
+
+    A column without any value is taken for a measure, and so for "double".
+    """
+    widest = f"""max(CASE WHEN {column} RLIKE r'{_INTEGER}' THEN 0
+                          WHEN {column} RLIKE r'{_DECIMAL}' THEN 1
+                          WHEN {column} IS NOT NULL THEN 2 END)"""
+    return F.expr(f"CASE {widest} WHEN 0 THEN 'integer' WHEN 2 THEN 'string' ELSE 'double' END")
+
+
+def _double(column: str) -> str:
+    number = f"try_cast({column} AS double)"
+    return f"if({column} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"
+
+
+def _integer(column: str, sql_type: str) -> str:
+    # A decimal keeps all 19 digits of a bigint; the double notices fractions too small for it.
+    exact = f"try_cast({column} AS decimal(38, 19))"
+    is_whole = f"{_double(column)} % 1 = 0 AND {exact} % 1 = 0"
+    return f"""CASE WHEN {column} RLIKE r'{_INTEGER}' THEN try_cast({column} AS {sql_type})
+                    WHEN {is_whole} THEN try_cast({exact} AS {sql_type}) END"""

@@ -100,7 +100,7 @@ def _checked_fields(table: str) -> list[StructField]:
 def _bad_values(exports: CsvExports, table: str) -> DataFrame:
     fields = _checked_fields(table)
     names = [field.name for field in fields]
-    unread = {f.name: F.when(parse(F.col(f.name), f.dataType).isNull(), F.col(f.name)) for f in fields}
+    unread = {f.name: F.when(parse(f.name, f.dataType).isNull(), F.col(f.name)) for f in fields}
     return (
         exports.text(table, names)
         .withColumns(unread)

@@ -33,6 +33,8 @@ def examples(market: Marketplace) -> DataFrame:
 
 def train(rows: DataFrame) -> PipelineModel:
     """Fit the model to rows of ``examples``."""
+    if rows.isEmpty():
+        raise ValueError("there are no reviewed orders to learn from")
     features = _features()
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketspark.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, null_if_missing, parse
+from marketspark.functions.parsing import inferred_type, null_if_missing, parse
 from marketspark.functions.values import named
 from marketspark.operators.joins import stack
 from marketspark.session import small_frame
@@ -76,7 +76,7 @@ class CsvExports(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         fields = self._fields(name, self.columns(name)).drop(SOURCE_FILE)
-        kinds = fields.agg(*map(_inferred_type, fields.columns)).first()
+        kinds = fields.agg(*map(inferred_type, fields.columns)).first()
         typed = [F.col(field).cast(_SPARK_TYPES[kind]) for field, kind in zip(fields.columns, kinds)]
         return fields.select(*typed).toDF(*self.columns(name))
 
@@ -109,7 +109,7 @@ class CsvExports(Mapping[str, DataFrame]):
         summaries = [
             F.struct(
                 *named(table_name=F.lit(name), column_name=F.lit(column)),
-                *named(inferred_type=_inferred_type(field), n_rows=F.count("*")),
+                *named(inferred_type=inferred_type(field), n_rows=F.count("*")),
                 (F.count("*") - F.count(field)).alias("n_missing"),
             )
             for column, field in zip(columns, fields.columns)
@@ -130,7 +130,7 @@ def table_name(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> str:
 
 def typed(text: DataFrame, schema: StructType) -> DataFrame:
     """The rows with the columns of ``schema`` read as their types. Bad values become null."""
-    return text.withColumns({f.name: parse(F.col(f.name), f.dataType) for f in schema})
+    return text.withColumns({f.name: parse(f.name, f.dataType) for f in schema})
 
 
 def read_typed(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -195,7 +195,7 @@ def _scan(
     complaint = F.format_string("%s: the record that begins with '%s' has surplus fields", source, "_0")
     fits = F.when(commas >= len(positions), F.raise_error(complaint)).otherwise(True)
     fields = [
-        null_if_missing(F.col(positions[column])) if column in positions else F.lit(None).cast("string")
+        null_if_missing(positions[column]) if column in positions else F.lit(None).cast("string")
         for column in columns
     ]
     return records.where(fits).select(*fields, source)
@@ -203,11 +203,3 @@ def _scan(
 
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
-
-
-def _inferred_type(field: str) -> Column:
-    """The narrowest type that fits all values. A column without any is taken for a measure."""
-    text = F.col(field)
-    width = F.when(text.rlike(INTEGER_PATTERN), 0).when(text.rlike(DECIMAL_PATTERN), 1)
-    widest = F.max(width.when(text.isNotNull(), 2))
-    return F.when(widest == 0, "integer").when(widest == 2, "string").otherwise("double")

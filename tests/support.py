@@ -74,6 +74,16 @@ def database(data_dir):
     return connection
 
 
+def altered_copy(data_dir, folder: Path, **replacements: str) -> str:
+    """Copy a marketplace, replacing columns of some tables by SQL expressions."""
+    connection = database(data_dir)
+    for name in ALL_TABLES:
+        stored = STORED_NAMES.get(name, name)
+        columns = f"* REPLACE ({replacements[stored]})" if stored in replacements else "*"
+        connection.execute(f"COPY (SELECT {columns} FROM {stored}) TO '{folder}/{stored}.parquet'")
+    return str(folder)
+
+
 def defined_rows(name: str, data_dir):
     """The result of a SQL definition, as a pandas frame."""
     return database(data_dir).sql(definition(name)).df()

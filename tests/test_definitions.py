@@ -6,7 +6,7 @@ import pytest
 
 from marketspark.definitions import has_definition
 from marketspark.registry import QUERIES
-from tests.support import AS_ON_A_CLUSTER, assert_matches_definition, settings
+from tests.support import AS_ON_A_CLUSTER, assert_matches_definition, defined_rows, settings
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 SETTINGS = {"sample_dir": {}, "awkward_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
@@ -32,3 +32,9 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("market", ["sample_dir", "awkward_dir"])
+def test_no_comparison_passes_for_lack_of_rows(request, market):
+    data_dir = request.getfixturevalue(market)
+    assert [name for name in DEFINED if defined_rows(name, data_dir).empty] == []
