@@ -69,6 +69,8 @@ class Table:
         if label and kind == INCREMENT:
             written = [v for v in versions if v.label == label and self._is_complete(v)]
             if written:
+                # A streaming batch saves its state only by being computed, so that must still happen.
+                rows.write.format("noop").mode("append").save()
                 return self._read(written)
         number = versions[-1].number + 1 if versions else 1
         folder = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")

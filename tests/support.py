@@ -55,7 +55,17 @@ def market_of(spark, **tables) -> Marketplace:
 
 def write_table(path: Path, name: str, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(ALL_TABLES[name], rows), path)
+    # A stream that watches the folder passes over the hidden name, and so never sees half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(ALL_TABLES[name], rows), hidden)
+    hidden.rename(path)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
 
 
 def write_market(folder: Path, **tables) -> str:
