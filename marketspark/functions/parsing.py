@@ -4,9 +4,16 @@ These expressions are applied to every column of every export, so they are writt
 which reaches the JVM in one call instead of one per operator.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 # What spreadsheets, databases and data frame libraries write in place of a missing value.
 MISSING_MARKERS = (
@@ -60,6 +67,11 @@ def parse(column: str, data_type: DataType) -> Column:
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
 
 
+def typed(text: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with each column of ``schema`` parsed as its type. Other columns pass through."""
+    return text.withColumns({field.name: parse(field.name, field.dataType) for field in schema})
+
+
 def inferred_type(column: str) -> Column:
     """An aggregate that names the narrowest of "integer", "double" and "string" that fits all values.
 

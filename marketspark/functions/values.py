@@ -41,6 +41,13 @@ def rounded_money(amount: ColumnOrName) -> Column:
     return F.round(amount, 4)
 
 
+def rounded(value: ColumnOrName, decimals: int) -> Column:
+    """``round`` for columns with very many rows: it stays in doubles, which is far cheaper."""
+    value, scale = as_column(value), 10.0**decimals
+    units = F.abs(value) * scale
+    return F.when(units < 2.0**52, F.floor(units + 0.5) * F.signum(value) / scale).otherwise(value)
+
+
 def log_scale(amount: ColumnOrName) -> Column:
     """``log(1 + amount)`` for a model's input, and 0 for any amount that is not a positive number."""
     amount = as_column(amount)

@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 
 from marketspark.functions.values import named, total
 from marketspark.operators.joins import join_nulls_equal, stack
+from marketspark.operators.statistics import summary_rows
 from marketspark.plans import categories, orders, products, reviews, sellers
 from marketspark.session import run_concurrently
 from marketspark.sources.catalog import Marketplace
@@ -93,4 +94,4 @@ def _control_totals(name: str, rows: DataFrame) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, NumericType)
     ]
-    return rows.agg(F.array(*totals).alias("columns")).select(F.inline("columns"))
+    return summary_rows(rows, totals)

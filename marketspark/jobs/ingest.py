@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
-from marketspark.functions.parsing import parse
+from marketspark.functions.parsing import parse, typed
 from marketspark.functions.values import named
 from marketspark.operators.joins import stack
+from marketspark.operators.statistics import summary_rows
 from marketspark.session import run_concurrently
-from marketspark.sources.csv_exports import SOURCE_FILE, CsvExports, typed
+from marketspark.sources.csv_exports import CsvExports
+from marketspark.sources.csv_files import SOURCE_FILE
 from marketspark.sources.schemas import MARKET_TABLES, ORDER_REVIEWS
 from marketspark.sources.tables import Table
 
@@ -40,7 +42,7 @@ def load_lenient(exports: CsvExports, output_dir: str) -> DataFrame:
         stored = Table(exports.spark, f"{output_dir}/{name}").replace(typed(text, schema))
         n_given = given.get if name in exports else dict.fromkeys(schema.names, 0)
         reports = [_column_report(name, field, n_given[field.name]) for field in schema]
-        return stored.agg(F.array(*reports).alias("columns")).select(F.inline("columns"))
+        return summary_rows(stored, reports)
 
     return stack(run_concurrently(exports.spark, load, MARKET_TABLES))
 

@@ -7,13 +7,13 @@ counts is never their arrival but their ``changed_at``, and then their ``change_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.parsing import typed
 from marketspark.functions.times import days_between, epoch_seconds
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, stack
 from marketspark.operators.ordered import scan
 from marketspark.plans import sellers
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.csv_exports import typed
 from marketspark.sources.schemas import ORDERS
 from marketspark.sources.tables import KeyedTable
 from marketspark.sources.workspace import materialize_step

@@ -11,7 +11,7 @@ from marketspark.models import delivery_forecast, score_factors, segments, senti
 from marketspark.models import one_star_risk as risk
 from marketspark.models.training import CUTOFF, ModelStore, is_before
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
 from marketspark.sources.workspace import default_output_folder, materialize
 
 
@@ -83,7 +83,7 @@ def review_comment_sentiment(
 ) -> DataFrame:
     """Train and keep a model of unhappy comments, and score all comments it did not learn from."""
     rows = sentiment.examples(Marketplace.from_parquet(spark, data_dir))
-    is_known = is_before("review_answer_timestamp", cutoff) & F.col("is_negative").isNotNull()
+    is_known = is_before(ANSWERED_AT, cutoff) & F.col("is_negative").isNotNull()
     model = sentiment.train(rows.where(is_known))
     _store(spark, "review_comment_sentiment", data_dir, output_dir).save(model)
     scored = sentiment.predict(model, rows.where(~is_known))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.session import shuffle_partitions
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -33,6 +35,20 @@ def join_nulls_equal(
     return _join_on_copies(rows, table, on, [F.struct(*on)], how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], salts: int = 16) -> DataFrame:
+    """An inner join for keys with many rows on both sides; ``table`` is copied ``salts`` times.
+
+    Adaptive execution judges a join by the size of its input, and so neither splits a key whose
+    output is huge, nor refrains from merging it with others. This spreads every key over ``salts``
+    tasks and fixes the number of partitions.
+    """
+    key = [*on, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    spread_out = salted.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return spread_out.join(copies, key).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

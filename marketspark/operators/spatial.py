@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import EARTH_RADIUS_KM, Position, distance_km, unit_vector
-from marketspark.operators.joins import lookup
-from marketspark.session import shuffle_partitions
+from marketspark.operators.joins import lookup, salted_join
 
 _CELL = ("_level", "_cell_x", "_cell_y", "_cell_z")
 # One cell of level 0 holds the whole Earth. Each level halves the edge, down to about 400 m.
@@ -72,13 +71,8 @@ def _candidates(
     for name, axis in zip(_CELL[1:], unit_vector(origin)):
         touched = F.sequence(_cell_number(axis - reach), _cell_number(axis + reach))
         probes = probes.withColumn(name, F.explode(touched))
-
-    key = [*_CELL, "_salt"]
-    probes = probes.withColumn("_salt", F.pmod(F.hash(*origin), F.lit(_SALTS)))
-    copies = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    # A fixed partition count keeps Spark from merging tasks because their input looks small.
-    pairs = probes.repartition(shuffle_partitions(origins.sparkSession), *key).join(copies, key)
-    return pairs.drop(*key).withColumn("distance_km", distance_km(origin, target))
+    pairs = salted_join(probes, cells, _CELL, _SALTS).drop(*_CELL)
+    return pairs.withColumn("distance_km", distance_km(origin, target))
 
 
 def _level_for(reach_km: Column) -> Column:

@@ -1,12 +1,12 @@
 """Exact descriptive statistics of numeric columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketspark.functions.values import named
+from marketspark.functions.values import named, rounded
 from marketspark.operators.joins import lookup
 from marketspark.operators.ordered import quantile, spread, value_positions
 from marketspark.sources.workspace import materialize
@@ -15,10 +15,15 @@ from marketspark.sources.workspace import materialize
 _RANK_DECIMALS = 6
 
 
+def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, all from a single pass, and also for an empty table."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its count, mean, sample standard deviation, extremes and quartiles."""
     numbers = materialize(_as_doubles(rows, columns))
-    moments = numbers.agg(F.array(*map(_moments, columns)).alias("all")).select(F.inline("all"))
+    moments = summary_rows(numbers, map(_moments, columns))
     values = numbers.unpivot([], list(columns), "variable", "value")
     cuts = named(p25=quantile("value", 0.25), p50=quantile("value", 0.5), p75=quantile("value", 0.75))
     quartiles = value_positions(values, ["variable"], "value").groupBy("variable").agg(*cuts)
@@ -34,21 +39,15 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     complete = _as_doubles(rows, columns).dropna()
     numbered = materialize(complete.withColumn("_row", F.monotonically_increasing_id()))
-    linear = _pearson(numbered, columns, "pearson")
-    by_rank = _pearson(_ranks(numbered, columns), columns, "spearman")
+    summary = numbered.agg(*map(_moments, columns)).first()
+    linear = _pearson(numbered.withColumns(_z_scores(summary)), columns, "pearson")
+    by_rank = _pearson(_centred_ranks(numbered, columns), columns, "spearman")
     return linear.join(by_rank, ["variable_a", "variable_b"])
 
 
 def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with these columns scaled to mean 0 and sample deviation 1; a constant becomes 0."""
-
-    def scaled(moments: Row) -> Column:
-        if moments.min_value == moments.max_value:
-            return F.lit(0.0)
-        return (F.col(moments.variable) - moments.mean_value) / moments.std_value
-
-    summary = rows.agg(*map(_moments, columns)).first()
-    return rows.withColumns({moments.variable: scaled(moments) for moments in summary})
+    return rows.withColumns(_z_scores(rows.agg(*map(_moments, columns)).first()))
 
 
 def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,22 +67,34 @@ def _moments(column: str) -> Column:
     )
 
 
-def _ranks(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _z_scores(summary: Sequence[Row]) -> dict[str, Column]:
+    def scaled(moments: Row) -> Column:
+        if moments.min_value == moments.max_value:
+            return F.lit(0.0)
+        return (F.col(moments.variable) - moments.mean_value) / moments.std_value
+
+    return {moments.variable: scaled(moments) for moments in summary}
+
+
+def _centred_ranks(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with each value replaced by its rank, less the mean of all ranks."""
     values = numbered.unpivot("_row", list(columns), "variable", "value")
-    values = values.withColumn("value", F.round("value", _RANK_DECIMALS))
-    mean_rank = (F.col("n_below") + (F.col("n_equal") + 1) / 2).alias("rank")
-    ranks = value_positions(values, ["variable"], "value").select("variable", "value", mean_rank)
+    values = values.withColumn("value", rounded("value", _RANK_DECIMALS))
+    rank = (F.col("n_below") + (F.col("n_equal") - F.col("n_values")) / 2).alias("rank")
+    ranks = value_positions(values, ["variable"], "value").select("variable", "value", rank)
     ranked = lookup(values, ranks, ["variable", "value"])
     return ranked.groupBy("_row").agg(*spread("variable", "rank", columns))
 
 
-def _pearson(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    def pair(a: str, b: str) -> Column:
-        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-        labels = named(variable_a=F.lit(a), variable_b=F.lit(b))
-        return F.struct(*labels, F.when(both_vary, clamped).alias(name))
-
-    pairs = [pair(a, b) for a, b in combinations(sorted(columns), 2)]
-    return rows.agg(F.array(*pairs).alias("all")).select(F.inline("all"))
+def _pearson(centred: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The correlations of columns with mean 0, for which sums of products are all it takes."""
+    sums = [
+        F.expr(
+            f"""struct('{a}' AS variable_a, '{b}' AS variable_b, sum(`{a}` * `{b}`) AS ab,
+                       sum(`{a}` * `{a}`) AS aa, sum(`{b}` * `{b}`) AS bb)"""
+        )
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    r = F.try_divide("ab", F.sqrt(F.col("aa") * F.col("bb")))
+    clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return summary_rows(centred, sums).select("variable_a", "variable_b", clamped.alias(name))

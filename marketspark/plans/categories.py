@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marketspark.functions.values import total
+from marketspark.functions.values import rounded, total
 from marketspark.operators.joins import stack
 from marketspark.operators.ordered import column_medians
 from marketspark.sources.workspace import materialize
@@ -70,7 +70,7 @@ def _summarise(rows: DataFrame, aggregate: str | Aggregate) -> DataFrame:
 
 def _distinct_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     values = rows.unpivot("category", measures, "measure", "value").dropna()
-    distinct = values.withColumn("value", F.round("value", _DISTINCT_DECIMALS)).distinct()
+    distinct = values.withColumn("value", rounded("value", _DISTINCT_DECIMALS)).distinct()
     counts = [F.count_if(F.col("measure") == name).cast("double").alias(name) for name in measures]
     return distinct.groupBy("category").agg(*counts)
 

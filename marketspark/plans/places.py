@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
-from marketspark.functions.values import weighted_mean
-from marketspark.operators.joins import lookup
+from marketspark.functions.values import named, weighted_mean
+from marketspark.operators.joins import lookup, salted_join
 from marketspark.sources.catalog import Marketplace
+from marketspark.sources.workspace import materialize
 
 ZIP = "geolocation_zip_code_prefix"
 SELLER_ZIP = "seller_zip_code_prefix"
@@ -19,6 +20,9 @@ SAMPLE_POINT = Position(lat="geolocation_lat", lng="geolocation_lng")
 SELLER_POSITION = Position(lat="seller_lat", lng="seller_lng")
 CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 
+# Up to this many listings of a seller, each of its shipments is simply paired with all of them.
+_FEW_LISTINGS = 16
+
 
 def zip_centroids(market: Marketplace) -> DataFrame:
     """Per zip prefix, the mean latitude and the mean longitude of its points, outliers included."""
@@ -53,7 +57,7 @@ def route_distance(market: Marketplace) -> DataFrame:
     destinations = lookup(shipments, _order_prefixes(market), "order_id")
     served = destinations.select("seller_id", CUSTOMER_ZIP).distinct()
     sites = market.sellers("seller_id", SELLER_ZIP).dropna().distinct()
-    routes = lookup(served, sites, "seller_id").select(SELLER_ZIP, CUSTOMER_ZIP).distinct()
+    routes = salted_join(served, sites, ["seller_id"]).select(SELLER_ZIP, CUSTOMER_ZIP).distinct()
     routes = lookup(routes, centroids_of(market, "seller"), SELLER_ZIP, "left")
     routes = lookup(routes, centroids_of(market, "customer"), CUSTOMER_ZIP, "left")
     return routes.withColumn("distance_km", distance_km(SELLER_POSITION, CUSTOMER_POSITION))
@@ -79,19 +83,28 @@ def _mean_distance(market: Marketplace, how: str) -> DataFrame:
         .groupBy("order_id", "seller_id")
         .agg(F.count("*").alias("units"))
     )
-    sites = (
-        market.sellers("seller_id", SELLER_ZIP)
-        .groupBy("seller_id", SELLER_ZIP)
-        .agg(F.count("*").alias("listings"))
-    )
     destinations = located(market, _order_prefixes(market), "customer")
-    legs = lookup(shipments, destinations, "order_id", how)
-    legs = lookup(legs, located(market, sites, "seller"), "seller_id", how)
-    length = distance_km(SELLER_POSITION, CUSTOMER_POSITION)
-    mean = weighted_mean(length, F.col("units") * F.col("listings"))
+    legs = _with_lengths(market, lookup(shipments, destinations, "order_id", how), how)
+    mean = weighted_mean("km", F.col("units") * F.col("listings"))
     return legs.groupBy("order_id").agg(mean.alias("distance_seller_customer"))
 
 
+def _with_lengths(market: Marketplace, shipments: DataFrame, how: str) -> DataFrame:
+    """Shipments with the ``km`` from their seller, and the number of ``listings`` behind them."""
+    listings = market.sellers("seller_id", SELLER_ZIP)
+    counts = listings.groupBy("seller_id", SELLER_ZIP).agg(F.count("*").alias("listings"))
+    sites, km = located(market, counts, "seller"), distance_km(SELLER_POSITION, CUSTOMER_POSITION)
+    if listings.groupBy("seller_id").count().where(F.col("count") > _FEW_LISTINGS).isEmpty():
+        return lookup(shipments, sites, "seller_id", how).withColumn("km", km)
+
+    # Some seller is listed all over the place: average its sites per destination, not per order.
+    shipments, route = materialize(shipments), ["seller_id", CUSTOMER_ZIP]
+    served = shipments.select(*route, *CUSTOMER_POSITION).distinct()
+    sums = named(km=weighted_mean(km, "listings"), listings=F.sum("listings"))
+    routes = salted_join(served, sites, ["seller_id"]).groupBy(*route).agg(*sums)
+    return lookup(shipments, routes, route, how)
+
+
 def _order_prefixes(market: Marketplace) -> DataFrame:
     homes = market.customers("customer_id", CUSTOMER_ZIP).dropna()
     return lookup(market.orders("order_id", "customer_id"), homes, "customer_id")

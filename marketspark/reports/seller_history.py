@@ -9,10 +9,13 @@ from marketspark.operators.joins import lookup, stack
 from marketspark.operators.ordered import scan, value_positions
 from marketspark.plans import orders, turnover
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.schemas import APPROVED_AT, PURCHASED_AT
-from marketspark.sources.workspace import materialize
+from marketspark.sources.schemas import ANSWERED_AT, APPROVED_AT, PURCHASED_AT
+from marketspark.sources.workspace import materialize, materialize_step
 
 RECENT_DAYS = 90
+# The reviews of an order with more than this many are not copied to each of its sellers.
+_FEW_REVIEWS = 64
+_REPUTATION_SUMS = ("reviews", "stars", "recent_reviews", "recent_stars")
 
 
 def cohort_retention(market: Marketplace) -> DataFrame:
@@ -89,52 +92,63 @@ def monthly_scorecard(market: Marketplace) -> DataFrame:
 def reputation_at_purchase(market: Marketplace) -> DataFrame:
     """Per order and seller, the seller's reviews up to the purchase: all, and those of 90 days.
 
-    Purchases are never joined to reviews. Both go on one timeline per seller, on which a review
-    counts from its answer and leaves the recent figures 90 days later, and one scan sums it up.
+    Purchases are never joined to reviews. Both go on one timeline per seller, which is summed up in
+    one scan. An order with very many reviews gets a timeline of its own instead, and the purchases
+    from its sellers read that one as well.
     """
     shipments = orders.parties(market, "seller_id")
     times = market.orders("order_id", PURCHASED_AT).dropna().toDF("order_id", "time")
-    purchases = lookup(shipments, times, "order_id").withColumn("is_review", F.lit(False))
+    purchases = lookup(shipments, times, "order_id")
+    reviews = market.reviews("order_id", "review_score", ANSWERED_AT).dropna()
+    counts = reviews.groupBy("order_id").count()
+    crowded = materialize_step(counts.where(F.col("count") > _FEW_REVIEWS).select("order_id"))
 
-    reviews = (
-        market.reviews("order_id", "review_score", "review_answer_timestamp")
-        .dropna()
-        .groupBy("order_id", F.col("review_answer_timestamp").alias("answered"))
-        .agg(*named(reviews=F.count("*"), stars=F.sum("review_score")))
-    )
-    arrival = _review_event(F.col("answered"), overall=1, recent=1)
-    expiry = _review_event(F.col("answered") + days(RECENT_DAYS), overall=0, recent=-1)
-    changes = lookup(shipments, reviews, "order_id").select(
-        "seller_id", F.inline(F.array(arrival, expiry))
+    if crowded.isEmpty():
+        seen = _sums_before(purchases, lookup(shipments, reviews, "order_id"), "seller_id")
+    else:
+        usual = lookup(shipments, lookup(reviews, crowded, "order_id", "left_anti"), "order_id")
+        crowds = lookup(reviews, crowded, "order_id").withColumnRenamed("order_id", "crowd")
+        members = lookup(shipments, crowded, "order_id").withColumnRenamed("order_id", "crowd")
+        parts = [
+            _sums_before(purchases, usual, "seller_id"),
+            _sums_before(lookup(purchases, members, "seller_id"), crowds, "crowd"),
+        ]
+        sums = [F.sum(name).alias(name) for name in _REPUTATION_SUMS]
+        seen = stack(parts).groupBy("order_id", "seller_id").agg(*sums)
+    return seen.select(
+        "order_id",
+        "seller_id",
+        F.col("reviews").alias("n_reviews"),
+        F.try_divide("stars", "reviews").alias("review_score"),
+        F.col("recent_reviews").alias("n_reviews_90d"),
+        F.try_divide("recent_stars", "recent_reviews").alias("review_score_90d"),
     )
 
-    # At equal times the purchase comes first: it misses a new review and still sees an expiring one.
-    timeline = scan(
-        stack([purchases, changes]),
-        group=["seller_id"],
-        order=["time", "is_review", "order_id"],
-        running={
-            "n_reviews": "reviews",
-            "star_sum": "stars",
-            "n_reviews_90d": "recent_reviews",
-            "star_sum_90d": "recent_stars",
-        },
+
+def _sums_before(purchases: DataFrame, reviews: DataFrame, timeline: str) -> DataFrame:
+    """Purchases with the count and stars of the earlier reviews that share their ``timeline``."""
+    arrival = _review_event(F.col(ANSWERED_AT), overall=1, recent=1)
+    expiry = _review_event(F.col(ANSWERED_AT) + days(RECENT_DAYS), overall=0, recent=-1)
+    changes = (
+        reviews.groupBy(timeline, ANSWERED_AT)
+        .agg(*named(reviews=F.count("*"), stars=F.sum("review_score")))
+        .select(timeline, F.inline(F.array(arrival, expiry)))
     )
-    return timeline.where(~F.col("is_review")).select(
-        "order_id",
-        "seller_id",
-        "n_reviews",
-        F.try_divide("star_sum", "n_reviews").alias("review_score"),
-        "n_reviews_90d",
-        F.try_divide("star_sum_90d", "n_reviews_90d").alias("review_score_90d"),
+    # At equal times the purchase comes first: it misses a new review, but sees an expiring one.
+    events = scan(
+        stack([purchases.withColumn("is_review", F.lit(False)), changes]),
+        group=[timeline],
+        order=["time", "is_review", "order_id"],
+        running={name: name for name in _REPUTATION_SUMS},
     )
+    return events.where(~F.col("is_review"))
 
 
 def _review_event(time: Column, overall: int, recent: int) -> Column:
     """A change to the overall and to the recent figures, each by the given sign."""
     reviews, stars = F.col("reviews"), F.col("stars")
     return F.struct(
-        *named(time=time, is_review=F.lit(True), order_id="order_id"),
+        *named(time=time, is_review=F.lit(True)),
         *named(reviews=reviews * overall, stars=stars * overall),
         *named(recent_reviews=reviews * recent, recent_stars=stars * recent),
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import cache
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -35,9 +35,11 @@ class Marketplace:
 
         def open_table(name: str) -> DataFrame:
             path = f"{folder}/{STORED_NAMES.get(name, name)}.parquet"
-            stored = set(spark.read.parquet(path).columns)
-            schema = StructType([field for field in ALL_TABLES[name] if field.name in stored])
-            return spark.read.schema(schema).parquet(path)
+            stored = spark.read.parquet(path)
+            declared = [field for field in ALL_TABLES[name] if field.name in stored.columns]
+            if all(field.dataType == stored.schema[field.name].dataType for field in declared):
+                return stored
+            return spark.read.schema(StructType(declared)).parquet(path)
 
         return cls(open_table)
 
@@ -62,7 +64,7 @@ class Marketplace:
         absent = [column for column in needed if column not in rows.columns]
         if absent:
             raise MissingInputError(f"table {name} has no column {', '.join(absent)}")
-        return rows.select(*[_as_declared(declared[column]) for column in needed])
+        return rows.selectExpr(*[_as_declared(declared[column]) for column in needed])
 
     def orders(self, *columns: str) -> DataFrame:
         return self.table("orders", *columns)
@@ -92,8 +94,8 @@ class Marketplace:
         return self.table("order_feed", *columns)
 
 
-def _as_declared(field: StructField) -> Column:
-    value = F.col(field.name).cast(field.dataType.simpleString())
+def _as_declared(field: StructField) -> str:
+    value = f"CAST({field.name} AS {field.dataType.simpleString()})"
     if field.dataType == DoubleType():
-        value = F.nanvl(value, F.lit(None))
-    return value.alias(field.name)
+        value = f"nanvl({value}, NULL)"
+    return f"{value} AS {field.name}"

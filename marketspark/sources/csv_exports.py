@@ -1,54 +1,34 @@
-"""Folders of CSV exports as a catalog of named tables.
+"""Folders of CSV exports as a catalog of named tables."""
 
-The files of one table may order their columns differently, or lack some. Spark's reader matches
-columns by position, so files are grouped by their header, and each group is scanned on its own.
-"""
-
-import csv
-import io
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from marketspark.functions.parsing import inferred_type, null_if_missing, parse
+from marketspark.functions.parsing import inferred_type, typed
 from marketspark.functions.values import named
 from marketspark.operators.joins import stack
-from marketspark.session import small_frame
+from marketspark.operators.statistics import summary_rows
+from marketspark.session import run_concurrently, small_frame
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.files import FILE_THREADS, Files, escape_glob
-from marketspark.sources.schemas import MARKET_TABLES
+from marketspark.sources.csv_files import CsvFiles
+from marketspark.sources.files import Files
+from marketspark.sources.schemas import ALL_TABLES
 
 # Removing these from a file's name leaves the name of its table.
 NAME_TOKENS = (".csv", "_dataset", "shop_")
-# An extra column with the folder and name of the file that a row came from.
-SOURCE_FILE = "file_path"
 
+_SPARK_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, inferred_type string, n_rows bigint, n_missing bigint"
 )
-_SPARK_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
-_QUOTED_FIELD = r'(\A|,)"(?:[^"]++|"")*+"'
-_HEADER_BYTES = 65_536
-
-
-class _Layout(NamedTuple):
-    columns: tuple[str, ...]
-    line_end: str
 
 
 class CsvExports(Mapping[str, DataFrame]):
-    """The ``*.csv`` files directly inside ``folders``, which is a path or a glob pattern.
+    """The non-empty ``*.csv`` files directly inside ``folders``, which is a path or a glob pattern.
 
     ``exports[name]`` is a table with inferred types, whether or not a schema is declared for it.
-
-    Since a quoted field may hold line breaks, each file is read by one task. Name the tables whose
-    fields never do in ``single_line_tables``, and Spark splits their files however large they are.
+    The files of ``single_line_tables``, whose fields hold no line breaks, are split among tasks.
     """
 
     def __init__(
@@ -59,66 +39,68 @@ class CsvExports(Mapping[str, DataFrame]):
         single_line_tables: Collection[str] = (),
     ):
         self.spark = spark
-        self.files = Files(spark, folders).matching(f"{folders}/*.csv")
+        self.files = [f for f in Files(spark, folders).matching(f"{folders}/*.csv") if f.size]
         self._single_line_tables = single_line_tables
-        self._layouts: dict[str, dict[str, _Layout]] = {}
-        for path, layout in _read_layouts(spark, [file.path for file in self.files]).items():
-            self._layouts.setdefault(table_name(path, name_tokens), {})[path] = layout
+        self._opened: dict[str, CsvFiles] = {}
+        self._paths: dict[str, list[str]] = {}
+        for file in self.files:
+            self._paths.setdefault(table_name(file.path, name_tokens), []).append(file.path)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._layouts))
+        return iter(sorted(self._paths))
 
     def __len__(self) -> int:
-        return len(self._layouts)
+        return len(self._paths)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._layouts
+        return name in self._paths
 
     def __getitem__(self, name: str) -> DataFrame:
-        fields = self._fields(name, self.columns(name)).drop(SOURCE_FILE)
+        if name not in self:
+            raise KeyError(name)
+        fields = self._numbered_fields(name)
         kinds = fields.agg(*map(inferred_type, fields.columns)).first()
-        typed = [F.col(field).cast(_SPARK_TYPES[kind]) for field, kind in zip(fields.columns, kinds)]
-        return fields.select(*typed).toDF(*self.columns(name))
-
-    def columns(self, name: str) -> list[str]:
-        """Every column in any header of the table, in the order of first appearance."""
-        layouts = self._layouts[name].values()
-        return list(dict.fromkeys(column for layout in layouts for column in layout.columns))
+        values = [F.col(field).cast(_SPARK_TYPES[k]) for field, k in zip(fields.columns, kinds)]
+        return fields.select(*values).toDF(*self._open(name).columns)
 
     def text(self, name: str, columns: Sequence[str]) -> DataFrame:
-        """These columns as text, null where absent or marked missing, and ``SOURCE_FILE``.
-
-        A table without files is empty. A record with more fields than its header fails the job.
-        """
-        return self._fields(name, columns).toDF(*columns, SOURCE_FILE)
+        """These columns of a table, as ``CsvFiles.text`` gives them. Without files it is empty."""
+        return self._open(name).text(columns)
 
     def marketplace(self) -> Marketplace:
         """The declared tables, for running plans straight on the exports. Bad values are null."""
         return Marketplace(
-            lambda name: typed(self.text(name, MARKET_TABLES[name].names), MARKET_TABLES[name])
+            lambda name: typed(self.text(name, ALL_TABLES[name].names), ALL_TABLES[name])
         )
 
     def profile(self) -> DataFrame:
         """Per table and column, the type inferred from all values, the rows and the nulls."""
-        profiles = [self._profile(name) for name in self]
-        return stack(profiles) if profiles else small_frame(self.spark, _PROFILE_SCHEMA, [])
+        profiles = run_concurrently(self.spark, self._profile, self)
+        return stack([small_frame(self.spark, _PROFILE_SCHEMA, []), *filter(None, profiles)])
 
-    def _profile(self, name: str) -> DataFrame:
-        columns = self.columns(name)
-        fields = self._fields(name, columns)
+    def _profile(self, name: str) -> DataFrame | None:
+        fields, table, n_rows = self._numbered_fields(name), F.lit(name), F.count("*")
         summaries = [
             F.struct(
-                *named(table_name=F.lit(name), column_name=F.lit(column)),
-                *named(inferred_type=inferred_type(field), n_rows=F.count("*")),
-                (F.count("*") - F.count(field)).alias("n_missing"),
+                *named(table_name=table, column_name=F.lit(column)),
+                *named(inferred_type=inferred_type(field), n_rows=n_rows),
+                F.expr(f"count_if({field} IS NULL) AS n_missing"),
             )
-            for column, field in zip(columns, fields.columns)
+            for column, field in zip(self._open(name).columns, fields.columns)
         ]
-        return fields.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+        return summary_rows(fields, summaries) if summaries else None
+
+    def _numbered_fields(self, name: str) -> DataFrame:
+        """All columns of a table as text, under names that are safe to use in expressions."""
+        columns = self._open(name).columns
+        fields = [f"field_{index}" for index in range(len(columns))]
+        return self.text(name, columns).toDF(*fields, "source").select(*fields)
 
-    def _fields(self, name: str, columns: Sequence[str]) -> DataFrame:
-        multi_line = name not in self._single_line_tables
-        return _read_fields(self.spark, self._layouts.get(name, {}), columns, multi_line)
+    def _open(self, name: str) -> CsvFiles:
+        if name not in self._opened:
+            multi_line = name not in self._single_line_tables
+            self._opened[name] = CsvFiles(self.spark, self._paths.get(name, []), multi_line)
+        return self._opened[name]
 
 
 def table_name(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> str:
@@ -126,80 +108,3 @@ def table_name(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> str:
     for token in name_tokens:
         name = name.replace(token, "")
     return name
-
-
-def typed(text: DataFrame, schema: StructType) -> DataFrame:
-    """The rows with the columns of ``schema`` read as their types. Bad values become null."""
-    return text.withColumns({f.name: parse(f.name, f.dataType) for f in schema})
-
-
-def read_typed(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The records of some CSV files with the columns of ``schema``, and ``SOURCE_FILE``."""
-    fields = _read_fields(spark, _read_layouts(spark, paths), schema.names, multi_line=True)
-    return typed(fields.toDF(*schema.names, SOURCE_FILE), schema)
-
-
-def _read_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, _Layout]:
-    """The header of each file that is not empty. Only the first few kilobytes are fetched."""
-    if not paths:
-        return {}
-    with ThreadPoolExecutor(FILE_THREADS) as pool:
-        layouts = pool.map(partial(_read_layout, Files(spark, paths[0])), paths)
-        return {path: layout for path, layout in zip(paths, layouts) if layout.columns}
-
-
-def _read_layout(files: Files, path: str) -> _Layout:
-    head = files.first_bytes(path, _HEADER_BYTES)
-    first_line = head.partition(b"\n")[0]
-    if len(first_line) == _HEADER_BYTES:
-        raise ValueError(f"{path} does not begin with a header line")
-    records = csv.reader(io.StringIO(head.decode("utf-8-sig", errors="replace"), newline=""))
-    columns = tuple(next(filter(None, records), ()))
-    if len(set(columns)) < len(columns):
-        raise ValueError(f"the header of {path} names a column twice")
-    return _Layout(columns, "\r\n" if first_line.endswith(b"\r") else "\n")
-
-
-def _read_fields(
-    spark: SparkSession, layouts: Mapping[str, _Layout], columns: Sequence[str], multi_line: bool
-) -> DataFrame:
-    """The wanted columns under numbered names, since headers may hold any text in any case."""
-    paths_by_layout = defaultdict(list)
-    for path, layout in layouts.items():
-        paths_by_layout[layout].append(path)
-    names = [*(f"field_{index}" for index in range(len(columns))), SOURCE_FILE]
-    scans = [
-        _scan(spark, paths, layout, columns, multi_line).toDF(*names)
-        for layout, paths in paths_by_layout.items()
-    ]
-    return stack(scans) if scans else small_frame(spark, _text_schema(names), [])
-
-
-def _scan(
-    spark: SparkSession, paths: Sequence[str], layout: _Layout, columns: Sequence[str], multi_line: bool
-) -> DataFrame:
-    positions = {column: f"_{index}" for index, column in enumerate(layout.columns)}
-    records = spark.read.options(
-        header=True,
-        multiLine=multi_line,
-        escape='"',
-        lineSep=layout.line_end,
-        # Records with too few or too many fields keep their raw text, if all fields are parsed.
-        columnNameOfCorruptRecord="_uneven",
-        columnPruning=False,
-    ).csv(list(map(escape_glob, paths)), _text_schema([*positions.values(), "_uneven"]))
-
-    encoded = F.substring_index("_metadata.file_path", "/", -2)
-    source = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    commas = F.regexp_count(F.regexp_replace("_uneven", _QUOTED_FIELD, "$1"), F.lit(","))
-    complaint = F.format_string("%s: the record that begins with '%s' has surplus fields", source, "_0")
-    fits = F.when(commas >= len(positions), F.raise_error(complaint)).otherwise(True)
-    fields = [
-        null_if_missing(positions[column]) if column in positions else F.lit(None).cast("string")
-        for column in columns
-    ]
-    return records.where(fits).select(*fields, source)
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])

@@ -17,6 +17,8 @@ APPROVED_AT = "order_approved_at"
 SHIPPED_AT = "order_delivered_carrier_date"
 DELIVERED_AT = "order_delivered_customer_date"
 ESTIMATED_AT = "order_estimated_delivery_date"
+# When a review was written.
+ANSWERED_AT = "review_answer_timestamp"
 
 
 def _schema(**columns: DataType) -> StructType:

@@ -4,20 +4,17 @@ Each query replays its stored input as a stream of several batches, waits for th
 off, and returns the table that it kept. Given the same ``output_dir`` again, a job resumes.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_archive import restore_archive
-from marketspark.sources.files import Files
-from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
 from marketspark.sources.workspace import new_folder
 from marketspark.streaming import orders, reviews, sales
-from marketspark.streaming.runtime import StreamJob
+from marketspark.streaming.runtime import StreamJob, files_per_batch
 
 BATCHES = 3
-_REVIEW_COLUMNS = ("review_id", "order_id", "review_score", reviews.ANSWERED_AT)
+_REVIEW_COLUMNS = ("review_id", "order_id", "review_score", ANSWERED_AT)
 
 
 def stream_order_wait_time(
@@ -89,8 +86,8 @@ def stream_csv_seller_sales(
     """Load item exports as they land, each once, and keep every seller's volume current."""
     job, _ = _backfill(spark, data_dir, output_dir)
     folders = restore_archive(spark, data_dir, f"{job.folder}/replay")
-    n_files = len(Files(spark, folders).matching(f"{folders}/*.csv"))
-    return sales.seller_sales_from_files(job, folders, math.ceil(n_files / BATCHES) or 1).final()
+    batch_size = files_per_batch(spark, f"{folders}/*.csv", BATCHES)
+    return sales.seller_sales_from_files(job, folders, batch_size).final()
 
 
 def _backfill(

@@ -4,32 +4,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.lifecycle import is_delivered
-from marketspark.functions.scores import score_summary
+from marketspark.functions.scores import review_metrics, review_tallies
 from marketspark.functions.times import SECONDS_PER_DAY, days, days_between, epoch_seconds
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, stack
 from marketspark.plans import orders
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.schemas import DELIVERED_AT
+from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT
 from marketspark.sources.workspace import materialize_step
 from marketspark.streaming.runtime import LiveTable, StreamJob
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
-ANSWERED_AT = "review_answer_timestamp"
-
 
 def seller_review_cost(
     job: StreamJob, reviews: DataFrame, market: Marketplace, tariff: Tariff = STANDARD_TARIFF
 ) -> LiveTable:
-    """Per seller, the count, mean score, star shares and cost of the scored reviews of its orders."""
+    """Per seller, the count, mean score, star shares and cost of the scored reviews of its orders.
+
+    A batch is tallied per order before it meets the sellers, so an order with many reviews and many
+    sellers costs their sum and not their product. The tallies are then added to the stored ones.
+    """
+    shipments = _shipments(market)
+    table = job.keyed_table("seller_review_cost", ["seller_id"])
+
+    def store(batch: DataFrame, label: str) -> None:
+        tallies = batch.groupBy("order_id").agg(*review_tallies(tariff))
+        sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
+        gains = lookup(shipments, tallies, "order_id")
+        table.accumulate(gains, [*sums, *review_metrics(count_unscored=False)], label)
+
+    def read() -> DataFrame:
+        shares = ["share_of_one_stars", "share_of_five_stars"]
+        return table.read().select("seller_id", "n_reviews", "review_score", *shares, "cost_of_reviews")
+
     scored = reviews.select("order_id", "review_score").dropna()
-    cost = F.sum(tariff.review_cost(F.col("review_score")))
-    metrics = (
-        _with_sellers(scored, market)
-        .groupBy("seller_id")
-        .agg(F.count("*").alias("n_reviews"), *score_summary(), cost.alias("cost_of_reviews"))
-    )
-    return job.maintain("seller_review_cost", ["seller_id"], metrics)
+    return LiveTable(job.start(scored, "append", store), read)
 
 
 def one_star_bursts(
@@ -44,7 +53,8 @@ def one_star_bursts(
     one_stars = reviews.where(F.col("review_score") == 1).select("order_id", "review_id", ANSWERED_AT)
     period = F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY))
     tallies = (
-        _with_sellers(one_stars.dropna(), market)
+        one_stars.dropna()
+        .join(_shipments(market), "order_id")
         .select("seller_id", "review_id", ANSWERED_AT)
         .dropDuplicates()
         .groupBy("seller_id", period.alias("period"))
@@ -97,9 +107,9 @@ def delivery_reviews(
     return LiveTable(query, lambda: table.read().drop("match_id"))
 
 
-def _with_sellers(reviews: DataFrame, market: Marketplace) -> DataFrame:
-    """Each review once per seller of its order. The fixed side is prepared once, not per batch."""
-    return reviews.join(materialize_step(orders.parties(market, "seller_id")), "order_id")
+def _shipments(market: Marketplace) -> DataFrame:
+    """The sellers of each order, worked out once and not again for every batch."""
+    return materialize_step(orders.parties(market, "seller_id"))
 
 
 def _bursts(periods: DataFrame, gap_days: int) -> DataFrame:

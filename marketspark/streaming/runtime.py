@@ -24,6 +24,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+# However large the table, a batch of a replay holds no more files than this.
+_MAX_FILES_PER_BATCH = 1000
 
 
 class LiveTable(NamedTuple):
@@ -78,7 +80,7 @@ class StreamJob:
         return LiveTable(query, table.read)
 
     def replay(self, name: str, rows: DataFrame, batches: int) -> DataFrame:
-        """A stream that delivers stored rows in about ``batches`` batches, for a backfill.
+        """A stream that delivers stored rows in ``batches`` batches or more, for a backfill.
 
         The rows are copied to the job's folder once, so a resumed job sees the same files again.
         """
@@ -86,9 +88,15 @@ class StreamJob:
         if not copy.exists():
             copy.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
         pattern = escape_glob(copy.folders()[0])
-        n_files = len(Files(self.spark, self.folder).matching(f"{pattern}/part-*"))
-        reader = self.spark.readStream.schema(rows.schema)
-        return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(pattern)
+        size = files_per_batch(self.spark, f"{pattern}/part-*", batches)
+        reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", size)
+        return reader.parquet(pattern)
+
+
+def files_per_batch(spark: SparkSession, pattern: str, batches: int) -> int:
+    """The batch size that divides the files matching ``pattern`` into that many batches."""
+    n_files = len(Files(spark, pattern).matching(pattern))
+    return min(max(math.ceil(n_files / batches), 1), _MAX_FILES_PER_BATCH)
 
 
 @contextmanager

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.parsing import typed
 from marketspark.functions.values import named, total
 from marketspark.operators.joins import stack
 from marketspark.plans import products
 from marketspark.session import small_frame
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.csv_exports import NAME_TOKENS, read_typed, table_name
+from marketspark.sources.csv_exports import NAME_TOKENS, table_name
+from marketspark.sources.csv_files import CsvFiles
 from marketspark.sources.schemas import ORDER_ITEMS, PURCHASED_AT
 from marketspark.sources.workspace import materialize_step
 from marketspark.streaming.runtime import LiveTable, StreamJob
@@ -60,18 +62,17 @@ def seller_sales_from_files(
         paths = [path for (path,) in listing.collect() if table_name(path, name_tokens) == "order_items"]
         if not paths:
             return
-        sold = items.append(read_typed(spark, paths, ORDER_ITEMS), label).dropna(subset=["seller_id"])
+        records = typed(CsvFiles(spark, paths).text(ORDER_ITEMS.names), ORDER_ITEMS)
+        sold = items.append(records, label).dropna(subset=["seller_id"])
         pairs = sold.select("seller_id", "order_id").dropna().distinct()
         if counted.exists():
             seen = counted.read().join(pairs, pairs.columns, "left_semi")
             pairs = pairs.join(seen, pairs.columns, "left_anti")
         new_orders = counted.append(pairs, label).withColumn("n_orders", F.lit(1))
-        new_units = sold.groupBy("seller_id").agg(
-            *named(quantity=F.count("order_id"), sales=F.sum("price"))
-        )
-        so_far = sales.read().join(new_units, "seller_id", "left_semi")
+        is_unit = F.col("order_id").isNotNull().cast("int")
+        new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
         sums = [total(name).alias(name) for name in ("n_orders", "quantity", "sales")]
-        sales.merge(stack([so_far, new_orders, new_units]).groupBy("seller_id").agg(*sums), label=label)
+        sales.accumulate(stack([new_orders, new_units]), sums, label)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
