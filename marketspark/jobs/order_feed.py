@@ -16,7 +16,7 @@ from marketspark.plans import sellers
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ORDERS
 from marketspark.sources.tables import KeyedTable
-from marketspark.sources.workspace import materialize_step
+from marketspark.sources.workspace import scratch_table, temporary_table
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -68,7 +68,14 @@ class OrderStore:
 
     def merge(self, batch: DataFrame) -> None:
         self.quarantine.merge(batch.where(F.col("order_id").isNull()).distinct())
-        changes = materialize_step(latest_changes(identified(batch)))
+        with temporary_table(latest_changes(identified(batch))) as changes:
+            self._orders.merge(self._newer_than_stored(changes))
+
+    def read(self) -> DataFrame:
+        """The orders, each with its last change and the outcome "inserted", "updated" or "kept"."""
+        return self._orders.read().select(*ORDERS.names, "last_change_id", "outcome")
+
+    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         stored = (
             self._orders.read()
             .select("order_id", "last_changed_at", "last_change_id", "outcome")
@@ -79,11 +86,7 @@ class OrderStore:
         outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
         marks = named(last_changed_at="changed_at", last_change_id="change_id", outcome=outcome)
         winners = changes.join(stored, "order_id", "left").where(is_newer)
-        self._orders.merge(winners.select(*ORDERS.names, *marks))
-
-    def read(self) -> DataFrame:
-        """The orders with their last change, and whether they were "inserted", "updated" or "kept"."""
-        return self._orders.read().select(*ORDERS.names, "last_change_id", "outcome")
+        return winners.select(*ORDERS.names, *marks)
 
 
 class SellerStore:
@@ -109,10 +112,10 @@ class SellerStore:
         """
         items = market.items("order_id", "seller_id", "shipping_limit_date", "price")
         changed = lookup(items, changed_orders.select("order_id").distinct(), "order_id")
-        concerned = materialize_step(changed.select("seller_id").distinct())
-        their_items = lookup(items, concerned, "seller_id", "left_semi")
-        fresh = sellers.economics(market.replacing(order_items=their_items), self._tariff)
-        self._table.replace_groups(concerned, fresh.withColumn("refreshed", F.lit(True)))
+        with temporary_table(changed.select("seller_id").distinct()) as concerned:
+            their_items = lookup(items, concerned, "seller_id", "left_semi")
+            fresh = sellers.economics(market.replacing(order_items=their_items), self._tariff)
+            self._table.replace_groups(concerned, fresh.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -120,7 +123,7 @@ class SellerStore:
 
 def updated_orders(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """The orders after the feed: the latest change of an order replaces its row or adds one."""
-    changes = materialize_step(latest_changes(identified(feed)).select(*orders.columns))
+    changes = scratch_table(latest_changes(identified(feed)).select(*orders.columns))
     return stack([orders.join(changes, "order_id", "left_anti"), changes])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import materialize_step
+from marketspark.sources.workspace import scratch_table
 
 # Keeping an order for a few steps lets the winner of a hub absorb all its neighbours.
 _STEPS_PER_ORDER = 3
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     links = _simplified(edges.select(*named(a=source, b=target)))
     steps = []
     while not steps or not links.isEmpty():
-        merges = materialize_step(_merges(links, seed=len(steps) // _STEPS_PER_ORDER))
+        merges = scratch_table(_merges(links, seed=len(steps) // _STEPS_PER_ORDER))
         links = _simplified(_follow(_follow(links, "a", merges), "b", merges))
         steps.append(merges)
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     roots = steps.pop()
     for merges in reversed(steps):
         roots = _follow(merges, "into", roots)
-    roots = materialize_step(roots)
+    roots = scratch_table(roots)
     components = roots.groupBy("into").agg(*named(component=F.min("node"), size=F.count("*")))
     return lookup(roots, components, "into").drop("into")
 
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ordered = links.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
-    return materialize_step(ordered.where(F.col("a") < F.col("b")).distinct())
+    return scratch_table(ordered.where(F.col("a") < F.col("b")).distinct())
 
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named, ratio_of_sums
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import materialize_step
+from marketspark.sources.workspace import scratch_table
 
 # Overshooting each update saves about a third of the sweeps. Any factor below 2 converges.
 _OVERSHOOT = 1.3
@@ -25,7 +25,7 @@ def additive_effects(
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
-    cells = materialize_step(cells)
+    cells = scratch_table(cells)
     overall_mean = cells.agg(ratio_of_sums("outcome_sum", "n")).first()[0] or 0.0
 
     def best_given(factor: str, other_effects: DataFrame | None) -> DataFrame:
@@ -42,7 +42,7 @@ def additive_effects(
     while True:
         seconds = best_given(second, firsts)
         targets = best_given(first, seconds).select(first, F.col("effect").alias("target"))
-        sweep = materialize_step(firsts.join(targets, first))
+        sweep = scratch_table(firsts.join(targets, first))
         step = F.col("target") - F.col("effect")
         if sweep.where(F.abs(step) > tolerance).isEmpty():
             return sweep.drop("target"), seconds

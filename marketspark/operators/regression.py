@@ -23,7 +23,7 @@ INTERCEPT = "Intercept"
 MAX_FEATURES = 4096
 
 # A correlation matrix with a smaller eigenvalue than this is singular but for floating-point noise.
-_COLLINEAR_BELOW = 1e-10
+_COLLINEAR_BELOW = 1e-12
 # A logistic fit with an optimum takes about eight iterations. One that takes this many has none.
 _MAX_ITERATIONS = 25
 

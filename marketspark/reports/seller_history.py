@@ -10,7 +10,7 @@ from marketspark.operators.ordered import scan, value_positions
 from marketspark.plans import orders, turnover
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT, APPROVED_AT, PURCHASED_AT
-from marketspark.sources.workspace import materialize, materialize_step
+from marketspark.sources.workspace import materialize, scratch_table
 
 RECENT_DAYS = 90
 # The reviews of an order with more than this many are not copied to each of its sellers.
@@ -101,7 +101,7 @@ def reputation_at_purchase(market: Marketplace) -> DataFrame:
     purchases = lookup(shipments, times, "order_id")
     reviews = market.reviews("order_id", "review_score", ANSWERED_AT).dropna()
     counts = reviews.groupBy("order_id").count()
-    crowded = materialize_step(counts.where(F.col("count") > _FEW_REVIEWS).select("order_id"))
+    crowded = scratch_table(counts.where(F.col("count") > _FEW_REVIEWS).select("order_id"))
 
     if crowded.isEmpty():
         seen = _sums_before(purchases, lookup(shipments, reviews, "order_id"), "seller_id")

@@ -55,6 +55,9 @@ class Files:
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
 
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new name. An existing file is never replaced."""
         destination = self._path(target)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.joins import join_nulls_equal, stack
 from marketspark.sources.files import Files, escape_glob
-from marketspark.sources.workspace import default_output_folder, materialize_step
+from marketspark.sources.workspace import default_output_folder
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
@@ -119,14 +119,12 @@ class KeyedTable(Table):
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
         self._apply(rows.withColumn(_DELETED, deleted), label)
 
-    def accumulate(self, rows: DataFrame, sums: Sequence[Column], label: str | None = None) -> None:
-        """Fold ``rows`` into the stored rows of their keys, by aggregates that accept their own output."""
-        totals = rows.groupBy(*self.key).agg(*sums)
+    def accumulate(self, gains: DataFrame, sums: Sequence[Column], label: str) -> None:
+        """Fold ``gains`` into the stored rows of their keys, by aggregates over both together."""
         if self.exists():
-            gains = materialize_step(totals)
             so_far = join_nulls_equal(self.read(), gains.select(*self.key), self.key, "left_semi")
-            totals = stack([so_far, gains]).groupBy(*self.key).agg(*sums)
-        self.merge(totals, label=label)
+            gains = stack([so_far, gains])
+        self.merge(gains.groupBy(*self.key).agg(*sums), label=label)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the only rows of some groups, given as distinct values of key columns."""

@@ -3,10 +3,12 @@
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.sources.files import escape_glob
+from marketspark.sources.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,12 +50,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the steps of a loop.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which Spark plans by its real size.
 
-    A checkpoint keeps the size estimate of its plan, which every join multiplies until planning
-    itself stalls. A written table is planned by its real size.
+    That lets it broadcast a small result without first shuffling the other side. It also suits
+    loops: a checkpoint keeps its plan's size estimate, which joins multiply until planning stalls.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed after the block, for work that is done once per batch."""
+    folder = new_folder(rows.sparkSession, "temporary")
+    try:
+        yield _written(rows, folder)
+    finally:
+        Files(rows.sparkSession, folder).remove(folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -1,6 +1,6 @@
 """Live views of arriving reviews."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.lifecycle import is_delivered
@@ -11,10 +11,13 @@ from marketspark.operators.joins import lookup, stack
 from marketspark.plans import orders
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT
-from marketspark.sources.workspace import materialize_step
+from marketspark.sources.workspace import scratch_table, temporary_table
 from marketspark.streaming.runtime import LiveTable, StreamJob
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
+# What makes rows the same review, even under different orders.
+_REVIEW = ("review_id", ANSWERED_AT)
+
 
 def seller_review_cost(
     job: StreamJob, reviews: DataFrame, market: Marketplace, tariff: Tariff = STANDARD_TARIFF
@@ -30,8 +33,9 @@ def seller_review_cost(
     def store(batch: DataFrame, label: str) -> None:
         tallies = batch.groupBy("order_id").agg(*review_tallies(tariff))
         sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
-        gains = lookup(shipments, tallies, "order_id")
-        table.accumulate(gains, [*sums, *review_metrics(count_unscored=False)], label)
+        by_seller = lookup(shipments, tallies, "order_id").groupBy("seller_id").agg(*sums)
+        with temporary_table(by_seller) as gains:
+            table.accumulate(gains, [*sums, *review_metrics(count_unscored=False)], label)
 
     def read() -> DataFrame:
         shares = ["share_of_one_stars", "share_of_five_stars"]
@@ -46,31 +50,37 @@ def one_star_bursts(
 ) -> LiveTable:
     """An alert for each run of a seller's one-star reviews that lie at most ``gap_days`` apart.
 
-    Reviews within one period of that length always belong to the same run, so the stream only
-    tallies periods. The runs of the sellers in a batch are then put together from their periods.
-    That is how a late review can join two alerts into one, and a large seller stays cheap.
+    Reviews within one period of that length always belong to the same run, so only a tally per
+    seller and period is kept. The runs of the sellers in a batch are then put together from their
+    periods. That is how a late review can join two alerts into one, and a large seller stays cheap.
     """
-    one_stars = reviews.where(F.col("review_score") == 1).select("order_id", "review_id", ANSWERED_AT)
-    period = F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY))
-    tallies = (
-        one_stars.dropna()
-        .join(_shipments(market), "order_id")
-        .select("seller_id", "review_id", ANSWERED_AT)
-        .dropDuplicates()
-        .groupBy("seller_id", period.alias("period"))
-        .agg(*named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*")))
-    )
+    shipments, history = _shipments(market), job.table("one_star_reviews")
     periods = job.keyed_table("periods", ["seller_id", "period"])
     alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
+    sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
 
     def store(batch: DataFrame, label: str) -> None:
-        changed = materialize_step(batch)
-        periods.merge(changed, label=label)
-        sellers = changed.select("seller_id").distinct()
-        their_periods = lookup(periods.read(), sellers, "seller_id", "left_semi")
-        alerts.replace_groups(sellers, _bursts(their_periods, gap_days), label)
-
-    return LiveTable(job.start(tallies, "update", store), alerts.read)
+        news = history.append(batch.withColumn("batch", F.lit(label)), label)
+        by_order = news.groupBy("order_id", "period").agg(
+            *named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
+        )
+        related = lookup(history.read(), news.select(*_REVIEW).distinct(), _REVIEW)
+        corrections = _double_counts(related, shipments, is_new=F.col("batch") == label)
+        changes = stack([lookup(shipments, by_order, "order_id"), corrections])
+        with temporary_table(changes.groupBy(*periods.key).agg(*sums)) as gains:
+            periods.accumulate(gains, sums, label)
+            sellers = gains.select("seller_id").distinct()
+            their_periods = lookup(periods.read(), sellers, "seller_id", "left_semi")
+            alerts.replace_groups(sellers, _bursts(their_periods, gap_days), label)
+
+    one_stars = (
+        reviews.where(F.col("review_score") == 1)
+        .select("order_id", *_REVIEW)
+        .dropna()
+        .dropDuplicates()
+        .withColumn("period", F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY)))
+    )
+    return LiveTable(job.start(one_stars, "append", store), alerts.read)
 
 
 def delivery_reviews(
@@ -93,15 +103,14 @@ def delivery_reviews(
     table = job.keyed_table("delivery_reviews", ["order_id", "match_id"])
 
     def store(batch: DataFrame, label: str) -> None:
-        news = materialize_step(batch)
         is_match = F.col("days_to_review").isNotNull()
         # Identical reviews all count, so each match needs an id of its own.
         match_id = F.concat_ws("-", F.lit(label), F.monotonically_increasing_id())
-        unreviewed = news.groupBy("order_id", DELIVERED_AT).agg(
-            F.min("days_to_review").alias("days_to_review")
-        )
-        rows = stack([news.where(is_match).withColumn("match_id", match_id), unreviewed])
-        table.merge(rows, delete=F.col("match_id").isNull() & is_match, label=label)
+        with temporary_table(batch) as news:
+            soonest = F.min("days_to_review").alias("days_to_review")
+            unreviewed = news.groupBy("order_id", DELIVERED_AT).agg(soonest)
+            rows = stack([news.where(is_match).withColumn("match_id", match_id), unreviewed])
+            table.merge(rows, delete=F.col("match_id").isNull() & is_match, label=label)
 
     query = job.start(stack([matches, deliveries]), "append", store)
     return LiveTable(query, lambda: table.read().drop("match_id"))
@@ -109,7 +118,19 @@ def delivery_reviews(
 
 def _shipments(market: Marketplace) -> DataFrame:
     """The sellers of each order, worked out once and not again for every batch."""
-    return materialize_step(orders.parties(market, "seller_id"))
+    return scratch_table(orders.parties(market, "seller_id"))
+
+
+def _double_counts(reviews: DataFrame, shipments: DataFrame, is_new: Column) -> DataFrame:
+    """Negative tallies for the new reviews that also reach a seller through another order."""
+    shared = reviews.groupBy(*_REVIEW).count().where(F.col("count") > 1)
+    surplus = F.count_if(is_new) - F.bool_and(is_new).cast("int")
+    return (
+        lookup(shipments, lookup(reviews, shared, _REVIEW, "left_semi"), "order_id")
+        .groupBy("seller_id", "period", *_REVIEW)
+        .agg((-surplus).alias("n_reviews"))
+        .where(F.col("n_reviews") < 0)
+    )
 
 
 def _bursts(periods: DataFrame, gap_days: int) -> DataFrame:

@@ -68,7 +68,7 @@ class StreamJob:
             .trigger(**self._trigger)
             .foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
         )
-        with _STARTING, _unless_set(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _unless_set(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def maintain(
@@ -99,6 +99,14 @@ def files_per_batch(spark: SparkSession, pattern: str, batches: int) -> int:
     return min(max(math.ceil(n_files / batches), 1), _MAX_FILES_PER_BATCH)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return _STATE_DEFAULTS
+    # State partitions are never merged, and Spark's default of 200 would swamp a single machine.
+    return _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

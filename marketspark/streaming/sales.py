@@ -14,7 +14,7 @@ from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import NAME_TOKENS, table_name
 from marketspark.sources.csv_files import CsvFiles
 from marketspark.sources.schemas import ORDER_ITEMS, PURCHASED_AT
-from marketspark.sources.workspace import materialize_step
+from marketspark.sources.workspace import scratch_table
 from marketspark.streaming.runtime import LiveTable, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,7 +30,7 @@ def rolling_category_sales(
     """
     items = products.with_category(market, market.items("order_id", "product_id", "price"))
     sums = named(units=F.count("*"), amount=F.sum("price"))
-    baskets = materialize_step(items.groupBy("order_id", "category").agg(*sums))
+    baskets = scratch_table(items.groupBy("order_id", "category").agg(*sums))
     day = F.to_date(PURCHASED_AT)
     figures = (
         order_stream.select("order_id", PURCHASED_AT)
@@ -72,7 +72,8 @@ def seller_sales_from_files(
         is_unit = F.col("order_id").isNotNull().cast("int")
         new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
         sums = [total(name).alias(name) for name in ("n_orders", "quantity", "sales")]
-        sales.accumulate(stack([new_orders, new_units]), sums, label)
+        gains = stack([new_orders, new_units]).groupBy("seller_id").agg(*sums)
+        sales.accumulate(gains, sums, label)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")

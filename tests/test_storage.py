@@ -1,6 +1,8 @@
 """Stored tables, the shared folder, and reading the Parquet inputs."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from marketspark import Marketplace
 from marketspark.plans import queries
 from marketspark.sources.catalog import MissingInputError
 from marketspark.sources.tables import KeyedTable, Table
-from marketspark.sources.workspace import new_folder, shared_folder
+from marketspark.sources.workspace import new_folder, shared_folder, temporary_table
 from tests.support import assert_rows, frame, write_market
 
 PAIRS = "key string, value int"
@@ -87,6 +89,15 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_table_is_removed_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), temporary_table(spark.range(3)) as rows:
+        assert rows.count() == 3
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert folder.exists()
+        raise ZeroDivisionError
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
