@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("--input", required=True, help="a folder of CSV files, or a glob of folders")
+    exports.add_argument("--input", required=True, help="a folder of CSV files, or a glob of such")
     exports.add_argument("--output", required=True, help="the folder in which to store the tables")
     exports.add_argument(
         "--strip",
@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         help="what to remove from a file's name to get its table (default: %(default)s)",
     )
 
-    load = commands.add_parser("ingest", parents=[exports], help="store CSV exports as typed tables")
+    load = commands.add_parser("ingest", parents=[exports], help="store CSV as typed tables")
     load.add_argument("--strict", action="store_true", help="refuse tables with unreadable values")
     load.set_defaults(command=_ingest)
 
@@ -75,7 +75,8 @@ def _run(arguments: argparse.Namespace) -> int:
 
 def _ingest(arguments: argparse.Namespace) -> int:
     if not arguments.strict:
-        ingest.load_lenient(_exports(arguments), arguments.output).show(_REPORT_ROWS, truncate=False)
+        report = ingest.load_lenient(_exports(arguments), arguments.output)
+        report.show(_REPORT_ROWS, truncate=False)
         return 0
     validation = ingest.load_strict(_exports(arguments), arguments.output)
     validation.bad_values.show(_REPORT_ROWS, truncate=60)

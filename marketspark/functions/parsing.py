@@ -38,7 +38,7 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Spark's casts trim blanks and accept forms such as "1d" or "2023-1-2", so shapes are checked first.
+# Spark's casts trim blanks and accept "1d" or "2023-1-2", so these shapes are checked first.
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -59,7 +59,7 @@ def parse(column: str, data_type: DataType) -> Column:
         case StringType():
             return F.col(column)
         case TimestampNTZType():
-            return F.expr(f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)")
+            return F.expr(_time(column))
         case DoubleType():
             return F.expr(_double(column))
         case IntegralType():
@@ -73,7 +73,7 @@ def typed(text: DataFrame, schema: StructType) -> DataFrame:
 
 
 def inferred_type(column: str) -> Column:
-    """An aggregate that names the narrowest of "integer", "double" and "string" that fits all values.
+    """An aggregate: the narrowest of "integer", "double" and "string" that fits all values.
 
     A column without any value is taken for a measure, and so for "double".
     """
@@ -83,6 +83,10 @@ def inferred_type(column: str) -> Column:
     return F.expr(f"CASE {widest} WHEN 0 THEN 'integer' WHEN 2 THEN 'string' ELSE 'double' END")
 
 
+def _time(column: str) -> str:
+    return f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)"
+
+
 def _double(column: str) -> str:
     number = f"try_cast({column} AS double)"
     return f"if({column} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)"

@@ -4,6 +4,8 @@ Nothing here depends on the session time zone. That rules out ``timestamp_diff``
 which convert to zoned timestamps first and so move clock times that fall in a daylight-saving gap.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,14 @@ def billing_months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.rint(days_between(start, end) / DAYS_PER_BILLING_MONTH)
 
 
+def clock_time(value: datetime | str) -> Column:
+    """A zone-less literal. ``lit`` would read a ``datetime`` as a time in this machine's zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """A time as a number, so that it can be summed or put in buckets."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return seconds_between(clock_time("1970-01-01"), time)
 
 
 def days(count: int | Column) -> Column:

@@ -49,6 +49,6 @@ def rounded(value: ColumnOrName, decimals: int) -> Column:
 
 
 def log_scale(amount: ColumnOrName) -> Column:
-    """``log(1 + amount)`` for a model's input, and 0 for any amount that is not a positive number."""
+    """``log(1 + amount)`` for a model's input; 0 unless the amount is a positive number."""
     amount = as_column(amount)
     return F.when((amount > 0) & is_finite(amount), F.log1p(amount)).otherwise(0.0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marketspark.functions.values import named, total
+from marketspark.functions.values import total
 from marketspark.operators.joins import join_nulls_equal, stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.plans import categories, orders, products, reviews, sellers
@@ -54,7 +54,8 @@ class FeatureBuild:
         def feature_table(name: str) -> DataFrame:
             return self._step(name, lambda: _FEATURE_PLANS[name](market))
 
-        built = dict(zip(_FEATURE_PLANS, run_concurrently(self._spark, feature_table, _FEATURE_PLANS)))
+        tables = run_concurrently(self._spark, feature_table, _FEATURE_PLANS)
+        built = dict(zip(_FEATURE_PLANS, tables))
         built["category_summary"] = self._step(
             "category_summary", lambda: categories.summary(built["product_economics"])
         )
@@ -72,9 +73,8 @@ class FeatureBuild:
         if key is None:
             return typed
         set_aside = self._step(f"quarantine/{name}", lambda: _conflicts(typed, key)).select(key)
-        return self._step(
-            f"unique/{name}", lambda: join_nulls_equal(typed, set_aside, [key], "left_anti").distinct()
-        )
+        usable = join_nulls_equal(typed, set_aside, [key], "left_anti")
+        return self._step(f"unique/{name}", usable.distinct)
 
 
 def _conflicts(rows: DataFrame, key: str) -> DataFrame:
@@ -88,8 +88,11 @@ def _conflicts(rows: DataFrame, key: str) -> DataFrame:
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     totals = [
         F.struct(
-            *named(table_name=F.lit(name), column_name=F.lit(field.name), n_rows=F.count("*")),
-            *named(n_values=F.count(field.name), total=total(F.col(field.name).cast("double"))),
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count(field.name).alias("n_values"),
+            total(F.col(field.name).cast("double")).alias("total"),
         )
         for field in rows.schema
         if isinstance(field.dataType, NumericType)

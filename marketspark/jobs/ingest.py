@@ -6,7 +6,7 @@ Each table is stored under its own name in the output folder, and a rerun replac
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampNTZType
 
@@ -15,6 +15,7 @@ from marketspark.functions.values import named
 from marketspark.operators.joins import stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.session import run_concurrently
+from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import CsvExports
 from marketspark.sources.csv_files import SOURCE_FILE
 from marketspark.sources.schemas import MARKET_TABLES, ORDER_REVIEWS
@@ -77,6 +78,11 @@ def load_reviews(exports: CsvExports, output_dir: str) -> DataFrame:
     return table.replace(reviews.select(SOURCE_FILE, *ORDER_REVIEWS.names))
 
 
+def stored_marketplace(spark: SparkSession, folder: str) -> Marketplace:
+    """The tables that a load has stored in ``folder``, as input for plans, reports and models."""
+    return Marketplace(lambda name: Table(spark, f"{folder}/{name}").read())
+
+
 def _column_report(table: str, field: StructField, n_given: int) -> Column:
     value, nothing = F.col(field.name), F.lit(None)
     is_number = isinstance(field.dataType, NumericType)

@@ -4,11 +4,14 @@ A change carries the whole order as it stands afterwards. Changes may arrive lat
 counts is never their arrival but their ``changed_at``, and then their ``change_id``.
 """
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.parsing import typed
-from marketspark.functions.times import days_between, epoch_seconds
+from marketspark.functions.times import clock_time, days_between
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, stack
 from marketspark.operators.ordered import scan
@@ -36,12 +39,13 @@ def identified(feed: DataFrame) -> DataFrame:
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     """The feed cut into ``count`` equally long periods of arrival, earliest first."""
-    received = epoch_seconds("received_at")
+    received = F.col("received_at")
     first, last = feed.agg(F.min(received), F.max(received)).first()
     if first is None:
         return []
-    period = F.width_bucket(received, F.lit(first), F.lit(last + 1), count)
-    return [feed.where(period == number) for number in range(1, count + 1)]
+    length = (last - first) / count + timedelta(seconds=1)
+    limits = [clock_time(first + number * length) for number in range(count + 1)]
+    return [feed.where((received >= start) & (received < end)) for start, end in pairwise(limits)]
 
 
 class OrderStore:

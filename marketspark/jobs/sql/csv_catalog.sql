@@ -2,7 +2,8 @@
 SELECT table_name,
        column_name,
        CASE WHEN bool_and(regexp_full_match(value, '[+-]?\d+')) THEN 'integer'
-            WHEN NOT bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'string'
+            WHEN NOT bool_and(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                THEN 'string'
             ELSE 'double' END AS inferred_type,
        n_rows,
        n_rows - count(value) AS n_missing

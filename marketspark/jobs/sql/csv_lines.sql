@@ -1,7 +1,7 @@
 -- The archived records of the files that count as exports, each split into its unquoted fields.
 SELECT file_path,
        record_no,
-       replace(replace(replace(split_part(file_path, '/', 2), '.csv', ''), '_dataset', ''), 'shop_', '')
+       parse_filename(file_path).replace('.csv', '').replace('_dataset', '').replace('shop_', '')
            AS table_name,
        [
            if(field ^@ '"', replace(field[2:-2], '""', '"'), field)

@@ -2,7 +2,8 @@
 -- uses: csv_values, declared_columns
 WITH candidates AS (
     SELECT *,
-           if(regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(value AS DOUBLE), NULL) AS n
+           CASE WHEN regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN try_cast(value AS DOUBLE) END AS n
     FROM csv_values
     JOIN declared_columns USING (table_name, column_name)
 )

@@ -2,10 +2,13 @@
 SELECT order_id,
        customer_id,
        order_status,
-       CASE WHEN regexp_full_match(COLUMNS('^order_.*_(?:timestamp|at|date)$'), '\d{4}(-\d\d){2} \d\d(:\d\d){2}')
-                AND COLUMNS('^order_.*_(?:timestamp|at|date)$') >= '0001'
-            THEN try_strptime(COLUMNS('^order_.*_(?:timestamp|at|date)$'), '%Y-%m-%d %H:%M:%S')
-       END AS "\0",
+       try_strptime(
+           regexp_extract(
+               COLUMNS('^order_.*_(?:timestamp|at|date)$'),
+               '^([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d \d\d:\d\d:\d\d$'
+           ),
+           '%Y-%m-%d %H:%M:%S'
+       ) AS "\0",
        change_id AS last_change_id
 FROM order_feed
 WHERE order_id IS NOT NULL

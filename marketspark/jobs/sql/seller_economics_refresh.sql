@@ -1,8 +1,11 @@
 -- uses: order_feed_upsert, seller_features, seller_volume, seller_review_cost
 WITH timing AS (
     SELECT seller_id,
-           greatest(0, avg(date_diff('microsecond', shipping_limit_date, order_delivered_carrier_date))
-               FILTER (order_status = 'delivered')) / 86400e6 AS delay_to_carrier,
+           greatest(
+               avg(date_diff('microsecond', shipping_limit_date, order_delivered_carrier_date))
+                   FILTER (order_status = 'delivered'),
+               0
+           ) / 86400e6 AS delay_to_carrier,
            avg(date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date))
                FILTER (order_status = 'delivered') / 86400e6 AS wait_time,
            min(order_approved_at) AS date_first_sale,

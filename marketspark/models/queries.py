@@ -63,7 +63,8 @@ def one_star_risk(
     is_past = is_before(PURCHASED_AT, cutoff)
     model = risk.train(rows.where(is_past))
     _store(spark, "one_star_risk", data_dir, output_dir).save(model)
-    return risk.predict(model, rows.where(~is_past)).select("order_id", "is_one_star", "probability")
+    scored = risk.predict(model, rows.where(~is_past))
+    return scored.select("order_id", "is_one_star", "probability")
 
 
 def delivery_time_forecast(

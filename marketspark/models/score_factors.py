@@ -101,6 +101,5 @@ def seller_and_product_effects(
     )
     sides = additive_effects(cells, "seller_id", "product_id", penalty=penalty, tolerance=tolerance)
     columns = ["entity_type", "entity_id", "n_observations", "review_score", "effect"]
-    return stack(
-        side.select(F.lit(kind), "*").toDF(*columns) for kind, side in zip(("seller", "product"), sides)
-    )
+    kinds = ["seller", "product"]
+    return stack(side.select(F.lit(kind), "*").toDF(*columns) for kind, side in zip(kinds, sides))

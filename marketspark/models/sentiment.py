@@ -17,7 +17,7 @@ _WORD_SLOTS = 2**17
 
 
 def examples(market: Marketplace) -> DataFrame:
-    """The reviews with a comment. ``is_negative`` is 1 for 1 or 2 stars, 0 for 3 to 5, else null."""
+    """The commented reviews. ``is_negative`` is 1 for 1 or 2 stars, 0 for 3 to 5, else null."""
     score = F.col("review_score")
     label = F.when(score.between(1, 2), 1).when(score.between(3, 5), 0)
     return market.reviews().where(F.col(COMMENT) != "").withColumn("is_negative", label)

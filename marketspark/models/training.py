@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.times import clock_time
 from marketspark.functions.values import ColumnOrName
 from marketspark.sources.files import Files
 
@@ -13,7 +14,7 @@ CUTOFF = "2023-09-01"
 
 def is_before(time: str, cutoff: str) -> Column:
     """Whether a time is known and lies before the cutoff; never null."""
-    return F.coalesce(F.col(time) < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    return F.coalesce(F.col(time) < clock_time(cutoff), F.lit(False))
 
 
 def reproducible(prediction: ColumnOrName) -> Column:
@@ -22,7 +23,7 @@ def reproducible(prediction: ColumnOrName) -> Column:
 
 
 class ModelStore:
-    """The saved versions of one model, in numbered folders. Retraining adds one and removes none."""
+    """The saved versions of one model, in numbered folders. None is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketspark.functions.values import named, weighted_mean
+from marketspark.functions.values import weighted_mean
 
 Point = tuple[float, ...]
 Distance = Callable[[Sequence[Column], Sequence[Column]], Column]
@@ -27,9 +27,12 @@ def euclidean(a: Sequence[Column], b: Sequence[Column]) -> Column:
 
 
 class Placement(NamedTuple):
-    """Centres from the heaviest cluster to the lightest, and the weighted sum of squared distances."""
+    """Clusters from the heaviest to the lightest."""
 
     centres: list[Point]
+    # The exact mean of each centre's points, which is within the tolerance of the centre.
+    means: list[Point]
+    # The weighted sum of squared distances from the points to their centres.
     cost: float
 
 
@@ -42,7 +45,7 @@ class Clustering:
     weight: str | None = None
     distance: Distance = euclidean
     # A centre is settled when it lies this close to the mean of its points.
-    tolerance: float = 1e-9
+    tolerance: float = 1e-3
 
     def fit(self, k: int, *, embedding: Sequence[Column] = (), seed: int = 0) -> Placement:
         """Place ``k`` centres, or one per distinct point if there are fewer.
@@ -50,12 +53,10 @@ class Clustering:
         ``embedding`` gives coordinates in which Euclidean distance is close to ``distance``.
         """
         if self.points.isEmpty():
-            return Placement([], 0.0)
+            return Placement([], [], 0.0)
         vector = array_to_vector(F.array(*(embedding or self.coordinates)))
         vectors = self.points.withColumns({"_vector": vector, "_weight": self._weight()})
-        estimator = KMeans(
-            featuresCol="_vector", weightCol="_weight", k=k, seed=seed, tol=0.0, maxIter=_MAX_STEPS
-        )
+        estimator = KMeans(featuresCol="_vector", weightCol="_weight", k=k, seed=seed, maxIter=100)
         clustered = estimator.fit(vectors).transform(vectors)
         means = clustered.groupBy("prediction").agg(self._mean().alias("mean")).collect()
         return self.settle([tuple(cluster.mean) for cluster in sorted(means)], k)
@@ -64,12 +65,12 @@ class Clustering:
         """Move the centres to the means of their points until they stay, filling up to ``k``."""
         for _ in range(_MAX_STEPS):
             clusters = self._clusters(centres)
+            centres = [tuple(cluster.mean) for cluster in clusters]
             divisible = [cluster for cluster in clusters if cluster.is_divisible]
             lacks_centre = len(clusters) < k and divisible
             if not lacks_centre and all(cluster.drift <= self.tolerance for cluster in clusters):
                 settled = [tuple(cluster.centre) for cluster in clusters]
-                return Placement(settled, sum(cluster.cost for cluster in clusters))
-            centres = [tuple(cluster.mean) for cluster in clusters]
+                return Placement(settled, centres, sum(cluster.cost for cluster in clusters))
             if lacks_centre:
                 centres.append(tuple(max(divisible, key=lambda cluster: cluster.cost).outermost))
         raise RuntimeError(f"the centres did not settle in {_MAX_STEPS} steps")
@@ -78,12 +79,13 @@ class Clustering:
         return sum(cluster.cost for cluster in self._clusters(centres))
 
     def assign(self, centres: Sequence[Point]) -> DataFrame:
-        """The points with their nearest ``centre``, its ``cluster`` number from 1 and its ``distance``."""
+        """Add the nearest ``centre``, its ``distance`` and its ``cluster``, numbered from 1."""
         point = [F.col(name) for name in self.coordinates]
         options = [
             F.struct(
                 self.distance(point, [F.lit(value) for value in centre]).alias("distance"),
-                *named(cluster=F.lit(number), centre=F.lit(list(centre))),
+                F.lit(list(centre)).alias("centre"),
+                F.lit(number).alias("cluster"),
             )
             # Without points there are no centres, but the result still needs its columns.
             for number, centre in enumerate(centres or [(0.0,) * len(point)], start=1)
@@ -97,7 +99,9 @@ class Clustering:
             self.assign(centres)
             .groupBy("cluster")
             .agg(
-                *named(centre=F.first("centre"), mean=self._mean(), weight=F.sum(self._weight())),
+                F.first("centre").alias("centre"),
+                self._mean().alias("mean"),
+                F.sum(self._weight()).alias("weight"),
                 F.sum(self._weight() * F.col("distance") ** 2).alias("cost"),
                 (F.min(point) < F.max(point)).alias("is_divisible"),
                 F.max_by(point, F.struct("distance", point)).alias("outermost"),

@@ -17,7 +17,7 @@ _STEPS_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Per ``node`` linked to another, the least node of its ``component`` and the component's ``size``."""
+    """Per linked ``node``, its ``component``, named by the least node, and that one's ``size``."""
     links = _simplified(edges.select(*named(a=source, b=target)))
     steps = []
     while not steps or not links.isEmpty():

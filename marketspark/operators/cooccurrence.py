@@ -3,9 +3,9 @@
 Pairing all items of a basket is quadratic, and in a huge basket almost every pair occurs only
 there. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids those: sort the baskets by size,
 and a pair that shares two of them must meet in one that is the largest for neither item. So each
-item is withheld from its largest basket, if that is a big one, and the withheld meeting is looked up
-afterwards for the pairs that were found elsewhere. The biggest basket of all yields no pairs, and
-what remains of the other big ones is paired in small tiles that spread over the cluster.
+item is withheld from its largest basket, if that is a big one, and the withheld meeting is looked
+up afterwards for the pairs that were found elsewhere. The biggest basket of all yields no pairs,
+and what remains of the other big ones is paired in tiles that spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,16 @@ from marketspark.session import shuffle_partitions
 from marketspark.sources.workspace import materialize
 
 
-def repeated_pairs(members: DataFrame, basket: str, item: str, tile_size: int = 32) -> DataFrame:
+def repeated_pairs(
+    members: DataFrame, basket: str, item: str, *, big_above: int = 32, tile_size: int = 512
+) -> DataFrame:
     """The pairs ``item_a < item_b`` with ``n_shared >= 2`` baskets, and each item's basket count.
 
-    ``members`` holds distinct, non-null (basket, item) rows. ``tile_size`` is the size above which
-    a basket is big; it affects only the speed.
+    ``members`` holds distinct, non-null (basket, item) rows. The two sizes affect only the speed.
     """
     members = members.select(*named(basket=basket, item=item))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    big_members = materialize(lookup(members, sizes.where(F.col("size") > tile_size), "basket"))
+    big_members = materialize(lookup(members, sizes.where(F.col("size") > big_above), "basket"))
     largest = big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("withheld"))
     items = materialize(
         members.groupBy("item")
@@ -35,12 +36,10 @@ def repeated_pairs(members: DataFrame, basket: str, item: str, tile_size: int =
     )
 
     big_baskets = big_members.select("basket").distinct()
-    in_small = lookup(members, big_baskets, "basket", "left_anti").withColumn("tiles", F.lit(1))
-    in_big = (
-        lookup(big_members, items, "item")
-        .where(F.col("basket") != F.col("withheld.basket"))
-        .select("basket", "item", F.ceil(F.col("size") / tile_size).cast("int").alias("tiles"))
-    )
+    in_small = lookup(members, big_baskets, "basket", "left_anti").withColumn("strips", F.lit(1))
+    kept = lookup(big_members, items, "item").where(F.col("basket") != F.col("withheld.basket"))
+    strips = kept.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("strips"))
+    in_big = lookup(kept.select("basket", "item"), strips, "basket")
     pairs = _count_meetings(in_small.unionByName(in_big))
     for side in "ab":
         pairs = lookup(pairs, items.toDF(*[f"{c}_{side}" for c in items.columns]), f"item_{side}")
@@ -48,9 +47,9 @@ def repeated_pairs(members: DataFrame, basket: str, item: str, tile_size: int =
 
 
 def _count_meetings(members: DataFrame) -> DataFrame:
-    """Hash each basket's items into ``tiles`` strips, and join every two strips as one tile."""
-    strip = F.pmod(F.hash("item"), F.col("tiles"))
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    """Hash each basket's items into its ``strips``, and join every two strips as one tile."""
+    strip = F.pmod(F.hash("item"), F.col("strips"))
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
     firsts = members.select("basket", *named(item_a="item", strip_a=strip, strip_b=every_strip))
     seconds = members.select("basket", *named(item_b="item", strip_a=every_strip, strip_b=strip))
     tile = ["basket", "strip_a", "strip_b"]
@@ -61,7 +60,7 @@ def _count_meetings(members: DataFrame) -> DataFrame:
 
 
 def _add_withheld_meeting(pairs: DataFrame, big_members: DataFrame) -> DataFrame:
-    """Only the smaller of the two withheld baskets can hold both items, so one look-up settles it."""
+    """Only the smaller of the two withheld baskets can hold both items, so one look-up suffices."""
     a_is_smaller = F.col("withheld_a") <= F.col("withheld_b")
     probe = {
         "basket": F.least("withheld_a", "withheld_b")["basket"],
@@ -69,4 +68,6 @@ def _add_withheld_meeting(pairs: DataFrame, big_members: DataFrame) -> DataFrame
     }
     probed = lookup(pairs.withColumns(probe), big_members, ["basket", "item"], "left")
     n_shared = F.col("n_met") + F.col("size").isNotNull().cast("int")
-    return probed.select("item_a", "item_b", n_shared.alias("n_shared"), "n_baskets_a", "n_baskets_b")
+    return probed.select(
+        "item_a", "item_b", n_shared.alias("n_shared"), "n_baskets_a", "n_baskets_b"
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import is_finite, named, weighted_mean
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import materialize
+from marketspark.sources.workspace import materialize, scratch_table
 
 # Both are measured in bandwidths: how far the grid extends beyond the extreme values, and how far a
 # kernel is evaluated. At that distance it has fallen below 1e-31 of its peak.
@@ -35,7 +35,7 @@ def kernel_density(
     values = rows.select(*named(group=dimension, value=F.col(variable).cast("double")))
     usable = values.where(F.col("group").isNotNull() & is_finite("value"))
     counts = materialize(usable.groupBy("group", "value").agg(F.count("*").alias("weight")))
-    grids = materialize(_grids(counts, grid_size))
+    grids = scratch_table(_grids(counts, grid_size))
 
     kernels = lookup(counts, grids, "group")
     if bins_per_bandwidth:
@@ -57,7 +57,7 @@ def kernel_density(
 
 
 def _grids(counts: DataFrame, grid_size: int) -> DataFrame:
-    """Per group, its size ``n``, its bandwidth ``h``, and the ``start`` and ``step`` of its grid."""
+    """Per group, its size ``n``, its bandwidth ``h``, and its grid's ``start`` and ``step``."""
     means = counts.groupBy("group").agg(weighted_mean("value", "weight").alias("mean"))
     squares = F.sum(F.col("weight") * (F.col("value") - F.col("mean")) ** 2)
     n, low, high = F.sum("weight"), F.min("value"), F.max("value")

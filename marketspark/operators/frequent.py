@@ -27,7 +27,5 @@ def heavy_hitters(rows: DataFrame, column: str, support: float) -> DataFrame:
     top = F.call_function("approx_top_k_estimate", merged, F.lit(at_most))
     # With a constant key, empty input gives no row instead of a merge of no sketches, which fails.
     summary = sketches.groupBy(F.lit("all")).agg(*named(top=top, total=F.sum("total")))
-    return (
-        summary.select(F.inline("top").alias(column, "estimate"), "total")
-        .where(F.col("estimate") >= 0.75 * support * F.col("total"))
-    )
+    candidates = summary.select(F.inline("top").alias(column, "estimate"), "total")
+    return candidates.where(F.col("estimate") >= 0.75 * support * F.col("total"))

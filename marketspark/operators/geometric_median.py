@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.sphere import EARTH_RADIUS_KM, Position, position_of, unit_vector
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup
+from marketspark.sources.workspace import scratch_table
 
 # Executors receive the solver with their tasks and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,7 +51,7 @@ def _condensed(vectors: DataFrame, group: str) -> DataFrame:
     cell = [F.floor(F.col(axis) / F.col("edge")).alias(f"cell_{axis}") for axis in _AXES]
     summary = F.struct(*[F.avg(axis).alias(axis) for axis in _AXES], F.count("*").alias("weight"))
     return (
-        lookup(vectors, vectors.groupBy(group).agg(*middle), group)
+        lookup(vectors, scratch_table(vectors.groupBy(group).agg(*middle)), group)
         .withColumn("edge", edge)
         .groupBy(group, "edge", *cell)
         .agg(summary.alias("cell"))

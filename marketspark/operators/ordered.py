@@ -96,7 +96,7 @@ def quantile(value: str, fraction: float) -> Column:
 
 
 def column_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The exact median of each column per group, nulls skipped. Groups without values are absent."""
+    """The exact median of each column per group. A group with nothing but nulls is absent."""
     values = rows.unpivot(list(group), list(columns), "_column", "_value")
     medians = (
         value_positions(values, [*group, "_column"], "_value")

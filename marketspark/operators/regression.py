@@ -102,8 +102,10 @@ def grouped_lines(rows: DataFrame, group: str, x: str, y: str, copies: str) -> D
     centres = (
         points.groupBy(group)
         .agg(
-            *named(mean_x=weighted_mean("x", "copies"), mean_y=weighted_mean("y", "copies")),
-            *named(x_varies=F.min("x") < F.max("x"), y_varies=F.min("y") < F.max("y")),
+            weighted_mean("x", "copies").alias("mean_x"),
+            weighted_mean("y", "copies").alias("mean_y"),
+            (F.min("x") < F.max("x")).alias("x_varies"),
+            (F.min("y") < F.max("y")).alias("y_varies"),
         )
         .where("x_varies")
     )
@@ -117,7 +119,9 @@ def grouped_lines(rows: DataFrame, group: str, x: str, y: str, copies: str) -> D
         lookup(points, centres, group)
         .groupBy(group)
         .agg(
-            *named(n=n, slope=slope, intercept=F.max("mean_y") - slope * F.max("mean_x")),
+            n.alias("n"),
+            slope.alias("slope"),
+            (F.max("mean_y") - slope * F.max("mean_x")).alias("intercept"),
             F.sqrt(F.try_divide(unexplained, (n - 2) * sxx)).alias("slope_std_error"),
             (1 - F.try_divide(unexplained, syy)).alias("r_squared"),
         )

@@ -16,7 +16,7 @@ _RANK_DECIMALS = 6
 
 
 def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
-    """One row for each struct of aggregates, all from a single pass, and also for an empty table."""
+    """One row for each struct of aggregates, all from a single pass, even for an empty table."""
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
@@ -25,10 +25,11 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = materialize(_as_doubles(rows, columns))
     moments = summary_rows(numbers, map(_moments, columns))
     values = numbers.unpivot([], list(columns), "variable", "value")
-    cuts = named(p25=quantile("value", 0.25), p50=quantile("value", 0.5), p75=quantile("value", 0.75))
-    quartiles = value_positions(values, ["variable"], "value").groupBy("variable").agg(*cuts)
+    cuts = {f"p{percent}": quantile("value", percent / 100) for percent in (25, 50, 75)}
+    positions = value_positions(values, ["variable"], "value")
+    quartiles = positions.groupBy("variable").agg(*named(**cuts))
     return moments.join(quartiles, "variable", "left").select(
-        "variable", "n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"
+        "variable", "n_values", "mean_value", "std_value", "min_value", *cuts, "max_value"
     )
 
 

@@ -24,7 +24,8 @@ def review_score(market: Marketplace) -> DataFrame:
     """Per review row, the order, the score and flags for five stars and one star."""
     return market.reviews("order_id", "review_score").select(
         "order_id",
-        *named(dim_is_five_star=has_score(5), dim_is_one_star=has_score(1)),
+        has_score(5).alias("dim_is_five_star"),
+        has_score(1).alias("dim_is_one_star"),
         "review_score",
     )
 

@@ -102,7 +102,8 @@ def economics(market: Marketplace, tariff: Tariff = STANDARD_TARIFF) -> DataFram
         "n_orders",
         "quantity",
         "sales",
-        *named(revenues=revenues, profits=revenues - F.col("cost_of_reviews")),
+        revenues.alias("revenues"),
+        (revenues - F.col("cost_of_reviews")).alias("profits"),
     )
 
 

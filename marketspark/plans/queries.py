@@ -81,7 +81,7 @@ def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length of each route from a seller's zip prefix to a customer's on which goods were ordered."""
+    """Distance of each pair of zip prefixes between which goods were ordered."""
     return places.route_distance(Marketplace.from_parquet(spark, data_dir))
 
 

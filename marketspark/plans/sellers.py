@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.lifecycle import is_delivered, wait_days
 from marketspark.functions.scores import review_metrics
 from marketspark.functions.times import SECONDS_PER_DAY, billing_months_between, epoch_seconds
-from marketspark.functions.values import named, ratio_of_sums, total, weighted_mean
+from marketspark.functions.values import named, ratio_of_sums, weighted_mean
 from marketspark.operators.joins import lookup
 from marketspark.plans import orders, turnover
 from marketspark.sources.catalog import Marketplace

@@ -33,7 +33,9 @@ def sales_cube(market: Marketplace) -> DataFrame:
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(
             (F.grouping("category") == 0).alias("by_category"),
-            *named(quantity=F.count("*"), sales=F.sum("price"), freight_value=F.sum("freight_value")),
+            F.count("*").alias("quantity"),
+            F.sum("price").alias("sales"),
+            F.sum("freight_value").alias("freight_value"),
         )
     )
     purchases = market.orders("order_id", "customer_id", PURCHASED_AT)
@@ -67,7 +69,8 @@ def seller_concentration(market: Marketplace) -> DataFrame:
     ``concentration`` is the Herfindahl index: the sum of the sellers' squared shares of sales.
     """
     items = turnover.items_of(market, "seller_id", "product_id", "price")
-    takings = (
+    # Stored first, so that a retried task cannot sum differently and move a row to another range.
+    takings = materialize(
         products.with_category(market, items)
         .groupBy("category", "seller_id")
         .agg(F.sum("price").alias("own"))
@@ -100,8 +103,12 @@ def bought_together(market: Marketplace) -> DataFrame:
     all_orders = members.agg(F.count_distinct("order_id").cast("double")).scalar()
     lift = F.col("n_shared") * all_orders / F.col("n_baskets_a") / F.col("n_baskets_b")
     return repeated_pairs(members, "order_id", "product_id").select(
-        *named(product_a="item_a", product_b="item_b", n_orders="n_shared"),
-        *named(n_orders_a="n_baskets_a", n_orders_b="n_baskets_b", lift=lift),
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        F.col("n_shared").alias("n_orders"),
+        F.col("n_baskets_a").alias("n_orders_a"),
+        F.col("n_baskets_b").alias("n_orders_b"),
+        lift.alias("lift"),
     )
 
 

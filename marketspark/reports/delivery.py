@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.lifecycle import days_past_estimate, is_abandoned, is_delivered, wait_days
+from marketspark.functions.lifecycle import (
+    days_past_estimate,
+    is_abandoned,
+    is_delivered,
+    wait_days,
+)
 from marketspark.functions.scores import mean_score
 from marketspark.functions.times import days_between, month_start
 from marketspark.functions.values import named, ratio_of_sums, total
@@ -41,7 +46,11 @@ def state_lanes(market: Marketplace) -> DataFrame:
     shipments = (
         turnover.items_of(market, "seller_id", "order_id", "freight_value")
         .groupBy("order_id", "seller_id")
-        .agg(*named(units=F.count("*"), freight=F.sum("freight_value"), paid=F.count("freight_value")))
+        .agg(
+            F.count("*").alias("units"),
+            F.sum("freight_value").alias("freight"),
+            F.count("freight_value").alias("paid"),
+        )
     )
     origins = market.sellers("seller_id", "seller_state").dropna().distinct()
     legs = (
@@ -52,16 +61,18 @@ def state_lanes(market: Marketplace) -> DataFrame:
     delivered = market.orders("customer_id", *orders.WAIT_INPUTS).where(is_delivered())
     destinations = market.customers("customer_id", "customer_state").dropna()
     outcome = named(wait=wait_days(), late=(days_past_estimate() > 0).cast("int"))
-    facts = (
-        lookup(delivered.select("order_id", "customer_id", *outcome), destinations, "customer_id")
-        .join(orders.tallied_reviews(market), "order_id", "left")
-    )
+    outcomes = delivered.select("order_id", "customer_id", *outcome)
+    addressed = lookup(outcomes, destinations, "customer_id")
+    facts = addressed.join(orders.tallied_reviews(market), "order_id", "left")
     return (
         lookup(legs, facts, "order_id")
         .groupBy("seller_state", "customer_state")
         .agg(
-            *named(quantity=F.sum("units"), freight_per_item=ratio_of_sums("freight", "paid")),
-            *named(n_orders=F.count("*"), wait_time=F.avg("wait"), late_share=F.avg("late")),
+            F.sum("units").alias("quantity"),
+            ratio_of_sums("freight", "paid").alias("freight_per_item"),
+            F.count("*").alias("n_orders"),
+            F.avg("wait").alias("wait_time"),
+            F.avg("late").alias("late_share"),
             mean_score().alias("review_score"),
         )
     )
@@ -131,7 +142,8 @@ def open_orders(market: Marketplace) -> DataFrame:
     rows = market.orders("customer_id", "order_status", PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT)
     last_day = rows.agg(F.max(PURCHASED_AT).cast("date")).scalar()
     bought, arrived, due = (F.to_date(time) for time in (PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT))
-    tracked = rows.where(bought.isNotNull() & ~is_abandoned() & ~(is_delivered() & arrived.isNull()))
+    is_undated_delivery = is_delivered() & arrived.isNull()
+    tracked = rows.where(bought.isNotNull() & ~is_abandoned() & ~is_undated_delivery)
 
     overdue_from = F.when(due.isNotNull(), F.greatest(due, bought))
     events = F.array(*_period("open", bought, arrived), *_period("overdue", overdue_from, arrived))
@@ -140,7 +152,10 @@ def open_orders(market: Marketplace) -> DataFrame:
         .select("customer_state", F.inline(events))
         .where(F.col("day") <= last_day)
         .groupBy("customer_state", "day")
-        .agg(*[total(F.when(F.col("kind") == k, F.col("change"))).alias(k) for k in ("open", "overdue")])
+        .agg(
+            total(F.when(F.col("kind") == "open", F.col("change"))).alias("open"),
+            total(F.when(F.col("kind") == "overdue", F.col("change"))).alias("overdue"),
+        )
     )
     # The window sees at most one row per day of a state.
     calendar = Window.partitionBy("customer_state").orderBy("day")
@@ -169,7 +184,8 @@ def wait_percentiles(market: Marketplace, points: Sequence[int] = (50, 90, 95, 9
         .groupBy("customer_state")
         .agg(*named(n_orders=F.count("*"), percent_point=F.lit(list(points)), wait_time=estimates))
     )
-    rows = states.select("customer_state", "n_orders", F.inline(F.arrays_zip("percent_point", "wait_time")))
+    each_point = F.inline(F.arrays_zip("percent_point", "wait_time"))
+    rows = states.select("customer_state", "n_orders", each_point)
     return rows.select("customer_state", "percent_point", "n_orders", "wait_time")
 
 

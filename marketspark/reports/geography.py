@@ -19,7 +19,7 @@ from marketspark.plans.places import (
     ZIP,
 )
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.workspace import materialize
+from marketspark.sources.workspace import materialize, scratch_table
 
 _CENTRE = Position(lat="centre_lat", lng="centre_lng")
 
@@ -64,7 +64,7 @@ def sellers_in_range(market: Marketplace, radius_km: float = 25.0) -> DataFrame:
 def stray_points(market: Marketplace, beyond_km: float = 50.0) -> DataFrame:
     """The distinct sample points that lie far from the median position of their prefix."""
     points = market.geolocation().where(F.col(ZIP).isNotNull() & SAMPLE_POINT.is_known())
-    centres = column_medians(points, [ZIP], SAMPLE_POINT).toDF(ZIP, *_CENTRE)
+    centres = scratch_table(column_medians(points, [ZIP], SAMPLE_POINT).toDF(ZIP, *_CENTRE))
     return (
         lookup(points, centres, ZIP)
         .withColumn("distance_km", distance_km(SAMPLE_POINT, _CENTRE))
@@ -78,7 +78,7 @@ def robust_centres(market: Marketplace) -> DataFrame:
     """Per prefix, the position nearest to its valid points on average, which strays hardly move."""
     is_valid = F.col(SAMPLE_POINT.lat).between(-90, 90) & F.col(SAMPLE_POINT.lng).between(-180, 180)
     points = market.geolocation().where(F.col(ZIP).isNotNull() & is_valid)
-    centres = materialize(geometric_medians(points, ZIP, SAMPLE_POINT))
+    centres = scratch_table(geometric_medians(points, ZIP, SAMPLE_POINT))
     mean_distance = F.avg(distance_km(SAMPLE_POINT, _CENTRE))
     return (
         lookup(points, centres, ZIP)
@@ -93,5 +93,6 @@ def _listings(market: Marketplace) -> DataFrame:
 
 
 def _customer_areas(market: Marketplace) -> DataFrame:
-    areas = market.customers(CUSTOMER_ZIP).groupBy(CUSTOMER_ZIP).agg(F.count("*").alias("n_customers"))
+    customers = market.customers(CUSTOMER_ZIP)
+    areas = customers.groupBy(CUSTOMER_ZIP).agg(F.count("*").alias("n_customers"))
     return materialize(places.located(market, areas, "customer"))

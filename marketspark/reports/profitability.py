@@ -19,8 +19,9 @@ def seller_removal_curve(market: Marketplace, tariff: Tariff = STANDARD_TARIFF)
 
     ``is_best_cut`` marks the last loss-making seller, after which dropping more only costs money.
     """
+    profits = rounded_money("profits").alias("profits")
     accounts = sellers.accounts(market, tariff).select(
-        "seller_id", rounded_money("profits").alias("profits"), "quantity", "revenues", "cost_of_reviews"
+        "seller_id", profits, "quantity", "revenues", "cost_of_reviews"
     )
     # Going from the most profitable seller down, the sellers seen so far are those that remain.
     curve = scan(
@@ -86,8 +87,10 @@ def monthly_profit(market: Marketplace, tariff: Tariff = STANDARD_TARIFF) -> Dat
         lookup(turnover.order_lines(market, "seller_id"), facts, "order_id")
         .groupBy("seller_id", month_start(APPROVED_AT).alias("month_start"))
         .agg(
-            *named(sales=F.sum("sales"), cost_of_reviews=F.sum("review_cost")),
-            *named(first_sale=F.min(APPROVED_AT), last_sale=F.max(APPROVED_AT)),
+            F.sum("sales").alias("sales"),
+            F.sum("review_cost").alias("cost_of_reviews"),
+            F.min(APPROVED_AT).alias("first_sale"),
+            F.max(APPROVED_AT).alias("last_sale"),
         )
     )
     bookings = stack([seller_months, _subscription_payments(seller_months, tariff)])
@@ -124,7 +127,9 @@ def review_cost_allocation(market: Marketplace, tariff: Tariff = STANDARD_TARIFF
     )
 
 
-def top_products(market: Marketplace, count: int = 10, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def top_products(
+    market: Marketplace, count: int = 10, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """The ``count`` most and least profitable products of each category."""
     figures = ["product_id", "profits", "sales", "quantity", "review_score"]
     candidates = (

@@ -1,5 +1,7 @@
 """What is wrong with the inputs, and what the order feature table holds and leaves out."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from marketspark.functions.scores import mean_score
 from marketspark.functions.times import month_start
 from marketspark.functions.values import named, total
 from marketspark.operators.joins import stack
-from marketspark.operators.statistics import correlations, describe
+from marketspark.operators.statistics import correlations, describe, summary_rows
 from marketspark.plans import orders
 from marketspark.plans.places import CUSTOMER_ZIP, SELLER_ZIP, ZIP
+from marketspark.plans.reviews import CATEGORY
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
 
@@ -33,62 +36,15 @@ def integrity_audit(market: Marketplace) -> DataFrame:
     The rules cover what silently drops or multiplies rows in the feature tables: ids that point
     nowhere, repeated ids and impossible values. The first word of a rule names the table checked.
     """
-    order_ids = _key_counts(
-        order=market.orders("order_id"),
-        item=market.items("order_id"),
-        review=market.reviews("order_id"),
-    )
-    prefixes = _key_counts(
-        customer=market.customers(CUSTOMER_ZIP),
-        seller=market.sellers(SELLER_ZIP),
-        geolocation=market.geolocation(ZIP),
-    )
-    categories = _key_counts(
-        product=market.products("product_category_name"),
-        translation=market.translations("product_category_name"),
-    )
-    product_ids = _key_counts(item=market.items("product_id"), product=market.products("product_id"))
-    seller_ids = _key_counts(item=market.items("seller_id"), seller=market.sellers("seller_id"))
-    customer_ids = _key_counts(
-        order=market.orders("customer_id"), customer=market.customers("customer_id")
-    )
-    review_ids = _key_counts(review=market.reviews("review_id"))
-    deliveries = market.orders("order_status", PURCHASED_AT, DELIVERED_AT)
-    arrival, score = F.col(DELIVERED_AT), F.col("review_score")
-    return stack(
-        [
-            _check(
-                order_ids,
-                _unmatched("item", "order"),
-                _unmatched("review", "order"),
-                _unmatched("order", "item"),
-                _unmatched("order", "review"),
-            ),
-            _check(product_ids, _unmatched("item", "product")),
-            _check(seller_ids, _unmatched("item", "seller"), _repeated("seller")),
-            _check(customer_ids, _unmatched("order", "customer")),
-            _check(categories, _unmatched("product", "translation")),
-            _check(prefixes, _unmatched("customer", "geolocation"), _unmatched("seller", "geolocation")),
-            _check(review_ids, _repeated("review")),
-            _check(
-                deliveries,
-                _rule("order_delivered_without_date", is_delivered() & arrival.isNull()),
-                _rule("order_delivered_before_purchase", arrival < F.col(PURCHASED_AT)),
-            ),
-            _check(
-                market.reviews("review_score"),
-                _rule("review_score_out_of_range", ~score.between(1, 5)),
-            ),
-        ]
-    )
+    return stack([*_key_checks(market), *_value_checks(market)])
 
 
 def training_losses(market: Marketplace) -> DataFrame:
     """Per month, the orders that the order feature table keeps or drops, by the first reason."""
-    times = (F.col(PURCHASED_AT), F.col(DELIVERED_AT), F.col(ESTIMATED_AT))
+    lacks_time = F.isnull(PURCHASED_AT) | F.isnull(DELIVERED_AT) | F.isnull(ESTIMATED_AT)
     outcome = (
         F.when(~is_delivered(), "not_delivered")
-        .when(times[0].isNull() | times[1].isNull() | times[2].isNull(), "missing_time")
+        .when(lacks_time, "missing_time")
         .when(F.col("number_of_items").isNull(), "no_items")
         .when(F.col("n_reviews").isNull(), "no_review")
         .when(F.col("n_scored") == 0, "no_score")
@@ -113,6 +69,53 @@ def order_correlations(market: Marketplace) -> DataFrame:
     return correlations(orders.training(market, with_distance=True), ORDER_VARIABLES)
 
 
+def _key_checks(market: Marketplace) -> Iterator[DataFrame]:
+    counts = _key_counts(
+        order=market.orders("order_id"),
+        item=market.items("order_id"),
+        review=market.reviews("order_id"),
+    )
+    links = [("item", "order"), ("review", "order"), ("order", "item"), ("order", "review")]
+    yield summary_rows(counts, [_unmatched(table, other) for table, other in links])
+
+    counts = _key_counts(item=market.items("product_id"), product=market.products("product_id"))
+    yield summary_rows(counts, [_unmatched("item", "product")])
+
+    counts = _key_counts(item=market.items("seller_id"), seller=market.sellers("seller_id"))
+    yield summary_rows(counts, [_unmatched("item", "seller"), _repeated("seller")])
+
+    counts = _key_counts(
+        order=market.orders("customer_id"), customer=market.customers("customer_id")
+    )
+    yield summary_rows(counts, [_unmatched("order", "customer")])
+
+    counts = _key_counts(
+        product=market.products(CATEGORY), translation=market.translations(CATEGORY)
+    )
+    yield summary_rows(counts, [_unmatched("product", "translation")])
+
+    counts = _key_counts(
+        customer=market.customers(CUSTOMER_ZIP),
+        seller=market.sellers(SELLER_ZIP),
+        geolocation=market.geolocation(ZIP),
+    )
+    yield summary_rows(counts, [_unmatched(name, "geolocation") for name in ("customer", "seller")])
+
+    yield summary_rows(_key_counts(review=market.reviews("review_id")), [_repeated("review")])
+
+
+def _value_checks(market: Marketplace) -> Iterator[DataFrame]:
+    arrival = F.col(DELIVERED_AT)
+    rules = [
+        _rule("order_delivered_without_date", is_delivered() & arrival.isNull()),
+        _rule("order_delivered_before_purchase", arrival < F.col(PURCHASED_AT)),
+    ]
+    yield summary_rows(market.orders("order_status", PURCHASED_AT, DELIVERED_AT), rules)
+
+    out_of_range = _rule("review_score_out_of_range", ~F.col("review_score").between(1, 5))
+    yield summary_rows(market.reviews("review_score"), [out_of_range])
+
+
 def _key_counts(**tables: DataFrame) -> DataFrame:
     """Per value of a key, how many rows of each table have it. This replaces a join per rule."""
     keys = stack(rows.toDF("key").withColumn("table", F.lit(name)) for name, rows in tables.items())
@@ -120,10 +123,6 @@ def _key_counts(**tables: DataFrame) -> DataFrame:
     return keys.groupBy("key").agg(*counts)
 
 
-def _check(rows: DataFrame, *rules: Column) -> DataFrame:
-    return rows.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
-
-
 def _rule(name: str, fails: Column, copies: str | None = None) -> Column:
     rows = F.col(copies) if copies else F.lit(1)
     counts = named(n_checked=total(rows), n_failed=total(F.when(fails, rows)))

@@ -7,7 +7,7 @@ from marketspark.functions.lifecycle import days_past_estimate, is_delivered
 from marketspark.functions.scores import review_metrics, score_summary
 from marketspark.functions.text import words
 from marketspark.functions.times import days, days_between
-from marketspark.functions.values import named, ratio_of_sums, total, weighted_mean
+from marketspark.functions.values import ratio_of_sums, total, weighted_mean
 from marketspark.operators.density import kernel_density
 from marketspark.operators.joins import join_nulls_equal, lookup
 from marketspark.operators.ordered import quantile, value_positions
@@ -41,7 +41,8 @@ def score_by_delay(
         .join(orders.parties(market), "order_id")
         .groupBy("days_late")
         .agg(
-            *named(n_reviews=F.sum("n_scored"), n_orders=F.count("*")),
+            F.sum("n_scored").alias("n_reviews"),
+            F.count("*").alias("n_orders"),
             *review_metrics(count_unscored=False),
             ratio_of_sums("review_cost", "n_scored").alias("cost_per_review"),
         )
@@ -76,8 +77,10 @@ def repeat_purchases(market: Marketplace, horizon_days: int = 180) -> DataFrame:
         customers.join(scores.agg(F.min("review_score").alias("first_score")), "order_id", "left")
         .groupBy("first_score")
         .agg(
-            *named(n_customers=F.count("*"), n_returned=F.count("gap")),
-            *named(return_rate=F.count("gap") / F.count("*"), days_to_return=F.avg("gap")),
+            F.count("*").alias("n_customers"),
+            F.count("gap").alias("n_returned"),
+            (F.count("gap") / F.count("*")).alias("return_rate"),
+            F.avg("gap").alias("days_to_return"),
         )
     )
 

@@ -27,8 +27,9 @@ def cohort_retention(market: Marketplace) -> DataFrame:
         .agg(total("price").alias("sales"))
     )
     # The windows see at most one row per month of a seller, and then one per pair of months.
+    first_month = F.min("month").over(Window.partitionBy("seller_id"))
     activity = (
-        seller_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("seller_id")))
+        seller_months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", month_number("month").alias("month"))
         .agg(*named(sellers=F.count("*"), sales=F.sum("sales")))
     )
@@ -56,7 +57,7 @@ def cohort_retention(market: Marketplace) -> DataFrame:
 
 
 def monthly_scorecard(market: Marketplace) -> DataFrame:
-    """Per seller and month of purchase: orders, sales, sales rank and a three-month review score."""
+    """Per seller and month of purchase: orders, sales, rank and a three-month review score."""
     purchases = market.orders("order_id", PURCHASED_AT).dropna()
     facts = purchases.join(orders.tallied_reviews(market), "order_id", "left")
     sums = [total(name).alias(name) for name in ("sales", "n_scored", "score_sum")]
@@ -148,7 +149,10 @@ def _review_event(time: Column, overall: int, recent: int) -> Column:
     """A change to the overall and to the recent figures, each by the given sign."""
     reviews, stars = F.col("reviews"), F.col("stars")
     return F.struct(
-        *named(time=time, is_review=F.lit(True)),
-        *named(reviews=reviews * overall, stars=stars * overall),
-        *named(recent_reviews=reviews * recent, recent_stars=stars * recent),
+        time.alias("time"),
+        F.lit(True).alias("is_review"),
+        (reviews * overall).alias("reviews"),
+        (stars * overall).alias("stars"),
+        (reviews * recent).alias("recent_reviews"),
+        (stars * recent).alias("recent_stars"),
     )

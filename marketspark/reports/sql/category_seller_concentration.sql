@@ -1,6 +1,7 @@
 -- uses: categorised_items
 WITH shares AS (
-    SELECT category, seller_id, sum(price) AS own, own / sum(own) OVER (PARTITION BY category) AS share
+    SELECT category, seller_id, sum(price) AS own,
+           own / sum(own) OVER (PARTITION BY category) AS share
     FROM categorised_items
     WHERE category IS NOT NULL AND seller_id IS NOT NULL
     GROUP BY category, seller_id

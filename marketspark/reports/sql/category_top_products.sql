@@ -1,6 +1,8 @@
 -- uses: product_economics
 WITH candidates AS (
-    SELECT * REPLACE (round(profits, 4) AS profits) FROM product_economics WHERE category IS NOT NULL
+    SELECT * REPLACE (round(profits, 4) AS profits)
+    FROM product_economics
+    WHERE category IS NOT NULL
 ),
 ranked AS (
     SELECT *, 'best' AS side,

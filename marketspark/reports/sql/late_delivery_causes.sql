@@ -7,7 +7,9 @@ SELECT seller_id,
        avg(date_diff('microsecond', order_estimated_delivery_date, order_delivered_customer_date))
            / 86400e6 AS mean_delay,
        coalesce(sum(cost), 0) AS cost_of_reviews
-FROM (SELECT order_id, seller_id, min(shipping_limit_date) AS deadline FROM order_items GROUP BY ALL)
+FROM (
+    SELECT order_id, seller_id, min(shipping_limit_date) AS deadline FROM order_items GROUP BY ALL
+)
 JOIN market_orders USING (order_id)
 LEFT JOIN (SELECT order_id, sum(cost) AS cost FROM costed_reviews GROUP BY ALL) USING (order_id)
 WHERE seller_id IS NOT NULL

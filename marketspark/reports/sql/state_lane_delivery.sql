@@ -12,7 +12,8 @@ WITH lane_items AS (
 lane_orders AS (SELECT DISTINCT * EXCLUDE (freight_value) FROM lane_items)
 SELECT *
 FROM (
-    SELECT seller_state, customer_state, count(*) AS quantity, avg(freight_value) AS freight_per_item
+    SELECT seller_state, customer_state,
+           count(*) AS quantity, avg(freight_value) AS freight_per_item
     FROM lane_items
     GROUP BY ALL
 )

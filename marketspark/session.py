@@ -31,8 +31,9 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; the master defaults to that of the launcher."""
-    builder = SparkSession.builder.appName("marketspark").config(map=SETTINGS | dict(settings or {}))
+    """Start a session with the recommended settings, by default on the launcher's master."""
+    options = SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("marketspark").config(map=options)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -42,7 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+def small_frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]
+) -> DataFrame:
     """A DataFrame of a few tuples. Going through Arrow spares it a job with Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -5,7 +5,6 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketspark.sources.schemas import ALL_TABLES

@@ -1,11 +1,13 @@
 """Restoring CSV exports that were archived as a table with one row per record."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.session import shuffle_partitions
+from marketspark.operators.joins import stack
+from marketspark.session import shuffle_partitions, small_frame
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.files import FILE_THREADS, Files, escape_glob
 from marketspark.sources.workspace import new_folder
@@ -27,36 +29,36 @@ def restore_files(records: DataFrame, target: str, records_per_volume: int = 1_0
     not at all, and those that are there already stay as they are.
     """
     spark = records.sparkSession
-    files = Files(spark, target)
-    staging = f"{target}/_staging/{len(files.names_in(f'{target}/_staging'))}"
-    numbered = records.withColumn("volume", F.floor(F.col("record_no") / records_per_volume))
-    pieces = numbered.select("file_path", "volume").distinct()
-    continuations = pieces.where(F.col("volume") > 0)
+    volume = F.floor(F.col("record_no") / records_per_volume)
+    numbered = records.withColumns({"volume": volume, "piece": F.xxhash64("file_path", volume)})
+    # This is the listing of the files to be written, with one row for each.
+    pieces = numbered.select("file_path", "volume", "piece").distinct().collect()
+    for piece in pieces:
+        if ".." in piece.file_path.split("/"):
+            raise ValueError(f"the archived path {piece.file_path} leads out of its folder")
+
+    continued = [(piece.file_path, piece.piece) for piece in pieces if piece.volume > 0]
+    continuations = small_frame(spark, "file_path string, piece bigint", continued)
     headers = records.where(F.col("record_no") == 0).join(continuations, "file_path")
-    (
-        numbered.unionByName(headers)
-        .withColumn("piece", _piece_number())
-        .repartition(shuffle_partitions(spark), "piece")
-        .sortWithinPartitions("piece", "record_no")
-        .select("piece", "record_text")
-        .write.partitionBy("piece")
-        .option("maxRecordsPerFile", 0)
-        .text(staging, lineSep="\n")
-    )
+    staging = f"{target}/_staging-{uuid.uuid4().hex}"
+    _write_pieces(stack([numbered, headers]), staging)
 
     # Spark names its output files itself, so each one is given its own name afterwards.
-    def put_in_place(file: Row) -> None:
-        if ".." in file.file_path.split("/"):
-            raise ValueError(f"the archived path {file.file_path} leads out of its folder")
-        path = f"{target}/volume_{file.volume}/{file.file_path}"
+    files = Files(spark, target)
+
+    def put_in_place(piece: Row) -> None:
+        path = f"{target}/volume_{piece.volume}/{piece.file_path}"
         if not files.exists(path):
-            (written,) = files.matching(f"{escape_glob(staging)}/piece={file.piece}/part-*")
+            (written,) = files.matching(f"{escape_glob(staging)}/piece={piece.piece}/part-*")
             files.move(written.path, path)
 
     with ThreadPoolExecutor(FILE_THREADS) as pool:
-        list(pool.map(put_in_place, pieces.withColumn("piece", _piece_number()).collect()))
+        list(pool.map(put_in_place, pieces))
     return f"{escape_glob(target)}/volume_*/{DROP_FOLDERS}"
 
 
-def _piece_number() -> Column:
-    return F.xxhash64("file_path", "volume")
+def _write_pieces(records: DataFrame, folder: str) -> None:
+    """One text file per piece, with its records in order."""
+    grouped = records.repartition(shuffle_partitions(records.sparkSession), "piece")
+    lines = grouped.sortWithinPartitions("piece", "record_no").select("piece", "record_text")
+    lines.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.parsing import inferred_type, typed
-from marketspark.functions.values import named
 from marketspark.operators.joins import stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.session import run_concurrently, small_frame
@@ -82,8 +81,10 @@ class CsvExports(Mapping[str, DataFrame]):
         fields, table, n_rows = self._numbered_fields(name), F.lit(name), F.count("*")
         summaries = [
             F.struct(
-                *named(table_name=table, column_name=F.lit(column)),
-                *named(inferred_type=inferred_type(field), n_rows=n_rows),
+                table.alias("table_name"),
+                F.lit(column).alias("column_name"),
+                inferred_type(field).alias("inferred_type"),
+                n_rows.alias("n_rows"),
                 F.expr(f"count_if({field} IS NULL) AS n_missing"),
             )
             for column, field in zip(self._open(name).columns, fields.columns)

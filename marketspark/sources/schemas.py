@@ -1,4 +1,4 @@
-"""The declared columns and types of the input tables. Times are local clock times without a zone."""
+"""The declared columns and types of the input tables. Times are clock times without a zone."""
 
 from pyspark.sql.types import (
     DataType,

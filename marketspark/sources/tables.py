@@ -6,6 +6,7 @@ job may read a table while it writes the next version. Nothing is overwritten or
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from marketspark.sources.workspace import default_output_folder
 
 SNAPSHOT = "snapshot"
 INCREMENT = "increment"
-_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT})-[0-9a-f]+(?:-(.+))?")
 _DELETED = "_deleted"
 
 
@@ -69,11 +70,13 @@ class Table:
         if label and kind == INCREMENT:
             written = [v for v in versions if v.label == label and self._is_complete(v)]
             if written:
-                # A streaming batch saves its state only by being computed, so that must still happen.
+                # A streaming batch saves its state only if it is computed, so that must happen.
                 rows.write.format("noop").mode("append").save()
                 return self._read(written)
         number = versions[-1].number + 1 if versions else 1
-        folder = f"{self.path}/{number:09d}-{kind}" + (f"-{label}" if label else "")
+        # The random part keeps two runs that overlap by accident from writing into one folder.
+        name = f"{number:09d}-{kind}-{secrets.token_hex(4)}"
+        folder = f"{self.path}/{name}-{label}" if label else f"{self.path}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.options(**options).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
@@ -114,7 +117,9 @@ class KeyedTable(Table):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def merge(self, rows: DataFrame, delete: Column | None = None, label: str | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, delete: Column | None = None, label: str | None = None
+    ) -> None:
         """Insert or replace ``rows``, at most one per key; those that meet ``delete`` leave."""
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
         self._apply(rows.withColumn(_DELETED, deleted), label)
@@ -130,7 +135,8 @@ class KeyedTable(Table):
         """Make ``rows`` the only rows of some groups, given as distinct values of key columns."""
         changes = rows.withColumn(_DELETED, F.lit(False))
         if self.exists():
-            old = join_nulls_equal(self.read().select(*self.key), groups, groups.columns, "left_semi")
+            keys = self.read().select(*self.key)
+            old = join_nulls_equal(keys, groups, groups.columns, "left_semi")
             changes = stack([changes, old.withColumn(_DELETED, F.lit(True))])
         self._apply(changes, label)
 

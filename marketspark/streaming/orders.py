@@ -54,7 +54,7 @@ def overdue_orders(job: StreamJob, feed: DataFrame) -> LiveTable:
 
 
 def hourly_changes(job: StreamJob, feed: DataFrame) -> LiveTable:
-    """Per hour and status, the number of changes and of late ones. A change sent twice counts once."""
+    """Per hour and status, the number of changes and of late ones, each change counted once."""
     is_late = seconds_between("changed_at", "received_at") > LATE_AFTER_SECONDS
     counts = (
         feed.select("change_id", "changed_at", "received_at", "order_status")

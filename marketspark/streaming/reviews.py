@@ -38,8 +38,8 @@ def seller_review_cost(
             table.accumulate(gains, [*sums, *review_metrics(count_unscored=False)], label)
 
     def read() -> DataFrame:
-        shares = ["share_of_one_stars", "share_of_five_stars"]
-        return table.read().select("seller_id", "n_reviews", "review_score", *shares, "cost_of_reviews")
+        metrics = ["review_score", "share_of_one_stars", "share_of_five_stars", "cost_of_reviews"]
+        return table.read().select("seller_id", "n_reviews", *metrics)
 
     scored = reviews.select("order_id", "review_score").dropna()
     return LiveTable(job.start(scored, "append", store), read)
@@ -142,7 +142,8 @@ def _bursts(periods: DataFrame, gap_days: int) -> DataFrame:
         .withColumn("burst", F.count_if("is_after_gap").over(timeline))
         .groupBy("seller_id", "burst")
         .agg(
-            *named(first_review_at=F.min("first"), last_review_at=F.max("last")),
+            F.min("first").alias("first_review_at"),
+            F.max("last").alias("last_review_at"),
             F.sum("n_reviews").alias("n_reviews"),
         )
         .where(F.col("n_reviews") >= 2)

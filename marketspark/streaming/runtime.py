@@ -74,10 +74,13 @@ class StreamJob:
     def maintain(
         self, name: str, key: Sequence[str], aggregate: DataFrame, delete: Column | None = None
     ) -> LiveTable:
-        """Keep a table equal to a streaming aggregate, writing only the rows that a batch changes."""
+        """Keep a table equal to a streaming aggregate. A batch writes only the rows it changes."""
         table = self.keyed_table(name, key)
-        query = self.start(aggregate, "update", lambda rows, label: table.merge(rows, delete, label))
-        return LiveTable(query, table.read)
+
+        def store(changed: DataFrame, label: str) -> None:
+            table.merge(changed, delete, label)
+
+        return LiveTable(self.start(aggregate, "update", store), table.read)
 
     def replay(self, name: str, rows: DataFrame, batches: int) -> DataFrame:
         """A stream that delivers stored rows in ``batches`` batches or more, for a backfill.

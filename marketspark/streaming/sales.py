@@ -59,7 +59,9 @@ def seller_sales_from_files(
         sales.replace(small_frame(spark, _SELLER_SALES, []))
 
     def store(listing: DataFrame, label: str) -> None:
-        paths = [path for (path,) in listing.collect() if table_name(path, name_tokens) == "order_items"]
+        # A batch names at most files_per_batch files.
+        landed = [file.path for file in listing.collect()]
+        paths = [path for path in landed if table_name(path, name_tokens) == "order_items"]
         if not paths:
             return
         records = typed(CsvFiles(spark, paths).text(ORDER_ITEMS.names), ORDER_ITEMS)

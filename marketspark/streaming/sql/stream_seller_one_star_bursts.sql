@@ -3,15 +3,16 @@ WITH moments AS (
     SELECT seller_id,
            review_answer_timestamp AS answered,
            count(DISTINCT review_id) AS n_events,
-           answered - INTERVAL 7 DAYS > lag(answered) OVER (PARTITION BY seller_id ORDER BY answered)
-               AS is_after_gap
+           answered - INTERVAL 7 DAYS
+               > lag(answered) OVER (PARTITION BY seller_id ORDER BY answered) AS is_after_gap
     FROM order_reviews
     JOIN order_sellers USING (order_id)
     WHERE review_score = 1 AND review_answer_timestamp IS NOT NULL
     GROUP BY seller_id, answered
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_after_gap) OVER (PARTITION BY seller_id ORDER BY answered) AS burst
+    SELECT *,
+           count(*) FILTER (is_after_gap) OVER (PARTITION BY seller_id ORDER BY answered) AS burst
     FROM moments
 )
 SELECT seller_id,

@@ -61,7 +61,7 @@ class _Generator:
             "order_items": self.repeated([self.item() for _ in range(900)]),
             "order_reviews": self.repeated([self.review() for _ in range(300)]),
             "customers": [(self.name("c", n), *self.address()) for n in range(60)],
-            "sellers": self.repeated([(self.key("s", 25) or "s0", *self.address()) for _ in range(90)]),
+            "sellers": self.repeated([self.listing() for _ in range(90)]),
             "geolocation": self.repeated([self.point() for _ in range(150)]),
             "products": [self.product(n) for n in range(90)],
             "product_category_name_translation": [*TRANSLATIONS, ("nameless", None)],
@@ -109,9 +109,13 @@ class _Generator:
         details = map(self.maybe, [score, self.pick(COMMENTS), self.time(START, -10, 380)])
         return f"r{self.random.randrange(200)}", self.key("o", 150), *details
 
+    def listing(self) -> tuple:
+        return self.key("s", 25) or "s0", *self.address()
+
     def address(self) -> tuple:
         prefix = self.pick([0, *range(len(PLACES) + 1)])
-        return tuple(map(self.maybe, [prefix, self.pick(["rio", "Rio"]), self.pick(["AA", "BB", "aa"])]))
+        city, state = self.pick(["rio", "Rio"]), self.pick(["AA", "BB", "aa"])
+        return tuple(map(self.maybe, [prefix, city, state]))
 
     def point(self) -> tuple:
         prefix = 2 if self.random.random() < 1 / 3 else self.random.randrange(len(PLACES))
@@ -126,7 +130,7 @@ class _Generator:
         return self.name("p", number), self.maybe(self.pick(CATEGORIES)), *counts, *measures
 
     def change(self, change_id: int) -> tuple:
-        changed = START + timedelta(days=self.pick([70, 200]), minutes=30 * self.random.randrange(6))
+        changed = START + timedelta(days=self.pick([70, 200]), hours=self.random.randrange(6) / 2)
         received = changed + self.pick([timedelta(), timedelta(hours=1), timedelta(days=150)])
         order_id, customer_id, _, *times = self.order(self.key("o", 170))
         status = self.maybe(self.pick(STATUSES[10:]))
@@ -142,7 +146,7 @@ class _Generator:
 
     def exports(self, market: dict[str, list[tuple]]) -> list[tuple]:
         files = {
-            "drop_0000/shop_coupons_dataset.csv": ["code,a.b,uses,none", "x,1.5e3,+4,", "y,2,-1,NA"],
+            "drop_0000/coupons.csv": ["code,a.b,uses,none", "x,1.5e3,+4,", "y,2,-1,NA"],
             "drop_0001/shop_coupons_dataset.csv": ["code,Code"],
             "drop_0001/shop_orders_dataset.CSV": [",".join(ORDERS.names), "stray"],
             "drop_0001/old/shop_orders_dataset.csv": [",".join(ORDERS.names), "stray"],

@@ -20,7 +20,8 @@ def test_run_stores_the_result_under_the_name_of_the_query(spark, awkward_dir, t
 
 def test_only_a_strict_ingest_fails_on_a_bad_value(spark, tmp_path):
     exports = write_files(tmp_path / "in", {"our_order_items.csv": "price\nfree\n"})
-    command = ["ingest", "--input", exports, "--output", f"{tmp_path}/out", "--strip", "our_", ".csv"]
+    command = ["ingest", "--input", exports, "--output", f"{tmp_path}/out"]
+    command += ["--strip", "our_", ".csv"]
     assert cli.main([*command, "--strict"]) == cli.REFUSED
     assert cli.main(command) == 0
 

@@ -20,7 +20,7 @@ def comparisons(request, spark):
     """
     data_dir = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
     def compare(name: str) -> None:
         assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)

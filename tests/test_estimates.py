@@ -63,7 +63,7 @@ def test_no_popular_product_is_missed(spark, data_dir):
 
 def test_price_curves_are_within_a_percent_of_their_peak(spark, data_dir):
     items = defined_rows("categorised_items", data_dir).dropna(subset="price")
-    prices = {name: sold.price for name, sold in items.groupby("category") if sold.price.nunique() > 1}
+    prices = {name: price for name, price in items.groupby("category").price if price.nunique() > 1}
     result = queries.approx_price_density(spark, data_dir).toPandas()
     assert set(result.category) == set(prices)
     for category, curve in result.sort_values("grid_index").groupby("category"):

@@ -77,7 +77,8 @@ def test_half_months_go_to_the_even_number(spark):
 
 
 def test_distance_is_null_without_a_coordinate(spark):
-    rows = frame(spark, PAIRS, [(None, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, None), (0.0, 0.0, 0.0, 90.0)])
+    pairs = [(None, 0.0, 0.0, 0.0), (0.0, 0.0, 0.0, None), (0.0, 0.0, 0.0, 90.0)]
+    rows = frame(spark, PAIRS, pairs)
     assert_rows(rows.select(distance_km(A, B)), [(None,), (None,), (HALF_CIRCUMFERENCE / 2,)])
 
 

@@ -44,7 +44,9 @@ def exported_tables(data_dir):
             by_kind = {"VARCHAR": text, "TIMESTAMP": time, "DOUBLE": amount}
             records[table, path, number][column] = by_kind[kind] if kind in by_kind else int(amount)
 
-    tables = {name: [row for key, row in records.items() if key[0] == name] for name in MARKET_TABLES}
+    tables = {
+        name: [row for line, row in records.items() if line[0] == name] for name in MARKET_TABLES
+    }
     for name, key in UNIQUE_KEYS.items():
         versions = {}
         for row in tables[name]:
@@ -76,8 +78,9 @@ def test_a_restarted_build_keeps_finished_tables_until_the_exports_change(
     def finished():
         return {marker.parent.relative_to(output) for marker in output.rglob("_SUCCESS")}
 
+    failing = spark.sql("SELECT int(raise_error('stopped'))")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(categories, "summary", lambda _: spark.sql("SELECT int(raise_error('stopped'))"))
+        patch.setattr(categories, "summary", lambda _: failing)
         build_feature_tables(spark, input_dir, str(output))
     assert not Table(spark, f"{output}/category_summary").exists()
     before = finished()
@@ -109,7 +112,7 @@ def test_merging_in_any_order_and_twice_gives_the_same_orders(spark, awkward_dir
 
 def test_refresh_inserts_updates_and_deletes_only_the_sellers_concerned(spark, tmp_path):
     day = at("2024-01-01")
-    before = {"enters": "shipped", "leaves": "delivered", "changes": "delivered", "rests": "delivered"}
+    before = {"enters": "shipped"} | dict.fromkeys(["leaves", "changes", "rests"], "delivered")
     after = {"enters": "delivered", "leaves": "canceled", "changes": "delivered"}
     times = ["2024-01-01 00:00:00"] * 3 + ["2024-01-04 00:00:00"]
     market = market_of(

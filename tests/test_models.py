@@ -7,6 +7,7 @@ import pytest
 
 from marketspark.models import delivery_forecast, one_star_risk, queries, sentiment, topics
 from marketspark.models.training import CUTOFF, ModelStore
+from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
 from tests import brute_force
 from tests.support import altered_copy, assert_rows, database, defined_rows, frame, market_of
 
@@ -36,20 +37,21 @@ def test_one_star_risk_beats_the_base_rate_and_can_be_reused(spark, sample, samp
 def test_one_star_risk_does_not_see_later_scores(spark, awkward_dir, tmp_path):
     flipped = f"if(order_id IN {LATER_ORDERS}, 6 - review_score, review_score) AS review_score"
     altered = altered_copy(awkward_dir, tmp_path, order_reviews=flipped)
-    before, after = (queries.one_star_risk(spark, d).drop("is_one_star") for d in (awkward_dir, altered))
-    assert_rows(after, before.collect())
+    before, after = (queries.one_star_risk(spark, folder) for folder in (awkward_dir, altered))
+    assert_rows(after.drop("is_one_star"), before.drop("is_one_star").collect())
 
 
 def test_forecast_beats_the_mean_wait_and_can_be_reused(spark, sample, sample_dir, tmp_path):
     result = queries.delivery_time_forecast(spark, sample_dir, str(tmp_path))
     forecasts = result.toPandas()
     orders = database(sample_dir).sql("FROM market_orders").df()
-    assert sorted(forecasts.order_id) == sorted(orders.order_id[orders.order_purchase_timestamp >= CUTOFF])
+    later = orders[orders.order_purchase_timestamp >= CUTOFF]
+    assert sorted(forecasts.order_id) == sorted(later.order_id)
     assert np.isfinite(forecasts.predicted_wait_time).all()
     assert (forecasts.predicted_wait_time >= 0).all()
 
     waits = defined_rows("order_wait_time", sample_dir).merge(orders, on="order_id")
-    is_past = (waits.order_purchase_timestamp < CUTOFF) & (waits.order_delivered_customer_date < CUTOFF)
+    is_past = (waits[PURCHASED_AT] < CUTOFF) & (waits[DELIVERED_AT] < CUTOFF)
     known = forecasts.dropna()
     error = np.sqrt(((known.predicted_wait_time - known.wait_time) ** 2).mean())
     baseline = np.sqrt(((waits.wait_time[is_past].mean() - known.wait_time) ** 2).mean())
@@ -74,7 +76,7 @@ def test_forecast_does_not_see_what_happens_after_the_purchase(spark, awkward_di
 def test_sentiment_beats_comment_length_and_can_be_reused(spark, sample_dir, tmp_path):
     scored = queries.review_comment_sentiment(spark, sample_dir, str(tmp_path)).toPandas()
     held_out = database(sample_dir).sql(
-        "SELECT review_id, length(review_comment_message) AS length, review_comment_message AS text,"
+        "SELECT review_id, review_comment_message AS text, length(text) AS length,"
         " CASE WHEN review_score BETWEEN 1 AND 5 THEN (review_score <= 2)::INT END AS is_negative"
         " FROM order_reviews WHERE review_comment_message <> ''"
         f" AND (is_negative IS NOT NULL AND review_answer_timestamp < '{CUTOFF}') IS NOT TRUE"

@@ -1,7 +1,7 @@
 """The distributed operators against brute force, with groups that span many partitions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
@@ -104,14 +104,15 @@ def test_density_curves(spark, bins, tolerance):
         assert curve.density.tolist() == pytest.approx(density, abs=tolerance * density.max())
 
 
-@pytest.mark.parametrize("tile_size", [2, 8, 1000])
-def test_repeated_pairs_do_not_depend_on_the_tile_size(spark, tile_size):
+@pytest.mark.parametrize("limit", [2, 8, 1000])
+def test_repeated_pairs_do_not_depend_on_what_counts_as_big(spark, limit):
     sample = random.Random(4).sample
     baskets = [sample(range(120), size) for size in [100, 60, 60, 20, 9, 9, *[3] * 80, 1]]
     members = [(number, item) for number, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     totals = Counter(item for _, item in members)
-    result = repeated_pairs(frame(spark, "b int, i int", members), "b", "i", tile_size)
+    table = frame(spark, "b int, i int", members)
+    result = repeated_pairs(table, "b", "i", big_above=limit, tile_size=limit)
     assert_rows(result, [(a, b, n, totals[a], totals[b]) for (a, b), n in shared.items() if n > 1])
 
 
@@ -218,4 +219,4 @@ def test_clustering_gives_one_centre_per_point_when_points_are_few(spark):
 def test_clustering_replaces_centres_that_serve_no_point(spark):
     points = frame(spark, "x double", [(x,) for x in (0.0, 1.0, 2.0, 10.0, 11.0, 30.0)])
     placement = Clustering(points, ["x"]).settle([(1.0,), (1.0,), (500.0,)], k=3)
-    assert placement == ([(1.0,), (10.5,), (30.0,)], 2.5)
+    assert (placement.centres, placement.cost) == ([(1.0,), (10.5,), (30.0,)], 2.5)

@@ -51,7 +51,8 @@ def test_wide_tables_scan_each_input_once_and_never_read_comments(sample, build)
 
 
 def test_status_filter_reaches_the_scan(sample):
-    assert re.search(r"PushedFilters: \[[^]]*\(order_status,delivered\)", executed_plan(orders.wait_time(sample)))
+    plan = executed_plan(orders.wait_time(sample))
+    assert re.search(r"PushedFilters: \[[^]]*\(order_status,delivered\)", plan)
 
 
 def test_top_products_are_cut_before_the_shuffle(sample):
@@ -69,8 +70,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
+    joins = [(rows.join(counts, "key"), False), (lookup(rows, counts, "key"), True)]
     with settings(spark, as_if_huge):
-        for joined, is_split in [(rows.join(counts, "key"), False), (lookup(rows, counts, "key"), True)]:
+        for joined, is_split in joins:
             result = joined.agg(F.max("payload"), F.sum("count"))
             result.collect()
             assert ("skew=true" in executed_plan(result)) == is_split

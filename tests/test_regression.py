@@ -102,7 +102,7 @@ def test_each_effect_is_the_best_given_the_other_side(spark, data_dir):
     joined = f"SELECT t.*, review_score FROM ({triples}) t JOIN order_reviews USING (order_id)"
     observed = database(data_dir).sql(joined).df().dropna()
     result = queries.seller_product_score_effects(spark, data_dir).toPandas()
-    sides = {kind: rows.set_index("entity_id").sort_index() for kind, rows in result.groupby("entity_type")}
+    sides = dict(iter(result.set_index("entity_id").sort_index().groupby("entity_type")))
     scores = observed.review_score.astype(float)
     for kind, other in [("seller", "product"), ("product", "seller")]:
         ids, found = observed[f"{kind}_id"], sides[kind]

@@ -60,7 +60,8 @@ def test_replacing_groups_removes_their_other_rows(spark, tmp_path):
     columns = "team string, key int, value string"
     table = KeyedTable(spark, str(tmp_path), ["team", "key"])
     table.replace(frame(spark, columns, [(team, key, "old") for team in "abc" for key in (1, 2)]))
-    table.replace_groups(frame(spark, "team string", zip("ab")), frame(spark, columns, [("a", 2, "new")]))
+    teams = frame(spark, "team string", [("a",), ("b",)])
+    table.replace_groups(teams, frame(spark, columns, [("a", 2, "new")]))
     assert_rows(table.read(), [("a", 2, "new"), ("c", 1, "old"), ("c", 2, "old")])
 
 

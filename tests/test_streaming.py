@@ -150,6 +150,6 @@ def test_each_item_file_is_loaded_once_and_an_order_may_span_files(tmp_path, job
 
     first = {"drop_1/order_items.csv": "order_id,seller_id,price\no1,s,2\n,s,3\n"}
     assert_rows(sales_after(first), [("s", 1, 1, 5)])
-    second = {"drop_2/order_items.csv": "seller_id,order_id\ns,o1\ns,o2\n", "drop_2/x.csv": "a\n1\n"}
-    assert_rows(sales_after(second), [("s", 2, 3, 5)])
+    second = {"drop_2/order_items.csv": "seller_id,order_id\ns,o1\ns,o2\n"}
+    assert_rows(sales_after(second | {"drop_2/other.csv": "a\n1\n"}), [("s", 2, 3, 5)])
     assert job.table("order_items").read().count() == 4
