@@ -8,7 +8,7 @@ from marketspark.functions.times import days_between, hour_start, seconds_betwee
 from marketspark.functions.values import named
 from marketspark.jobs.order_feed import identified, latest_changes
 from marketspark.sources.schemas import DELIVERED_AT, ESTIMATED_AT
-from marketspark.streaming.runtime import LiveTable, StreamJob
+from marketspark.streaming.runtime import LiveTable, StreamJob, first_arrivals
 
 # A change that takes longer than this to arrive is late.
 LATE_AFTER_SECONDS = 3600
@@ -56,9 +56,9 @@ def overdue_orders(job: StreamJob, feed: DataFrame) -> LiveTable:
 def hourly_changes(job: StreamJob, feed: DataFrame) -> LiveTable:
     """Per hour and status, the number of changes and of late ones, each change counted once."""
     is_late = seconds_between("changed_at", "received_at") > LATE_AFTER_SECONDS
+    changes = feed.select("change_id", "changed_at", "received_at", "order_status")
     counts = (
-        feed.select("change_id", "changed_at", "received_at", "order_status")
-        .dropDuplicates(["change_id"])
+        first_arrivals(changes, ["change_id"])
         .groupBy(hour_start("changed_at").alias("hour_start"), "order_status")
         .agg(*named(n_changes=F.count("*"), n_late=F.count_if(is_late)))
     )

@@ -10,7 +10,7 @@ from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_archive import restore_archive
 from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
 from marketspark.sources.workspace import new_folder
-from marketspark.streaming import orders, reviews, sales
+from marketspark.streaming import deliveries, orders, reviews, sales
 from marketspark.streaming.runtime import StreamJob, files_per_batch
 
 BATCHES = 3
@@ -65,10 +65,15 @@ def stream_order_review_match(
 ) -> DataFrame:
     """Match arriving deliveries with the reviews written in the two weeks after them."""
     job, market = _backfill(spark, data_dir, output_dir)
-    deliveries = market.orders("order_id", "order_status", DELIVERED_AT)
-    order_stream = job.replay("orders", deliveries, BATCHES)
-    review_stream = job.replay("reviews", market.reviews(*_REVIEW_COLUMNS), BATCHES)
-    return reviews.delivery_reviews(job, order_stream, review_stream).final()
+    stored_orders = market.orders("order_id", "order_status", DELIVERED_AT)
+    stored_reviews = market.reviews(*_REVIEW_COLUMNS)
+    live = deliveries.delivery_reviews(
+        job,
+        job.replay("orders", stored_orders, BATCHES),
+        job.replay("reviews", stored_reviews, BATCHES),
+        past_reviews=stored_reviews,
+    )
+    return live.final()
 
 
 def stream_category_weekly_sales(

@@ -1,18 +1,17 @@
-"""Live views of arriving reviews."""
+"""What arriving reviews mean for the sellers of their orders."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.lifecycle import is_delivered
 from marketspark.functions.scores import review_metrics, review_tallies
-from marketspark.functions.times import SECONDS_PER_DAY, days, days_between, epoch_seconds
+from marketspark.functions.times import SECONDS_PER_DAY, days, epoch_seconds
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, stack
 from marketspark.plans import orders
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT
+from marketspark.sources.schemas import ANSWERED_AT
 from marketspark.sources.workspace import scratch_table, temporary_table
-from marketspark.streaming.runtime import LiveTable, StreamJob
+from marketspark.streaming.runtime import LiveTable, StreamJob, first_arrivals
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 # What makes rows the same review, even under different orders.
@@ -73,47 +72,11 @@ def one_star_bursts(
             their_periods = lookup(periods.read(), sellers, "seller_id", "left_semi")
             alerts.replace_groups(sellers, _bursts(their_periods, gap_days), label)
 
-    one_stars = (
-        reviews.where(F.col("review_score") == 1)
-        .select("order_id", *_REVIEW)
-        .dropna()
-        .dropDuplicates()
-        .withColumn("period", F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY)))
-    )
-    return LiveTable(job.start(one_stars, "append", store), alerts.read)
-
-
-def delivery_reviews(
-    job: StreamJob, order_stream: DataFrame, reviews: DataFrame, within_days: int = 14
-) -> LiveTable:
-    """Each delivery with every review written within ``within_days`` of it, or else with nulls.
-
-    An outer join of streams needs a watermark and would drop late rows. Instead, each delivery is
-    stored at once as unreviewed, and that row is withdrawn when an inner join finds a review.
-    """
-    deliveries = order_stream.where(is_delivered()).select("order_id", DELIVERED_AT).dropna()
-    answers = reviews.select("order_id", "review_id", "review_score", ANSWERED_AT)
-    delivered = F.col(DELIVERED_AT)
-    matches = (
-        deliveries.join(answers, "order_id")
-        .where(F.col(ANSWERED_AT).between(delivered, delivered + days(within_days)))
-        .withColumn("days_to_review", days_between(DELIVERED_AT, ANSWERED_AT))
-        .drop(ANSWERED_AT)
-    )
-    table = job.keyed_table("delivery_reviews", ["order_id", "match_id"])
-
-    def store(batch: DataFrame, label: str) -> None:
-        is_match = F.col("days_to_review").isNotNull()
-        # Identical reviews all count, so each match needs an id of its own.
-        match_id = F.concat_ws("-", F.lit(label), F.monotonically_increasing_id())
-        with temporary_table(batch) as news:
-            soonest = F.min("days_to_review").alias("days_to_review")
-            unreviewed = news.groupBy("order_id", DELIVERED_AT).agg(soonest)
-            rows = stack([news.where(is_match).withColumn("match_id", match_id), unreviewed])
-            table.merge(rows, delete=F.col("match_id").isNull() & is_match, label=label)
-
-    query = job.start(stack([matches, deliveries]), "append", store)
-    return LiveTable(query, lambda: table.read().drop("match_id"))
+    columns = ["order_id", *_REVIEW]
+    one_stars = reviews.where(F.col("review_score") == 1).select(*columns).dropna()
+    period = F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY))
+    stream = first_arrivals(one_stars, columns).withColumn("period", period)
+    return LiveTable(job.start(stream, "append", store), alerts.read)
 
 
 def _shipments(market: Marketplace) -> DataFrame:

@@ -12,11 +12,15 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.sources.files import Files, escape_glob
 from marketspark.sources.tables import KeyedTable, Table
 
+# Over how many tasks the rows of one hot key are spread.
+SALTS = 64
+
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,6 +100,16 @@ class StreamJob:
         return reader.parquet(pattern)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row with each key, however far apart its copies arrive.
+
+    Spark shuffles a stream before it drops any duplicate. So the copies of a key are thinned out in
+    many tasks first, and only the few that are left meet in one.
+    """
+    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
 def files_per_batch(spark: SparkSession, pattern: str, batches: int) -> int:
     """The batch size that divides the files matching ``pattern`` into that many batches."""
     n_files = len(Files(spark, pattern).matching(pattern))

@@ -9,7 +9,16 @@ from marketspark.models import delivery_forecast, one_star_risk, queries, sentim
 from marketspark.models.training import CUTOFF, ModelStore
 from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
 from tests import brute_force
-from tests.support import altered_copy, assert_rows, database, defined_rows, frame, market_of
+from tests.support import (
+    altered_copy,
+    assert_rows,
+    at,
+    database,
+    defined_rows,
+    frame,
+    market_of,
+    write_market,
+)
 
 LATER_ORDERS = f"(SELECT order_id FROM market_orders WHERE order_purchase_timestamp >= '{CUTOFF}')"
 
@@ -198,3 +207,20 @@ def test_an_empty_marketplace_gives_no_rows(spark, empty_dir, query):
 def test_nothing_to_learn_from_is_an_error(spark, empty_dir, query):
     with pytest.raises(ValueError, match="to learn from"):
         query(spark, empty_dir)
+
+
+@pytest.mark.parametrize("n_known", [1, 3])
+def test_models_learn_from_a_few_identical_orders(spark, tmp_path, n_known):
+    def order(order_id, year):
+        bought, delivered = at(f"{year}-01-01"), at(f"{year}-01-05")
+        return order_id, None, "delivered", bought, None, None, delivered, delivered
+
+    orders = [*(order(f"known{n}", 2023) for n in range(n_known)), order("new", 2024)]
+    data_dir = write_market(
+        tmp_path,
+        orders=orders,
+        order_items=[(row[0],) for row in orders],
+        order_reviews=[("r", row[0], 5) for row in orders],
+    )
+    assert_rows(queries.one_star_risk(spark, data_dir), [("new", 0, 0)])
+    assert_rows(queries.delivery_time_forecast(spark, data_dir), [("new", 4, 4)])

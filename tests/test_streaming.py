@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from marketspark.registry import QUERIES
 from marketspark.sources.schemas import ALL_TABLES
 from marketspark.streaming import orders, reviews, sales
+from marketspark.streaming.deliveries import delivery_reviews
 from marketspark.streaming.runtime import StreamJob
 from tests.support import (
     assert_matches_definition,
@@ -135,7 +136,7 @@ def test_deliveries_and_reviews_meet_whichever_arrives_first(spark, tmp_path, jo
     def matches_after(delivered, *answered):
         order_stream = deliveries.receive((delivered, "c", "delivered", None, None, None, day(0)))
         review_stream = answers.receive(*[("r", order, 4, None, day(n)) for order, n in answered])
-        result = reviews.delivery_reviews(job, order_stream, review_stream).final()
+        result = delivery_reviews(job, order_stream, review_stream).final()
         return result.select("order_id", "days_to_review")
 
     assert_rows(matches_after("first", ("second", 0), ("first", 14.001)), [("first", None)])
