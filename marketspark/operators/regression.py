@@ -1,17 +1,17 @@
 """Regressions with significance tests: one model for a table, or one straight line per group."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.ml.stat import Correlation
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import ColumnOrName, as_column, named, weighted_mean
 from marketspark.operators.joins import lookup
+from marketspark.operators.linear_fit import least_squares, logistic
+from marketspark.operators.statistics import without_gaps
 from marketspark.session import small_frame
 from marketspark.sources.workspace import materialize
 
@@ -19,17 +19,7 @@ from marketspark.sources.workspace import materialize
 Features = Sequence[str] | Mapping[str, ColumnOrName]
 
 INTERCEPT = "Intercept"
-# Spark's solver holds a matrix of all feature pairs in memory, and so limits their number.
-MAX_FEATURES = 4096
-
-# A correlation matrix with a smaller eigenvalue than this is singular but for floating-point noise.
-_COLLINEAR_BELOW = 1e-12
-# A logistic fit with an optimum takes about eight iterations. One that takes this many has none.
-_MAX_ITERATIONS = 25
-
-
-class UnfittableError(ValueError):
-    """The rows do not determine one best model."""
+_FAMILIES = {"gaussian": least_squares, "binomial": logistic}
 
 
 class Term(NamedTuple):
@@ -46,46 +36,39 @@ def significant_coefficients(
     family: str = "gaussian",
     alpha: float = 0.05,
 ) -> DataFrame:
-    """Fit ``label`` on ``features``, and return the terms with a p-value below ``alpha``.
+    """Fit ``label`` on ``features``, and return the terms with a p-value below ``alpha``."""
+    return significant_terms(rows.sparkSession, fit_terms(rows, label, features, family), alpha)
+
+
+def fit_terms(
+    rows: DataFrame, label: str, features: Features, family: str = "gaussian"
+) -> list[Term]:
+    """All terms of a regression on the rows without gaps, with an intercept and no penalty.
 
     The family "gaussian" is ordinary least squares with t tests, and "binomial" is logistic
-    regression with Wald tests. There is an intercept, no penalty and no scaling.
+    regression with Wald tests. Rows that have no single best fit raise ``UnfittableError``.
     """
-    model = fit(rows, label, features, family)
-    return significant_terms(rows.sparkSession, terms_of(model, features), alpha)
-
+    if family not in _FAMILIES:
+        raise ValueError(f"unknown family {family!r}; choose from {tuple(_FAMILIES)}")
+    values = [F.lit(1), *(features.values() if isinstance(features, Mapping) else features), label]
+    numbers = [as_column(value).cast("double").alias(f"x{i}") for i, value in enumerate(values)]
+    fit = _FAMILIES[family](materialize(without_gaps(rows.select(*numbers))))
 
-def fit(
-    rows: DataFrame, label: str, features: Features, family: str = "gaussian"
-) -> GeneralizedLinearRegressionModel:
-    """Fit a model to the rows without gaps, or raise ``UnfittableError``."""
-    inputs = [f"x{index}" for index in range(len(features))]
-    values = features.values() if isinstance(features, Mapping) else features
-    numbers = rows.select(*[as_column(value).cast("double") for value in (label, *values)])
-    complete = numbers.toDF("label", *inputs).dropna()
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(complete)
-    design = materialize(assembled.select("label", "features"))
-
-    if design.count() <= len(features) + 1:
-        raise UnfittableError(f"{len(features) + 1} terms need more rows than that")
-    correlation = Correlation.corr(design, "features").first()[0].toArray()
-    if np.isnan(correlation).any() or np.linalg.eigvalsh(correlation)[0] < _COLLINEAR_BELOW:
-        raise UnfittableError("a feature is constant or a linear combination of others")
-
-    estimator = GeneralizedLinearRegression(family=family, maxIter=_MAX_ITERATIONS, tol=1e-8)
-    model = estimator.fit(design)
-    if model.summary.numIterations >= _MAX_ITERATIONS:
-        raise UnfittableError(f"the fit does not converge; the features may separate {label} fully")
-    return model
+    scores = abs(fit.coefs / fit.std_errors).tolist()
+    if family == "gaussian":
+        p_values = _student_tails(rows.sparkSession, scores, fit.n_rows - len(scores))
+    else:
+        p_values = [math.erfc(score / math.sqrt(2)) for score in scores]
+    return list(map(Term, [INTERCEPT, *features], p_values, fit.coefs.tolist()))
 
 
 def terms_of(model: GeneralizedLinearRegressionModel, features: Iterable[str]) -> list[Term]:
-    """The terms of a freshly fitted model; the intercept, if any, is a term like any other."""
-    names, values = [*features, INTERCEPT], [*model.coefficients, model.intercept]
-    return [Term(n, p, float(value)) for n, p, value in zip(names, model.summary.pValues, values)]
+    """The terms of a model that was just fitted with Spark ML, of whatever family."""
+    values = [*model.coefficients.toArray().tolist(), model.intercept]
+    return list(map(Term, [*features, INTERCEPT], model.summary.pValues, values))
 
 
-def significant_terms(spark: SparkSession, terms: Sequence[Term], alpha: float = 0.05) -> DataFrame:
+def significant_terms(spark: SparkSession, terms: Iterable[Term], alpha: float = 0.05) -> DataFrame:
     """The terms with a p-value below ``alpha``, ranked from most positive to most negative."""
     kept = sorted((t for t in terms if t.p_value < alpha), key=lambda t: (-t.coef, t.variable))
     ranked = [(*term, rank) for rank, term in enumerate(kept, start=1)]
@@ -126,3 +109,9 @@ def grouped_lines(rows: DataFrame, group: str, x: str, y: str, copies: str) -> D
             (1 - F.try_divide(unexplained, syy)).alias("r_squared"),
         )
     )
+
+
+def _student_tails(spark: SparkSession, scores: Sequence[float], freedom: int) -> list[float]:
+    """Two-sided t test p-values, from the Commons Math library that Spark ships with."""
+    student = spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(freedom))
+    return [2 * student.cumulativeProbability(-score) for score in scores]

@@ -38,7 +38,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Equal values share the mean of their ranks. A constant column correlates with nothing: null.
     """
-    complete = _as_doubles(rows, columns).dropna()
+    complete = without_gaps(_as_doubles(rows, columns))
     numbered = materialize(complete.withColumn("_row", F.monotonically_increasing_id()))
     summary = numbered.agg(*map(_moments, columns)).first()
     linear = _pearson(numbered.withColumns(_z_scores(summary)), columns, "pearson")
@@ -51,6 +51,16 @@ def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(_z_scores(rows.agg(*map(_moments, columns)).first()))
 
 
+def without_gaps(numbers: DataFrame) -> DataFrame:
+    """The rows of a table of doubles in which nothing is null or NaN.
+
+    ``dropna`` makes one condition of all columns, from which the optimizer derives a number of
+    constraints that doubles with each column. A condition per column keeps wide tables plannable.
+    """
+    # In Spark, NaN is greater than every number.
+    return numbers.where(" AND ".join(f"`{name}` < double('NaN')" for name in numbers.columns))
+
+
 def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*[F.col(column).cast("double") for column in columns])
 

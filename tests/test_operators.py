@@ -84,6 +84,16 @@ def test_a_constant_column_has_no_correlation_and_standardizes_to_zero(spark):
     assert_rows(scaled, [(-1, 0), (0, 0), (1, 0)])
 
 
+def test_correlations_of_a_wide_table_leave_out_incomplete_rows(spark):
+    values = np.random.default_rng(7).integers(0, 9, (20, 26))
+    names = [f"c{number:02d}" for number in range(26)]
+    schema = ", ".join(f"{name} int" for name in names)
+    rows = frame(spark, schema, [*values.tolist(), [None, *[99] * 25]])
+    matrix = np.corrcoef(values.T)
+    expected = [(names[a], names[b], matrix[a, b]) for a, b in combinations(range(26), 2)]
+    assert_rows(correlations(rows, names).drop("spearman"), expected)
+
+
 @pytest.mark.parametrize(("bins", "tolerance"), [(None, 1e-7), (64, 0.01)])
 def test_density_curves(spark, bins, tolerance):
     generator = np.random.default_rng(3)

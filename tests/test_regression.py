@@ -3,13 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from marketspark.models import queries
 from marketspark.models.score_factors import ORDER_FEATURES
+from marketspark.operators.linear_fit import UnfittableError, triangular_factor
 from marketspark.operators.regression import (
-    UnfittableError,
+    fit_terms,
     grouped_lines,
     significant_coefficients,
+    significant_terms,
+    terms_of,
 )
 from tests import brute_force
 from tests.support import assert_rows, database, defined_rows, frame
@@ -86,6 +91,43 @@ def test_rows_without_one_best_fit_are_an_error(spark, family, rows):
         significant_coefficients(table, "y", ["a", "b"], family=family)
 
 
+@pytest.fixture(scope="module")
+def coin_flips():
+    """Rows of an outcome of 0 or 1 and two features, of which the first matters."""
+    generator = np.random.default_rng(2)
+    features = generator.normal(size=(400, 2))
+    return np.column_stack([features[:, 0] + generator.logistic(size=400) > 0, features])
+
+
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_a_model_fitted_with_spark_ml_gives_the_same_terms(spark, coin_flips, family):
+    rows = frame(spark, COLUMNS, coin_flips.tolist())
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = GeneralizedLinearRegression(labelCol="y", family=family, tol=1e-10).fit(vectors)
+    expected = significant_terms(spark, terms_of(model, ["a", "b"]), alpha=1).collect()
+    result = significant_coefficients(rows, "y", ["a", "b"], family=family, alpha=1)
+    assert_rows(result, expected, 1e-7)
+
+
+@pytest.mark.parametrize(
+    ("family", "fit"), [("gaussian", brute_force.least_squares), ("binomial", brute_force.logistic)]
+)
+def test_a_third_of_the_rows_far_out_costs_no_accuracy(spark, coin_flips, family, fit):
+    rows = np.vstack([coin_flips, [(n % 4 == 0, 1e6, 1e6) for n in range(200)]])
+    outcome, a, b = rows.T
+    # The same model in terms of a - b and b, in which the features are far from collinear.
+    (on_gap, on_b, intercept), _ = fit(np.column_stack([a - b, b / 1e6]), outcome)
+    terms = fit_terms(frame(spark, COLUMNS, rows.tolist()), "y", ["a", "b"], family)
+    expected = [intercept, on_gap, on_b / 1e6 - on_gap]
+    assert [term.coef for term in terms] == pytest.approx(expected, rel=1e-7)
+
+
+def test_factors_of_very_many_partitions_are_merged(spark):
+    rows = spark.range(0, 100, 1, 150).selectExpr("1d AS one", "double(id) AS x")
+    factor = triangular_factor(rows)
+    assert np.allclose(factor.T @ factor, [[100, 4950], [4950, 328_350]])
+
+
 def test_lines_of_degenerate_groups(spark):
     rows = [
         *[("flat", float(x), 4, 3) for x in range(4)],
