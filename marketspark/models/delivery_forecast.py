@@ -10,7 +10,7 @@ from marketspark.functions.lifecycle import expected_wait_days, is_delivered, wa
 from marketspark.functions.times import days_between
 from marketspark.functions.values import log_scale, named
 from marketspark.models.training import reproducible
-from marketspark.plans import orders, places
+from marketspark.plans import orders
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
 
@@ -43,7 +43,7 @@ def examples(market: Marketplace) -> DataFrame:
     return (
         market.orders(*orders.WAIT_INPUTS)
         .join(baskets, "order_id", "left")
-        .join(places.known_order_distance(market), "order_id", "left")
+        .join(orders.distance(market), "order_id", "left")
         .select("order_id", PURCHASED_AT, DELIVERED_AT, wait, *features)
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup
 from marketspark.session import shuffle_partitions
-from marketspark.sources.workspace import materialize
+from marketspark.sources.workspace import scratch_table
 
 
 def repeated_pairs(
@@ -26,16 +26,16 @@ def repeated_pairs(
     """
     members = members.select(*named(basket=basket, item=item))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    big_members = materialize(lookup(members, sizes.where(F.col("size") > big_above), "basket"))
+    big_baskets = scratch_table(sizes.where(F.col("size") > big_above))
+    big_members = scratch_table(lookup(members, big_baskets, "basket"))
     largest = big_members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("withheld"))
-    items = materialize(
+    items = scratch_table(
         members.groupBy("item")
         .agg(F.count("*").alias("n_baskets"))
         .where(F.col("n_baskets") >= 2)
         .join(largest, "item", "left")
     )
 
-    big_baskets = big_members.select("basket").distinct()
     in_small = lookup(members, big_baskets, "basket", "left_anti").withColumn("strips", F.lit(1))
     kept = lookup(big_members, items, "item").where(F.col("basket") != F.col("withheld.basket"))
     strips = kept.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("strips"))

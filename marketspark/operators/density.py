@@ -20,6 +20,7 @@ def kernel_density(
     variable: str,
     dimension: str,
     *,
+    copies: str | None = None,
     grid_size: int = 200,
     bins_per_bandwidth: int | None = None,
 ) -> DataFrame:
@@ -27,14 +28,16 @@ def kernel_density(
 
     The result has the columns ``dimension``, ``grid_index``, ``x`` and ``density``. The bandwidth
     follows Scott's rule. Missing values and groups with a single distinct value are skipped.
+    A row counts ``copies`` times, if given.
 
     The curves are exact unless ``bins_per_bandwidth`` is given. Then nearby values are first merged
     into their mean, so the work depends on the spread of the values and no longer on their number.
     With 64 bins, the error is far below 1% of a curve's peak.
     """
-    values = rows.select(*named(group=dimension, value=F.col(variable).cast("double")))
-    usable = values.where(F.col("group").isNotNull() & is_finite("value"))
-    counts = materialize(usable.groupBy("group", "value").agg(F.count("*").alias("weight")))
+    weight = F.col(copies) if copies else F.lit(1)
+    values = rows.select(dimension, F.col(variable).cast("double"), weight)
+    usable = values.toDF("group", "value", "weight").dropna().where(is_finite("value"))
+    counts = materialize(usable.groupBy("group", "value").agg(F.sum("weight").alias("weight")))
     grids = scratch_table(_grids(counts, grid_size))
 
     kernels = lookup(counts, grids, "group")

@@ -1,11 +1,11 @@
-"""Features of orders: waits, review scores and basket totals."""
+"""Features of orders: waits, review scores, basket totals and distances."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.lifecycle import is_delivered, wait_columns
 from marketspark.functions.scores import has_score, review_tallies
-from marketspark.functions.values import named, total
+from marketspark.functions.values import named, total, weighted_mean
 from marketspark.operators.joins import lookup
 from marketspark.plans import places
 from marketspark.sources.catalog import Marketplace
@@ -13,6 +13,7 @@ from marketspark.sources.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 WAIT_INPUTS = ("order_id", "order_status", PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT)
+_AMOUNTS = ("price", "freight_value")
 
 
 def wait_time(market: Marketplace, *, delivered_only: bool = True) -> DataFrame:
@@ -60,16 +61,15 @@ def price_and_freight(market: Marketplace) -> DataFrame:
 
 def item_totals(market: Marketplace) -> DataFrame:
     """Per order with items, its units, sellers, price and freight, from one pass over the items."""
-    return (
-        _items(market, "seller_id", "price", "freight_value")
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("number_of_items"),
-            F.count_distinct("seller_id").alias("number_of_sellers"),
-            total("price").alias("price"),
-            total("freight_value").alias("freight_value"),
-        )
-    )
+    return _shipments(market, *_AMOUNTS).groupBy("order_id").agg(*_totals())
+
+
+def distance(market: Marketplace) -> DataFrame:
+    """Per order with items, the mean km from seller to customer; null if no item can be placed.
+
+    Every unit counts once for each listing of its seller.
+    """
+    return places.with_distance(market, _shipments(market)).groupBy("order_id").agg(_mean_km())
 
 
 def training(
@@ -82,9 +82,7 @@ def training(
     """
     waits = _waits(market.orders(*WAIT_INPUTS).dropna(), delivered_only)
     scores = review_score(market).where(F.col("review_score").isNotNull())
-    baskets = item_totals(market)
-    if with_distance:
-        baskets = baskets.join(places.known_order_distance(market), "order_id")
+    baskets = _totals_with_distance(market) if with_distance else item_totals(market)
     rows = lookup(scores, waits.join(baskets, "order_id"), "order_id")
     return rows.select(*waits.columns, *scores.columns[1:], *baskets.columns[1:])
 
@@ -95,5 +93,26 @@ def _waits(orders: DataFrame, delivered_only: bool) -> DataFrame:
     return orders.select("order_id", *wait_columns(), "order_status")
 
 
+def _totals_with_distance(market: Marketplace) -> DataFrame:
+    shipments = places.with_distance(market, _shipments(market, *_AMOUNTS))
+    baskets = shipments.groupBy("order_id").agg(*_totals(), _mean_km())
+    return baskets.where(F.col("distance_seller_customer").isNotNull())
+
+
+def _shipments(market: Marketplace, *amounts: str) -> DataFrame:
+    """Per order and seller, named or not, the units and the sums of some amounts."""
+    sums = [F.count("*").alias("units"), *(F.sum(amount).alias(amount) for amount in amounts)]
+    return _items(market, "seller_id", *amounts).groupBy("order_id", "seller_id").agg(*sums)
+
+
+def _totals() -> list[Column]:
+    counts = named(number_of_items=F.sum("units"), number_of_sellers=F.count("seller_id"))
+    return [*counts, *(total(amount).alias(amount) for amount in _AMOUNTS)]
+
+
+def _mean_km() -> Column:
+    return weighted_mean("km", F.col("units") * F.col("listings")).alias("distance_seller_customer")
+
+
 def _items(market: Marketplace, *columns: str) -> DataFrame:
     return market.items("order_id", *columns).where(F.col("order_id").isNotNull())

@@ -3,7 +3,7 @@
 A customer or a seller is placed at the centroid of its zip prefix.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
@@ -20,7 +20,7 @@ SAMPLE_POINT = Position(lat="geolocation_lat", lng="geolocation_lng")
 SELLER_POSITION = Position(lat="seller_lat", lng="seller_lng")
 CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 
-# Up to this many listings of a seller, each of its shipments is simply paired with all of them.
+# If no seller has more listings than this, each shipment can go through all of its seller's.
 _FEW_LISTINGS = 16
 
 
@@ -63,46 +63,47 @@ def route_distance(market: Marketplace) -> DataFrame:
     return routes.withColumn("distance_km", distance_km(SELLER_POSITION, CUSTOMER_POSITION))
 
 
-def order_distance(market: Marketplace) -> DataFrame:
-    """Per order with items, the mean km from seller to customer; null if no item can be placed.
+def with_distance(market: Marketplace, shipments: DataFrame) -> DataFrame:
+    """Rows of an order and a seller, with the mean ``km`` over the seller's located ``listings``.
 
-    Every unit counts once for each listing of its seller.
+    Both are null if the customer or all the listings cannot be placed.
     """
-    return _mean_distance(market, "left")
+    destinations = located(market, _order_prefixes(market), "customer")
+    shipments = lookup(shipments, destinations.drop("customer_id"), "order_id", "left")
+    listings = market.sellers("seller_id", SELLER_ZIP)
+    counts = listings.groupBy("seller_id", SELLER_ZIP).agg(F.count("*").alias("listings"))
+    sites = located(market, counts, "seller")
+    if listings.groupBy("seller_id").count().where(F.col("count") > _FEW_LISTINGS).isEmpty():
+        return _distance_per_shipment(shipments, sites)
+    return _distance_per_destination(shipments, sites)
 
 
-def known_order_distance(market: Marketplace) -> DataFrame:
-    """The rows of ``order_distance`` that have a distance."""
-    return _mean_distance(market, "inner")
+def _distance_per_shipment(shipments: DataFrame, sites: DataFrame) -> DataFrame:
+    """For sellers with few sites each: a short array of them travels with every shipment."""
 
+    def add_site(so_far: Column, site: Column) -> Column:
+        origin = Position(site.seller_lat, site.seller_lng)
+        return so_far + site.listings * distance_km(origin, CUSTOMER_POSITION)
 
-def _mean_distance(market: Marketplace, how: str) -> DataFrame:
-    shipments = (
-        market.items("order_id", "seller_id")
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("units"))
+    sellers = sites.groupBy("seller_id").agg(
+        F.collect_list(F.struct(*SELLER_POSITION, "listings")).alias("sites"),
+        F.sum("listings").alias("listings"),
     )
-    destinations = located(market, _order_prefixes(market), "customer")
-    legs = _with_lengths(market, lookup(shipments, destinations, "order_id", how), how)
-    mean = weighted_mean("km", F.col("units") * F.col("listings"))
-    return legs.groupBy("order_id").agg(mean.alias("distance_seller_customer"))
+    km = F.aggregate("sites", F.lit(0.0), add_site) / F.col("listings")
+    return lookup(shipments, sellers, "seller_id", "left").withColumn("km", km)
 
 
-def _with_lengths(market: Marketplace, shipments: DataFrame, how: str) -> DataFrame:
-    """Shipments with the ``km`` from their seller, and the number of ``listings`` behind them."""
-    listings = market.sellers("seller_id", SELLER_ZIP)
-    counts = listings.groupBy("seller_id", SELLER_ZIP).agg(F.count("*").alias("listings"))
-    sites, km = located(market, counts, "seller"), distance_km(SELLER_POSITION, CUSTOMER_POSITION)
-    if listings.groupBy("seller_id").count().where(F.col("count") > _FEW_LISTINGS).isEmpty():
-        return lookup(shipments, sites, "seller_id", how).withColumn("km", km)
-
-    # Some seller is listed all over the place: average its sites per destination, not per order.
+def _distance_per_destination(shipments: DataFrame, sites: DataFrame) -> DataFrame:
+    """For sellers with any number of sites: these are averaged once per customer prefix."""
     shipments, route = materialize(shipments), ["seller_id", CUSTOMER_ZIP]
     served = shipments.select(*route, *CUSTOMER_POSITION).distinct()
-    sums = named(km=weighted_mean(km, "listings"), listings=F.sum("listings"))
-    routes = salted_join(served, sites, ["seller_id"]).groupBy(*route).agg(*sums)
-    return lookup(shipments, routes, route, how)
+    km = weighted_mean(distance_km(SELLER_POSITION, CUSTOMER_POSITION), "listings")
+    routes = (
+        salted_join(served, sites, ["seller_id"])
+        .groupBy(*route)
+        .agg(*named(km=km, listings=F.sum("listings")))
+    )
+    return lookup(shipments, routes, route, "left")
 
 
 def _order_prefixes(market: Marketplace) -> DataFrame:

@@ -50,7 +50,7 @@ def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean km between the sellers and the customer of each order."""
-    return places.order_distance(Marketplace.from_parquet(spark, data_dir))
+    return orders.distance(Marketplace.from_parquet(spark, data_dir))
 
 
 def order_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

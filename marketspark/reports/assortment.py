@@ -69,11 +69,12 @@ def seller_concentration(market: Marketplace) -> DataFrame:
     ``concentration`` is the Herfindahl index: the sum of the sellers' squared shares of sales.
     """
     items = turnover.items_of(market, "seller_id", "product_id", "price")
+    offers = items.groupBy("seller_id", "product_id").agg(F.sum("price").alias("sales"))
     # Stored first, so that a retried task cannot sum differently and move a row to another range.
     takings = materialize(
-        products.with_category(market, items)
+        products.with_category(market, offers)
         .groupBy("category", "seller_id")
-        .agg(F.sum("price").alias("own"))
+        .agg(F.sum("sales").alias("own"))
         .where(F.col("own") > 0)
     )
     ranked = scan(
@@ -156,5 +157,6 @@ def customer_reach(market: Marketplace) -> DataFrame:
 
 def price_density(market: Marketplace) -> DataFrame:
     """The distribution of unit prices in each category, within 1% of the exact curve's peak."""
-    units = products.with_category(market, market.items("product_id", "price"))
-    return kernel_density(units, "price", "category", bins_per_bandwidth=64)
+    counts = market.items("product_id", "price").groupBy("product_id", "price").count()
+    prices = products.with_category(market, counts)
+    return kernel_density(prices, "price", "category", copies="count", bins_per_bandwidth=64)

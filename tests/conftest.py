@@ -12,7 +12,7 @@ from tests.support import AS_ON_A_CLUSTER, settings, write_market
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time, so that any dependence on the session's zone shows.

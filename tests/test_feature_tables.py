@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketspark import Marketplace, Tariff
-from marketspark.plans import categories, orders, places, products, reviews, sellers
+from marketspark.plans import categories, orders, products, reviews, sellers
 from marketspark.sources.catalog import MissingInputError
 from tests.support import assert_rows, at, market_of, table_frame
 
@@ -93,12 +93,14 @@ def test_totals_count_every_unit_and_sum_missing_amounts_to_zero(market):
 
 def test_distance_is_the_mean_over_units(market):
     expected = [("o1", DEGREE_KM / 3), ("o2", DEGREE_KM), ("o4", DEGREE_KM)]
-    assert_rows(places.order_distance(market), [*expected, ("o3", None), ("o5", None)])
+    assert_rows(orders.distance(market), [*expected, ("o3", None), ("o5", None)])
 
 
-def test_a_unit_counts_once_per_listing_of_its_seller(spark, market):
-    listings = table_frame(spark, "sellers", [("s1", 100), ("s1", 100), ("s1", 200), ("s1", None)])
-    distances = places.known_order_distance(market.replacing(sellers=listings))
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_unit_counts_once_per_listing_of_its_seller(spark, market, copies):
+    sites = [("s1", 100), ("s1", 100), ("s1", 200), ("s1", None)]
+    listings = table_frame(spark, "sellers", sites * copies)
+    distances = orders.distance(market.replacing(sellers=listings)).dropna()
     assert_rows(distances, [("o1", DEGREE_KM / 3), ("o2", DEGREE_KM * 2 / 3)])
 
 

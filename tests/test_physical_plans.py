@@ -25,7 +25,7 @@ def full_plan_text(spark):
     "build",
     [
         orders.training,
-        places.order_distance,
+        orders.distance,
         places.route_distance,
         products.economics,
         reviews.training,
