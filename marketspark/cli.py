@@ -45,6 +45,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TOKEN",
         help="what to remove from a file's name to get its table (default: %(default)s)",
     )
+    exports.add_argument(
+        "--single-line",
+        nargs="+",
+        default=(),
+        metavar="TABLE",
+        help="tables without line breaks in their fields, whose large files can be read in parts",
+    )
 
     load = commands.add_parser("ingest", parents=[exports], help="store CSV as typed tables")
     load.add_argument("--strict", action="store_true", help="refuse tables with unreadable values")
@@ -89,7 +96,7 @@ def _build(arguments: argparse.Namespace) -> int:
 
 
 def _exports(arguments: argparse.Namespace) -> CsvExports:
-    exports = CsvExports(build_session(), arguments.input, arguments.strip)
+    exports = CsvExports(build_session(), arguments.input, arguments.strip, arguments.single_line)
     # A mistyped path must not replace the stored tables with empty ones.
     if not exports.keys() & MARKET_TABLES.keys():
         raise SystemExit(f"marketspark: no export of a known table in {arguments.input}")

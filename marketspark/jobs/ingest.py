@@ -41,7 +41,7 @@ def load_lenient(exports: CsvExports, output_dir: str) -> DataFrame:
         counts = [F.count(column).alias(column) for column in schema.names]
         text = exports.text(name, schema.names).drop(SOURCE_FILE).observe(given, *counts)
         stored = Table(exports.spark, f"{output_dir}/{name}").replace(typed(text, schema))
-        n_given = given.get if name in exports else dict.fromkeys(schema.names, 0)
+        n_given = given.get
         reports = [_column_report(name, field, n_given[field.name]) for field in schema]
         return summary_rows(stored, reports)
 

@@ -1,7 +1,7 @@
 """The batch jobs as queries over a folder of Parquet input tables.
 
 The CSV jobs work on the exports archived in the table ``csv_records``, which are restored as files
-first. All jobs store their tables in ``output_dir``, or else in the shared folder.
+first. Each job stores its tables in ``<output_dir>/<query name>``, or else in the shared folder.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_archive import restore_archive
 from marketspark.sources.csv_exports import NAME_TOKENS, CsvExports
 from marketspark.sources.tables import publish
-from marketspark.sources.workspace import default_output_folder, new_folder
+from marketspark.sources.workspace import job_folder, result_folder
 
 
 def csv_catalog(
@@ -27,7 +27,7 @@ def csv_catalog(
 def typed_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the CSV exports as typed tables, and count the values that could not be read."""
     exports = CsvExports(spark, restore_archive(spark, data_dir))
-    folder = output_dir or f"{default_output_folder(spark, data_dir)}/lenient"
+    folder = result_folder(spark, "typed_ingest", data_dir, output_dir)
     return ingest.load_lenient(exports, folder)
 
 
@@ -36,7 +36,7 @@ def typed_ingest_strict(
 ) -> DataFrame:
     """Store the exported tables that are fully readable, and list the bad values of the others."""
     exports = CsvExports(spark, restore_archive(spark, data_dir))
-    folder = output_dir or f"{default_output_folder(spark, data_dir)}/strict"
+    folder = result_folder(spark, "typed_ingest_strict", data_dir, output_dir)
     return ingest.load_strict(exports, folder).bad_values
 
 
@@ -45,14 +45,15 @@ def typed_ingest_reviews(
 ) -> DataFrame:
     """Store the exported reviews as a typed table with their comments intact."""
     exports = CsvExports(spark, restore_archive(spark, data_dir))
-    return ingest.load_reviews(exports, output_dir or default_output_folder(spark, data_dir))
+    folder = result_folder(spark, "typed_ingest_reviews", data_dir, output_dir)
+    return ingest.load_reviews(exports, folder)
 
 
 def feature_tables_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store all feature tables from the CSV exports, and return their control totals."""
-    folder = output_dir or f"{default_output_folder(spark, data_dir)}/from_csv"
+    folder = result_folder(spark, "feature_tables_from_csv", data_dir, output_dir)
     return build_feature_tables(spark, restore_archive(spark, data_dir), folder)
 
 
@@ -61,7 +62,7 @@ def order_feed_upsert(
 ) -> DataFrame:
     """Store the orders, and merge the feed of changes into them in the order of its arrival."""
     market = Marketplace.from_parquet(spark, data_dir)
-    store = order_feed.OrderStore(spark, output_dir or new_folder(spark, "orders"))
+    store = order_feed.OrderStore(spark, job_folder(spark, "order_feed_upsert", output_dir))
     store.start_from(market.orders())
     for batch in order_feed.arrival_batches(market.order_feed(), batches):
         store.merge(batch)
@@ -73,7 +74,7 @@ def seller_economics_refresh(
 ) -> DataFrame:
     """Store the seller economics, and refresh the sellers whose orders the feed has changed."""
     market = Marketplace.from_parquet(spark, data_dir)
-    store = order_feed.SellerStore(spark, output_dir or new_folder(spark, "sellers"))
+    store = order_feed.SellerStore(spark, job_folder(spark, "seller_economics_refresh", output_dir))
     store.start_from(market)
     feed = market.order_feed()
     store.refresh(market.replacing(orders=order_feed.updated_orders(market.orders(), feed)), feed)

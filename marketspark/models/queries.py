@@ -12,7 +12,7 @@ from marketspark.models import one_star_risk as risk
 from marketspark.models.training import CUTOFF, ModelStore, is_before
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
-from marketspark.sources.workspace import default_output_folder, materialize
+from marketspark.sources.workspace import materialize, result_folder
 
 
 def significant_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def one_star_risk(
     rows = materialize(risk.examples(Marketplace.from_parquet(spark, data_dir)))
     is_past = is_before(PURCHASED_AT, cutoff)
     model = risk.train(rows.where(is_past))
-    _store(spark, "one_star_risk", data_dir, output_dir).save(model)
+    folder = result_folder(spark, "one_star_risk", data_dir, output_dir)
+    ModelStore(spark, folder).save(model)
     scored = risk.predict(model, rows.where(~is_past))
     return scored.select("order_id", "is_one_star", "probability")
 
@@ -74,7 +75,8 @@ def delivery_time_forecast(
     rows = materialize(delivery_forecast.examples(Marketplace.from_parquet(spark, data_dir)))
     is_past = is_before(PURCHASED_AT, cutoff)
     model = delivery_forecast.train(rows.where(is_past & is_before(DELIVERED_AT, cutoff)))
-    _store(spark, "delivery_time_forecast", data_dir, output_dir).save(model)
+    folder = result_folder(spark, "delivery_time_forecast", data_dir, output_dir)
+    ModelStore(spark, folder).save(model)
     forecasts = delivery_forecast.predict(model, rows.where(~is_past).dropna(subset=[PURCHASED_AT]))
     return forecasts.select("order_id", "wait_time", "predicted_wait_time")
 
@@ -86,10 +88,7 @@ def review_comment_sentiment(
     rows = sentiment.examples(Marketplace.from_parquet(spark, data_dir))
     is_known = is_before(ANSWERED_AT, cutoff) & F.col("is_negative").isNotNull()
     model = sentiment.train(rows.where(is_known))
-    _store(spark, "review_comment_sentiment", data_dir, output_dir).save(model)
+    folder = result_folder(spark, "review_comment_sentiment", data_dir, output_dir)
+    ModelStore(spark, folder).save(model)
     scored = sentiment.predict(model, rows.where(~is_known))
     return scored.select("review_id", "order_id", "is_negative", "probability")
-
-
-def _store(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> ModelStore:
-    return ModelStore(spark, f"{output_dir or default_output_folder(spark, data_dir)}/{name}")

@@ -70,6 +70,7 @@ class CsvFiles:
             header=True,
             multiLine=self._multi_line,
             escape='"',
+            charToEscapeQuoteEscaping='"',
             lineSep=layout.line_end,
             # A record with too few or too many fields keeps its raw text, if all fields are parsed.
             columnNameOfCorruptRecord="_uneven",

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.joins import join_nulls_equal, stack
 from marketspark.sources.files import Files, escape_glob
-from marketspark.sources.workspace import default_output_folder
+from marketspark.sources.workspace import result_folder
 
-SNAPSHOT = "snapshot"
-INCREMENT = "increment"
-_FOLDER_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT})-[0-9a-f]+(?:-(.+))?")
+# The kinds of write: the whole table, further rows, and changes to rows by key.
+_SNAPSHOT, _APPEND, _MERGE = "snapshot", "append", "merge"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_APPEND}|{_MERGE})-[0-9a-f]+(?:-(.+))?")
 _DELETED = "_deleted"
 
 
@@ -30,11 +30,11 @@ class _Version(NamedTuple):
     folder: str
 
 
-class Table:
-    """A table that is replaced whole or appended to, by one writer at a time.
+class _VersionedTable:
+    """The versions of a table that has one writer at a time.
 
-    A write may carry a label, such as the number of a batch. An addition under a label that was
-    already written is skipped, which makes it safe to replay the batch.
+    A write may carry a label, such as the number of a batch. An append or a merge under a label
+    that was already written is skipped, which makes it safe to replay the batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,20 +54,13 @@ class Table:
         """The Parquet folders that make up the table now. All others in it may be cleaned up."""
         return [version.folder for version in self._current()]
 
-    def read(self) -> DataFrame:
-        return self._read(self._current())
-
     def replace(self, rows: DataFrame, label: str | None = None, **options: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored. Options go to the writer."""
-        return self._write(rows, SNAPSHOT, label, **options)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        return self._write(rows, INCREMENT, label)
+        return self._write(rows, _SNAPSHOT, label, **options)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, **options: object) -> DataFrame:
         versions = self._versions()
-        if label and kind == INCREMENT:
+        if label and kind != _SNAPSHOT:
             written = [v for v in versions if v.label == label and self._is_complete(v)]
             if written:
                 # A streaming batch saves its state only if it is computed, so that must happen.
@@ -96,7 +89,7 @@ class Table:
         current = []
         for version in filter(self._is_complete, reversed(self._versions())):
             current.append(version)
-            if version.kind == SNAPSHOT:
+            if version.kind == _SNAPSHOT:
                 break
         return current[::-1]
 
@@ -104,7 +97,21 @@ class Table:
         return self._files.exists(f"{version.folder}/_SUCCESS")
 
 
-class KeyedTable(Table):
+class Table(_VersionedTable):
+    """A table that is replaced whole or appended to."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
+        return self._write(rows, _APPEND, label)
+
+    def read(self) -> DataFrame:
+        current = self._current()
+        if any(version.kind == _MERGE for version in current):
+            raise ValueError(f"{self.path} holds merged changes; read it as a KeyedTable")
+        return self._read(current)
+
+
+class KeyedTable(_VersionedTable):
     """A table with one row per key that is changed row by row. Null is a key value like any other.
 
     A merge writes only the changed rows, so its cost does not depend on the size of the table.
@@ -140,9 +147,6 @@ class KeyedTable(Table):
             changes = stack([changes, old.withColumn(_DELETED, F.lit(True))])
         self._apply(changes, label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        raise TypeError("appending could repeat a key; use merge")
-
     def read(self) -> DataFrame:
         current = self._current()
         snapshot = self._read(current[:1])
@@ -162,7 +166,7 @@ class KeyedTable(Table):
         if not current:
             self.replace(changes.where(~F.col(_DELETED)).drop(_DELETED), label)
             return
-        self._write(changes, INCREMENT, label)
+        self._write(changes, _MERGE, label)
         if len(current) >= self.compact_after:
             self.replace(self.read())
 
@@ -170,5 +174,4 @@ class KeyedTable(Table):
 def publish(rows: DataFrame, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``name``, built from ``data_dir``, and return its rows as stored."""
     spark = rows.sparkSession
-    folder = output_dir or default_output_folder(spark, data_dir)
-    return Table(spark, f"{folder}/{name}").replace(rows)
+    return Table(spark, result_folder(spark, name, data_dir, output_dir)).replace(rows)

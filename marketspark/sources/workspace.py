@@ -35,10 +35,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/marketspark/{purpose}-{uuid.uuid4().hex}"
 
 
-def default_output_folder(spark: SparkSession, data_dir: str) -> str:
-    """Where tables built from ``data_dir`` go if the caller names no place; the same on a rerun."""
-    digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/marketspark/tables-{digest}"
+def job_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    """Where a job keeps its progress. Without an ``output_dir``, each run starts from nothing."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
+def result_folder(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> str:
+    """Where a result goes that each run replaces. It is the same for every run on ``data_dir``."""
+    if not output_dir:
+        digest = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
+        output_dir = f"{shared_folder(spark)}/marketspark/results-{digest}"
+    return f"{output_dir}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

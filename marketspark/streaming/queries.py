@@ -1,7 +1,8 @@
 """The streaming jobs as backfills over a folder of Parquet input tables.
 
 Each query replays its stored input as a stream of several batches, waits for the job to work them
-off, and returns the table that it kept. Given the same ``output_dir`` again, a job resumes.
+off, and returns the table that it kept. Progress and tables go to ``<output_dir>/<query name>``.
+Given the same ``output_dir`` again, a job resumes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_archive import restore_archive
 from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
-from marketspark.sources.workspace import new_folder
+from marketspark.sources.workspace import job_folder
 from marketspark.streaming import deliveries, orders, reviews, sales
 from marketspark.streaming.runtime import StreamJob, files_per_batch
 
@@ -21,7 +22,8 @@ def stream_order_wait_time(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the waits and delays of delivered orders current from the order feed."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_order_wait_time", output_dir))
     return orders.wait_times(job, job.replay("feed", market.order_feed(), BATCHES)).final()
 
 
@@ -29,7 +31,8 @@ def stream_overdue_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a list of the orders whose promised date has passed without a delivery."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_overdue_orders", output_dir))
     return orders.overdue_orders(job, job.replay("feed", market.order_feed(), BATCHES)).final()
 
 
@@ -37,7 +40,8 @@ def stream_hourly_order_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count order changes per hour and status as they arrive, each change once."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_hourly_order_status", output_dir))
     feed = market.order_feed("change_id", "changed_at", "received_at", "order_status")
     return orders.hourly_changes(job, job.replay("feed", feed, BATCHES)).final()
 
@@ -46,7 +50,8 @@ def stream_seller_review_cost(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each seller's score, star shares and review cost current as reviews arrive."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_seller_review_cost", output_dir))
     stream = job.replay("reviews", market.reviews("order_id", "review_score"), BATCHES)
     return reviews.seller_review_cost(job, stream, market).final()
 
@@ -55,7 +60,8 @@ def stream_seller_one_star_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each run of one-star reviews that a seller gets in quick succession."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_seller_one_star_bursts", output_dir))
     stream = job.replay("reviews", market.reviews(*_REVIEW_COLUMNS), BATCHES)
     return reviews.one_star_bursts(job, stream, market).final()
 
@@ -64,7 +70,8 @@ def stream_order_review_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match arriving deliveries with the reviews written in the two weeks after them."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_order_review_match", output_dir))
     stored_orders = market.orders("order_id", "order_status", DELIVERED_AT)
     stored_reviews = market.reviews(*_REVIEW_COLUMNS)
     live = deliveries.delivery_reviews(
@@ -80,7 +87,8 @@ def stream_category_weekly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep rolling seven-day orders, units and sales per category current as orders arrive."""
-    job, market = _backfill(spark, data_dir, output_dir)
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_category_weekly_sales", output_dir))
     stream = job.replay("orders", market.orders("order_id", PURCHASED_AT), BATCHES)
     return sales.rolling_category_sales(job, stream, market).final()
 
@@ -89,14 +97,7 @@ def stream_csv_seller_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load item exports as they land, each once, and keep every seller's volume current."""
-    job, _ = _backfill(spark, data_dir, output_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_csv_seller_sales", output_dir))
     folders = restore_archive(spark, data_dir, f"{job.folder}/replay")
     batch_size = files_per_batch(spark, f"{folders}/*.csv", BATCHES)
     return sales.seller_sales_from_files(job, folders, batch_size).final()
-
-
-def _backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[StreamJob, Marketplace]:
-    job = StreamJob(spark, output_dir or new_folder(spark, "stream"))
-    return job, Marketplace.from_parquet(spark, data_dir)

@@ -63,6 +63,8 @@ def test_replacing_groups_removes_their_other_rows(spark, tmp_path):
     teams = frame(spark, "team string", [("a",), ("b",)])
     table.replace_groups(teams, frame(spark, columns, [("a", 2, "new")]))
     assert_rows(table.read(), [("a", 2, "new"), ("c", 1, "old"), ("c", 2, "old")])
+    with pytest.raises(ValueError, match="KeyedTable"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_a_rerun_replaces_a_feature_table_whole_and_spares_other_files(spark, tmp_path):
