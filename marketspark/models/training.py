@@ -30,7 +30,8 @@ class ModelStore:
         self._files = Files(spark, path)
 
     def save(self, model: PipelineModel) -> None:
-        folder = f"{self.path}/{int(max(self._versions(), default=0)) + 1:09d}"
+        latest = max((int(name.partition("-")[0]) for name in self._versions()), default=0)
+        folder = f"{self.path}/{latest + 1:09d}-{model.uid}"
         model.save(folder)
         self._files.touch(f"{folder}/_SUCCESS")
 
@@ -42,4 +43,5 @@ class ModelStore:
         raise FileNotFoundError(f"no finished model in {self.path}")
 
     def _versions(self) -> list[str]:
-        return [name for name in self._files.names_in(self.path) if name.isdigit()]
+        names = self._files.names_in(self.path)
+        return [name for name in names if name.partition("-")[0].isdigit()]

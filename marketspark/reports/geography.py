@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
-from marketspark.functions.values import named
+from marketspark.functions.values import named, total
 from marketspark.operators.geometric_median import geometric_medians
 from marketspark.operators.joins import lookup
 from marketspark.operators.ordered import column_medians
@@ -35,23 +35,27 @@ def nearest_seller(market: Marketplace) -> DataFrame:
 def sellers_in_range(market: Marketplace, radius_km: float = 25.0) -> DataFrame:
     """For each located prefix with customers, the seller prefixes and distinct sellers in range.
 
-    Sellers with a single site are counted per prefix beforehand. Only those with several sites,
-    which could be counted twice, are matched one by one.
+    Sellers with a single site are simply added up. Those with several could be counted twice, so
+    their footprints are first made distinct per customer prefix.
     """
-    listings = _listings(market)
-    chains = listings.groupBy("seller_id").agg((F.count("*") > 1).alias("is_chain"))
-    listings = materialize(lookup(listings, chains, "seller_id"))
-    sites = listings.groupBy(SELLER_ZIP).agg(F.count_if(~F.col("is_chain")).alias("n_single"))
-    sites = places.located(market, sites, "seller")
+    footprints, is_chain = scratch_table(_footprints(market)), F.col("footprint.n_sites") > 1
+    n_single = total(F.when(~is_chain, F.col("n_sellers"))).alias("n_single")
+    sites = places.located(market, footprints.groupBy(SELLER_ZIP).agg(n_single), "seller")
 
     areas = _customer_areas(market)
     pairs = pairs_within(areas, CUSTOMER_POSITION, sites, SELLER_POSITION, radius_km)
     pairs = materialize(pairs.select(CUSTOMER_ZIP, SELLER_ZIP, "n_single"))
     singles = pairs.groupBy(CUSTOMER_ZIP).agg(*named(zips=F.count("*"), singles=F.sum("n_single")))
-    branches = lookup(pairs, listings.where("is_chain"), SELLER_ZIP).groupBy(CUSTOMER_ZIP)
+    chains = (
+        lookup(pairs, footprints.where(is_chain), SELLER_ZIP)
+        .select(CUSTOMER_ZIP, "footprint.*", "n_sellers")
+        .distinct()
+        .groupBy(CUSTOMER_ZIP)
+        .agg(F.sum("n_sellers").alias("chains"))
+    )
     return (
         areas.join(singles, CUSTOMER_ZIP, "left")
-        .join(branches.agg(F.count_distinct("seller_id").alias("chains")), CUSTOMER_ZIP, "left")
+        .join(chains, CUSTOMER_ZIP, "left")
         .select(
             CUSTOMER_ZIP,
             "n_customers",
@@ -92,6 +96,23 @@ def _listings(market: Marketplace) -> DataFrame:
     return market.sellers("seller_id", SELLER_ZIP).dropna().distinct()
 
 
+def _footprints(market: Marketplace) -> DataFrame:
+    """The listings, with all sellers that are listed at the same set of prefixes counted together.
+
+    A set is named by its size, its extremes and a checksum, so it never has to be collected.
+    """
+    listings = _listings(market)
+    footprint = F.struct(
+        F.count("*").alias("n_sites"),
+        F.min(SELLER_ZIP).alias("lowest"),
+        F.max(SELLER_ZIP).alias("highest"),
+        F.bit_xor(F.xxhash64(SELLER_ZIP)).alias("checksum"),
+    )
+    sellers = listings.groupBy("seller_id").agg(footprint.alias("footprint"))
+    grouped = lookup(listings, sellers, "seller_id").groupBy("footprint", SELLER_ZIP)
+    return grouped.agg(F.count("*").alias("n_sellers"))
+
+
 def _customer_areas(market: Marketplace) -> DataFrame:
     customers = market.customers(CUSTOMER_ZIP)
     areas = customers.groupBy(CUSTOMER_ZIP).agg(F.count("*").alias("n_customers"))

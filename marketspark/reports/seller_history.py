@@ -13,8 +13,8 @@ from marketspark.sources.schemas import ANSWERED_AT, APPROVED_AT, PURCHASED_AT
 from marketspark.sources.workspace import materialize, scratch_table
 
 RECENT_DAYS = 90
-# The reviews of an order with more than this many are not copied to each of its sellers.
-_FEW_REVIEWS = 64
+# An order above both of these is crowded: its reviews are not copied to each of its sellers.
+_FEW_REVIEWS, _FEW_SELLERS = 64, 8
 _REPUTATION_SUMS = ("reviews", "stars", "recent_reviews", "recent_stars")
 
 
@@ -94,15 +94,14 @@ def reputation_at_purchase(market: Marketplace) -> DataFrame:
     """Per order and seller, the seller's reviews up to the purchase: all, and those of 90 days.
 
     Purchases are never joined to reviews. Both go on one timeline per seller, which is summed up in
-    one scan. An order with very many reviews gets a timeline of its own instead, and the purchases
-    from its sellers read that one as well.
+    one scan. An order with many reviews and many sellers gets a timeline of its own instead, and
+    the purchases from its sellers read that one as well.
     """
     shipments = orders.parties(market, "seller_id")
     times = market.orders("order_id", PURCHASED_AT).dropna().toDF("order_id", "time")
     purchases = lookup(shipments, times, "order_id")
     reviews = market.reviews("order_id", "review_score", ANSWERED_AT).dropna()
-    counts = reviews.groupBy("order_id").count()
-    crowded = scratch_table(counts.where(F.col("count") > _FEW_REVIEWS).select("order_id"))
+    crowded = _crowded_orders(reviews, shipments)
 
     if crowded.isEmpty():
         seen = _sums_before(purchases, lookup(shipments, reviews, "order_id"), "seller_id")
@@ -126,6 +125,17 @@ def reputation_at_purchase(market: Marketplace) -> DataFrame:
     )
 
 
+def _crowded_orders(reviews: DataFrame, shipments: DataFrame) -> DataFrame:
+    def orders_above(rows: DataFrame, limit: int) -> DataFrame:
+        counts = rows.groupBy("order_id").count()
+        return scratch_table(counts.where(F.col("count") > limit).select("order_id"))
+
+    much_reviewed = orders_above(reviews, _FEW_REVIEWS)
+    if much_reviewed.isEmpty():
+        return much_reviewed
+    return orders_above(lookup(shipments, much_reviewed, "order_id"), _FEW_SELLERS)
+
+
 def _sums_before(purchases: DataFrame, reviews: DataFrame, timeline: str) -> DataFrame:
     """Purchases with the count and stars of the earlier reviews that share their ``timeline``."""
     arrival = _review_event(F.col(ANSWERED_AT), overall=1, recent=1)

@@ -116,7 +116,7 @@ def test_model_store_passes_over_a_half_saved_model(spark, tmp_path):
         store.load()
     model = sentiment.train(sentiment.examples(market_of(spark)))
     store.save(model)
-    (tmp_path / "000000002" / "metadata").mkdir(parents=True)
+    (tmp_path / "000000002-stopped" / "metadata").mkdir(parents=True)
     assert store.load().uid == model.uid
 
 
