@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km, unit_vector
 from marketspark.functions.values import named
-from marketspark.operators.clustering import Clustering, euclidean
+from marketspark.operators.clustering import Clustering, as_literal, euclidean
 from marketspark.operators.statistics import standardized
 from marketspark.plans import places, sellers
 from marketspark.plans.places import CUSTOMER_POSITION, CUSTOMER_ZIP
@@ -38,8 +38,7 @@ def seller_segments(market: Marketplace, count: int = 5, starts: int = 3) -> Dat
         profiles.sparkSession, lambda seed: clustering.fit(count, seed=seed), range(starts)
     )
     best = min(placements, key=lambda placement: placement.cost)
-    means = F.lit([list(mean) for mean in best.means]).cast("array<array<double>>")
-    own_mean = means[F.col("cluster") - 1]
+    own_mean = as_literal(best.means)[F.col("cluster") - 1]
     features = [F.col(name) for name in SEGMENT_FEATURES]
     distance = euclidean(features, [own_mean[axis] for axis in range(len(features))])
     return clustering.assign(best.centres).select(

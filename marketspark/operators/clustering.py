@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketspark.functions.values import weighted_mean
+from marketspark.functions.values import named, weighted_mean
 
 Point = tuple[float, ...]
 Distance = Callable[[Sequence[Column], Sequence[Column]], Column]
@@ -26,6 +26,10 @@ def euclidean(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(sum((x - y) * (x - y) for x, y in zip(a, b)))
 
 
+def as_literal(points: Sequence[Point]) -> Column:
+    return F.lit([list(point) for point in points]).cast("array<array<double>>")
+
+
 class Placement(NamedTuple):
     """Clusters from the heaviest to the lightest."""
 
@@ -81,20 +85,17 @@ class Clustering:
     def assign(self, centres: Sequence[Point]) -> DataFrame:
         """Add the nearest ``centre``, its ``distance`` and its ``cluster``, numbered from 1."""
         point = [F.col(name) for name in self.coordinates]
-        options = [
-            F.struct(
-                self.distance(point, [F.lit(value) for value in centre]).alias("distance"),
-                F.lit(list(centre)).alias("centre"),
-                F.lit(number).alias("cluster"),
-            )
-            # Without points there are no centres, but the result still needs its columns.
-            for number, centre in enumerate(centres or [(0.0,) * len(point)], start=1)
-        ]
-        return self.points.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
+
+        def option(centre: Column, index: Column) -> Column:
+            distance = self.distance(point, self._axes(centre))
+            return F.struct(*named(distance=distance, centre=centre, cluster=index + 1))
+
+        nearest = F.array_min(F.transform(as_literal(centres), option))
+        return self.points.select("*", F.inline(F.array(nearest)))
 
     def _clusters(self, centres: Sequence[Point]) -> list[Row]:
         """One row for each centre that is nearest to some point, heaviest first."""
-        point, axes = F.array(*self.coordinates), range(len(self.coordinates))
+        point = F.array(*self.coordinates)
         summaries = (
             self.assign(centres)
             .groupBy("cluster")
@@ -107,10 +108,13 @@ class Clustering:
                 F.max_by(point, F.struct("distance", point)).alias("outermost"),
             )
         )
-        drift = self.distance([F.col("mean")[i] for i in axes], [F.col("centre")[i] for i in axes])
+        drift = self.distance(self._axes(F.col("mean")), self._axes(F.col("centre")))
         clusters = summaries.withColumn("drift", drift).collect()
         return sorted(clusters, key=lambda cluster: (-cluster.weight, cluster.cluster))
 
+    def _axes(self, array: Column) -> list[Column]:
+        return [array[axis] for axis in range(len(self.coordinates))]
+
     def _weight(self) -> Column:
         return F.col(self.weight).cast("double") if self.weight else F.lit(1.0)
 

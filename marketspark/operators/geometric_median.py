@@ -73,7 +73,9 @@ def _solve(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.nda
     owner = np.repeat(np.arange(len(sizes)), sizes)
     shares = weights / np.bincount(owner, weights)[owner]
     firsts = np.cumsum(sizes) - sizes
-    centres = _descend(points[:, firsts], points, shares, owner)
+    means = np.add.reduceat(points * shares, firsts, axis=1)
+    # The nudge gives a direction to a mean of opposite points, which lies at the Earth's centre.
+    centres = _descend(_normalised(means + _METRE * points[:, firsts]), points, shares, owner)
     angles = _angles(centres[:, owner], points)
     costs = np.bincount(owner, shares * angles)
 
@@ -82,7 +84,7 @@ def _solve(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.nda
     is_wide = (np.maximum.reduceat(angles, firsts) + 2 * costs > np.pi / 2) & (sizes > 2)
     wide = is_wide[owner]
     restarts = min(_RESTARTS, sizes[is_wide].max(initial=0))
-    for attempt in range(1, restarts):
+    for attempt in range(restarts):
         starts = points[:, firsts + sizes * attempt // restarts]
         rivals = _descend(starts, points[:, wide], shares[wide], owner[wide])
         distances = _angles(rivals[:, owner[wide]], points[:, wide])

@@ -194,6 +194,7 @@ def test_geometric_medians_are_within_half_a_percent_of_the_best(spark):
         [*[(10.0, 20.0)] * 3, (-10.0, -160.0)],
         [(0.0, 0.0)] * 50 + [(0.0, 1.0)] * 51,
         [(0.0, 0.0)] * 51 + [(0.0, 1.0)] * 50,
+        [(0.0, 0.0)] * 400 + [(0.0, 1.0)] * 401,
         [(5.0, 179.9), (5.1, -179.9), (4.9, -179.8)],
         [(89.0, lng) for lng in (0.0, 120.0, -120.0)],
         [*cloud((-23, -19), 0.02, 20_000), (23.0, 19.0), (0.0, 0.0)],
