@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark.jobs import ingest, order_feed
 from marketspark.jobs.feature_build import build_feature_tables
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.csv_archive import restore_archive
+from marketspark.sources.csv_archive import archive_checksum, restore_archive, restore_files
 from marketspark.sources.csv_exports import NAME_TOKENS, CsvExports
 from marketspark.sources.tables import publish
 from marketspark.sources.workspace import job_folder, result_folder
@@ -52,9 +52,14 @@ def typed_ingest_reviews(
 def feature_tables_from_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store all feature tables from the CSV exports, and return their control totals."""
-    folder = result_folder(spark, "feature_tables_from_csv", data_dir, output_dir)
-    return build_feature_tables(spark, restore_archive(spark, data_dir), folder)
+    """Build and store all feature tables from the CSV exports, and return their control totals.
+
+    Given the same ``output_dir`` again, it keeps what is finished, unless the archive has changed.
+    """
+    folder = job_folder(spark, "feature_tables_from_csv", output_dir)
+    records = Marketplace.from_parquet(spark, data_dir).table("csv_records")
+    exports = restore_files(records, f"{folder}/exports-{archive_checksum(records)}")
+    return build_feature_tables(spark, exports, folder)
 
 
 def order_feed_upsert(

@@ -69,14 +69,16 @@ class Clustering:
         """Move the centres to the means of their points until they stay, filling up to ``k``."""
         for _ in range(_MAX_STEPS):
             clusters = self._clusters(centres)
-            centres = [tuple(cluster.mean) for cluster in clusters]
+            means = [tuple(cluster.mean) for cluster in clusters]
             divisible = [cluster for cluster in clusters if cluster.is_divisible]
-            lacks_centre = len(clusters) < k and divisible
-            if not lacks_centre and all(cluster.drift <= self.tolerance for cluster in clusters):
+            if len(clusters) < k and divisible:
+                loosest = max(divisible, key=lambda cluster: cluster.cost)
+                centres = [*means, tuple(loosest.outermost)]
+            elif any(cluster.drift > self.tolerance for cluster in clusters):
+                centres = means
+            else:
                 settled = [tuple(cluster.centre) for cluster in clusters]
-                return Placement(settled, centres, sum(cluster.cost for cluster in clusters))
-            if lacks_centre:
-                centres.append(tuple(max(divisible, key=lambda cluster: cluster.cost).outermost))
+                return Placement(settled, means, sum(cluster.cost for cluster in clusters))
         raise RuntimeError(f"the centres did not settle in {_MAX_STEPS} steps")
 
     def cost(self, centres: Sequence[Point]) -> float:

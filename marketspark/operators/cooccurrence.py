@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
-from marketspark.operators.joins import lookup
-from marketspark.session import shuffle_partitions
+from marketspark.operators.joins import lookup, multiplying_join
 from marketspark.sources.workspace import scratch_table
 
 
@@ -52,10 +51,8 @@ def _count_meetings(members: DataFrame) -> DataFrame:
     every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
     firsts = members.select("basket", *named(item_a="item", strip_a=strip, strip_b=every_strip))
     seconds = members.select("basket", *named(item_b="item", strip_a=every_strip, strip_b=strip))
-    tile = ["basket", "strip_a", "strip_b"]
-    # A fixed partition count keeps Spark from merging tiles because their input looks small.
-    spread_out = firsts.repartition(shuffle_partitions(members.sparkSession), *tile)
-    meetings = spread_out.join(seconds, tile).where(F.col("item_a") < F.col("item_b"))
+    tiles = multiplying_join(firsts, seconds, ["basket", "strip_a", "strip_b"])
+    meetings = tiles.where(F.col("item_a") < F.col("item_b"))
     return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("n_met"))
 
 

@@ -2,9 +2,9 @@
 
 Adaptive execution splits an oversized join partition over many tasks, but only if both inputs come
 straight from a shuffle and nothing downstream relies on the join's partitioning. An input that was
-just grouped by the key, or a second step on the same key, silently turns that off. The joins here
-match on a copy of the key that Spark cannot relate to any existing partitioning, so a hot key can
-always be split. They carry no hints: Spark broadcasts a side only if it measures it to be small.
+just grouped by the key, or a second step on the same key, silently turns that off. A ``lookup``
+matches on a copy of the key that Spark cannot relate to any existing partitioning, so a hot key can
+always be split. Nothing here forces a broadcast: Spark chooses one if a side is small.
 """
 
 from collections.abc import Iterable, Sequence
@@ -36,17 +36,24 @@ def join_nulls_equal(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], salts: int = 16) -> DataFrame:
-    """An inner join for keys with many rows on both sides; ``table`` is copied ``salts`` times.
+    """An inner join for keys with many rows on both sides.
 
-    Adaptive execution judges a join by the size of its input, and so neither splits a key whose
-    output is huge, nor refrains from merging it with others. This spreads every key over ``salts``
-    tasks and fixes the number of partitions.
+    Adaptive execution does not split a key whose input is small, however large its output. This
+    spreads every key over ``salts`` tasks, at the price of as many copies of ``table``.
     """
-    key = [*on, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread_out = salted.repartition(shuffle_partitions(rows.sparkSession), *key)
-    return spread_out.join(copies, key).drop("_salt")
+    return multiplying_join(salted, copies, [*on, "_salt"]).drop("_salt")
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of exploded rows, whose output is far larger than its input.
+
+    Spark judges a join by its input before any explosion, and so would broadcast one side or merge
+    the tasks. This fixes the strategy and the number of partitions instead.
+    """
+    spread_out = left.repartition(shuffle_partitions(left.sparkSession), *on)
+    return spread_out.join(right.hint("merge"), list(on))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1 +1 @@
-"""Feature tables per order, seller, product, category, review and place, as lazy plans."""
+"""Feature tables per order, seller, product, category, review and place."""

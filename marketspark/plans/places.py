@@ -20,7 +20,7 @@ SAMPLE_POINT = Position(lat="geolocation_lat", lng="geolocation_lng")
 SELLER_POSITION = Position(lat="seller_lat", lng="seller_lng")
 CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 
-# If no seller has more listings than this, each shipment can go through all of its seller's.
+# While no seller has more listings than this, a seller's sites are kept in one array.
 _FEW_LISTINGS = 16
 
 
@@ -66,7 +66,7 @@ def route_distance(market: Marketplace) -> DataFrame:
 def with_distance(market: Marketplace, shipments: DataFrame) -> DataFrame:
     """Rows of an order and a seller, with the mean ``km`` over the seller's located ``listings``.
 
-    Both are null if the customer or all the listings cannot be placed.
+    ``km`` is null if the customer, or every listing of the seller, cannot be placed.
     """
     destinations = located(market, _order_prefixes(market), "customer")
     shipments = lookup(shipments, destinations.drop("customer_id"), "order_id", "left")

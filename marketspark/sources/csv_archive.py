@@ -21,6 +21,12 @@ def restore_archive(spark: SparkSession, data_dir: str, target: str | None = Non
     return restore_files(records, target or new_folder(spark, "exports"))
 
 
+def archive_checksum(records: DataFrame) -> str:
+    """A name for the content of an archive, which changes when any record does."""
+    checksum = records.agg(F.bit_xor(F.xxhash64(*records.columns))).first()[0] or 0
+    return f"{checksum % 2**64:016x}"
+
+
 def restore_files(records: DataFrame, target: str, records_per_volume: int = 1_000_000) -> str:
     """Write the archived files below ``target``, and return a pattern for their drop folders.
 

@@ -78,6 +78,7 @@ def seller_sales_from_files(
         sales.accumulate(gains, sums, label)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    # By default, Spark would ignore a file that lands with a time stamp over a week old.
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     query = job.start(arrivals.load(f"{folders}/*.csv").select("path"), "append", store)
     return LiveTable(query, sales.read)

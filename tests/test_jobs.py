@@ -96,6 +96,19 @@ def test_a_restarted_build_keeps_finished_tables_until_the_exports_change(
     assert Table(spark, f"{output}/review_training").read().count() == 2
 
 
+def test_a_build_from_an_archive_is_redone_only_when_a_record_changes(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/out/feature_tables_from_csv/review_training")
+    versions = []
+    for review_id in ("r1", "r1", "r2"):
+        lines = enumerate(["review_id", review_id])
+        records = [("drop_1/order_reviews.csv", *line) for line in lines]
+        data_dir = write_market(tmp_path / "in", csv_records=records)
+        queries.feature_tables_from_csv(spark, data_dir, f"{tmp_path}/out")
+        assert_rows(table.read().select("review_id"), [(review_id,)])
+        versions.append(table.folders())
+    assert versions[0] == versions[1] != versions[2]
+
+
 def test_merging_in_any_order_and_twice_gives_the_same_orders(spark, awkward_dir, tmp_path):
     market = Marketplace.from_parquet(spark, awkward_dir)
     batches = arrival_batches(market.order_feed(), 3)
