@@ -1,6 +1,6 @@
 """What arriving reviews mean for the sellers of their orders."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.scores import review_metrics, review_tallies
@@ -16,6 +16,8 @@ from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 # What makes rows the same review, even under different orders.
 _REVIEW = ("review_id", ANSWERED_AT)
+# Orders with no more sellers than this all count as equally small.
+_FEW_SELLERS = 8
 
 
 def seller_review_cost(
@@ -54,6 +56,8 @@ def one_star_bursts(
     periods. That is how a late review can join two alerts into one, and a large seller stays cheap.
     """
     shipments, history = _shipments(market), job.table("one_star_reviews")
+    counts = shipments.groupBy("order_id").agg(F.count("*").alias("n_sellers"))
+    sizes = scratch_table(counts.where(F.col("n_sellers") > _FEW_SELLERS))
     periods = job.keyed_table("periods", ["seller_id", "period"])
     alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
     sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
@@ -64,7 +68,8 @@ def one_star_bursts(
             *named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
         )
         related = lookup(history.read(), news.select(*_REVIEW).distinct(), _REVIEW)
-        corrections = _double_counts(related, shipments, is_new=F.col("batch") == label)
+        copies = related.withColumn("is_new", F.col("batch") == label)
+        corrections = _double_counts(copies, shipments, sizes)
         changes = stack([lookup(shipments, by_order, "order_id"), corrections])
         with temporary_table(changes.groupBy(*periods.key).agg(*sums)) as gains:
             periods.accumulate(gains, sums, label)
@@ -84,14 +89,28 @@ def _shipments(market: Marketplace) -> DataFrame:
     return scratch_table(orders.parties(market, "seller_id"))
 
 
-def _double_counts(reviews: DataFrame, shipments: DataFrame, is_new: Column) -> DataFrame:
-    """Negative tallies for the new reviews that also reach a seller through another order."""
-    shared = reviews.groupBy(*_REVIEW).count().where(F.col("count") > 1)
-    surplus = F.count_if(is_new) - F.bool_and(is_new).cast("int")
+def _double_counts(copies: DataFrame, shipments: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Negative tallies for the new reviews that also reach a seller through another order.
+
+    ``copies`` has a row per review and order. A seller that is reached twice is in one of the
+    review's smaller orders, so the largest order is only probed and never expanded.
+    """
+    sized = lookup(copies, sizes, "order_id", "left")
+    largest = F.max(F.struct("n_sellers", "order_id", "is_new")).alias("largest")
+    shared = sized.groupBy(*_REVIEW).agg(largest, F.count("*").alias("n")).where(F.col("n") > 1)
+    smaller = lookup(copies, shared, _REVIEW).where(F.col("order_id") != F.col("largest.order_id"))
+    reached = (
+        lookup(shipments, smaller, "order_id")
+        .groupBy("seller_id", "period", *_REVIEW, "largest.order_id", "largest.is_new")
+        .agg(*named(n_all=F.count("*"), n_new=F.count_if("is_new")))
+    )
+    members = shipments.withColumn("in_largest", F.lit(1))
+    in_largest = F.zeroifnull("in_largest")
+    n_new = F.col("n_new") + in_largest * F.col("is_new").cast("int")
+    is_first_time = n_new == F.col("n_all") + in_largest
     return (
-        lookup(shipments, lookup(reviews, shared, _REVIEW, "left_semi"), "order_id")
-        .groupBy("seller_id", "period", *_REVIEW)
-        .agg((-surplus).alias("n_reviews"))
+        lookup(reached, members, ["order_id", "seller_id"], "left")
+        .select("seller_id", "period", (is_first_time.cast("int") - n_new).alias("n_reviews"))
         .where(F.col("n_reviews") < 0)
     )
 

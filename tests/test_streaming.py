@@ -117,17 +117,20 @@ def test_a_late_review_joins_two_bursts(spark, tmp_path, job):
     assert_rows(alerts_after(8, 8, 1), [("s", day(0), day(22), 5)])
 
 
-def test_a_review_under_several_orders_counts_once_per_seller(spark, tmp_path, job):
-    sold = [("a", "s"), ("b", "s"), ("b", "t"), ("c", "s"), ("c", "t"), ("c", "u")]
-    market = market_of(spark, order_items=[(order, "p", seller) for order, seller in sold])
+@pytest.mark.parametrize("in_first_order", ["s", "ijklmnopqs"])
+def test_a_review_under_several_orders_counts_once_per_seller(spark, tmp_path, job, in_first_order):
+    sellers = {"a": in_first_order, "b": "st", "c": "stu"}
+    items = [(order, "p", seller) for order in sellers for seller in sellers[order]]
+    market = market_of(spark, order_items=items)
     inbox = Inbox(spark, tmp_path, "order_reviews")
 
     def alerts_after(*order_ids):
         rows = [(f"r{n}", order, 1, None, day(n)) for order in order_ids for n in (0, 1)]
         return reviews.one_star_bursts(job, inbox.receive(*rows), market).final()
 
-    assert_rows(alerts_after("a"), [("s", day(0), day(1), 2)])
-    assert_rows(alerts_after("b", "c"), [(seller, day(0), day(1), 2) for seller in "stu"])
+    burst = (day(0), day(1), 2)
+    assert_rows(alerts_after("a"), [(seller, *burst) for seller in in_first_order])
+    assert_rows(alerts_after("b", "c"), [(seller, *burst) for seller in in_first_order + "tu"])
 
 
 def test_deliveries_and_reviews_meet_whichever_arrives_first(spark, tmp_path, job):
