@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import scratch_table
+from marketspark.sources.workspace import Scratch, scratch_table
 
 # Keeping an order for a few steps lets the winner of a hub absorb all its neighbours.
 _STEPS_PER_ORDER = 3
@@ -18,18 +18,20 @@ _STEPS_PER_ORDER = 3
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Per linked ``node``, its ``component``, named by the least node, and that one's ``size``."""
-    links = _simplified(edges.select(*named(a=source, b=target)))
-    steps = []
-    while not steps or not links.isEmpty():
-        merges = scratch_table(_merges(links, seed=len(steps) // _STEPS_PER_ORDER))
-        links = _simplified(_follow(_follow(links, "a", merges), "b", merges))
-        steps.append(merges)
-
-    # Composing from the last step backwards joins the small tables first.
-    roots = steps.pop()
-    for merges in reversed(steps):
-        roots = _follow(merges, "into", roots)
-    roots = scratch_table(roots)
+    with Scratch() as scratch:
+        links = scratch.table(_simplified(edges.select(*named(a=source, b=target))))
+        steps = []
+        while not steps or not links.isEmpty():
+            merges = scratch.table(_merges(links, seed=len(steps) // _STEPS_PER_ORDER))
+            contracted = _simplified(_follow(_follow(links, "a", merges), "b", merges))
+            links = scratch.table(contracted, replacing=links)
+            steps.append(merges)
+
+        # Composing from the last step backwards joins the small tables first.
+        roots = steps.pop()
+        for merges in reversed(steps):
+            roots = _follow(merges, "into", roots)
+        roots = scratch_table(roots)
     components = roots.groupBy("into").agg(*named(component=F.min("node"), size=F.count("*")))
     return lookup(roots, components, "into").drop("into")
 
@@ -37,7 +39,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 def _simplified(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ordered = links.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
-    return scratch_table(ordered.where(F.col("a") < F.col("b")).distinct())
+    return ordered.where(F.col("a") < F.col("b")).distinct()
 
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:

@@ -58,6 +58,9 @@ class Files:
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
 
+    def remove_on_exit(self, folder: str) -> None:
+        self._system.deleteOnExit(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new name. An existing file is never replaced."""
         destination = self._path(target)

@@ -5,12 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketspark.sources.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,20 +64,67 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     That lets it broadcast a small result without first shuffling the other side. It also suits
     loops: a checkpoint keeps its plan's size estimate, which joins multiply until planning stalls.
+    The table is removed when the application ends; ``Scratch`` removes its tables sooner.
     """
-    return _written(rows, new_folder(rows.sparkSession, "scratch"))
+    folder = new_folder(rows.sparkSession, "scratch")
+    table = _written(rows, folder)
+    Files(rows.sparkSession, folder).remove_on_exit(folder)
+    return table
+
+
+class Scratch:
+    """Intermediate tables that are removed when the ``with`` block ends, or when released."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store ``rows``, and then release the table of the loop step before, if one is named."""
+        folder = new_folder(rows.sparkSession, "temporary")
+        table = _written(rows, folder)
+        self._folders[table] = folder
+        if replacing is not None:
+            self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            folder = self._folders.pop(table)
+            Files(table.sparkSession, folder).remove(folder)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """A ``scratch_table`` that is removed after the block, for work that is done once per batch."""
-    folder = new_folder(rows.sparkSession, "temporary")
-    try:
-        yield _written(rows, folder)
-    finally:
-        Files(rows.sparkSession, folder).remove(folder)
+    """A single table that is removed after the block, for work that is done once per batch."""
+    with Scratch() as scratch:
+        yield scratch.table(rows)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    spark = rows.sparkSession
+    try:
+        with _freeing_shuffles(spark):
+            rows.write.parquet(folder)
+    except Exception:
+        Files(spark, folder).remove(folder)
+        raise
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so their disk is freed at once."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
