@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from marketspark.llm.arrays import expand, rows_at, run_offsets
+from marketspark.llm.arrays import expand, rows_at
 
 N_BYTES = 256
 # Words advance in lockstep, so a longer one is guessed in pieces and merged on its own.

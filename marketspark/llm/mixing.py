@@ -149,7 +149,7 @@ def _newton_step(histogram: DataFrame, state: DataFrame, max_copies: int) -> Dat
 
 
 def _priority(rate: Column, draw: Column) -> Column:
-    """Pareto sampling (Rosén, 1997): taking the lowest rounds a rate up as often as its fraction."""
+    """Rounding up the lowest picks each about as often as its fraction says (Rosén, 1997)."""
     fraction = rate - F.floor(rate)
     return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.arrays import (
     binary_array,
-    expand,
     flat_bytes,
     list_array,
     offsets_of,

@@ -109,7 +109,7 @@ RULES = (
 def profile(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """Per ``rule``: the share that it rejects of about ``sample_rows`` texts, and seconds a text."""
+    """Per ``rule``, the share it ``rejects`` of some ``sample_rows`` texts, and its mean time."""
 
     def try_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -125,7 +125,8 @@ def profile(
     fraction = min(1.0, sample_rows / max(1, docs.count()))
     sample = docs.select(text_bytes().alias("text")).sample(fraction=fraction, seed=seed)
     trials = map_batches(sample, try_rules, "rule string, tried long, rejected long, spent double")
-    return trials.groupBy("rule").agg(*named(rejects=per_text("rejected"), seconds=per_text("spent")))
+    means = named(rejects=per_text("rejected"), seconds=per_text("spent"))
+    return trials.groupBy("rule").agg(*means)
 
 
 def cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> list[Rule]:
@@ -137,7 +138,9 @@ def cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2
     return sorted(rules, key=lambda rule: ranks.get(rule.name, ()))
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str] = ()) -> DataFrame:
+def judge(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str] = ()
+) -> DataFrame:
     """Add the named counts of ``Text``, the rule that a row was ``rejected_by``, and ``kept``.
 
     Each row is judged by its whole text alone, so null ids do not matter and repeated rows agree.

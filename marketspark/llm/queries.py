@@ -66,7 +66,7 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's class of near copies, at a similarity of 0.8 on five-word shingles."""
     return jaccard.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
@@ -104,9 +104,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's byte-level BPE tokens, and of the text that they decode to."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, tokenizer_dir).drop("token_ids")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

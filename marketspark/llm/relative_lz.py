@@ -16,7 +16,9 @@ from marketspark.llm.repeats import RepeatSearch, cut_out, repeated_spans
 from marketspark.llm.units import Words
 
 
-def remove_copied_passages(docs: DataFrame, window: int = 13, shard_words: int = 1 << 17) -> DataFrame:
+def remove_copied_passages(
+    docs: DataFrame, window: int = 13, *, shard_words: int = 1 << 17
+) -> DataFrame:
     """Remove every word in a run of ``window`` words that a document with a smaller id has too.
 
     Adds ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers, and the ``kept`` text,

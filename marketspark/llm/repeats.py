@@ -173,7 +173,7 @@ def anchor_runs(units: Units, window: int, anchor: int) -> tuple[Ranges, np.ndar
 def cut_out(
     docs: DataFrame, spans: DataFrame, units: type[Units], size: str, whole_characters: bool = True
 ) -> DataFrame:
-    """Add the units of each text as ``size``, ``n_removed``, the ``removed`` runs and what is ``kept``.
+    """Add a text's units as ``size``, then ``n_removed``, the ``removed`` runs and ``kept``.
 
     With ``whole_characters``, a character goes if any of its bytes does, and ``kept`` is a string.
     """

@@ -57,9 +57,10 @@ def top_k(
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
-    asking = queries.select("*", *named(is_query=F.lit(True), block=own(blocks), shard=every(shards)))
-    asked = corpus.select("*", *named(is_query=F.lit(False), block=every(blocks), shard=own(shards)))
-    paired = asking.union(asked).repartition(shuffle_partitions(spark), "block", "shard")
+    asking = named(is_query=F.lit(True), block=own(blocks), shard=every(shards))
+    asked = named(is_query=F.lit(False), block=every(blocks), shard=own(shards))
+    paired = queries.select("*", *asking).union(corpus.select("*", *asked))
+    paired = paired.repartition(shuffle_partitions(spark), "block", "shard")
     search = partial(_search_shard, k=k, exclude_self=exclude_self)
     lists = map_groups(paired, ["block", "shard"], search, _TOP_LISTS)
 

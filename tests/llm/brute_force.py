@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations, groupby
 
+from marketspark.llm.quality import RULES, Text
 from tests.llm.corpora import words_of
 
 
@@ -27,10 +28,11 @@ def repeat_flags(docs, units_of, window: int, within_documents: bool) -> list[li
 
 def without_copied_words(docs, window: int = 13) -> list[tuple]:
     flags = repeat_flags(docs, lambda text: tuple(words_of(text)), window, False)
-    return [
-        (doc_id, len(own), sum(own), " ".join(w for w, gone in zip(words_of(text), own) if not gone))
-        for (doc_id, text), own in zip(docs, flags)
-    ]
+    rows = []
+    for (doc_id, text), own in zip(docs, flags):
+        kept = " ".join(word for word, gone in zip(words_of(text), own) if not gone)
+        rows.append((doc_id, len(own), sum(own), kept))
+    return rows
 
 
 def without_repeated_bytes(docs, length: int = 100) -> list[tuple]:
@@ -79,6 +81,10 @@ def quality_measures(text: str | None) -> tuple:
     )
 
 
+def passes_every_rule(text: str | None) -> bool:
+    return not any(rule.rejects(Text((text or "").encode())) for rule in RULES)
+
+
 def mix_targets(sizes: dict, max_copies: int = 3) -> dict:
     """Sources weigh 1, 2, 3 in turn, and what exceeds a ceiling is shared out again."""
     ordered = sorted(sizes, key=lambda source: (source is None, source))

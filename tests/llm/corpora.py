@@ -46,7 +46,8 @@ def awkward_docs(seed: int = 0, long_words: int = 30_000) -> list[tuple]:
         *originals[:3],
         *[edited(rng, originals[3], edits) for edits in (1, 1, 2, 3, 5, 8, 13)],
         *[f"{prose(rng, rng.randint(0, 40))} {passage} {prose(rng, 9)}" for _ in range(15)],
-        *[originals[4].replace("ka", "KA"), originals[5].replace(" ", "\r\n"), originals[6].upper()],
+        *[originals[4].replace("ka", "KA"), originals[5].replace(" ", "\r\n")],
+        originals[6].upper(),
         *[f"{originals[7]}\n{originals[7]}", "ab " * 300, "ab " * 200, "z" * 101, "é" * 2000],
         *[long_text, long_text[5000:9000], "two words", "Two  words", "two words more"],
         *[None, None, "", " \n\t\x0b\x0c", "\x00 \x1c\x85\xa0 😀", "<|endoftext|> <s> ▁x"],

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ def test_any_batch_is_encoded_as_by_the_library(vocabulary, tokenizer, texts):
 def test_very_long_words_and_neighbouring_halves_of_a_special_token(vocabulary, tokenizer):
     letters = "".join(random.Random(0).choices("abcdeé", k=50_000))
     texts = [letters, "a" * 10_001, "=" * 777, " " * 300 + "x", "7" * 257, "<|endof", "text|>"]
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == [library_ids(tokenizer, t) for t in texts]
+    expected = [library_ids(tokenizer, text) for text in texts]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -43,7 +45,7 @@ def test_exactly_the_wrong_proposals_are_refuted_under_any_merge_list(seed):
 
     def merged(word):
         word = list(word)
-        while found := [(pairs.index(p), i) for i, p in enumerate(zip(word, word[1:])) if p in pairs]:
+        while found := [(pairs.index(p), i) for i, p in enumerate(pairwise(word)) if p in pairs]:
             rank, at = min(found)
             word[at : at + 2] = [256 + rank]
         return word

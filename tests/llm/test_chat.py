@@ -1,7 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
-from itertools import groupby
+from collections import defaultdict
 
 import pytest
 
@@ -14,10 +14,11 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def described(turns) -> list[tuple]:
-    ordered = sorted((str(c), n is None, n or 0, role or "", text or "", c) for c, n, role, text in turns)
-    rows = []
-    for conv_id, group in groupby(ordered, lambda turn: turn[-1]):
-        own = [turn[3:5] for turn in group]
+    conversations, rows = defaultdict(list), []
+    for conv_id, number, role, text in turns:
+        conversations[conv_id].append((number is None, number or 0, role or "", text or ""))
+    for conv_id, group in conversations.items():
+        own = [turn[2:] for turn in sorted(group)]
         loss = "".join(text for role, text in own if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in own)
         rows.append((conv_id, len(own), sha256(lines), len(loss), sha256(loss)))
@@ -30,21 +31,21 @@ def test_each_reply_is_the_only_target_of_its_own_example(spark):
     first = "<|turn|>user<|text|>Hi 😀<|end|><|turn|>assistant<|text|>Yes?<|end|>"
     second = first + r"<|turn|>assistant<|text|>a<\/s><|end|>"
     examples = sorted(training_examples(turns).collect())
-    assert [(row.n_turns, row.text, row.text[row.loss_start : row.loss_end]) for row in examples] == [
-        (2, first, "Yes?"),
-        (3, second, r"a<\/s>"),
-    ]
+    assert [(row.n_turns, row.text) for row in examples] == [(2, first), (3, second)]
+    assert [row.text[row.loss_start : row.loss_end] for row in examples] == ["Yes?", r"a<\/s>"]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>", ())])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>", reserved=())]
+)
 def test_hostile_and_incomplete_turns_are_read_back_unchanged(spark, template):
     rng = random.Random(0)
     parts = [*template.controls, "\\", "<", "<|", "end|>", "[", "\n", "\r", "$1", "😀", " ", "ok"]
     roles = ["user", "assistant", "assistant", "system", None, template.text_start]
 
     def turn(conv_id):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 6)))
-        return conv_id, rng.choice([None, *range(8)]), rng.choice(roles), rng.choice([text] * 5 + [None])
+        text = "".join(rng.choices(parts, k=rng.randint(0, 6))) if rng.random() < 0.8 else None
+        return conv_id, rng.choice([None, *range(8)]), rng.choice(roles), text
 
     turns = [turn(rng.choice([None, 0, 0, 0, *range(60)])) for _ in range(400)]
     turns += [*turns[:20], (99, 0, "assistant", "long \\ " * 100_000)]

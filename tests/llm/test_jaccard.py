@@ -26,8 +26,8 @@ def test_awkward_documents_and_a_large_group_in_many_tiles(spark, as_on_a_cluste
 
 
 def test_sets_of_all_sizes_that_meet_in_many_groups(spark):
-    rng = random.Random(2)
-    docs = [(i, " ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(1, 20)))) for i in range(150)]
+    rng, letters = random.Random(2), "abcdefghijklmnopqrstuv"
+    docs = [(i, " ".join(rng.sample(letters, rng.randint(1, 20)))) for i in range(150)]
     assert_rows(near_duplicates(docs_frame(spark, docs), 1, 0.6), jaccard_classes(docs, 1, 60))
 
 

@@ -67,5 +67,5 @@ def test_the_sample_corpus_can_be_restored(spark, sample_dir, sample_docs, token
     packs, restored = queries.packed_sequences(spark, sample_dir), defaultdict(list)
     for doc_id, _, tokens in sorted(segments(packs, PackFormat(4096, 50257, 50256))):
         restored[doc_id] += tokens
-    assert restored == {doc_id: [*tokenizer.encode(text).ids, 50256] for doc_id, text in sample_docs}
+    assert restored == {i: [*tokenizer.encode(text).ids, 50256] for i, text in sample_docs}
     assert sum(map(len, restored.values())) > 0.98 * 4096 * packs.count()

@@ -3,9 +3,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from marketspark.llm.quality import RULES, Text
 from marketspark.sources.workspace import scratch_table
-from tests.llm.brute_force import jaccard_classes, without_repeated_bytes
+from tests.llm.brute_force import jaccard_classes, passes_every_rule, without_repeated_bytes
 from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, sha256
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -28,8 +27,7 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, sample_dir, toke
         assert_extras_kept(table)
     given, good, distinct, cut, mixed = ([row[:2] for row in table.collect()] for table in texts)
 
-    passing = [row for row in given if not any(r.rejects(Text((row[1] or "").encode())) for r in RULES)]
-    assert Counter(good) == Counter(passing)
+    assert Counter(good) == Counter(row for row in given if passes_every_rule(row[1]))
     first = {row for row, found in zip(good, jaccard_classes(good)) if found[0] == found[2]}
     assert Counter(distinct) == Counter(first)
     left = [(row[0], row[-1].decode(errors="ignore")) for row in without_repeated_bytes(distinct)]
@@ -51,4 +49,5 @@ def test_a_stage_takes_unfiltered_and_empty_input(spark, sample_dir, name):
 def test_the_whole_run_leaves_most_texts_that_it_takes_unchanged(spark, sample_dir, sample_docs):
     digests = {doc_id: sha256(text) for doc_id, text in sample_docs}
     rows = corpus_pipeline.run(spark, sample_dir).collect()
-    assert len(rows) > sum(digests[row.doc_id] == row.decoded_sha256 for row in rows) > len(rows) / 2
+    unchanged = sum(digests[row.doc_id] == row.decoded_sha256 for row in rows)
+    assert len(rows) > unchanged > len(rows) / 2

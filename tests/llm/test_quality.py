@@ -4,7 +4,7 @@ import pytest
 
 from marketspark.llm import quality, queries
 from marketspark.llm.quality import RULES, Rule, Text
-from tests.llm.brute_force import quality_measures
+from tests.llm.brute_force import passes_every_rule, quality_measures
 from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, prose
 from tests.support import assert_rows
 
@@ -15,14 +15,18 @@ def numbered(pattern: str, count: int) -> str:
     return " ".join(pattern.format(number) for number in range(count))
 
 
+def between_refrains(n_words: int) -> str:
+    return " ".join([numbered("a{}", 15), numbered("b{}", n_words), numbered("a{}", 15)])
+
+
 # These texts are made up, and spoilt on purpose.
 @pytest.mark.parametrize(
     ("text", "failed"),
     [
         (numbered("word{}", 20), []),
         (numbered("word{}", 19), ["too_short"]),
-        (f"{numbered('a{}', 15)} {numbered('b{}', 70)} {numbered('a{}', 15)}", []),
-        (f"{numbered('a{}', 15)} {numbered('b{}', 69)} {numbered('a{}', 15)}", ["repeated_phrases"]),
+        (between_refrains(70), []),
+        (between_refrains(69), ["repeated_phrases"]),
         (numbered("line{}\nmenu\nhome\n", 10), ["repeated_lines"]),
         (numbered("echo{0} echo{0}", 15), ["stuttering"]),
         (numbered("buy{}$$$", 30), ["symbols"]),
@@ -36,15 +40,12 @@ def test_each_rule_rejects_its_own_kind_of_junk(text, failed):
 
 
 def test_the_cascade_agrees_with_trying_every_rule_on_awkward_documents(spark):
-    def passes(text):
-        return not any(rule.rejects(Text((text or "").encode())) for rule in RULES)
-
     docs = awkward_docs()
     judged = quality.judge(docs_frame(spark, docs), measures=MEASURES)
-    expected = [(doc_id, *quality_measures(text), passes(text)) for doc_id, text in docs]
+    expected = [(doc_id, *quality_measures(text), passes_every_rule(text)) for doc_id, text in docs]
     assert_rows(judged.select("doc_id", *MEASURES, "kept"), expected)
     kept = quality.keep_good(docs_frame(spark, docs))
-    assert_rows(kept.select("doc_id", "text"), [row for row in docs if passes(row[1])])
+    assert_rows(kept.select("doc_id", "text"), [row for row in docs if passes_every_rule(row[1])])
     assert_extras_kept(kept)
 
 
@@ -75,6 +76,7 @@ def test_the_query_measures_the_sample_corpus(spark, sample_dir, sample_docs):
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    judged = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").where("n_words >= 20")
+    judged = queries.quality_verdicts(spark, sample_dir).where("n_words >= 20")
+    judged = judged.join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] > 0.97 and kept[0] < 0.25

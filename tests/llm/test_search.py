@@ -25,7 +25,7 @@ def ranked(asking, corpus, k):
 
 
 def search(spark, asking, corpus, k=10, **options):
-    return top_k(docs_frame(spark, asking, VECTORS), docs_frame(spark, corpus, VECTORS), k, **options)
+    return top_k(*(docs_frame(spark, rows, VECTORS) for rows in (asking, corpus)), k, **options)
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,8 @@ def test_ties_go_to_the_smaller_id_however_the_work_is_cut(spark, n_queries, n_r
 
 
 def test_unusable_rows_take_no_part_and_an_id_counts_once(spark):
-    good = [(1, [1.0, 2.0]), (2, [-0.0001]), (3, []), (4, [1e6 + 0.001, 3.0]), (5, [1e6 + 0.003] * 3)]
+    good = [(1, [1.0, 2.0]), (2, [-0.0001]), (3, [])]
+    good += [(4, [1e6 + 0.001, 3.0]), (5, [1e6 + 0.003] * 3)]
     bad = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
     rows = [*good, *bad, good[0], (1, [9.0, 9.0])]
     assert sorted(map(tuple, search(spark, rows, rows).collect())) == ranked(good, good, 10)

@@ -23,7 +23,8 @@ def library_counts(model_path, docs):
 def test_counts_equal_the_library_whatever_is_broadcast(
     spark, as_on_a_cluster, model_path, max_broadcast
 ):
-    rng, parts = random.Random(0), [" ", " " * 9, "▁", "\n", "\r", "\t", ";", "the", "1", "😀", "</s>"]
+    rng = random.Random(0)
+    parts = [" ", " " * 9, "▁", "\n", "\r", "\t", ";", "the", "1", "😀", "</s>"]
     docs = [(1000 + i, "".join(rng.choices(parts, k=rng.randint(1, 12)))) for i in range(500)]
     docs += awkward_docs()
     counts = count_tokens(docs_frame(spark, docs), model_path, max_broadcast)
