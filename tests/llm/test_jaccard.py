@@ -4,13 +4,21 @@ import numpy as np
 import pytest
 
 from marketspark.llm import queries
-from marketspark.llm.jaccard import drop_near_duplicates, near_duplicates
+from marketspark.llm.jaccard import BlockSize, drop_near_duplicates, near_duplicates
 from marketspark.llm.overlaps import overlaps
 from tests.llm.brute_force import jaccard_classes
 from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, edited, prose
 from tests.support import assert_rows
 
 
+def near_copies() -> list[tuple]:
+    """Edits of one text, many near the threshold, some with edits of their own."""
+    rng = random.Random(1)
+    base = prose(rng, 130)
+    texts = [edited(rng, base, number % 5) for number in range(90)]
+    return list(enumerate(texts + [edited(rng, text, 1) for text in texts[:40]], 1000))
+
+
 def test_a_tile_with_sparse_and_dense_columns_equals_the_plain_product():
     rng = np.random.default_rng(0)
     matrix = (rng.random((200, 900)) < rng.random(900) ** 6).astype(int)
@@ -19,10 +27,9 @@ def test_a_tile_with_sparse_and_dense_columns_equals_the_plain_product():
 
 
 def test_awkward_documents_and_a_large_group_in_many_tiles(spark, as_on_a_cluster):
-    rng = random.Random(1)
-    base = prose(rng, 130)
-    docs = awkward_docs() + [(1000 + i, edited(rng, base, i % 5)) for i in range(90)]
-    assert_rows(near_duplicates(docs_frame(spark, docs), block_rows=16), jaccard_classes(docs))
+    docs = awkward_docs() + near_copies()
+    classes = near_duplicates(docs_frame(spark, docs), size=BlockSize(16))
+    assert_rows(classes, jaccard_classes(docs))
 
 
 def test_sets_of_all_sizes_that_meet_in_many_groups(spark):
@@ -40,10 +47,11 @@ def test_exactly_the_threshold_links_and_links_chain(spark):
     assert_rows(near_duplicates(docs_frame(spark, docs)), expected)
 
 
-def test_one_row_of_each_class_stays(spark):
-    docs = awkward_docs()
+@pytest.mark.parametrize("size", [BlockSize(), BlockSize(8)], ids=["one block", "skipped tiles"])
+def test_one_row_of_each_class_stays(spark, size):
+    docs = awkward_docs() + near_copies()
     first = {row for row, found in zip(docs, jaccard_classes(docs)) if found[0] == found[2]}
-    kept = drop_near_duplicates(docs_frame(spark, docs))
+    kept = drop_near_duplicates(docs_frame(spark, docs), size=size)
     assert_rows(kept.select("doc_id", "text"), first)
     assert_extras_kept(kept)
 
