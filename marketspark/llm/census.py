@@ -21,6 +21,8 @@ from marketspark.llm.frames import Columns, Layout, map_groups
 from marketspark.llm.units import scramble
 
 BLOCK_BYTES = 4 << 20
+# What a row weighs besides its text, so that empty texts fill a block too.
+_ROW_BYTES = 64
 _MESSAGES = "block long, bucket long, keys binary, counts binary, tags binary"
 _LARGEST_COUNT = 2**32 - 1
 
@@ -50,7 +52,7 @@ def with_census(
     ten thousand is tallied together with another. Counts are therefore upper bounds, but every
     block sees the same ones.
     """
-    n_bytes = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_bytes = docs.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     parts = max(ceil(n_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     layout = Layout(columns)
 
