@@ -83,6 +83,16 @@ def inferred_type(column: str) -> Column:
     return F.expr(f"CASE {widest} WHEN 0 THEN 'integer' WHEN 2 THEN 'string' ELSE 'double' END")
 
 
+def lossless_type(column: str) -> Column:
+    """An aggregate: the Spark type for the ``inferred_type``, wide enough for every integer."""
+    kind = inferred_type(column)
+    chosen = F.when(kind != "integer", kind)
+    for candidate in ("bigint", "decimal(38, 0)"):
+        fits = F.count(F.col(column).try_cast(candidate)) == F.count(column)
+        chosen = chosen.when(fits, candidate)
+    return chosen.otherwise("string")
+
+
 def _time(column: str) -> str:
     return f"if({column} RLIKE r'{_TIME}', try_cast({column} AS timestamp_ntz), NULL)"
 

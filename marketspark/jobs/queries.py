@@ -44,7 +44,7 @@ def typed_ingest_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the exported reviews as a typed table with their comments intact."""
-    exports = CsvExports(spark, restore_archive(spark, data_dir))
+    exports = CsvExports(spark, restore_archive(spark, data_dir, table="order_reviews"))
     folder = result_folder(spark, "typed_ingest_reviews", data_dir, output_dir)
     return ingest.load_reviews(exports, folder)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,30 @@ from pyspark.sql import functions as F
 from marketspark.operators.joins import stack
 from marketspark.session import shuffle_partitions, small_frame
 from marketspark.sources.catalog import Marketplace
+from marketspark.sources.csv_exports import NAME_TOKENS
 from marketspark.sources.files import FILE_THREADS, Files, escape_glob
 from marketspark.sources.workspace import new_folder
 
 DROP_FOLDERS = "drop_*"
 
 
-def restore_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> str:
-    """Restore the table ``csv_records`` of a data folder, by default to a new shared folder."""
+def restore_archive(
+    spark: SparkSession, data_dir: str, target: str | None = None, table: str | None = None
+) -> str:
+    """Restore the table ``csv_records`` of a data folder, or only the files of one ``table``.
+
+    Without a ``target``, they go to the shared folder and last until the application ends.
+    """
     records = Marketplace.from_parquet(spark, data_dir).table("csv_records")
-    return restore_files(records, target or new_folder(spark, "exports"))
+    if table:
+        name = F.substring_index("file_path", "/", -1)
+        records = records.where(reduce(F.replace, map(F.lit, NAME_TOKENS), name) == table)
+    if target:
+        return restore_files(records, target)
+    folder = new_folder(spark, "exports")
+    pattern = restore_files(records, folder)
+    Files(spark, folder).remove_on_exit(folder)
+    return pattern
 
 
 def archive_checksum(records: DataFrame) -> str:
@@ -60,6 +75,7 @@ def restore_files(records: DataFrame, target: str, records_per_volume: int = 1_0
 
     with ThreadPoolExecutor(FILE_THREADS) as pool:
         list(pool.map(put_in_place, pieces))
+    files.remove(staging)
     return f"{escape_glob(target)}/volume_*/{DROP_FOLDERS}"
 
 

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.functions.parsing import inferred_type, typed
+from marketspark.functions.parsing import inferred_type, lossless_type, typed
 from marketspark.operators.joins import stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.session import run_concurrently, small_frame
@@ -17,7 +17,6 @@ from marketspark.sources.schemas import ALL_TABLES
 # Removing these from a file's name leaves the name of its table.
 NAME_TOKENS = (".csv", "_dataset", "shop_")
 
-_SPARK_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
 _PROFILE_SCHEMA = (
     "table_name string, column_name string, inferred_type string, n_rows bigint, n_missing bigint"
 )
@@ -58,8 +57,8 @@ class CsvExports(Mapping[str, DataFrame]):
         if name not in self:
             raise KeyError(name)
         fields = self._numbered_fields(name)
-        kinds = fields.agg(*map(inferred_type, fields.columns)).first()
-        values = [F.col(field).cast(_SPARK_TYPES[k]) for field, k in zip(fields.columns, kinds)]
+        kinds = fields.agg(*map(lossless_type, fields.columns)).first()
+        values = [F.col(field).cast(kind) for field, kind in zip(fields.columns, kinds)]
         return fields.select(*values).toDF(*self._open(name).columns)
 
     def text(self, name: str, columns: Sequence[str]) -> DataFrame:

@@ -19,18 +19,23 @@ from marketspark.functions.parsing import null_if_missing
 from marketspark.operators.joins import stack
 from marketspark.session import small_frame
 from marketspark.sources.files import FILE_THREADS, Files, escape_glob
+from marketspark.sources.workspace import new_folder
 
 # An extra column with the folder and the name of the file that a row came from.
 SOURCE_FILE = "file_path"
 
 _SOURCE = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
 _QUOTED_FIELD = r'(\A|,)"(?:[^"]++|"")*+"'
-_MAX_HEADER_BYTES = 16_384
+_FIRST_READ_BYTES = 16_384
+# Spark passes over files whose names begin like this, even if it is given their paths.
+_HIDDEN = ("_", ".")
+_VISIBLE = "visible-"
 
 
 class _Layout(NamedTuple):
     columns: tuple[str, ...]
     line_end: str
+    is_hidden: bool
 
 
 class CsvFiles:
@@ -46,7 +51,7 @@ class CsvFiles:
         self._paths: dict[_Layout, list[str]] = defaultdict(list)
         for path, layout in zip(paths, _read_layouts(spark, paths)):
             if layout.columns:
-                self._paths[layout].append(path)
+                self._paths[layout].append(_visible_copy(spark, path) if layout.is_hidden else path)
 
     @property
     def columns(self) -> list[str]:
@@ -72,18 +77,20 @@ class CsvFiles:
             escape='"',
             charToEscapeQuoteEscaping='"',
             lineSep=layout.line_end,
+            maxColumns=max(20_480, 2 * len(positions)),
             # A record with too few or too many fields keeps its raw text, if all fields are parsed.
             columnNameOfCorruptRecord="_uneven",
             columnPruning=False,
         )
+        source = f"regexp_replace({_SOURCE}, '/{_VISIBLE}', '/')" if layout.is_hidden else _SOURCE
         commas = f"regexp_count(regexp_replace(_uneven, r'{_QUOTED_FIELD}', '$1'), ',')"
-        complaint = f"format_string('surplus fields in %s, record starting with %s', {_SOURCE}, _0)"
+        complaint = f"format_string('surplus fields in %s, record starting with %s', {source}, _0)"
         absent = F.expr("CAST(NULL AS string)")
         fields = [null_if_missing(positions[c]) if c in positions else absent for c in columns]
         return (
             reader.csv([escape_glob(path) for path in self._paths[layout]])
             .where(f"if({commas} >= {len(positions)}, raise_error({complaint}), true)")
-            .select(*fields, F.expr(_SOURCE))
+            .select(*fields, F.expr(source))
         )
 
 
@@ -94,16 +101,25 @@ def _read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
         return list(pool.map(partial(_read_layout, Files(spark, paths[0])), paths))
 
 
-def _read_layout(files: Files, path: str) -> _Layout:
-    head = files.first_bytes(path, _MAX_HEADER_BYTES)
-    first_line = head.partition(b"\n")[0]
-    if len(first_line) == _MAX_HEADER_BYTES:
-        raise ValueError(f"{path} does not begin with a header line")
-    records = csv.reader(io.StringIO(head.decode("utf-8-sig", errors="replace"), newline=""))
-    columns = tuple(next(filter(None, records), ()))
+def _read_layout(files: Files, path: str, n_bytes: int = _FIRST_READ_BYTES) -> _Layout:
+    head = files.first_bytes(path, n_bytes)
+    lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
+    columns = tuple(next(filter(None, csv.reader(lines)), ()))
+    if len(head) == n_bytes and not lines.read(1):
+        return _read_layout(files, path, 4 * n_bytes)
     if len(set(columns)) < len(columns):
         raise ValueError(f"the header of {path} names a column twice")
-    return _Layout(columns, "\r\n" if first_line.endswith(b"\r") else "\n")
+    line_end = "\r\n" if head.partition(b"\n")[0].endswith(b"\r") else "\n"
+    return _Layout(columns, line_end, path.rpartition("/")[2].startswith(_HIDDEN))
+
+
+def _visible_copy(spark: SparkSession, path: str) -> str:
+    """A copy in the shared folder that Spark will read, from whose path the real name follows."""
+    folder, (parent, name) = new_folder(spark, "visible"), path.split("/")[-2:]
+    copy = f"{folder}/{parent}/{_VISIBLE}{name}"
+    Files(spark, path).copy(path, copy)
+    Files(spark, folder).remove_on_exit(folder)
+    return copy
 
 
 def _text_schema(names: Sequence[str]) -> str:

@@ -26,6 +26,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -61,6 +62,12 @@ class Files:
     def remove_on_exit(self, folder: str) -> None:
         self._system.deleteOnExit(self._path(folder))
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new name, which may be on another file system."""
+        systems = self._system, self._path(source), Files(self._spark, target)._system
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(*systems, self._path(target), False, False, self._system.getConf())
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new name. An existing file is never replaced."""
         destination = self._path(target)

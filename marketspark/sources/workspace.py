@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, **options: object) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, which Spark plans by its real size.
 
     That lets it broadcast a small result without first shuffling the other side. It also suits
@@ -67,7 +67,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     The table is removed when the application ends; ``Scratch`` removes its tables sooner.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    table = _written(rows, folder)
+    table = _written(rows, folder, **options)
     Files(rows.sparkSession, folder).remove_on_exit(folder)
     return table
 
@@ -106,11 +106,11 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.table(rows)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     spark = rows.sparkSession
     try:
         with _freeing_shuffles(spark):
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
     except Exception:
         Files(spark, folder).remove(folder)
         raise
