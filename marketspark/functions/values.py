@@ -10,6 +10,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A reference to a column whose name may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**expressions: ColumnOrName) -> list[Column]:
     """Expressions aliased by keyword, for ``select`` and ``agg``."""
     return [as_column(expression).alias(name) for name, expression in expressions.items()]

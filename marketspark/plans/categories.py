@@ -1,12 +1,13 @@
 """Product economics summarised per English category. Each product weighs the same."""
 
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marketspark.functions.values import rounded, total
+from marketspark.functions.values import quoted, rounded, total
 from marketspark.operators.joins import stack
 from marketspark.operators.ordered import column_medians
 from marketspark.sources.workspace import materialize
@@ -34,27 +35,47 @@ def summary(product_economics: DataFrame, aggregate: str | Aggregate = "mean") -
 
     ``aggregate`` is one of ``AGGREGATES``, or a function from a column name to a Spark aggregate.
     """
-    return _summarise(_categorised(product_economics, [aggregate]), aggregate)
+    summarised = _summarise(_measures(product_economics, [aggregate]), aggregate)
+    return summarised.toDF("category", *_numeric_columns(product_economics))
 
 
 def summaries(product_economics: DataFrame, aggregates: Sequence[str]) -> DataFrame:
     """The ``summary`` for several named aggregates, told apart by the column ``agg``."""
-    rows = _categorised(product_economics, aggregates)
+    rows = _measures(product_economics, aggregates)
     labelled = stack(_summarise(rows, name).withColumn("agg", F.lit(name)) for name in aggregates)
-    return labelled.select("category", "agg", *_numeric_columns(rows))
+    ordered = labelled.select("category", "agg", *rows.columns[1:])
+    return ordered.toDF("category", "agg", *_numeric_columns(product_economics))
 
 
-def _categorised(products: DataFrame, aggregates: Sequence[str | Aggregate]) -> DataFrame:
+def column_report(product_economics: DataFrame, category_summary: DataFrame) -> DataFrame:
+    """Per category and product column, its non-null values, and its summary if it is numeric."""
+    names = [name for name in product_economics.columns if name not in ("product_id", "category")]
+    counts = F.array(*[F.count(quoted(name)) for name in names]).alias("n_values")
+    values = [F.col(quoted(n)) if n in category_summary.columns else F.lit(None) for n in names]
+    summarised = F.array(*[value.cast("double") for value in values]).alias("summary_value")
+    counted = product_economics.groupBy("category").agg(F.lit(names).alias("column_name"), counts)
+    both = counted.join(category_summary.select("category", summarised), "category")
+    return both.select("category", F.inline(F.arrays_zip(*both.columns[1:])))
+
+
+def _measures(products: DataFrame, aggregates: Sequence[str | Aggregate]) -> DataFrame:
+    """The category and the numeric columns, without NaN and under names that need no quoting."""
     for aggregate in aggregates:
         if not callable(aggregate) and aggregate not in AGGREGATES:
             raise ValueError(f"unknown aggregate {aggregate!r}; choose from {AGGREGATES}")
-    rows = products.where(F.col("category").isNotNull())
+
+    def measure(number: int, name: str) -> Column:
+        value = F.col(quoted(name))
+        return value if name == "quantity" else F.when(~F.isnan(value), value).alias(f"m{number}")
+
+    measures = starmap(measure, enumerate(_numeric_columns(products)))
+    rows = products.where(F.col("category").isNotNull()).select("category", *measures)
     read_once = len(aggregates) == 1 and aggregates[0] not in ("median", "nunique")
     return rows if read_once else materialize(rows)
 
 
 def _summarise(rows: DataFrame, aggregate: str | Aggregate) -> DataFrame:
-    columns = _numeric_columns(rows)
+    columns = rows.columns[1:]
     measures = [column for column in columns if column != "quantity"]
     categories, quantity = rows.groupBy("category"), F.sum("quantity").alias("quantity")
     if aggregate == "median":
@@ -76,4 +97,5 @@ def _distinct_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _numeric_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name != "product_id"]

@@ -3,24 +3,42 @@
 Waits and reviews count once per order that holds the product, however many units it holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.lifecycle import is_delivered, wait_days
 from marketspark.functions.scores import review_metrics
-from marketspark.functions.values import named, ratio_of_sums
+from marketspark.functions.values import named, quoted, ratio_of_sums
 from marketspark.operators.joins import lookup
 from marketspark.plans import orders, turnover
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from marketspark.sources.schemas import DELIVERED_AT, PRODUCTS, PURCHASED_AT
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 _REVIEW_COLUMNS = ("share_of_one_stars", "share_of_five_stars", "review_score", "cost_of_reviews")
+_METRICS = (
+    "wait_time",
+    "price",
+    *_REVIEW_COLUMNS,
+    "n_orders",
+    "quantity",
+    "sales",
+    "revenues",
+    "profits",
+)
 
 
 def features(market: Marketplace) -> DataFrame:
-    """The attributes and English category of every product whose category has a translation."""
-    return _translated(market, market.products()).select(
+    """The attributes and English category of every product whose category has a translation.
+
+    A marketplace's own product columns follow unchanged. One that is named like a column which the
+    product tables compute gets ``own_`` in front.
+    """
+    stored = market.table("products", undeclared=True)
+    own = _unique_names(stored.columns[len(PRODUCTS) :])
+    return _translated(market, stored.toDF(*PRODUCTS.names, *own)).select(
         "product_id",
         F.col("product_name_lenght").alias("product_name_length"),
         F.col("product_description_lenght").alias("product_description_length"),
@@ -30,6 +48,7 @@ def features(market: Marketplace) -> DataFrame:
         "product_height_cm",
         "product_width_cm",
         "category",
+        *map(quoted, own),
     )
 
 
@@ -92,19 +111,20 @@ def training(market: Marketplace) -> DataFrame:
 
 def economics(market: Marketplace, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """The product feature table with the platform's commission, review cost and profit."""
-    attributes = features(market)
     revenues = tariff.commission(F.col("sales"))
-    return attributes.join(_performance(market, tariff), "product_id").select(
-        *attributes.columns,
-        "wait_time",
-        "price",
-        *_REVIEW_COLUMNS,
-        "n_orders",
-        "quantity",
-        "sales",
-        revenues.alias("revenues"),
-        (revenues - F.col("cost_of_reviews")).alias("profits"),
-    )
+    earnings = {"revenues": revenues, "profits": revenues - F.col("cost_of_reviews")}
+    metrics = _performance(market, tariff).withColumns(earnings).select("product_id", *_METRICS)
+    return features(market).join(metrics, "product_id")
+
+
+def _unique_names(own: Sequence[str]) -> list[str]:
+    computed = {"product_name_length", "product_description_length", "category", *_METRICS}
+    taken = computed | {name.lower() for name in own}
+
+    def free(name: str) -> str:
+        return free(f"own_{name}") if name.lower() in taken else name
+
+    return [free(name) if name.lower() in computed else name for name in own]
 
 
 def _performance(market: Marketplace, tariff: Tariff) -> DataFrame:

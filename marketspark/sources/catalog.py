@@ -5,8 +5,9 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType, TimestampNTZType
 
+from marketspark.functions.values import quoted
 from marketspark.sources.schemas import ALL_TABLES
 
 # Tables that are stored under another name than their own.
@@ -23,27 +24,32 @@ class Marketplace:
     Plans name the columns they need, as in ``market.orders("order_id", "order_status")``, and get
     all declared columns if they name none. An absent column is an error rather than a column of
     nulls. NaN is turned into null here, so that no plan has to tell the two apart.
+
+    Columns are cast to their declared types. With ``own_schema``, integer ids and 64-bit counts
+    stay as they are stored instead, and undeclared product columns reach the product tables.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], own_schema: bool = False):
         self._open_table = cache(open_table)
+        self._own_schema = own_schema
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
+    def from_parquet(cls, spark: SparkSession, folder: str, own_schema: bool = False) -> Self:
         """The tables stored as ``<folder>/<name>.parquet``, each a file or a directory."""
 
         def open_table(name: str) -> DataFrame:
             path = f"{folder}/{STORED_NAMES.get(name, name)}.parquet"
             stored = spark.read.parquet(path)
-            declared = [field for field in ALL_TABLES[name] if field.name in stored.columns]
-            if all(field.dataType == stored.schema[field.name].dataType for field in declared):
-                return stored
-            return spark.read.schema(StructType(declared)).parquet(path)
+            # A cast would move a time that is stored with a zone into the session's zone.
+            times = {f.name: f for f in ALL_TABLES[name] if f.dataType == TimestampNTZType()}
+            zoned = times.keys() & {column for column, kind in stored.dtypes if kind == "timestamp"}
+            fields = [times[f.name] if f.name in zoned else f for f in stored.schema]
+            return spark.read.schema(StructType(fields)).parquet(path) if zoned else stored
 
-        return cls(open_table)
+        return cls(open_table, own_schema)
 
     @classmethod
-    def from_frames(cls, **frames: DataFrame) -> Self:
+    def from_frames(cls, own_schema: bool = False, **frames: DataFrame) -> Self:
         """Tables from any other source. Give only those that your plans read."""
 
         def open_table(name: str) -> DataFrame:
@@ -51,19 +57,27 @@ class Marketplace:
                 raise MissingInputError(f"table {name} was not given")
             return frames[name]
 
-        return cls(open_table)
+        return cls(open_table, own_schema)
 
     def replacing(self, **frames: DataFrame) -> Self:
         """The same marketplace with some of its tables swapped, for updates and what-if studies."""
-        return type(self)(lambda name: frames[name] if name in frames else self._open_table(name))
 
-    def table(self, name: str, *columns: str) -> DataFrame:
+        def open_table(name: str) -> DataFrame:
+            return frames[name] if name in frames else self._open_table(name)
+
+        return type(self)(open_table, self._own_schema)
+
+    def table(self, name: str, *columns: str, undeclared: bool = False) -> DataFrame:
+        """With ``undeclared``, a marketplace with its own schema adds its further columns."""
         declared, rows = ALL_TABLES[name], self._open_table(name)
         needed = columns or declared.names
         absent = [column for column in needed if column not in rows.columns]
         if absent:
             raise MissingInputError(f"table {name} has no column {', '.join(absent)}")
-        return rows.selectExpr(*[_as_declared(declared[column]) for column in needed])
+        if not self._own_schema:
+            return rows.selectExpr(*[_as_declared(declared[column]) for column in needed])
+        further = [quoted(c) for c in rows.columns if undeclared and c not in declared.names]
+        return rows.selectExpr(*[_as_stored(declared[c], rows.schema[c]) for c in needed], *further)
 
     def orders(self, *columns: str) -> DataFrame:
         return self.table("orders", *columns)
@@ -89,6 +103,9 @@ class Marketplace:
     def translations(self, *columns: str) -> DataFrame:
         return self.table("product_category_name_translation", *columns)
 
+    def followups(self, *columns: str) -> DataFrame:
+        return self.table("review_followups", *columns)
+
     def order_feed(self, *columns: str) -> DataFrame:
         return self.table("order_feed", *columns)
 
@@ -98,3 +115,9 @@ def _as_declared(field: StructField) -> str:
     if field.dataType == DoubleType():
         value = f"nanvl({value}, NULL)"
     return f"{value} AS {field.name}"
+
+
+def _as_stored(declared: StructField, stored: StructField) -> str:
+    may_be_integer = declared.name.endswith("_id") or isinstance(declared.dataType, IntegralType)
+    is_integer = may_be_integer and isinstance(stored.dataType, IntegralType)
+    return _as_declared(stored if is_integer else declared)

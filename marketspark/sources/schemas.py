@@ -106,6 +106,14 @@ ORDER_FEED = _schema(
     **dict.fromkeys(ORDERS.names, StringType()),
 )
 
+# One row per message that a reviewer sent when asked to say more. Rows with one id are copies.
+REVIEW_FOLLOWUPS = _schema(
+    followup_id=LongType(),
+    review_id=StringType(),
+    sent_at=TimestampNTZType(),
+    followup_message=StringType(),
+)
+
 # An archive of CSV files, one row per record. Record 0 is the header.
 CSV_RECORDS = _schema(file_path=StringType(), record_no=LongType(), record_text=StringType())
 
@@ -121,7 +129,11 @@ MARKET_TABLES = {
     "product_category_name_translation": CATEGORY_TRANSLATION,
 }
 
-ALL_TABLES = MARKET_TABLES | {"order_feed": ORDER_FEED, "csv_records": CSV_RECORDS}
+ALL_TABLES = MARKET_TABLES | {
+    "order_feed": ORDER_FEED,
+    "review_followups": REVIEW_FOLLOWUPS,
+    "csv_records": CSV_RECORDS,
+}
 
 # The columns that the plans rely on to be unique and never null.
 UNIQUE_KEYS = {

@@ -11,11 +11,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketspark import Marketplace
+from marketspark.jobs.product_tables import build_product_tables
 from marketspark.plans import queries
 from marketspark.sources.catalog import MissingInputError
 from marketspark.sources.tables import KeyedTable, Table
 from marketspark.sources.workspace import new_folder, shared_folder, temporary_table
-from tests.support import assert_rows, frame, write_market
+from tests.support import assert_rows, at, frame, write_market
 
 PAIRS = "key string, value int"
 
@@ -88,6 +89,41 @@ def test_inputs_get_their_declared_types_and_must_have_the_needed_columns(spark,
         queries.order_item_totals(spark, str(tmp_path))
 
 
+def test_integer_ids_wide_scores_and_zoned_times_are_accepted(spark, tmp_path):
+    times = pa.array([at("2023-03-12 02:30")], pa.timestamp("us", "UTC"))
+    stored = {"order_id": [7], "review_score": [5], "review_answer_timestamp": times}
+    pq.write_table(pa.table(stored), tmp_path / "order_reviews.parquet")
+    for own_schema, kinds, order_id in [(False, ["string", "int"], "7"), (True, ["bigint"] * 2, 7)]:
+        reviews = Marketplace.from_parquet(spark, str(tmp_path), own_schema).reviews(*stored)
+        assert [kind for _, kind in reviews.dtypes] == [*kinds, "timestamp_ntz"]
+        assert_rows(reviews, [(order_id, 5, at("2023-03-12 02:30"))])
+
+
+def test_own_product_columns_reach_the_stored_tables_whatever_their_names(spark, tmp_path):
+    export = write_market(
+        tmp_path / "export",
+        orders=[("o", "c", "delivered")],
+        order_items=[("o", "1", "s", None, 10.0), ("o", "2", "s", None, 30.0)],
+        order_reviews=[("r", "o", 5)],
+        products=[("1", "a"), ("2", "a")],
+        product_category_name_translation=[("a", "A")],
+    )
+    own = {"brand": ["x", None], "net `wt`.kg": [2.0, float("nan")], "Price": [1, 2]}
+    for name, further in [("products", own), ("order_items", {})]:
+        stored = pq.read_table(f"{export}/{name}.parquet")
+        columns = dict(zip(stored.column_names, stored.columns)) | {"product_id": [1, 2]} | further
+        pq.write_table(pa.table(columns), f"{export}/{name}.parquet")
+
+    report = build_product_tables(spark, export, str(tmp_path))
+    found = {name: tuple(rest) for _, name, *rest in report.collect()}
+    expected = {"brand": (1, None), "net `wt`.kg": (2, 2), "own_Price": (2, 1.5), "price": (2, 20)}
+    assert expected.items() <= found.items() and len(found) == 21
+    economics = Table(spark, f"{tmp_path}/product_economics").read()
+    assert_rows(economics.select("product_id", "brand"), [(1, "x"), (2, None)])
+    assert "product_id" not in Table(spark, f"{tmp_path}/category_summary").read().columns
+    assert "brand" not in queries.product_economics(spark, export).columns
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
