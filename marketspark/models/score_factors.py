@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from marketspark.functions.values import named
 from marketspark.operators.effects import additive_effects
 from marketspark.operators.joins import lookup, stack
-from marketspark.operators.linear_fit import UnfittableError
-from marketspark.operators.regression import grouped_lines, significant_coefficients
+from marketspark.operators.regression import (
+    grouped_lines,
+    significant_coefficients,
+    significant_with_levels,
+)
 from marketspark.plans import orders, products
 from marketspark.session import run_concurrently
 from marketspark.sources.catalog import Marketplace
@@ -24,8 +27,6 @@ ORDER_FEATURES = (
     "freight_value",
     "distance_seller_customer",
 )
-# A fit holds a matrix of all pairs of terms, and each category is a term.
-_MAX_CATEGORIES = 500
 
 
 def score_regression(
@@ -55,16 +56,8 @@ def category_regression(market: Marketplace, alpha: float = 0.05) -> DataFrame:
 
     Each is compared with the category whose name sorts first.
     """
-    controls = ["wait_time", "price"]
-    table = products.training(market).select("category", "review_score", *controls)
-    rows = materialize(table.dropna())
-    names = sorted(name for (name,) in rows.select("category").distinct().take(_MAX_CATEGORIES + 1))
-    if len(names) > _MAX_CATEGORIES:
-        raise UnfittableError("there are too many categories for one regression")
-    indicators = {f"category={name}": (F.col("category") == name).cast("int") for name in names[1:]}
-    return significant_coefficients(
-        rows, "review_score", {name: name for name in controls} | indicators, alpha=alpha
-    )
+    rows = products.training(market)
+    return significant_with_levels(rows, "review_score", ["wait_time", "price"], "category", alpha)
 
 
 def seller_wait_slopes(market: Marketplace, min_reviews: int = 10) -> DataFrame:

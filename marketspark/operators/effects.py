@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named, ratio_of_sums
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import scratch_table
+from marketspark.operators.linear_fit import UnfittableError
+from marketspark.sources.workspace import Scratch, scratch_table
 
 # Overshooting each update saves about a third of the sweeps. Any factor below 2 converges.
 _OVERSHOOT = 1.3
+# So many sweeps in a row may fail to come closer than any before them.
+_PATIENCE = 8
 
 
 def additive_effects(
@@ -21,7 +24,8 @@ def additive_effects(
     ``n``, the plain ``mean`` and the ``effect`` of each level.
 
     The two sides are refitted in turn, each time by a join and a sum over the cells, until no
-    effect is further than ``tolerance`` from its best value given the other side.
+    effect is further than ``tolerance`` from its best value given the other side. If they stop
+    getting closer, as with infinite outcomes, that raises ``UnfittableError``.
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
@@ -38,12 +42,16 @@ def additive_effects(
         summary = named(n=F.sum("n"), mean=ratio_of_sums("outcome_sum", "n"), effect=effect)
         return rows.groupBy(factor).agg(*summary)
 
-    firsts = best_given(first, None)
-    while True:
-        seconds = best_given(second, firsts)
-        targets = best_given(first, seconds).select(first, F.col("effect").alias("target"))
-        sweep = scratch_table(firsts.join(targets, first))
-        step = F.col("target") - F.col("effect")
-        if sweep.where(F.abs(step) > tolerance).isEmpty():
-            return sweep.drop("target"), seconds
-        firsts = sweep.withColumn("effect", F.col("effect") + _OVERSHOOT * step).drop("target")
+    firsts, sweep, gaps = best_given(first, None), None, []
+    step = F.col("target") - F.col("effect")
+    with Scratch() as scratch:
+        while len(gaps) <= _PATIENCE or min(gaps[-_PATIENCE:]) < min(gaps[:-_PATIENCE]):
+            seconds = best_given(second, firsts)
+            targets = best_given(first, seconds).select(first, F.col("effect").alias("target"))
+            sweep = scratch.table(firsts.join(targets, first), replacing=sweep)
+            gaps.append(sweep.agg(F.max(F.abs(step))).first()[0] or 0.0)
+            if gaps[-1] <= tolerance:
+                firsts = scratch_table(sweep.drop("target"))
+                return firsts, best_given(second, firsts)
+            firsts = sweep.withColumn("effect", F.col("effect") + _OVERSHOOT * step).drop("target")
+    raise UnfittableError(f"the effects stopped converging, {gaps[-1]:.3g} from their best values")

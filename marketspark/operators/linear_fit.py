@@ -8,7 +8,7 @@ A design is a materialized table of doubles: a column of ones, then the features
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,23 @@ def least_squares(design: DataFrame) -> Fit:
     return Fit(np.linalg.solve(inputs, factor[:-1, -1]), noise * _unit_errors(inputs), n_rows)
 
 
+def within_groups(
+    centred: DataFrame, lengths: Sequence[float], freedom: int
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Least squares on features and an outcome from which their group's means were taken.
+
+    ``lengths`` are the features' norms before that. The result is the slopes, a matrix whose
+    product with its transpose is their covariance, and the standard deviation of the noise.
+    """
+    if freedom < 1:
+        raise UnfittableError("there are no more rows than terms")
+    factor = triangular_factor(centred)
+    _check_finite(factor)
+    inputs, noise = factor[:-1, :-1], abs(factor[-1, -1]) / math.sqrt(freedom)
+    _check_independent(inputs, np.asarray(lengths))
+    return np.linalg.solve(inputs, factor[:-1, -1]), noise * np.linalg.inv(inputs), float(noise)
+
+
 def logistic(design: DataFrame) -> Fit:
     """Maximum likelihood by Newton's method, a pass per step. Steps that overshoot are halved."""
     inputs, n_rows = _checked_inputs(triangular_factor(design))
@@ -110,15 +127,23 @@ def _weighted_at(coefs: np.ndarray) -> Transform:
 
 def _checked_inputs(factor: np.ndarray) -> tuple[np.ndarray, int]:
     """The factor without the outcome, and the row count, which the column of ones reveals."""
-    if not np.isfinite(factor).all():
-        raise UnfittableError("some values are infinite")
+    _check_finite(factor)
     inputs, n_rows = factor[:-1, :-1], round(factor[0, 0] ** 2)
     if n_rows <= len(inputs):
         raise UnfittableError(f"{n_rows} rows are too few for {len(inputs)} terms")
-    if (np.abs(np.diag(inputs)) <= _COLLINEAR_BELOW * np.linalg.norm(inputs, axis=0)).any():
-        raise UnfittableError("a feature is constant or a linear combination of others")
+    _check_independent(inputs, np.linalg.norm(inputs, axis=0))
     return inputs, n_rows
 
 
+def _check_finite(factor: np.ndarray) -> None:
+    if not np.isfinite(factor).all():
+        raise UnfittableError("some values are infinite")
+
+
+def _check_independent(inputs: np.ndarray, lengths: np.ndarray) -> None:
+    if (np.abs(np.diag(inputs)) <= _COLLINEAR_BELOW * lengths).any():
+        raise UnfittableError("a feature is constant or a linear combination of others")
+
+
 def _unit_errors(inputs: np.ndarray) -> np.ndarray:
     return np.linalg.norm(np.linalg.inv(inputs), axis=1)

@@ -4,16 +4,18 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import ColumnOrName, as_column, named, weighted_mean
 from marketspark.operators.joins import lookup
-from marketspark.operators.linear_fit import least_squares, logistic
+from marketspark.operators.linear_fit import least_squares, logistic, within_groups
+from marketspark.operators.ordered import scan
 from marketspark.operators.statistics import without_gaps
 from marketspark.session import small_frame
-from marketspark.sources.workspace import materialize
+from marketspark.sources.workspace import materialize, scratch_table
 
 # Either column names, or a mapping from the names of terms to their expressions.
 Features = Sequence[str] | Mapping[str, ColumnOrName]
@@ -52,7 +54,10 @@ def fit_terms(
         raise ValueError(f"unknown family {family!r}; choose from {tuple(_FAMILIES)}")
     values = [F.lit(1), *(features.values() if isinstance(features, Mapping) else features), label]
     numbers = [as_column(value).cast("double").alias(f"x{i}") for i, value in enumerate(values)]
-    fit = _FAMILIES[family](materialize(without_gaps(rows.select(*numbers))))
+    design = materialize(without_gaps(rows.select(*numbers)))
+    if family == "binomial" and not design.where(~design[-1].isin(0, 1)).isEmpty():
+        raise ValueError(f"a binomial label must be 0 or 1, but {label} has other values")
+    fit = _FAMILIES[family](design)
 
     scores = abs(fit.coefs / fit.std_errors).tolist()
     if family == "gaussian":
@@ -62,6 +67,51 @@ def fit_terms(
     return list(map(Term, [INTERCEPT, *features], p_values, fit.coefs.tolist()))
 
 
+def significant_with_levels(
+    rows: DataFrame, label: str, features: Sequence[str], factor: str, alpha: float = 0.05
+) -> DataFrame:
+    """Like ``significant_coefficients``, with an indicator for each level but the least.
+
+    The indicators are never built, so there may be any number of levels. The slopes are fitted on
+    values centred per level (Frisch, Waugh and Lovell), and a level's coefficient and standard
+    error follow from its size and means.
+    """
+    names = [f"x{number}" for number in range(len(features) + 1)]
+    numbers = [F.col(column).cast("double") for column in (*features, label)]
+    points = materialize(rows.select(factor, *numbers).toDF("level", *names).dropna())
+    means = F.array(*map(F.avg, names))
+    levels = scratch_table(points.groupBy("level").agg(*named(n=F.count("*"), means=means)))
+    n_levels, base = levels.agg(F.count("*"), F.min(F.struct("level", "n", "means"))).first()
+    norms = [F.sqrt(F.sum(F.col(name) ** 2)) for name in names[:-1]]
+    n_rows, *lengths = points.agg(F.count("*"), *norms).first()
+
+    freedom = n_rows - n_levels - len(features)
+    centred = [F.col(name) - F.col("means")[index] for index, name in enumerate(names)]
+    design = materialize(lookup(points, levels, "level").select(*centred).toDF(*names))
+    slopes, root, noise = within_groups(design, lengths, freedom)
+
+    def times(values: Sequence[Column], weights: np.ndarray) -> Column:
+        return sum((value * weight for value, weight in zip(values, weights.tolist())), F.lit(0.0))
+
+    # The least level gives the intercept, and every other is measured from it.
+    is_base = F.col("level") == base.level
+    offset = (~is_base).cast("double")
+    *gaps, outcome_gap = (F.col("means")[i] - offset * mean for i, mean in enumerate(base.means))
+    variance = noise**2 * (1 / F.col("n") + offset / base.n)
+    level_terms = levels.select(
+        F.when(is_base, INTERCEPT).otherwise(F.concat(F.lit(f"{factor}="), "level")),
+        outcome_gap - times(gaps, slopes),
+        F.sqrt(variance + sum(times(gaps, column) ** 2 for column in root.T)),
+    )
+    slope_terms = zip(features, slopes.tolist(), np.linalg.norm(root, axis=1).tolist())
+    schema = "variable string, coef double, error double"
+    terms = small_frame(rows.sparkSession, schema, slope_terms).union(level_terms)
+    tested = terms.withColumn("p_value", _student_tail(freedom))
+    kept = scratch_table(tested.where(F.col("p_value") < alpha).withColumn("fall", -F.col("coef")))
+    ranked = scan(kept, [], ["fall", "variable"], running={"coef_rank": F.lit(1)})
+    return ranked.select("variable", "p_value", "coef", F.col("coef_rank").cast("int"))
+
+
 def terms_of(model: GeneralizedLinearRegressionModel, features: Iterable[str]) -> list[Term]:
     """The terms of a model that was just fitted with Spark ML, of whatever family."""
     values = [*model.coefficients.toArray().tolist(), model.intercept]
@@ -115,3 +165,11 @@ def _student_tails(spark: SparkSession, scores: Sequence[float], freedom: int) -
     """Two-sided t test p-values, from the Commons Math library that Spark ships with."""
     student = spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(freedom))
     return [2 * student.cumulativeProbability(-score) for score in scores]
+
+
+def _student_tail(freedom: int) -> Column:
+    """The same for the columns ``coef`` and ``error``, through the incomplete beta function."""
+    spread = F.col("error") ** 2 * freedom
+    point = F.coalesce(F.try_divide(spread, spread + F.col("coef") ** 2), F.lit(1.0))
+    function = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
+    return F.reflect(*function, point, F.lit(freedom / 2), F.lit(0.5)).cast("double")

@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(500)
+
 
 def great_circle_km(a, b):
     """Distances between (latitude, longitude) pairs on the last axis, from the angle of vectors."""
@@ -74,8 +76,8 @@ def _student_tails(t, freedom):
     """With t = sqrt(freedom) * tan(angle), the density is proportional to a power of the cosine."""
 
     def area_beyond(start):
-        angles = np.linspace(start, math.pi / 2, 400_001)
-        return np.trapezoid(np.cos(angles) ** (freedom - 1), angles)
+        half = (math.pi / 2 - start) / 2
+        return half * _WEIGHTS @ np.cos(start + half * (_NODES + 1)) ** (freedom - 1)
 
     return area_beyond(math.atan(abs(t) / math.sqrt(freedom))) / area_beyond(0)
 

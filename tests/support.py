@@ -122,6 +122,10 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_folders(spark) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("marketspark/*"))
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -8,16 +8,18 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from marketspark.models import queries
 from marketspark.models.score_factors import ORDER_FEATURES
+from marketspark.operators.effects import additive_effects
 from marketspark.operators.linear_fit import UnfittableError, triangular_factor
 from marketspark.operators.regression import (
     fit_terms,
     grouped_lines,
     significant_coefficients,
     significant_terms,
+    significant_with_levels,
     terms_of,
 )
 from tests import brute_force
-from tests.support import assert_rows, database, defined_rows, frame
+from tests.support import assert_rows, database, defined_rows, frame, scratch_folders
 
 COLUMNS = "y double, a double, b double"
 
@@ -60,6 +62,47 @@ def test_category_regression(spark, data_dir):
     assert_rows(queries.category_score_coefficients(spark, data_dir), expected, 1e-7)
 
 
+def test_two_thousand_levels_match_a_fit_with_indicators(spark):
+    generator = np.random.default_rng(7)
+    levels = np.concatenate([np.arange(2000), generator.integers(0, 2000, 3000), [0] * 50])
+    features = generator.normal(size=(len(levels), 2)) + levels[:, None] % 7
+    outcome = features @ (1, -2) + 9 * (levels % 97 == 1) + generator.normal(size=len(levels))
+    table = pd.DataFrame(features, columns=["a", "b"]).assign(g=[f"{n:04}" for n in levels])
+    design = pd.get_dummies(table, prefix_sep="=", drop_first=True)
+    expected = significant(design.columns, *brute_force.least_squares(design, outcome))
+    rows = frame(spark, f"{COLUMNS}, g string", zip(outcome, table.a, table.b, table.g))
+    assert_rows(significant_with_levels(rows, "y", ["a", "b"], "g"), expected, 1e-7)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([], id="no rows"),
+        pytest.param([(1, 1, 0), (2, 3, 0), (4, 2, 1)], id="as many rows as terms"),
+        pytest.param([(n, 0.1 * (n % 3), n % 3) for n in range(20)], id="constant per level"),
+    ],
+)
+def test_levels_without_one_best_fit_are_an_error(spark, rows):
+    table = frame(spark, COLUMNS, [tuple(map(float, row)) for row in rows])
+    with pytest.raises(UnfittableError):
+        significant_with_levels(table, "y", ["a"], "b")
+
+
+def test_a_binomial_label_must_be_0_or_1(spark):
+    rows = frame(spark, COLUMNS, [(float(n % 3), float(n), float(n % 5)) for n in range(20)])
+    with pytest.raises(ValueError, match="0 or 1"):
+        significant_coefficients(rows, "y", ["a", "b"], family="binomial")
+
+
+def test_effects_that_stop_converging_are_an_error_and_leave_no_sweeps_behind(spark):
+    rows = [(0, 0, 1, float("inf")), (0, 1, 1, 1.0)]
+    cells = frame(spark, "a int, b int, n int, outcome_sum double", rows)
+    before = scratch_folders(spark)
+    with pytest.raises(UnfittableError, match="stopped converging"):
+        additive_effects(cells, "a", "b", penalty=1, tolerance=0.1)
+    assert len(scratch_folders(spark) - before) == 1
+
+
 def test_threshold_is_a_parameter_and_incomplete_rows_are_left_out(spark):
     generator = np.random.default_rng(1)
     features = generator.normal(size=(12, 2))
