@@ -41,11 +41,22 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], salts: int
     Adaptive execution does not split a key whose input is small, however large its output. This
     spreads every key over ``salts`` tasks, at the price of as many copies of ``table``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted, copies = _salted(rows, table, salts, rows.columns)
     return multiplying_join(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: str, by: str, salts: int = 16
+) -> DataFrame:
+    """A ``lookup`` in a small table in which a key may have many rows.
+
+    The rows of every key are dealt to ``salts`` partitions ``by`` another of their columns, and
+    adaptive execution can split each of these further.
+    """
+    salted, copies = _salted(rows, table, salts, [by])
+    return lookup(salted, copies.hint("merge"), [on, "_salt"], how).drop("_salt")
+
+
 def multiplying_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join of exploded rows, whose output is far larger than its input.
 
@@ -61,6 +72,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, salts: int, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), F.lit(salts)))
+    return salted, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
 def _join_on_copies(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], copies: Sequence[Column], how: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.lifecycle import is_delivered, wait_columns
 from marketspark.functions.scores import has_score, review_tallies
-from marketspark.functions.values import named, total, weighted_mean
+from marketspark.functions.values import ColumnOrName, named, total, weighted_mean
 from marketspark.operators.joins import lookup
 from marketspark.plans import places
 from marketspark.sources.catalog import Marketplace
@@ -13,6 +13,7 @@ from marketspark.sources.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 WAIT_INPUTS = ("order_id", "order_status", PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT)
+_WAIT_COLUMNS = ("order_id", "wait_time", "expected_wait_time", "delay_vs_expected", "order_status")
 _AMOUNTS = ("price", "freight_value")
 
 
@@ -69,7 +70,9 @@ def distance(market: Marketplace) -> DataFrame:
 
     Every unit counts once for each listing of its seller.
     """
-    return places.with_distance(market, _shipments(market)).groupBy("order_id").agg(_mean_km())
+    destinations = places.with_destination(market, market.orders("order_id", "customer_id"))
+    shipments = lookup(_shipments(market), destinations, "order_id", "left")
+    return places.from_each_site(market, shipments).groupBy("order_id").agg(_mean_km())
 
 
 def training(
@@ -80,22 +83,37 @@ def training(
     There is one row per scored review, so an order with two reviews appears twice, and summing
     ``price`` over this table counts that order twice.
     """
-    waits = _waits(market.orders(*WAIT_INPUTS).dropna(), delivered_only)
     scores = review_score(market).where(F.col("review_score").isNotNull())
-    baskets = _totals_with_distance(market) if with_distance else item_totals(market)
-    rows = lookup(scores, waits.join(baskets, "order_id"), "order_id")
-    return rows.select(*waits.columns, *scores.columns[1:], *baskets.columns[1:])
+    if with_distance:
+        per_order = _with_basket_and_distance(market, _dated(market, delivered_only, "customer_id"))
+    else:
+        per_order = _dated(market, delivered_only).join(item_totals(market), "order_id")
+    basket = [name for name in per_order.columns if name not in _WAIT_COLUMNS]
+    rows = lookup(scores, per_order, "order_id")
+    return rows.select(*_WAIT_COLUMNS, *scores.columns[1:], *basket)
 
 
-def _waits(orders: DataFrame, delivered_only: bool) -> DataFrame:
+def _waits(orders: DataFrame, delivered_only: bool, *further: str) -> DataFrame:
     if delivered_only:
         orders = orders.where(is_delivered())
-    return orders.select("order_id", *wait_columns(), "order_status")
+    return orders.select("order_id", *wait_columns(), "order_status", *further)
 
 
-def _totals_with_distance(market: Marketplace) -> DataFrame:
-    shipments = places.with_distance(market, _shipments(market, *_AMOUNTS))
-    baskets = shipments.groupBy("order_id").agg(*_totals(), _mean_km())
+def _dated(market: Marketplace, delivered_only: bool, *further: str) -> DataFrame:
+    """The waits of the orders without a gap. Unlike ``dropna``, this filter reaches the scan."""
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in WAIT_INPUTS)
+    complete = market.orders(*WAIT_INPUTS, *further).where(is_complete)
+    return _waits(complete, delivered_only, *further)
+
+
+def _with_basket_and_distance(market: Marketplace, waits: DataFrame) -> DataFrame:
+    """The waits travel with the shipments, so no distance is computed for an order that goes."""
+    destinations = places.with_destination(market, waits)
+    shipments = lookup(_shipments(market, *_AMOUNTS), destinations, "order_id")
+    once = {name: F.when(F.col("is_first"), F.col(name)) for name in ("seller_id", *_AMOUNTS)}
+    legs = places.from_each_site(market, shipments).withColumns(once)
+    units = F.when(F.col("is_first"), F.col("units"))
+    baskets = legs.groupBy(*_WAIT_COLUMNS).agg(*_totals(units), _mean_km())
     return baskets.where(F.col("distance_seller_customer").isNotNull())
 
 
@@ -105,8 +123,8 @@ def _shipments(market: Marketplace, *amounts: str) -> DataFrame:
     return _items(market, "seller_id", *amounts).groupBy("order_id", "seller_id").agg(*sums)
 
 
-def _totals() -> list[Column]:
-    counts = named(number_of_items=F.sum("units"), number_of_sellers=F.count("seller_id"))
+def _totals(units: ColumnOrName = "units") -> list[Column]:
+    counts = named(number_of_items=F.sum(units), number_of_sellers=F.count("seller_id"))
     return [*counts, *(total(amount).alias(amount) for amount in _AMOUNTS)]
 
 

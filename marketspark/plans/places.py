@@ -3,14 +3,12 @@
 A customer or a seller is placed at the centroid of its zip prefix.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
-from marketspark.functions.values import named, weighted_mean
-from marketspark.operators.joins import lookup, salted_join
+from marketspark.operators.joins import lookup, salted_join, salted_lookup
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.workspace import materialize
 
 ZIP = "geolocation_zip_code_prefix"
 SELLER_ZIP = "seller_zip_code_prefix"
@@ -20,9 +18,6 @@ SAMPLE_POINT = Position(lat="geolocation_lat", lng="geolocation_lng")
 SELLER_POSITION = Position(lat="seller_lat", lng="seller_lng")
 CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 
-# While no seller has more listings than this, a seller's sites are kept in one array.
-_FEW_LISTINGS = 16
-
 
 def zip_centroids(market: Marketplace) -> DataFrame:
     """Per zip prefix, the mean latitude and the mean longitude of its points, outliers included."""
@@ -63,47 +58,29 @@ def route_distance(market: Marketplace) -> DataFrame:
     return routes.withColumn("distance_km", distance_km(SELLER_POSITION, CUSTOMER_POSITION))
 
 
-def with_distance(market: Marketplace, shipments: DataFrame) -> DataFrame:
-    """Rows of an order and a seller, with the mean ``km`` over the seller's located ``listings``.
+def with_destination(market: Marketplace, orders: DataFrame) -> DataFrame:
+    """The orders whose customer can be placed, with that position in place of the customer."""
+    homes = located(market, market.customers("customer_id", CUSTOMER_ZIP), "customer")
+    return lookup(orders, homes.drop(CUSTOMER_ZIP), "customer_id").drop("customer_id")
+
 
-    ``km`` is null if the customer, or every listing of the seller, cannot be placed.
+def from_each_site(market: Marketplace, shipments: DataFrame) -> DataFrame:
+    """Each shipment once per located prefix of its seller, with its ``listings`` and ``km``.
+
+    A shipment whose seller has no such prefix stays, with nulls. Of the rows of one shipment,
+    exactly one ``is_first``. A seller with many prefixes is spread over tasks by order.
     """
-    destinations = located(market, _order_prefixes(market), "customer")
-    shipments = lookup(shipments, destinations.drop("customer_id"), "order_id", "left")
     listings = market.sellers("seller_id", SELLER_ZIP)
     counts = listings.groupBy("seller_id", SELLER_ZIP).agg(F.count("*").alias("listings"))
-    sites = located(market, counts, "seller")
-    if listings.groupBy("seller_id").count().where(F.col("count") > _FEW_LISTINGS).isEmpty():
-        return _distance_per_shipment(shipments, sites)
-    return _distance_per_destination(shipments, sites)
-
-
-def _distance_per_shipment(shipments: DataFrame, sites: DataFrame) -> DataFrame:
-    """For sellers with few sites each: a short array of them travels with every shipment."""
-
-    def add_site(so_far: Column, site: Column) -> Column:
-        origin = Position(site.seller_lat, site.seller_lng)
-        return so_far + site.listings * distance_km(origin, CUSTOMER_POSITION)
-
-    sellers = sites.groupBy("seller_id").agg(
-        F.collect_list(F.struct(*SELLER_POSITION, "listings")).alias("sites"),
-        F.sum("listings").alias("listings"),
-    )
-    km = F.aggregate("sites", F.lit(0.0), add_site) / F.col("listings")
-    return lookup(shipments, sellers, "seller_id", "left").withColumn("km", km)
-
-
-def _distance_per_destination(shipments: DataFrame, sites: DataFrame) -> DataFrame:
-    """For sellers with any number of sites: these are averaged once per customer prefix."""
-    shipments, route = materialize(shipments), ["seller_id", CUSTOMER_ZIP]
-    served = shipments.select(*route, *CUSTOMER_POSITION).distinct()
-    km = weighted_mean(distance_km(SELLER_POSITION, CUSTOMER_POSITION), "listings")
-    routes = (
-        salted_join(served, sites, ["seller_id"])
-        .groupBy(*route)
-        .agg(*named(km=km, listings=F.sum("listings")))
+    # The window sees at most one row per prefix.
+    number = F.row_number().over(Window.partitionBy("seller_id").orderBy(SELLER_ZIP))
+    sites = located(market, counts, "seller").withColumn("site_no", number).drop(SELLER_ZIP)
+    return salted_lookup(shipments, sites, "seller_id", "left", by="order_id").withColumns(
+        {
+            "km": distance_km(SELLER_POSITION, CUSTOMER_POSITION),
+            "is_first": F.zeroifnull("site_no") <= 1,
+        }
     )
-    return lookup(shipments, routes, route, "left")
 
 
 def _order_prefixes(market: Marketplace) -> DataFrame:

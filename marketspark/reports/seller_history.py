@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.times import days, month_number, month_start
 from marketspark.functions.values import named, rounded_money, total
-from marketspark.operators.joins import lookup, stack
+from marketspark.operators.joins import lookup, salted_join, stack
 from marketspark.operators.ordered import scan, value_positions
 from marketspark.plans import orders, turnover
 from marketspark.sources.catalog import Marketplace
@@ -13,8 +13,8 @@ from marketspark.sources.schemas import ANSWERED_AT, APPROVED_AT, PURCHASED_AT
 from marketspark.sources.workspace import materialize, scratch_table
 
 RECENT_DAYS = 90
-# An order above both of these is crowded: its reviews are not copied to each of its sellers.
-_FEW_REVIEWS, _FEW_SELLERS = 64, 8
+# The reviews of an order with no more than this many are always copied to each of its sellers.
+_FEW_REVIEWS = 64
 _REPUTATION_SUMS = ("reviews", "stars", "recent_reviews", "recent_stars")
 
 
@@ -94,27 +94,25 @@ def reputation_at_purchase(market: Marketplace) -> DataFrame:
     """Per order and seller, the seller's reviews up to the purchase: all, and those of 90 days.
 
     Purchases are never joined to reviews. Both go on one timeline per seller, which is summed up in
-    one scan. An order with many reviews and many sellers gets a timeline of its own instead, and
-    the purchases from its sellers read that one as well.
+    one scan. A much reviewed order has a timeline of its own as well. Where a seller has fewer
+    orders than that one has reviews, its purchases visit the order's timeline, which is cheaper
+    than copying the reviews to the seller's.
     """
-    shipments = orders.parties(market, "seller_id")
+    shipments = scratch_table(orders.parties(market, "seller_id"))
     times = market.orders("order_id", PURCHASED_AT).dropna().toDF("order_id", "time")
     purchases = lookup(shipments, times, "order_id")
     reviews = market.reviews("order_id", "review_score", ANSWERED_AT).dropna()
-    crowded = _crowded_orders(reviews, shipments)
-
-    if crowded.isEmpty():
-        seen = _sums_before(purchases, lookup(shipments, reviews, "order_id"), "seller_id")
-    else:
-        usual = lookup(shipments, lookup(reviews, crowded, "order_id", "left_anti"), "order_id")
-        crowds = lookup(reviews, crowded, "order_id").withColumnRenamed("order_id", "crowd")
-        members = lookup(shipments, crowded, "order_id").withColumnRenamed("order_id", "crowd")
-        parts = [
-            _sums_before(purchases, usual, "seller_id"),
-            _sums_before(lookup(purchases, members, "seller_id"), crowds, "crowd"),
-        ]
-        sums = [F.sum(name).alias(name) for name in _REPUTATION_SUMS]
-        seen = stack(parts).groupBy("order_id", "seller_id").agg(*sums)
+    visited = scratch_table(_cheaper_to_visit(shipments, reviews))
+
+    copied = lookup(lookup(shipments, visited, visited.columns, "left_anti"), reviews, "order_id")
+    hosted = lookup(reviews, visited.select("order_id").distinct(), "order_id")
+    visitors = lookup(purchases, visited.select("seller_id").distinct(), "seller_id")
+    visits = salted_join(visitors, visited.withColumnRenamed("order_id", "host"), ["seller_id"])
+    sums = [F.sum(name).alias(name) for name in _REPUTATION_SUMS]
+    asked = [_on_timeline(purchases, "seller", "seller_id"), _on_timeline(visits, "order", "host")]
+    told = [_on_timeline(copied, "seller", "seller_id"), _on_timeline(hosted, "order", "order_id")]
+    parts = _sums_before(stack(asked), stack(told))
+    seen = parts.groupBy("order_id", "seller_id").agg(*sums)
     return seen.select(
         "order_id",
         "seller_id",
@@ -125,30 +123,32 @@ def reputation_at_purchase(market: Marketplace) -> DataFrame:
     )
 
 
-def _crowded_orders(reviews: DataFrame, shipments: DataFrame) -> DataFrame:
-    def orders_above(rows: DataFrame, limit: int) -> DataFrame:
-        counts = rows.groupBy("order_id").count()
-        return scratch_table(counts.where(F.col("count") > limit).select("order_id"))
+def _cheaper_to_visit(shipments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The much reviewed orders, each with those of its sellers that have fewer orders than that."""
+    counts = reviews.groupBy("order_id").agg(F.count("*").alias("n_reviews"))
+    sizes = shipments.groupBy("seller_id").agg(F.count("*").alias("n_orders"))
+    crowded = lookup(shipments, counts.where(F.col("n_reviews") > _FEW_REVIEWS), "order_id")
+    sized = lookup(crowded, sizes, "seller_id")
+    return sized.where(F.col("n_orders") < F.col("n_reviews")).select("order_id", "seller_id")
 
-    much_reviewed = orders_above(reviews, _FEW_REVIEWS)
-    if much_reviewed.isEmpty():
-        return much_reviewed
-    return orders_above(lookup(shipments, much_reviewed, "order_id"), _FEW_SELLERS)
 
+def _on_timeline(rows: DataFrame, kind: str, owner: str) -> DataFrame:
+    return rows.withColumn("timeline", F.concat_ws(" ", F.lit(kind), owner)).drop("host")
 
-def _sums_before(purchases: DataFrame, reviews: DataFrame, timeline: str) -> DataFrame:
+
+def _sums_before(purchases: DataFrame, reviews: DataFrame) -> DataFrame:
     """Purchases with the count and stars of the earlier reviews that share their ``timeline``."""
     arrival = _review_event(F.col(ANSWERED_AT), overall=1, recent=1)
     expiry = _review_event(F.col(ANSWERED_AT) + days(RECENT_DAYS), overall=0, recent=-1)
     changes = (
-        reviews.groupBy(timeline, ANSWERED_AT)
+        reviews.groupBy("timeline", ANSWERED_AT)
         .agg(*named(reviews=F.count("*"), stars=F.sum("review_score")))
-        .select(timeline, F.inline(F.array(arrival, expiry)))
+        .select("timeline", F.inline(F.array(arrival, expiry)))
     )
     # At equal times the purchase comes first: it misses a new review, but sees an expiring one.
     events = scan(
         stack([purchases.withColumn("is_review", F.lit(False)), changes]),
-        group=[timeline],
+        group=["timeline"],
         order=["time", "is_review", "order_id"],
         running={name: name for name in _REPUTATION_SUMS},
     )

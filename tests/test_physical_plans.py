@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.joins import lookup
 from marketspark.plans import orders, places, products, reviews, sellers
 from marketspark.reports import assortment, delivery, profitability, quality, satisfaction
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, market_of, settings
 
 
 def scanned_tables(plan: str) -> list[str]:
@@ -50,6 +50,27 @@ def test_wide_tables_scan_each_input_once_and_never_read_comments(sample, build)
     assert "review_comment_message" not in plan
 
 
+def test_the_table_with_distances_scans_each_input_once(sample, as_on_a_cluster):
+    rows = orders.training(sample, with_distance=True)
+    rows.collect()
+    plan = executed_plan(rows).partition("== Initial Plan ==")[0]
+    assert len(scanned_tables(plan)) == len(set(scanned_tables(plan))) == 6
+    assert "IsNotNull(order_delivered_customer_date)" in plan
+    assert "review_comment_message" not in plan
+
+
+def test_a_seller_with_thousands_of_sites_is_spread_over_tasks(spark, as_on_a_cluster):
+    market = market_of(
+        spark,
+        sellers=[("chain", prefix) for prefix in range(2000)],
+        geolocation=[(prefix, 0.0, prefix / 100) for prefix in range(2000)],
+    )
+    columns = ["id AS order_id", "'chain' AS seller_id", "0d AS customer_lat", "0d AS customer_lng"]
+    legs = places.from_each_site(market, spark.range(500).selectExpr(*columns))
+    loads = [count for _, count in legs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1_000_000 and max(loads) < 400_000
+
+
 def test_status_filter_reaches_the_scan(sample):
     plan = executed_plan(orders.wait_time(sample))
     assert re.search(r"PushedFilters: \[[^]]*\(order_status,delivered\)", plan)
