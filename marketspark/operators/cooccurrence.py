@@ -8,12 +8,12 @@ up afterwards for the pairs that were found elsewhere. The biggest basket of all
 and what remains of the other big ones is paired in tiles that spread over the cluster.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, multiplying_join
-from marketspark.sources.workspace import scratch_table
+from marketspark.sources.workspace import Scratch, scratch_table
 
 
 def repeated_pairs(
@@ -45,6 +45,36 @@ def repeated_pairs(
     return _add_withheld_meeting(pairs, big_members).where(F.col("n_shared") >= 2)
 
 
+def linking_pairs(members: DataFrame, basket: str, item: str, scratch: Scratch) -> DataFrame:
+    """Enough of the ``repeated_pairs`` to connect all items that they connect.
+
+    Two items in two baskets form a cycle of four. It is found from its corner with the most
+    neighbours, by two paths to the opposite corner (Chiba and Nishizeki, 1985), so no path leads
+    through a hub. The items that two baskets share are only linked to the least of them.
+    """
+    edges = members = members.select(*named(basket=basket, item=item))
+    for side in members.columns:
+        degrees = members.groupBy(side).count().where("count > 1")
+        edges = lookup(edges, degrees.toDF(side, f"{side}_degree"), side)
+    edges = scratch.table(edges)
+    item_leads = F.col("item_degree") > F.col("basket_degree")
+
+    def paths(end: str, middle: str, end_leads: Column) -> DataFrame:
+        ends = [middle, end, f"{end}_degree"]
+        firsts = edges.where(end_leads).select(*ends).toDF("middle", "a", "degree_a")
+        joined = lookup(edges.select(*ends).toDF("middle", "b", "degree_b"), firsts, "middle")
+        return joined.where("degree_b < degree_a OR degree_b = degree_a AND b < a")
+
+    def cycles(found: DataFrame) -> DataFrame:
+        sums = named(least=F.min("middle"), n_paths=F.count("*"))
+        return found.groupBy("a", "b").agg(*sums).where("n_paths > 1")
+
+    between_items = cycles(paths("item", "basket", item_leads)).select("a", "b")
+    shared = paths("basket", "item", ~item_leads)
+    between_baskets = lookup(shared, cycles(shared), ["a", "b"]).select("least", "middle")
+    return between_items.union(between_baskets).toDF("item_a", "item_b")
+
+
 def _count_meetings(members: DataFrame) -> DataFrame:
     """Hash each basket's items into its ``strips``, and join every two strips as one tile."""
     strip = F.pmod(F.hash("item"), F.col("strips"))

@@ -1,10 +1,13 @@
 """The position that minimises the mean great-circle distance to a group of points.
 
-Iterating over the raw points would take dozens of passes, and solving a group in one task would
+Iterating over the raw points would take hundreds of passes, and solving a group in one task would
 not survive a huge group. So Spark first condenses each group: points are merged into cells that
-grow with their distance from the group's middle. That moves no point by more than a small fraction
-of this distance, and leaves about a million cells at the very most, whatever the size of the group.
-Weiszfeld's iteration then runs on the cells, for a whole batch of groups at a time.
+grow with their distance from the group's middle, which leaves some twenty thousand cells at the
+very most, whatever the size of the group. Weiszfeld's iteration then runs on the cells, for a whole
+batch of groups at a time.
+
+The spread inside the cells bounds what condensing has cost. The rare group for which that is too
+much is condensed again, more finely and around the centre that was found.
 """
 
 import sys
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import EARTH_RADIUS_KM, Position, position_of, unit_vector
 from marketspark.functions.values import named
-from marketspark.operators.joins import lookup
+from marketspark.operators.joins import lookup, stack
 from marketspark.sources.workspace import scratch_table
 
 # Executors receive the solver with their tasks and need not have this package installed.
@@ -26,35 +29,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AXES = ("x", "y", "z")
 _METRE = 0.001 / EARTH_RADIUS_KM
-# A cell's edge is at most this fraction of its distance from the middle, or else about a metre.
-_CELL_FRACTION = 1 / 64
+# At first, a cell's edge is at most this fraction of its distance from the middle, or a metre.
+_CELL_FRACTION = 1 / 8
+# Condensing may add this fraction to the least mean distance, or else two metres.
+_CELL_ERROR = 0.003
 # The mean distance exceeds its minimum by at most twice the remaining slope, relatively.
 _FLAT_SLOPE = 2e-4
-_MAX_ITERATIONS = 2000
-_RESTARTS = 24
+# The slowest descent, between two points of nearly equal weight, takes a tenth of this.
+_MAX_ITERATIONS = 250_000
+# Rounding unit vectors to thirds divides the globe into regions of about 2,000 km.
+_REGIONS_PER_RADIUS = 3
 
 
 def geometric_medians(points: DataFrame, group: str, position: Position) -> DataFrame:
     """Per group, the ``centre_lat`` and ``centre_lng`` nearest to its points on average."""
     vectors = points.select(group, *named(**dict(zip(_AXES, unit_vector(position)))))
-    schema = f"{group} {points.schema[group].dataType.simpleString()}, x double, y double, z double"
-    centres = _condensed(vectors, group).mapInArrow(_solve_batches, schema)
+    kind = points.schema[group].dataType.simpleString()
+    schema = f"{group} {kind}, x double, y double, z double, is_close boolean"
+    medians = [F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in _AXES]
+    middles = scratch_table(vectors.groupBy(group).agg(*medians))
+    fraction, found = _CELL_FRACTION, []
+    while not found or not middles.isEmpty():
+        cells = _condensed(vectors, middles, fraction)
+        centres = scratch_table(cells.mapInArrow(_solve_batches, schema))
+        found.append(centres.where("is_close"))
+        middles, fraction = centres.where("NOT is_close").drop("is_close"), fraction / 2
     centre = position_of(*_AXES)
-    return centres.select(group, *named(centre_lat=centre.lat, centre_lng=centre.lng))
+    return stack(found).select(group, *named(centre_lat=centre.lat, centre_lng=centre.lng))
 
 
-def _condensed(vectors: DataFrame, group: str) -> DataFrame:
-    """Per group, an array with the mean vector and the weight of each of its cells."""
-    middle = [F.percentile_approx(axis, 0.5, 100).alias(f"middle_{axis}") for axis in _AXES]
+def _condensed(vectors: DataFrame, middles: DataFrame, fraction: float) -> DataFrame:
+    """Per group with a middle, an array with the mean vector, weight and spread of its cells."""
+    group = middles.columns[0]
     offset = F.sqrt(sum((F.col(axis) - F.col(f"middle_{axis}")) ** 2 for axis in _AXES))
-    edge = F.pow(2, F.floor(F.log2(F.greatest(offset * _CELL_FRACTION, F.lit(_METRE)))))
+    edge = F.pow(2, F.floor(F.log2(F.greatest(offset * fraction, F.lit(_METRE)))))
     cell = [F.floor(F.col(axis) / F.col("edge")).alias(f"cell_{axis}") for axis in _AXES]
-    summary = F.struct(*[F.avg(axis).alias(axis) for axis in _AXES], F.count("*").alias("weight"))
+    sizes = named(weight=F.count("*"), spread=F.sqrt(sum(map(F.var_pop, _AXES))))
     return (
-        lookup(vectors, scratch_table(vectors.groupBy(group).agg(*middle)), group)
+        lookup(vectors, middles.toDF(group, *(f"middle_{axis}" for axis in _AXES)), group)
         .withColumn("edge", edge)
         .groupBy(group, "edge", *cell)
-        .agg(summary.alias("cell"))
+        .agg(F.struct(*[F.avg(axis).alias(axis) for axis in _AXES], *sizes).alias("cell"))
         .groupBy(group)
         .agg(F.collect_list("cell").alias("cells"))
     )
@@ -62,34 +77,41 @@ def _condensed(vectors: DataFrame, group: str) -> DataFrame:
 
 def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        *axes, weights = (column.to_numpy() for column in batch["cells"].flatten().flatten())
-        sizes = batch["cells"].value_lengths().to_numpy()
-        centres = _solve(_normalised(np.array(axes)), weights, sizes)
-        yield pa.record_batch([batch[0], *centres], names=[batch.schema.names[0], *_AXES])
-
-
-def _solve(points: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The median of each run of ``sizes`` columns in ``points``, which has one row per axis."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    shares = weights / np.bincount(owner, weights)[owner]
-    firsts = np.cumsum(sizes) - sizes
+        cells = (column.to_numpy() for column in batch["cells"].flatten().flatten())
+        *axes, weights, spreads = cells
+        owner = batch["cells"].value_parent_indices().to_numpy()
+        points, shares = _normalised(np.array(axes)), weights / np.bincount(owner, weights)[owner]
+        centres = _solve(points, shares, owner)
+        angles = _angles(centres[:, owner], points)
+        lower, upper = (np.bincount(owner, shares * d) for d in (angles, np.hypot(angles, spreads)))
+        is_close = ~(upper - lower > np.maximum(_CELL_ERROR * lower, 2 * _METRE))
+        names = [batch.schema.names[0], *_AXES, "is_close"]
+        yield pa.record_batch([batch[0], *centres, is_close], names=names)
+
+
+def _solve(points: np.ndarray, shares: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The median of each owner's run of columns in ``points``, which has one row per axis."""
+    firsts = np.unique(owner, return_index=True)[1]
     means = np.add.reduceat(points * shares, firsts, axis=1)
     # The nudge gives a direction to a mean of opposite points, which lies at the Earth's centre.
     centres = _descend(_normalised(means + _METRE * points[:, firsts]), points, shares, owner)
     angles = _angles(centres[:, owner], points)
     costs = np.bincount(owner, shares * angles)
 
-    # Distance is convex up to a quarter circle. Groups that reach further may have several local
-    # minima, so they start again from points all over the group.
-    is_wide = (np.maximum.reduceat(angles, firsts) + 2 * costs > np.pi / 2) & (sizes > 2)
-    wide = is_wide[owner]
-    restarts = min(_RESTARTS, sizes[is_wide].max(initial=0))
-    for attempt in range(restarts):
-        starts = points[:, firsts + sizes * attempt // restarts]
-        rivals = _descend(starts, points[:, wide], shares[wide], owner[wide])
-        distances = _angles(rivals[:, owner[wide]], points[:, wide])
-        rival_costs = np.bincount(owner[wide], shares[wide] * distances, len(sizes))
-        better = is_wide & (rival_costs < costs)
+    # A better centre would lie within twice the cost. Distance is convex up to a quarter circle, so
+    # groups that reach further may have one, and start again from each region in that range.
+    is_wide = np.maximum.reduceat(angles, firsts) + 2 * costs > np.pi / 2
+    untried = np.flatnonzero(is_wide[owner] & (angles <= 2 * costs[owner]))
+    regions = np.vstack([owner, np.rint(points * _REGIONS_PER_RADIUS).astype(int)])[:, untried]
+    untried = untried[np.unique(regions, axis=1, return_index=True)[1]]
+    while len(untried):
+        groups, next_ones = np.unique(owner[untried], return_index=True)
+        starts, own = centres.copy(), np.isin(owner, groups)
+        starts[:, groups], untried = points[:, untried[next_ones]], np.delete(untried, next_ones)
+        rivals = _descend(starts, points[:, own], shares[own], owner[own])
+        distances = _angles(rivals[:, owner[own]], points[:, own])
+        rival_costs = np.bincount(owner[own], shares[own] * distances, len(costs))
+        better = groups[rival_costs[groups] < costs[groups]]
         centres[:, better], costs[better] = rivals[:, better], rival_costs[better]
     return centres
 
@@ -98,23 +120,23 @@ def _descend(
     centres: np.ndarray, points: np.ndarray, shares: np.ndarray, owner: np.ndarray
 ) -> np.ndarray:
     """Weiszfeld's iteration on the sphere. Groups drop out as they converge."""
-    n_groups = centres.shape[1]
+    groups, owner = np.unique(owner, return_inverse=True)
     for _ in range(_MAX_ITERATIONS):
-        if not len(owner):
-            break
-        here = centres[:, owner]
+        if not len(groups):
+            return centres
+        here = centres[:, groups[owner]]
         angles = _angles(here, points)
         directions = _normalised(points - here * (points * here).sum(axis=0))
         # Softening the distance keeps the pull finite where a centre lies on one of its points.
-        softness = _FLAT_SLOPE * np.bincount(owner, shares * angles, n_groups) + _METRE / 100
+        softness = _FLAT_SLOPE * np.bincount(owner, shares * angles) + _METRE / 100
         pulls = shares / np.hypot(angles, softness[owner])
-        slopes = np.array([np.bincount(owner, pulls * angles * d, n_groups) for d in directions])
+        slopes = np.array([np.bincount(owner, pulls * angles * d) for d in directions])
         moving = np.linalg.norm(slopes, axis=0) > _FLAT_SLOPE
-        steps = slopes[:, moving] / np.bincount(owner, pulls, n_groups)[moving]
-        centres[:, moving] = _normalised(centres[:, moving] + steps)
+        steps, groups = slopes[:, moving] / np.bincount(owner, pulls)[moving], groups[moving]
+        centres[:, groups] = _normalised(centres[:, groups] + steps)
         stays = moving[owner]
-        points, shares, owner = points[:, stays], shares[stays], owner[stays]
-    return centres
+        points, shares, owner = points[:, stays], shares[stays], moving.cumsum()[owner[stays]] - 1
+    raise ArithmeticError(f"{len(groups)} centres did not settle in {_MAX_ITERATIONS} steps")
 
 
 def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:

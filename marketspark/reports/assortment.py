@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.times import month_start
 from marketspark.functions.values import named, total
 from marketspark.operators.components import connected_components
-from marketspark.operators.cooccurrence import repeated_pairs
+from marketspark.operators.cooccurrence import linking_pairs, repeated_pairs
 from marketspark.operators.density import kernel_density
 from marketspark.operators.frequent import heavy_hitters
 from marketspark.operators.joins import lookup
@@ -14,7 +14,7 @@ from marketspark.operators.ordered import scan
 from marketspark.plans import orders, places, products, turnover
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import PURCHASED_AT
-from marketspark.sources.workspace import materialize
+from marketspark.sources.workspace import Scratch, materialize
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -116,8 +116,9 @@ def bought_together(market: Marketplace) -> DataFrame:
 def purchase_families(market: Marketplace) -> DataFrame:
     """Each sold product with its family: all products linked to it by chains of repeated pairs."""
     members = materialize(orders.parties(market, "product_id"))
-    links = repeated_pairs(members, "order_id", "product_id")
-    families = connected_components(links, "item_a", "item_b")
+    with Scratch() as scratch:
+        links = linking_pairs(members, "order_id", "product_id", scratch)
+        families = connected_components(links, "item_a", "item_b")
     sold = members.select("product_id").distinct()
     return sold.join(families.withColumnRenamed("node", "product_id"), "product_id", "left").select(
         "product_id",

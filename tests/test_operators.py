@@ -10,7 +10,7 @@ import pytest
 from marketspark.functions.sphere import Position
 from marketspark.operators.clustering import Clustering
 from marketspark.operators.components import connected_components
-from marketspark.operators.cooccurrence import repeated_pairs
+from marketspark.operators.cooccurrence import linking_pairs, repeated_pairs
 from marketspark.operators.density import kernel_density
 from marketspark.operators.frequent import heavy_hitters
 from marketspark.operators.geometric_median import geometric_medians
@@ -18,8 +18,9 @@ from marketspark.operators.joins import join_nulls_equal, lookup
 from marketspark.operators.ordered import quantile, scan, value_positions
 from marketspark.operators.spatial import nearest, pairs_within
 from marketspark.operators.statistics import correlations, standardized
+from marketspark.sources.workspace import Scratch
 from tests import brute_force
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, scratch_folders
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -132,12 +133,21 @@ def test_two_huge_baskets_cost_no_more_than_their_overlap(spark):
     assert repeated_pairs(first.union(second), "b", "i").count() == 100 * 99 // 2
 
 
+def test_the_items_of_two_equal_huge_baskets_are_linked_in_a_star(spark):
+    members = spark.range(200_000).selectExpr("id % 2 AS b", "id div 2 AS i")
+    with Scratch() as scratch:
+        links = linking_pairs(members, "b", "i", scratch)
+        assert_rows(links.groupBy("item_a").count(), [(0, 100_000)])
+
+
 def test_components_of_a_chain_a_star_and_a_clique(spark):
     families = [range(0, 300), range(1000, 1200), range(2000, 2006), range(3000, 3002)]
     chain, star, clique, pair = families
     edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star], *combinations(clique, 2)]
     edges += [tuple(pair), tuple(pair)[::-1], (4000, 4000), (None, 4001)]
+    before = scratch_folders(spark)
     result = connected_components(frame(spark, "u int, v int", edges), "u", "v")
+    assert len(scratch_folders(spark) - before) == 1
     assert_rows(result, [(node, family[0], len(family)) for family in families for node in family])
 
 
@@ -211,6 +221,15 @@ def test_geometric_medians_are_within_half_a_percent_of_the_best(spark):
         assert found <= best + max(0.005 * best, 0.005), number
 
 
+def test_a_centre_is_refined_where_coarse_cells_hide_too_much(spark, monkeypatch):
+    monkeypatch.setattr("marketspark.operators.geometric_median._CELL_FRACTION", 8)
+    points = np.random.default_rng(7).exponential(size=(500, 2)).tolist()
+    rows = frame(spark, "g int, lat double, lng double", [(0, *point) for point in points])
+    ((_, *centre),) = geometric_medians(rows, "g", ORIGIN).collect()
+    found = brute_force.great_circle_km(centre, points).mean()
+    assert found <= 1.005 * brute_force.least_mean_distance(points)
+
+
 def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 99 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 END"
     rows = spark.range(0, 198_000, 1, 8).selectExpr(f"string(coalesce({value}, id)) AS value")
