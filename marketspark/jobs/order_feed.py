@@ -19,7 +19,7 @@ from marketspark.plans import sellers
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ORDERS
 from marketspark.sources.tables import KeyedTable
-from marketspark.sources.workspace import scratch_table, temporary_table
+from marketspark.sources.workspace import Scratch, scratch_table, temporary_table
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -116,9 +116,18 @@ class SellerStore:
         """
         items = market.items("order_id", "seller_id", "shipping_limit_date", "price")
         changed = lookup(items, changed_orders.select("order_id").distinct(), "order_id")
-        with temporary_table(changed.select("seller_id").distinct()) as concerned:
-            their_items = lookup(items, concerned, "seller_id", "left_semi")
-            fresh = sellers.economics(market.replacing(order_items=their_items), self._tariff)
+        with Scratch() as scratch:
+            concerned = scratch.table(changed.select("seller_id").distinct())
+            their_items = scratch.table(lookup(items, concerned, "seller_id", "left_semi"))
+            their_orders = scratch.table(their_items.select("order_id").distinct())
+            scores = market.reviews("order_id", "review_score")
+            theirs = market.replacing(
+                order_items=their_items,
+                orders=market.orders(*sellers.ORDER_INPUTS).join(their_orders, "order_id", "semi"),
+                order_reviews=lookup(scores, their_orders, "order_id", "left_semi"),
+                sellers=lookup(market.sellers(*sellers.PLACE_COLUMNS), concerned, "seller_id"),
+            )
+            fresh = sellers.economics(theirs, self._tariff)
             self._table.replace_groups(concerned, fresh.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:

@@ -19,6 +19,7 @@ from marketspark.sources.schemas import APPROVED_AT, DELIVERED_AT, PURCHASED_AT,
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 PLACE_COLUMNS = ("seller_id", "seller_city", "seller_state")
+ORDER_INPUTS = ("order_id", "order_status", PURCHASED_AT, APPROVED_AT, SHIPPED_AT, DELIVERED_AT)
 _TIMING_COLUMNS = (
     "delay_to_carrier",
     "wait_time",
@@ -127,9 +128,7 @@ def tenure() -> list[Column]:
 
 def _performance(market: Marketplace, tariff: Tariff) -> DataFrame:
     """All metrics of the sellers that have a delivered and an approved order."""
-    times = market.orders(
-        "order_id", "order_status", PURCHASED_AT, APPROVED_AT, SHIPPED_AT, DELIVERED_AT
-    ).select("order_id", APPROVED_AT, *_delivery_facts())
+    times = market.orders(*ORDER_INPUTS).select("order_id", APPROVED_AT, *_delivery_facts())
     # Reviews count even if their order is unknown, and orders count without a review.
     facts = times.join(orders.tallied_reviews(market, tariff), "order_id", "full")
     items = market.items("order_id", "seller_id", "shipping_limit_date", "price")
