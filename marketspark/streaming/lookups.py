@@ -1,0 +1,110 @@
+"""Tables of which a batch reads only the parts that hold its keys.
+
+Rows are stored in small Parquet row groups, in the order of a hash slot of their key. A batch names
+the slots of its keys, and the reader skips every row group that has none of them. So a small batch
+reads little of a large table, and only a batch with keys in most slots reads most of it.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketspark.operators.joins import lookup, stack
+from marketspark.sources.files import escape_glob
+from marketspark.sources.tables import Table
+from marketspark.sources.workspace import scratch_table
+from marketspark.streaming.runtime import StreamJob, batch_number
+
+# Stored logs depend on this number. It also bounds the list of slots that a batch collects.
+_SLOTS = 1 << 14
+_SLOT = "_slot"
+_WRITER_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.block.row.count.limit": 50_000}
+_FAN_IN = 8
+
+
+class FixedTable:
+    """A table that does not change while the job runs, stored once for lookups by ``key``."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._key = list(key)
+        self._stored = scratch_table(_clustered(rows, key), **_WRITER_OPTIONS)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        return _matching(self._stored, keys, self._key)
+
+
+class BatchLog:
+    """The rows that each batch of a job leaves for later ones to look up by ``key``.
+
+    Every 8th batch also takes in the rows of the 7 before it, every 64th those of 63, and so on.
+    So a row is rewritten, and a lookup opens folders, only a logarithmic number of times. Rows that
+    are taken in pass through ``fold``, which may sum them up. A replayed batch sees exactly what it
+    saw the first time, and writes nothing again.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        name: str,
+        key: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._job, self._name, self._key, self._fold = job, name, list(key), fold
+
+    def earlier(self, rows: DataFrame, label: str, keys: DataFrame | None = None) -> DataFrame:
+        """What batches before this one added under the ``keys``, by default those of its rows."""
+        stored = self._read(rows, batch_number(label), after=0)
+        return rows.limit(0) if stored is None else _matching(stored, keys or rows, self._key)
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        count = batch_number(label) + 1
+        if not self._run(count).exists():
+            if taken_in := self._read(rows, count - 1, after=count - _span(count)):
+                rows = self._fold(stack([rows, taken_in.drop(_SLOT)]))
+            self._run(count).replace(_clustered(rows, self._key), **_WRITER_OPTIONS)
+
+    def _run(self, count: int) -> Table:
+        return self._job.table(f"{self._name}/up_to_{count}")
+
+    def _read(self, like: DataFrame, count: int, after: int) -> DataFrame | None:
+        """The rows of the first ``count`` batches without those of the first ``after``, if any."""
+        folders = []
+        while count > after:
+            found = self._run(count).folders()
+            folders, count = folders + found, count - (_span(count) if found else 1)
+        reader = self._job.spark.read.schema(like.withColumn(_SLOT, _slot(self._key)).schema)
+        return reader.parquet(*map(escape_glob, folders)) if folders else None
+
+
+class RunningTotals:
+    """Sums per ``key`` over all batches so far, of which a batch reads only those it changes."""
+
+    def __init__(self, job: StreamJob, name: str, key: Sequence[str], sums: Sequence[Column]):
+        self._summed = lambda rows: rows.groupBy(*key).agg(*sums)
+        self._log = BatchLog(job, name, key, self._summed)
+
+    def add(self, gains: DataFrame, label: str) -> DataFrame:
+        """Record a batch's stored ``gains``, and return the new totals of their keys."""
+        self._log.add(gains, label)
+        return self._summed(stack([gains, self._log.earlier(gains, label)]))
+
+
+def _span(count: int) -> int:
+    """How many batches the run holds that the batch with this ordinal number writes."""
+    return 1 if count % _FAN_IN else _FAN_IN * _span(count // _FAN_IN)
+
+
+def _slot(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(_SLOTS)).cast("int")
+
+
+def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rebalancing keeps a slot in one file, unless a hot key makes it too large for that."""
+    return rows.withColumn(_SLOT, _slot(key)).hint("rebalance", _SLOT).sortWithinPartitions(_SLOT)
+
+
+def _matching(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    slots = [str(slot) for (slot,) in keys.select(_slot(key)).distinct().collect()]
+    nearby = stored.where(f"{_SLOT} IN ({', '.join(slots) or 'NULL'})").drop(_SLOT)
+    return lookup(nearby, keys.select(*key).distinct(), key, "left_semi")

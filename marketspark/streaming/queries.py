@@ -78,7 +78,6 @@ def stream_order_review_match(
         job,
         job.replay("orders", stored_orders, BATCHES),
         job.replay("reviews", stored_reviews, BATCHES),
-        past_reviews=stored_reviews,
     )
     return live.final()
 

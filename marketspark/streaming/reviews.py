@@ -10,14 +10,13 @@ from marketspark.operators.joins import lookup, stack
 from marketspark.plans import orders
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT
-from marketspark.sources.workspace import scratch_table, temporary_table
+from marketspark.sources.workspace import Scratch
+from marketspark.streaming.lookups import BatchLog, FixedTable, RunningTotals
 from marketspark.streaming.runtime import LiveTable, StreamJob, first_arrivals
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 # What makes rows the same review, even under different orders.
 _REVIEW = ("review_id", ANSWERED_AT)
-# Orders with no more sellers than this all count as equally small.
-_FEW_SELLERS = 8
 
 
 def seller_review_cost(
@@ -28,15 +27,18 @@ def seller_review_cost(
     A batch is tallied per order before it meets the sellers, so an order with many reviews and many
     sellers costs their sum and not their product. The tallies are then added to the stored ones.
     """
-    shipments = _shipments(market)
+    shipments = FixedTable(orders.parties(market, "seller_id"), ["order_id"])
     table = job.keyed_table("seller_review_cost", ["seller_id"])
 
     def store(batch: DataFrame, label: str) -> None:
-        tallies = batch.groupBy("order_id").agg(*review_tallies(tariff))
-        sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
-        by_seller = lookup(shipments, tallies, "order_id").groupBy("seller_id").agg(*sums)
-        with temporary_table(by_seller) as gains:
-            table.accumulate(gains, [*sums, *review_metrics(count_unscored=False)], label)
+        with Scratch() as scratch:
+            tallies = scratch.table(batch.groupBy("order_id").agg(*review_tallies(tariff)))
+            sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
+            reached = lookup(shipments.matching(tallies), tallies, "order_id")
+            gains = scratch.table(reached.groupBy("seller_id").agg(*sums))
+            totals = RunningTotals(job, "tallies", table.key, sums).add(gains, label)
+            metrics = totals.groupBy("seller_id").agg(*sums, *review_metrics(count_unscored=False))
+            table.merge(metrics, label=label)
 
     def read() -> DataFrame:
         metrics = ["review_score", "share_of_one_stars", "share_of_five_stars", "cost_of_reviews"]
@@ -54,28 +56,35 @@ def one_star_bursts(
     Reviews within one period of that length always belong to the same run, so only a tally per
     seller and period is kept. The runs of the sellers in a batch are then put together from their
     periods. That is how a late review can join two alerts into one, and a large seller stays cheap.
+    A batch looks up its own reviews, orders and sellers, once each, and reads no others.
     """
-    shipments, history = _shipments(market), job.table("one_star_reviews")
-    counts = shipments.groupBy("order_id").agg(F.count("*").alias("n_sellers"))
-    sizes = scratch_table(counts.where(F.col("n_sellers") > _FEW_SELLERS))
-    periods = job.keyed_table("periods", ["seller_id", "period"])
-    alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
     sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
 
+    def by_period(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("seller_id", "period").agg(*sums)
+
+    shipments = FixedTable(orders.parties(market, "seller_id"), ["order_id"])
+    history = BatchLog(job, "one_star_reviews", _REVIEW)
+    periods = BatchLog(job, "periods", ["seller_id"], by_period)
+    alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
+
     def store(batch: DataFrame, label: str) -> None:
-        news = history.append(batch.withColumn("batch", F.lit(label)), label)
-        by_order = news.groupBy("order_id", "period").agg(
-            *named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
-        )
-        related = lookup(history.read(), news.select(*_REVIEW).distinct(), _REVIEW)
-        copies = related.withColumn("is_new", F.col("batch") == label)
-        corrections = _double_counts(copies, shipments, sizes)
-        changes = stack([lookup(shipments, by_order, "order_id"), corrections])
-        with temporary_table(changes.groupBy(*periods.key).agg(*sums)) as gains:
-            periods.accumulate(gains, sums, label)
-            sellers = gains.select("seller_id").distinct()
-            their_periods = lookup(periods.read(), sellers, "seller_id", "left_semi")
-            alerts.replace_groups(sellers, _bursts(their_periods, gap_days), label)
+        with Scratch() as scratch:
+            news = scratch.table(batch)
+            known = history.earlier(news, label).withColumn("is_new", F.lit(False))
+            copies = scratch.table(stack([news.withColumn("is_new", F.lit(True)), known]))
+            sellers = scratch.table(shipments.matching(copies))
+            by_order = news.groupBy("order_id", "period").agg(
+                *named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
+            )
+            changes = [lookup(sellers, by_order, "order_id"), _double_counts(copies, sellers)]
+            gains = scratch.table(by_period(stack(changes)))
+            before = by_period(periods.earlier(gains, label))
+            after = by_period(stack([before, gains]))
+            revised = _revised_alerts(_bursts(before, gap_days), _bursts(after, gap_days))
+            alerts.merge(revised, F.col("n_reviews").isNull(), label)
+            history.add(news, label)
+            periods.add(gains, label)
 
     columns = ["order_id", *_REVIEW]
     one_stars = reviews.where(F.col("review_score") == 1).select(*columns).dropna()
@@ -84,17 +93,13 @@ def one_star_bursts(
     return LiveTable(job.start(stream, "append", store), alerts.read)
 
 
-def _shipments(market: Marketplace) -> DataFrame:
-    """The sellers of each order, worked out once and not again for every batch."""
-    return scratch_table(orders.parties(market, "seller_id"))
-
-
-def _double_counts(copies: DataFrame, shipments: DataFrame, sizes: DataFrame) -> DataFrame:
+def _double_counts(copies: DataFrame, shipments: DataFrame) -> DataFrame:
     """Negative tallies for the new reviews that also reach a seller through another order.
 
     ``copies`` has a row per review and order. A seller that is reached twice is in one of the
     review's smaller orders, so the largest order is only probed and never expanded.
     """
+    sizes = shipments.groupBy("order_id").agg(F.count("*").alias("n_sellers"))
     sized = lookup(copies, sizes, "order_id", "left")
     largest = F.max(F.struct("n_sellers", "order_id", "is_new")).alias("largest")
     shared = sized.groupBy(*_REVIEW).agg(largest, F.count("*").alias("n")).where(F.col("n") > 1)
@@ -131,3 +136,10 @@ def _bursts(periods: DataFrame, gap_days: int) -> DataFrame:
         .where(F.col("n_reviews") >= 2)
         .drop("burst")
     )
+
+
+def _revised_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts that are new or have grown, and with nulls those that no longer begin a burst."""
+    key = ["seller_id", "first_review_at"]
+    both = after.join(before.select(*key, F.col("n_reviews").alias("n_before")), key, "full")
+    return both.where(~F.col("n_reviews").eqNullSafe(F.col("n_before"))).drop("n_before")

@@ -100,6 +100,11 @@ class StreamJob:
         return reader.parquet(pattern)
 
 
+def batch_number(label: str) -> int:
+    """How many batches came before the one with this label."""
+    return int(label.removeprefix("batch"))
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row with each key, however far apart its copies arrive.
 

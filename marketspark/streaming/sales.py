@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.parsing import typed
@@ -14,7 +14,8 @@ from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import NAME_TOKENS, table_name
 from marketspark.sources.csv_files import CsvFiles
 from marketspark.sources.schemas import ORDER_ITEMS, PURCHASED_AT
-from marketspark.sources.workspace import scratch_table
+from marketspark.sources.workspace import Scratch
+from marketspark.streaming.lookups import BatchLog, FixedTable, RunningTotals
 from marketspark.streaming.runtime import LiveTable, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,17 +30,22 @@ def rolling_category_sales(
     Each order arrives once and has one fixed row per category, so counting rows counts orders.
     """
     items = products.with_category(market, market.items("order_id", "product_id", "price"))
-    sums = named(units=F.count("*"), amount=F.sum("price"))
-    baskets = scratch_table(items.groupBy("order_id", "category").agg(*sums))
-    day = F.to_date(PURCHASED_AT)
-    figures = (
-        order_stream.select("order_id", PURCHASED_AT)
-        .join(baskets, "order_id")
-        .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, window_days - 1), day)))
-        .groupBy("window_start", "category")
-        .agg(*named(n_orders=F.count("*"), quantity=F.sum("units"), sales=total("amount")))
-    )
-    return job.maintain("category_sales", ["window_start", "category"], figures)
+    amounts = named(quantity=F.count("*"), sales=F.sum("price"))
+    baskets = FixedTable(items.groupBy("order_id", "category").agg(*amounts), ["order_id"])
+    table = job.keyed_table("category_sales", ["window_start", "category"])
+    windows = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
+
+    def store(batch: DataFrame, label: str) -> None:
+        with Scratch() as scratch:
+            bought = scratch.table(batch)
+            sold = baskets.matching(bought).join(bought, "order_id")
+            daily = sold.withColumn("n_orders", F.lit(1)).groupBy("day", "category").agg(*_sums())
+            gains = daily.withColumn("window_start", windows).groupBy(*table.key).agg(*_sums())
+            # The table has a row per day and category, however many orders there are.
+            table.accumulate(scratch.table(gains), _sums(), label)
+
+    days = order_stream.select("order_id", F.to_date(PURCHASED_AT).alias("day")).dropna()
+    return LiveTable(job.start(days, "append", store), table.read)
 
 
 def seller_sales_from_files(
@@ -53,8 +59,9 @@ def seller_sales_from_files(
     order may be spread over several files.
     """
     spark = job.spark
-    items, counted = job.table("order_items"), job.table("seller_orders")
-    sales = job.keyed_table("seller_sales", ["seller_id"])
+    items, sales = job.table("order_items"), job.keyed_table("seller_sales", ["seller_id"])
+    counted = BatchLog(job, "seller_orders", ["seller_id", "order_id"])
+    totals = RunningTotals(job, "seller_totals", sales.key, _sums())
     if not sales.exists():
         sales.replace(small_frame(spark, _SELLER_SALES, []))
 
@@ -66,19 +73,23 @@ def seller_sales_from_files(
             return
         records = typed(CsvFiles(spark, paths).text(ORDER_ITEMS.names), ORDER_ITEMS)
         sold = items.append(records, label).dropna(subset=["seller_id"])
-        pairs = sold.select("seller_id", "order_id").dropna().distinct()
-        if counted.exists():
-            seen = counted.read().join(pairs, pairs.columns, "left_semi")
-            pairs = pairs.join(seen, pairs.columns, "left_anti")
-        new_orders = counted.append(pairs, label).withColumn("n_orders", F.lit(1))
         is_unit = F.col("order_id").isNotNull().cast("int")
         new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
-        sums = [total(name).alias(name) for name in ("n_orders", "quantity", "sales")]
-        gains = stack([new_orders, new_units]).groupBy("seller_id").agg(*sums)
-        sales.accumulate(gains, sums, label)
+        with Scratch() as scratch:
+            pairs = sold.select("seller_id", "order_id").dropna().distinct()
+            unseen = pairs.join(counted.earlier(pairs, label), pairs.columns, "left_anti")
+            new_orders = scratch.table(unseen)
+            news = stack([new_orders.withColumn("n_orders", F.lit(1)), new_units])
+            gains = scratch.table(news.groupBy("seller_id").agg(*_sums()))
+            sales.merge(totals.add(gains, label), label=label)
+            counted.add(new_orders, label)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     # By default, Spark would ignore a file that lands with a time stamp over a week old.
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     query = job.start(arrivals.load(f"{folders}/*.csv").select("path"), "append", store)
     return LiveTable(query, sales.read)
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in ("n_orders", "quantity", "sales")]

@@ -4,16 +4,19 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketspark.registry import QUERIES
 from marketspark.sources.schemas import ALL_TABLES
 from marketspark.streaming import orders, reviews, sales
 from marketspark.streaming.deliveries import delivery_reviews
+from marketspark.streaming.lookups import BatchLog, FixedTable
 from marketspark.streaming.runtime import StreamJob
 from tests.support import (
     assert_matches_definition,
     assert_rows,
     at,
+    frame,
     market_of,
     settings,
     write_files,
@@ -147,6 +150,38 @@ def test_deliveries_and_reviews_meet_whichever_arrives_first(spark, tmp_path, jo
     assert_rows(matches_after("second", ("first", 14), ("first", 14)), expected)
 
 
+def test_an_order_that_turns_hot_after_the_start_is_spread_over_files(spark, tmp_path, job):
+    deliveries, answers = Inbox(spark, tmp_path, "orders"), Inbox(spark, tmp_path, "order_reviews")
+    deliveries.receive(*[(name, "c", "delivered", None, None, None, day(0)) for name in "ab"])
+    delivery_reviews(job, deliveries.stream, answers.receive(("r", "a", 4, None, day(1)))).final()
+    for part in range(4):
+        answers.receive(*[(f"r{part}-{n}", "b", 1, None, day(2)) for n in range(5000)])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        result = delivery_reviews(job, deliveries.stream, answers.stream).final()
+    assert_rows(result.groupBy("order_id").count(), [("a", 1), ("b", 20_000)])
+    assert len(job.table("reviews/up_to_2").read().inputFiles()) >= 4
+
+
+def test_a_log_folds_its_batches_and_a_replay_sees_only_earlier_ones(spark, job):
+    log = BatchLog(job, "log", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    numbers = [0, 1, 3, 7, 7, 8, 14, 16]
+    for number in numbers:
+        rows = frame(spark, "key string, n long", [("a", 1 << number), (f"k{number}", 1)])
+        earlier = log.earlier(rows, f"batch{number}").collect()
+        assert sum(row.n for row in earlier) == sum(1 << n for n in set(numbers) if n < number)
+        log.add(rows, f"batch{number}")
+    assert sorted(row.n for row in earlier) == [0b10001011, 1 << 8, 1 << 14]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_fixed_table(spark):
+    table = FixedTable(spark.range(1_000_000).selectExpr("string(id) AS key", "id"), ["key"])
+    found = table.matching(frame(spark, "key string", [(str(n),) for n in (5, 5, 77, None)]))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(found, [("5", 5), ("77", 77)])
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 2 <= scan.metrics().apply("numOutputRows").value() <= 150_000
+
+
 def test_each_item_file_is_loaded_once_and_an_order_may_span_files(tmp_path, job):
     def sales_after(files):
         folders = f"{write_files(tmp_path / 'landing', files)}/drop_*"
