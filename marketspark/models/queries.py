@@ -4,10 +4,12 @@ The predictive ones learn from what happened before a cutoff, are saved in ``out
 in the shared folder, and return their predictions for what came after.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.models import delivery_forecast, score_factors, segments, sentiment, topics
+from marketspark.models import churn, delivery_forecast, score_factors, segments, sentiment, topics
 from marketspark.models import one_star_risk as risk
 from marketspark.models.training import CUTOFF, ModelStore, is_before
 from marketspark.sources.catalog import Marketplace
@@ -55,6 +57,24 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.complaint_topics(Marketplace.from_parquet(spark, data_dir))
 
 
+def followup_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of what unhappy reviewers said when asked, and their weight in each category."""
+    return topics.followup_topics(Marketplace.from_parquet(spark, data_dir))
+
+
+def seller_churn_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
+    """Train and keep a model of sellers that stop selling, and score those active at the cutoff."""
+    market, today = Marketplace.from_parquet(spark, data_dir), datetime.fromisoformat(cutoff)
+    rows = materialize(churn.examples(market, [today, *churn.training_dates(today)]))
+    is_past = is_before("as_of", cutoff)
+    model = churn.train(rows.where(is_past))
+    folder = result_folder(spark, "seller_churn_risk", data_dir, output_dir)
+    ModelStore(spark, folder).save(model)
+    return churn.predict(model, rows.where(~is_past)).select("seller_id", "churned", "probability")
+
+
 def one_star_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:

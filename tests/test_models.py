@@ -1,13 +1,16 @@
 """Held-out accuracy of the predictive models, and the laws that clusters and topics obey."""
 
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from marketspark.models import delivery_forecast, one_star_risk, queries, sentiment, topics
+from marketspark import Marketplace
+from marketspark.models import churn, delivery_forecast, one_star_risk, queries, sentiment, topics
 from marketspark.models.training import CUTOFF, ModelStore
-from marketspark.sources.schemas import DELIVERED_AT, PURCHASED_AT
+from marketspark.sources.schemas import APPROVED_AT, DELIVERED_AT, PURCHASED_AT
 from tests import brute_force
 from tests.support import (
     altered_copy,
@@ -82,6 +85,44 @@ def test_forecast_does_not_see_what_happens_after_the_purchase(spark, awkward_di
     assert_rows(after, before.dropna().collect())
 
 
+def test_churn_risk_beats_the_base_rate_and_can_be_reused(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    result = queries.seller_churn_risk(spark, data_dir, str(tmp_path))
+    outcomes = database(data_dir).sql(
+        "SELECT seller_id, (count_if(days >= 0 AND days < 90) = 0)::INT"
+        f" FROM (SELECT seller_id, epoch(order_approved_at - '{CUTOFF}'::TIMESTAMP) / 86400 AS days"
+        "  FROM order_items JOIN market_orders USING (order_id) WHERE seller_id IS NOT NULL)"
+        " GROUP BY seller_id HAVING bool_or(days >= -90 AND days < 0)"
+    )
+    assert_rows(result.drop("probability"), outcomes.fetchall())
+    scored = result.toPandas()
+    assert len(scored) >= 500 and scored.probability.between(0, 1).all()
+    assert ((scored.probability - scored.churned) ** 2).mean() <= 0.92 * scored.churned.var(ddof=0)
+
+    model = ModelStore(spark, f"{tmp_path}/seller_churn_risk").load()
+    sellers = churn.examples(Marketplace.from_parquet(spark, data_dir), [at(CUTOFF)])
+    assert_rows(churn.predict(model, sellers).select(*result.columns), result.collect())
+
+
+def test_churn_risk_does_not_see_later_sales_or_deliveries(spark, sample_dir, tmp_path):
+    blanked = [f"if({c} >= '{CUTOFF}', NULL, {c}) AS {c}" for c in (APPROVED_AT, DELIVERED_AT)]
+    altered = altered_copy(sample_dir, tmp_path, market_orders=", ".join(blanked))
+    before, after = (queries.seller_churn_risk(spark, folder) for folder in (sample_dir, altered))
+    assert_rows(after.drop("churned"), before.drop("churned").collect())
+    assert after.where("churned = 0").isEmpty()
+
+
+def test_without_history_churn_has_even_odds(spark, tmp_path):
+    approvals = {"just": "2023-06-03", "next": "2023-09-01", "beyond": "2023-11-30"}
+    sold = [("just", "s"), ("next", "s"), ("just", "t"), ("beyond", "t"), ("next", "new")]
+    data_dir = write_market(
+        tmp_path,
+        orders=[(name, None, None, None, at(time)) for name, time in approvals.items()],
+        order_items=[(order_id, "p", seller) for order_id, seller in sold],
+    )
+    assert_rows(queries.seller_churn_risk(spark, data_dir), [("s", 0, 0.5), ("t", 1, 0.5)])
+
+
 def test_sentiment_beats_comment_length_and_can_be_reused(spark, sample_dir, tmp_path):
     scored = queries.review_comment_sentiment(spark, sample_dir, str(tmp_path)).toPandas()
     held_out = database(sample_dir).sql(
@@ -189,12 +230,43 @@ def test_topics_recover_planted_themes(spark):
         assert rows.weight.sum() == pytest.approx(1)
 
 
+def test_topics_account_for_every_complaint_however_many_words_there_are(spark):
+    # The comments are made up for the test: 10,100 common words, a rarer one, and a unique one.
+    common = " ".join(map("".join, islice(product(ascii_lowercase, repeat=3), 10_100)))
+    comments = {"wordy": [common] * 4, "terse": ["rusty"] * 3 + ["once"], "odd": ["unique"]}
+    market = market_of(
+        spark,
+        order_reviews=[("r", name, 1, text) for name in comments for text in comments[name]],
+        order_items=[(name, name) for name in comments],
+        products=[(name, name) for name in comments],
+    )
+    result = topics.complaint_topics(market, n_topics=2)
+    totals = result.groupBy("product_category_name", "n_reviews").sum("weight")
+    assert_rows(totals, [(name, len(texts), 1) for name, texts in comments.items()])
+    unthemed = result.where(result.topic_id == topics.NO_THEME).drop("topic_id")
+    assert_rows(unthemed, [("terse", None, 4, 0.25), ("odd", None, 1, 1)])
+
+
+def test_each_followup_of_a_bad_review_counts_once(spark, sample_dir):
+    [(expected,)] = database(sample_dir).sql(
+        "SELECT count(DISTINCT followup_id) FROM review_followups JOIN order_reviews"
+        r" USING (review_id) WHERE review_score IN (1, 2)"
+        r" AND regexp_matches(followup_message, '[\pL\pM]')"
+    ).fetchall()
+    result = queries.followup_complaint_topics(spark, sample_dir).toPandas()
+    categories = result.groupby("product_category_name", dropna=False)
+    assert categories.n_reviews.first().sum() == expected
+    assert np.allclose(categories.weight.sum(), 1) and result.top_words.nunique() == 8
+
+
 @pytest.mark.parametrize(
     "query",
     [
         queries.seller_segments,
         queries.delivery_hub_placement,
         queries.review_complaint_topics,
+        queries.followup_complaint_topics,
+        queries.seller_churn_risk,
         queries.review_comment_sentiment,
         queries.seller_product_score_effects,
     ],
