@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketspark.plans import categories, orders, places, products, reviews, sellers
+from marketspark.plans import categories, customers, orders, places, products, reviews, sellers
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.tables import publish
 
@@ -236,3 +236,11 @@ def review_training(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the review feature table."""
     rows = reviews.training(Marketplace.from_parquet(spark, data_dir))
     return publish(rows, "review_training", data_dir, output_dir)
+
+
+def customer_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the customer feature table: recency, spending, deliveries, reviews and profit."""
+    rows = customers.training(Marketplace.from_parquet(spark, data_dir))
+    return publish(rows, "customer_training", data_dir, output_dir)

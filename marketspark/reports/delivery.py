@@ -174,6 +174,39 @@ def open_orders(market: Marketplace) -> DataFrame:
     )
 
 
+def survival_curves(market: Marketplace) -> DataFrame:
+    """Per customer state, the share of orders that arrive within each number of days.
+
+    This is the Kaplan-Meier estimate. An order that is still on its way counts for as long as it
+    has waited, so slow deliveries are not left out as they are from a mean wait.
+    """
+    rows = market.orders("customer_id", "order_status", PURCHASED_AT, DELIVERED_AT)
+    now = rows.agg(F.max(F.greatest(PURCHASED_AT, DELIVERED_AT))).scalar()
+    has_arrived = F.col(DELIVERED_AT).isNotNull()
+    tracked = (
+        rows.where(~is_abandoned() & (has_arrived | ~is_delivered()))
+        .withColumn("wait", days_between(PURCHASED_AT, F.coalesce(DELIVERED_AT, now)))
+        .where(F.col("wait") >= 0)
+    )
+    steps = (
+        places.with_customer(market, tracked, "customer_state")
+        .groupBy("customer_state", F.ceil("wait").cast("int").alias("wait_days"))
+        .agg(*named(n_delivered=F.count_if(has_arrived), n_waiting=F.count_if(~has_arrived)))
+    )
+    # The windows see at most one row per day of a state.
+    state = Window.partitionBy("customer_state")
+    leaving = F.col("n_delivered") + F.col("n_waiting")
+    hazard = F.col("n_delivered") / F.col("n_at_risk")
+    still_out = F.exp(F.sum(F.log1p(-hazard)).over(state.orderBy("wait_days")))
+    return steps.select(
+        "customer_state",
+        "wait_days",
+        F.sum(leaving).over(state.orderBy(F.desc("wait_days"))).alias("n_at_risk"),
+        "n_delivered",
+        "n_waiting",
+    ).withColumn("delivered_share", F.when(hazard < 1, 1 - still_out).otherwise(1.0))
+
+
 def wait_percentiles(market: Marketplace, points: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Per customer state, estimated percentiles of the wait, each within 0.02% of its true rank."""
     delivered = market.orders("customer_id", "order_status", PURCHASED_AT, DELIVERED_AT)

@@ -109,6 +109,11 @@ def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.open_orders(Marketplace.from_parquet(spark, data_dir))
 
 
+def delivery_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely an order is to have arrived after each number of days, per customer state."""
+    return delivery.survival_curves(Marketplace.from_parquet(spark, data_dir))
+
+
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and high percentiles of the wait per customer state."""
     return delivery.wait_percentiles(Marketplace.from_parquet(spark, data_dir))
