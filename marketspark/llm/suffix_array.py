@@ -28,7 +28,7 @@ def remove_repeated_bytes(
     rows are one document and all get its result. Different texts under one id are ordered by a
     hash of the text. A suffix array covers about ``shard_bytes`` bytes.
     """
-    search = RepeatSearch(Bytes, repeated_strings, length, length // 3 or 1, shard_bytes)
+    search = RepeatSearch(Bytes, repeated_strings, length, length * 2 // 3 or 1, shard_bytes)
     return cut_out(docs, repeated_spans(docs, search), Bytes, "n_bytes", whole_characters)
 
 
