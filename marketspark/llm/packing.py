@@ -3,7 +3,7 @@
 Only documents longer than a row are split. The pieces are placed longest first, each into the
 fullest row that still has room for it, which a segment tree over the free capacities finds in
 logarithmic time. Every partition packs its own documents in pools of bounded size, so nothing is
-shuffled; a pool of a few thousand rows already leaves almost no padding.
+shuffled; a pool of a few hundred rows already leaves almost no padding.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,6 +31,8 @@ _PACKS = """
     shard int, row long, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>
 """
+# Writers and readers hold a whole row group, and no two rows are alike for a dictionary to share.
+_WRITER_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class PackFormat:
         return flat_bytes(column)[0].view(self.dtype).reshape(-1, self.length)
 
 
-def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int = 1 << 22) -> DataFrame:
+def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int = 1 << 21) -> DataFrame:
     """Pack the ``token_ids`` of each ``doc_id`` into rows, which ``shard`` and ``row`` identify.
 
     ``input_ids`` is a row of the id matrix and ``position_ids`` counts from 0 in each segment; both
@@ -76,7 +78,7 @@ def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int = 1 << 22) -> Dat
 
 def write_packs(docs: DataFrame, layout: PackFormat, folder: str) -> DataFrame:
     """Store the packs as the table in ``folder``, one Parquet file per shard, and read them."""
-    return Table(docs.sparkSession, folder).replace(pack(docs, layout))
+    return Table(docs.sparkSession, folder).replace(pack(docs, layout), **_WRITER_OPTIONS)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
