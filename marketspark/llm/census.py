@@ -7,7 +7,7 @@ once. However common a fingerprint is, its bucket hears of it at most once per b
 """
 
 from collections.abc import Callable
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -53,7 +53,9 @@ def with_census(
     block sees the same ones.
     """
     n_bytes = docs.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    parts = max(ceil(n_bytes / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    # From a few terabytes on, blocks grow, so that there are never more than one has fingerprints.
+    parts = min(ceil(n_bytes / BLOCK_BYTES), isqrt(n_bytes // 8))
+    parts = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
     layout = Layout(columns)
 
     def blocks() -> DataFrame:
