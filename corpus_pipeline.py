@@ -5,10 +5,14 @@ works on all that the stage before it kept, and all but the last return the colu
 whatever those are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm import jaccard, mixing, quality, queries, suffix_array
+from marketspark.session import build_session
+from marketspark.sources.tables import Table
 from marketspark.sources.workspace import Scratch, scratch_table
 
 
@@ -64,12 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    The last replaces the table in the folder ``output``, or else lasts until the application ends.
+    """
+    docs, stored = queries.read_table(spark, sf_dir, "documents"), None
     *earlier, (_, last) = STAGES
+    keep = Table(spark, output).replace if output else scratch_table
     with Scratch() as scratch:
-        stored = None
         for _, stage in earlier:
             docs = stored = scratch.table(stage(spark, docs, sf_dir), replacing=stored)
-        return scratch_table(last(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder in which to store the table of tokens")
+    arguments = parser.parse_args()
+    tokens = run(build_session(), arguments.data, arguments.output)
+    tokens.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
