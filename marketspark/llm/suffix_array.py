@@ -9,10 +9,13 @@ run of suffixes that share enough bytes, all but the earliest are repeats.
 import numpy as np
 from pyspark.sql import DataFrame
 
-from marketspark.llm.arrays import Ranges, expand, offsets_of, row_sums, true_runs
+from marketspark.llm.arrays import Ranges, expand, offsets_of, row_sums, run_offsets, true_runs
 from marketspark.llm.repeats import RepeatSearch, cut_out, repeated_spans
 from marketspark.llm.units import Bytes, window_starts
 
+# A wave of array operations takes as long as passing over this many slots one by one.
+_SLOTS_PER_WAVE = 300
+
 
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 100, *, whole_characters: bool = True, shard_bytes: int = 1 << 19
@@ -115,11 +118,37 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     n_seeds = np.bincount(text[seeds], minlength=len(buckets) - 1)
     order = np.zeros(len(text), np.int32)
     order[expand(buckets[1:] - n_seeds, n_seeds)] = seeds
-    slots = memoryview(order)
-    for wanted, edges, step in ((~smaller, buckets[:-1], 1), (smaller, buckets[1:] - 1, -1)):
-        bucket_before, free = memoryview(np.roll(text * wanted, 1)), edges.tolist()
-        for suffix in slots[::step]:
-            if bucket := bucket_before[suffix]:
-                slots[slot := free[bucket]] = suffix - 1
-                free[bucket] = slot + step
+    scan = _scan_in_waves if _waves(text) * _SLOTS_PER_WAVE < len(text) else _scan
+    scan(order, np.roll(text * ~smaller, 1), buckets[:-1])
+    scan(order[::-1], np.roll(text * smaller, 1), len(text) - buckets[1:])
     return order
+
+
+def _scan(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
+    """Pass over the slots, and append each suffix's predecessor to the bucket ``before`` it."""
+    slots, bucket_before, free = memoryview(order), memoryview(before), heads.tolist()
+    for suffix in slots:
+        if bucket := bucket_before[suffix]:
+            slots[slot := free[bucket]] = suffix - 1
+            free[bucket] = slot + 1
+
+
+def _scan_in_waves(order: np.ndarray, before: np.ndarray, heads: np.ndarray) -> None:
+    """The same scan for few symbols: a wave passes over all filled slots of a bucket at once."""
+    free, before = heads.copy(), before.astype(np.min_scalar_type(len(heads)))
+    buckets = np.arange(len(heads))[:: 1 if heads[0] == 0 else -1]
+    for bucket, first, end in zip(buckets, heads[buckets], [*heads[buckets[1:]], len(order)]):
+        while first < end:
+            suffixes = order[first : free[bucket] if free[bucket] > first else end]
+            targets, first = before[suffixes], first + len(suffixes)
+            counts = np.bincount(targets, minlength=len(free))
+            by_target = np.argsort(targets, kind="stable")[counts[0] :]
+            order[expand(free[1:], counts[1:])] = suffixes[by_target] - 1
+            free[1:] += counts[1:]
+
+
+def _waves(text: np.ndarray) -> int:
+    """A bucket appends to itself as often as the longest run of its symbol is long."""
+    runs, longest = run_offsets(text), np.zeros(text.max() + 1, np.int64)
+    np.maximum.at(longest, text[runs[:-1]], np.diff(runs))
+    return longest.sum()

@@ -47,6 +47,12 @@ def test_induced_sorting_and_common_prefixes_match_plain_sorting(symbols, repeat
     assert list(permuted_lcp(np.array(text, np.int32), order)[order]) == [0, *shared]
 
 
+def test_a_long_text_of_few_symbols_is_sorted_in_waves_with_the_same_result():
+    symbols = bytes([*random.Random(0).choices([1, 2, 5, 200], [4, 3, 2, 1], k=40_000), 0])
+    order = sorted_suffixes(np.frombuffer(symbols, np.uint8).astype(np.int32))
+    assert list(order) == sorted(range(len(symbols)), key=lambda start: symbols[start : start + 99])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("ab", max_size=30), max_size=4), st.integers(1, 6))
 def test_equal_windows_have_one_anchor_but_never_one_run(texts, anchor):
