@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
@@ -86,8 +86,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     def compute(texts: pa.Array) -> Columns:
         return [vocabulary.encode(texts)]
 
-    valid = F.make_valid_utf8(text_bytes().cast("string"))
-    return with_computed(docs, compute, [valid], "token_ids array<int>")
+    return with_computed(docs, compute, [_valid_text()], "token_ids array<int>")
 
 
 def decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -102,6 +101,20 @@ def decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return with_computed(docs, compute, [F.col("token_ids")], "decoded string")
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def compute(texts: pa.Array) -> Columns:
+        token_ids = vocabulary.encode(texts)
+        return token_ids, vocabulary.decode(token_ids)
+
+    return with_computed(docs, compute, [_valid_text()], "token_ids array<int>, decoded string")
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_bytes().cast("string"))
+
+
 def _is_plain_byte_level(description: dict) -> bool:
     model, splitter = description["model"], description["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

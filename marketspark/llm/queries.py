@@ -116,7 +116,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Per row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids``."""
     vocabulary = bpe.ByteBpe(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         *named(ids_sha256=F.sha2(decimal_ids, 256), decoded_sha256=F.sha2("decoded", 256)),
