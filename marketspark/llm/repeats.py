@@ -79,6 +79,7 @@ class RepeatSearch:
             raise ValueError("a window needs at least one unit, and a shard at least two windows")
 
     def report(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A block's anchors, each with the tag of its place. The least tag names the owner."""
         return self._anchored(block)[-2:]
 
     def route(self, block: pa.Table, look_up: Lookup) -> Columns:
@@ -86,6 +87,7 @@ class RepeatSearch:
         block, units, (starts, ends), anchors, _ = self._anchored(block)
         _, counts, owners = look_up(anchors)
         starts, ends, owners = starts[counts > 1], ends[counts > 1], owners[counts > 1]
+        # An excerpt ends where the owner or the text changes, at a gap, or when it gets too long.
         skipped = starts - offsets_of(ends - starts)[:-1]
         rows = rows_at(units.offsets, starts)
         quarter_shards = 4 * (starts - units.offsets[rows]) // self.shard_units

@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from marketspark.functions.values import named
 from marketspark.llm.arrays import binary_array, flat_bytes, row_numbers, row_sums
-from marketspark.llm.frames import Columns, map_batches, text_bytes
+from marketspark.llm.frames import Columns, map_batches, text_bytes, text_version
 from marketspark.operators.joins import lookup
 from marketspark.sources.workspace import scratch_table
 
@@ -30,7 +30,7 @@ SPACE_MARK = "▁"
 _BROADCAST_BYTES = 24
 _PIECE_COUNTS = "pre_token binary, occurrences long, n_pieces int"
 # A row without a pre-token holds a document's size and the tokens of its frequent pre-tokens.
-_FREQUENCIES = "doc_id long, version int, pre_token binary, amount long, n_bytes long"
+_FREQUENCIES = "doc_id long, version long, pre_token binary, amount long, n_bytes long"
 
 
 def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22) -> DataFrame:
@@ -52,7 +52,7 @@ def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22)
 
     texts = docs.select(
         F.col("doc_id").cast("long"),
-        *named(version=F.hash(text_bytes()), n_bytes=F.length(text_bytes()), text=_normalized()),
+        *named(version=text_version(), n_bytes=F.length(text_bytes()), text=_normalized()),
     )
     # Any key will do for the rows without a pre-token, as long as they do not all share one.
     key = F.coalesce("pre_token", F.hash("doc_id", "version").cast("string").cast("binary"))
