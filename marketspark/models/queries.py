@@ -58,7 +58,7 @@ def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followup_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of what unhappy reviewers said when asked, and their weight in each category."""
+    """The themes of what unhappy customers said when asked, and their weight in each category."""
     return topics.followup_topics(Marketplace.from_parquet(spark, data_dir))
 
 

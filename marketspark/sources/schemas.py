@@ -106,7 +106,7 @@ ORDER_FEED = _schema(
     **dict.fromkeys(ORDERS.names, StringType()),
 )
 
-# One row per message that a reviewer sent when asked to say more. Rows with one id are copies.
+# One row per message in which a customer says more about a review. Rows with one id are copies.
 REVIEW_FOLLOWUPS = _schema(
     followup_id=LongType(),
     review_id=StringType(),

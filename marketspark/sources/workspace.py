@@ -67,15 +67,20 @@ def scratch_table(rows: DataFrame, **options: object) -> DataFrame:
     The table is removed when the application ends; ``Scratch`` removes its tables sooner.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    table = _written(rows, folder, **options)
+    table = _written(rows, folder, rows.sparkSession, **options)
     Files(rows.sparkSession, folder).remove_on_exit(folder)
     return table
 
 
 class Scratch:
-    """Intermediate tables that are removed when the ``with`` block ends, or when released."""
+    """Intermediate tables that are removed when the ``with`` block ends, or when released.
 
-    def __init__(self) -> None:
+    They are read in the session ``spark``, if one is given. That takes a batch out of its stream's
+    session, in which Spark may have turned adaptive execution off.
+    """
+
+    def __init__(self, spark: SparkSession | None = None):
+        self._spark = spark
         self._folders: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
@@ -87,7 +92,7 @@ class Scratch:
     def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store ``rows``, and then release the table of the loop step before, if one is named."""
         folder = new_folder(rows.sparkSession, "temporary")
-        table = _written(rows, folder)
+        table = _written(rows, folder, self._spark or rows.sparkSession)
         self._folders[table] = folder
         if replacing is not None:
             self.release(replacing)
@@ -106,10 +111,9 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.table(rows)
 
 
-def _written(rows: DataFrame, folder: str, **options: object) -> DataFrame:
-    spark = rows.sparkSession
+def _written(rows: DataFrame, folder: str, spark: SparkSession, **options: object) -> DataFrame:
     try:
-        with _freeing_shuffles(spark):
+        with _freeing_shuffles(rows.sparkSession):
             rows.write.options(**options).parquet(folder)
     except Exception:
         Files(spark, folder).remove(folder)

@@ -31,7 +31,7 @@ def seller_review_cost(
     table = job.keyed_table("seller_review_cost", ["seller_id"])
 
     def store(batch: DataFrame, label: str) -> None:
-        with Scratch() as scratch:
+        with Scratch(job.spark) as scratch:
             tallies = scratch.table(batch.groupBy("order_id").agg(*review_tallies(tariff)))
             sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
             reached = lookup(shipments.matching(tallies), tallies, "order_id")
@@ -69,7 +69,7 @@ def one_star_bursts(
     alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
 
     def store(batch: DataFrame, label: str) -> None:
-        with Scratch() as scratch:
+        with Scratch(job.spark) as scratch:
             news = scratch.table(batch)
             known = history.earlier(news, label).withColumn("is_new", F.lit(False))
             copies = scratch.table(stack([news.withColumn("is_new", F.lit(True)), known]))

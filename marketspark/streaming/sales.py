@@ -36,7 +36,7 @@ def rolling_category_sales(
     windows = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
 
     def store(batch: DataFrame, label: str) -> None:
-        with Scratch() as scratch:
+        with Scratch(job.spark) as scratch:
             bought = scratch.table(batch)
             sold = baskets.matching(bought).join(bought, "order_id")
             daily = sold.withColumn("n_orders", F.lit(1)).groupBy("day", "category").agg(*_sums())
@@ -75,7 +75,7 @@ def seller_sales_from_files(
         sold = items.append(records, label).dropna(subset=["seller_id"])
         is_unit = F.col("order_id").isNotNull().cast("int")
         new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
-        with Scratch() as scratch:
+        with Scratch(job.spark) as scratch:
             pairs = sold.select("seller_id", "order_id").dropna().distinct()
             unseen = pairs.join(counted.earlier(pairs, label), pairs.columns, "left_anti")
             new_orders = scratch.table(unseen)
