@@ -8,7 +8,9 @@ Tokens are numbered as symbols here: 0 to 255 are the bytes, and 256 + i is what
 """
 
 import heapq
+from array import array
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -40,8 +42,9 @@ class Merges:
         starts, lengths = offsets[failed], np.diff(offsets)[failed]
         short = lengths <= _LONG_WORD
         self._merge_together(data, starts[short], lengths[short], starting)
+        made = {} if short.all() else dict(zip(self._pairs.tolist(), count(N_BYTES)))
         for start, end in zip(starts[~short], (starts + lengths)[~short]):
-            starting[start:end] = self._merge_alone(data[start:end].tolist())
+            starting[start:end] = _merge_alone(data[start:end].tolist(), made)
         places = np.flatnonzero(starting != _NONE)
         return starting[places], np.searchsorted(places, offsets)
 
@@ -129,24 +132,28 @@ class Merges:
             stays[at + 1] = False
             places, next_merge, lengths = places[stays], next_merge[stays], lengths[unfinished] - 1
 
-    def _merge_alone(self, starting: list[int]) -> list[int]:
-        """Merge the bytes of one word with a queue of its pairs, in O(n log n)."""
-        size, queue = len(starting), []
-        before, after = list(range(-1, size)), list(range(1, size + 1))
 
-        def offer(at: int) -> None:
-            if at >= 0 and after[at] < size:
-                pair = starting[at] << 32 | starting[after[at]]
-                if pair in self._pairs:
-                    heapq.heappush(queue, (self._pairs.get_loc(pair) + N_BYTES, at, pair))
-
-        for at in range(size):
+def _merge_alone(starting: list[int], made: dict[int, int]) -> list[int]:
+    """Merge the bytes of one word with a queue of its pairs by merge and place, in O(n log n)."""
+    size, queue = len(starting), []
+    before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+
+    def merge_at(at: int) -> int | None:
+        has_pair = at >= 0 and after[at] < size
+        return made.get(starting[at] << 32 | starting[after[at]]) if has_pair else None
+
+    def offer(at: int) -> None:
+        if symbol := merge_at(at):
+            heapq.heappush(queue, symbol << 32 | at)
+
+    for at in range(size):
+        offer(at)
+    while queue:
+        symbol, at = divmod(heapq.heappop(queue), 1 << 32)
+        if symbol == merge_at(at):
+            second = after[at]
+            starting[at], starting[second] = symbol, _NONE
+            after[at], before[after[second]] = after[second], at
+            offer(before[at])
             offer(at)
-        while queue:
-            symbol, at, pair = heapq.heappop(queue)
-            if (second := after[at]) < size and pair == starting[at] << 32 | starting[second]:
-                starting[at], starting[second] = symbol, _NONE
-                after[at], before[after[second]] = after[second], at
-                offer(before[at])
-                offer(at)
-        return starting
+    return starting
