@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
+from marketspark.operators.joins import stack
 from marketspark.session import shuffle_partitions
 
 
@@ -66,51 +67,56 @@ class ChatTemplate:
 
 
 def training_examples(
-    turns: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    *,
-    target_role: str = "assistant",
-    keep_unanswered: bool = False,
-    examples_per_task: int = 32,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), **options: object
 ) -> DataFrame:
-    """One row per reply: ``conv_id``, ``n_turns``, ``text``, ``loss_start`` and ``loss_end``.
+    """Per reply: ``conv_id``, ``n_turns``, ``text``, ``loss_start``, ``loss_end``, ``is_last``.
 
     The text holds the first ``n_turns`` turns, the reply last. The loss mask is the range of code
-    points from ``loss_start`` up to ``loss_end``, counted from 0. With ``keep_unanswered``, a
-    conversation that does not end with a reply also gives one example with an empty mask.
+    points from ``loss_start`` up to ``loss_end``, counted from 0. ``is_last`` marks the longest
+    example of its conversation. For the options, see ``example_sets``.
 
     Turns are read from ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
     A null role or text is empty, and null ids form one conversation. Turns without a number come
     last, ties go by role and then text, and a repeated row is a further turn.
+    """
+    return stack(example_sets(turns, template, **options))
+
+
+def example_sets(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    target_role: str = "assistant",
+    keep_unanswered: bool = False,
+    examples_per_task: int = 32,
+) -> list[DataFrame]:
+    """The ``training_examples`` of the short conversations, and those of the long ones.
 
-    A conversation is gathered in one row, as its last example must be anyway. The expansion, which
-    is quadratic in its length, is spread over tasks.
+    A conversation is gathered in one row, as its last example must be anyway. Short ones are
+    expanded where they are, so grouping their examples again needs no shuffle. The expansion of a
+    long one is quadratic in its length, and is spread over tasks. With ``keep_unanswered``, a
+    conversation that does not end with a reply also gives one example with an empty mask.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(*named(unnumbered=F.isnull("turn"), turn="turn", role=role, text=text))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def example_length(turn: Column, index: Column) -> Column:
-        is_reply, is_last = turn["role"] == target_role, index + 1 == F.size("turns")
+    def target(turn: Column, index: Column) -> Column:
+        is_reply, is_end = turn["role"] == target_role, index + 1 == F.size("turns")
         example = F.struct(*named(n_turns=index + 1, is_reply=is_reply))
-        return F.when(is_reply | (is_last & F.lit(keep_unanswered)), example)
+        return F.when(is_reply | (is_end & F.lit(keep_unanswered)), example)
 
-    targets = F.array_compact(F.transform("turns", example_length))
+    targets = F.array_compact(F.transform("turns", target))
     rendered = F.transform("turns", template.render)
     conversations = ordered.select("conv_id", *named(rendered=rendered, targets=targets))
-    examples = _spread(conversations, examples_per_task).select("*", F.inline("targets"))
-
-    n_turns, end = F.col("n_turns"), F.length("text") - len(template.turn_end)
-    markup = F.length(template.heading(F.lit(target_role))) + len(template.turn_end)
-    reply = F.when(F.col("is_reply"), F.length(F.element_at("rendered", n_turns)) - markup)
-    prefix = F.array_join(F.slice("rendered", 1, n_turns), "")
-    return examples.select("conv_id", "n_turns", *named(text=prefix, reply=reply)).select(
-        "conv_id", "n_turns", "text", *named(loss_start=end - F.zeroifnull("reply"), loss_end=end)
-    )
+    conversations = conversations.withColumn("most_turns", F.array_max("targets.n_turns"))
+    is_long = F.size("targets") > examples_per_task
+    parts = conversations.where(~is_long), _spread(conversations.where(is_long), examples_per_task)
+    return [_expand(part, template, target_role) for part in parts]
 
 
 def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What the examples of each conversation hold, read back from their texts and masks alone.
+    """What the examples of each conversation hold, read back from their texts and masks.
 
     ``n_turns`` and ``turns_sha256`` describe the longest example, as lines of role and text.
     ``loss_chars`` and ``loss_sha256`` describe all masked text, unescaped and in order.
@@ -118,35 +124,39 @@ def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
     """
     start, end = F.col("loss_start"), F.col("loss_end")
     masked = template.unescape(F.substring("text", start + 1, end - start))
-    sized = examples.select("conv_id", "text", *named(chars=F.length("text"), masked=masked))
-    gathered = sized.groupBy("conv_id").agg(
-        F.max_by("text", "chars").alias("longest"),
-        F.sort_array(F.collect_list(F.struct("chars", "masked"))).alias("masks"),
-        *named(formatted_chars=F.sum("chars"), n_examples=F.count("*")),
-    )
-    read = gathered.withColumns(
-        {"turns": template.parse(F.col("longest")), "loss": F.array_join("masks.masked", "")}
-    )
+    turns = F.when(F.col("is_last"), template.parse(F.col("text")))
+    read = examples.select("conv_id", *named(chars=F.length("text"), masked=masked, turns=turns))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+    loss = F.array_join(F.sort_array(F.collect_list(F.struct("chars", "masked")))["masked"], "")
+    digests = named(n_turns=F.array_size("turns"), digest=F.sha2(F.array_join(lines, ""), 256))
+    return read.select("*", *digests).groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
     )
 
 
 def _spread(conversations: DataFrame, step: int) -> DataFrame:
-    """Deal out the targets of long conversations in portions. Short ones stay where they are."""
-    is_long = F.size("targets") > step
+    """Each conversation once for every ``step`` of its targets, dealt out over tasks."""
     firsts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(step)))
-    portions = (
-        conversations.where(is_long)
-        .withColumn("first", firsts)
+    return (
+        conversations.withColumn("first", firsts)
         .withColumn("targets", F.slice("targets", F.col("first"), step))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
     )
-    return conversations.where(~is_long).union(portions.drop("first"))
+
+
+def _expand(conversations: DataFrame, template: ChatTemplate, target_role: str) -> DataFrame:
+    n_turns, end = F.col("n_turns"), F.length("text") - len(template.turn_end)
+    markup = F.length(template.heading(F.lit(target_role))) + len(template.turn_end)
+    reply = F.when(F.col("is_reply"), F.length(F.element_at("rendered", n_turns)) - markup)
+    mask = named(loss_start=end - F.zeroifnull(reply), loss_end=end)
+    is_last = (n_turns == F.col("most_turns")).alias("is_last")
+    return (
+        conversations.select("*", F.inline("targets"))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, n_turns), ""))
+        .select("conv_id", "n_turns", "text", *mask, is_last)
+    )

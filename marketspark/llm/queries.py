@@ -23,6 +23,7 @@ from marketspark.llm import (
     token_counts,
 )
 from marketspark.llm.units import WORD_PATTERN
+from marketspark.operators.joins import stack
 from marketspark.sources.workspace import result_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -55,7 +56,7 @@ def packed_sequences(
 
 def chat_example_audit(turns: DataFrame) -> DataFrame:
     """Expand conversations into training examples, and report what those hold."""
-    return chat.audit(chat.training_examples(turns, keep_unanswered=True))
+    return stack(map(chat.audit, chat.example_sets(turns, keep_unanswered=True)))
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
