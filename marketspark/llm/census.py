@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.values import named
 from marketspark.llm.arrays import binary_array, flat_bytes, row_numbers, row_sums, run_offsets
-from marketspark.llm.frames import Columns, Layout, map_groups
+from marketspark.llm.frames import Columns, Layout, dealt, map_groups
 from marketspark.llm.units import scramble
+from marketspark.sources.workspace import Scratch
 
 BLOCK_BYTES = 4 << 20
 # What a row weighs besides its text, so that empty texts fill a block too.
@@ -43,6 +45,7 @@ def with_census(
     report: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
     use: Callable[[pa.Table, Lookup], Columns],
     columns: str,
+    scratch: Scratch,
 ) -> DataFrame:
     """Count the fingerprints of all blocks, and return what ``use`` then makes of each block.
 
@@ -51,8 +54,10 @@ def with_census(
     fingerprints up. A key is a bucket and 32 further bits, so at any size about one fingerprint in
     ten thousand is tallied together with another. Counts are therefore upper bounds, but every
     block sees the same ones.
+
+    A row of a block stands for as many equal rows of ``docs`` as its ``repeats`` says.
     """
-    n_bytes = docs.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+    docs, n_bytes = folded(docs, scratch)
     # From a few terabytes on, blocks grow, so that there are never more than one has fingerprints.
     parts = min(ceil(n_bytes / BLOCK_BYTES), isqrt(n_bytes // 8))
     parts = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
@@ -60,7 +65,8 @@ def with_census(
 
     def blocks() -> DataFrame:
         """Both readers plan the same shuffle, which Spark runs once."""
-        return docs.select("*", F.pmod(F.xxhash64("doc_id", "version"), parts).alias("block"))
+        block = F.pmod(F.xxhash64("doc_id", "version"), parts).alias("block")
+        return dealt(docs.select("*", block), ["block"], parts)
 
     def keys_of(fingerprints: np.ndarray) -> np.ndarray:
         return (scramble(fingerprints) % np.uint64(parts << 32)).astype(np.int64)
@@ -81,11 +87,34 @@ def with_census(
         return layout.table(use(block, look_up))
 
     questions = map_groups(blocks(), ["block"], ask, _MESSAGES)
-    answers = map_groups(questions, ["bucket"], _answer, _MESSAGES)
+    answers = map_groups(dealt(questions, ["bucket"], parts), ["bucket"], _answer, _MESSAGES)
     together = blocks().groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(receive, layout.spark)
 
 
+def folded(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The rows with their ``repeats``, and what they then weigh in bytes.
+
+    Equal rows all fall into one block. Where they would overfill it, a single one stands for them,
+    and they are combined before the shuffle. The others stay as they are, which costs no shuffle.
+    """
+    keyed = docs.withColumn("row", F.struct(*(name for name in docs.columns if name != "text")))
+    sizes = named(repeats=F.count("*"), weight=F.max(F.length("text") + _ROW_BYTES))
+    repeats, weight = F.col("repeats"), F.col("weight")
+    overfills = (repeats > 1) & (repeats * weight > BLOCK_BYTES)
+    n_bytes = F.sum(F.when(overfills, weight).otherwise(repeats * weight))
+    loads = scratch.table(
+        keyed.groupBy("row")
+        .agg(*sizes)
+        .groupBy(F.when(overfills, F.col("row")).alias("row"))
+        .agg(*named(repeats=F.sum(repeats), n_bytes=n_bytes))
+    )
+    crowds = loads.where(F.isnotnull("row")).drop("n_bytes")
+    others = keyed.join(crowds, "row", "left_anti").withColumn("repeats", F.lit(1).cast("long"))
+    rows = others.unionByName(keyed.join(crowds, "row").distinct()).drop("row")
+    return rows, loads.agg(F.sum("n_bytes")).first()[0] or 0
+
+
 def _answer(questions: pa.Table) -> Columns:
     blocks, reported = _unpacked(questions)
     totals, places = _combined(reported)

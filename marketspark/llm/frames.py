@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketspark.session import shuffle_partitions
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+GROUPS_PER_TASK = 16
+_COPIES_AT_ONCE = 1 << 16
 
 
 class Layout:
@@ -52,6 +57,22 @@ def attach(rows: DataFrame, table: DataFrame, name: str, **keys: Column) -> Data
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left")
 
 
+def unfolded(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``repeats`` says. Many repeats of one row are spread over tasks."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col("repeats") - 1, F.lit(_COPIES_AT_ONCE))
+    lots = rows.withColumn("made", F.explode(starts))
+    lots = lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
+    size = F.least(F.col("repeats") - F.col("made"), F.lit(_COPIES_AT_ONCE)).cast("int")
+    copies = lots.withColumn("copy", F.explode(F.array_repeat(F.lit(True), size)))
+    return copies.drop("repeats", "made", "copy")
+
+
+def dealt(rows: DataFrame, keys: Sequence[str], n_groups: int) -> DataFrame:
+    """Partition ``n_groups`` groups so that a task gets only a few, however many there are."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), ceil(n_groups / GROUPS_PER_TASK))
+    return rows.repartition(n_tasks, *keys)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Columns], inputs: Sequence[Column], columns: str
 ) -> DataFrame:

@@ -41,6 +41,7 @@ from marketspark.llm.census import Lookup, with_census
 from marketspark.llm.frames import (
     Columns,
     attach,
+    dealt,
     map_groups,
     spare_name,
     text_bytes,
@@ -49,7 +50,6 @@ from marketspark.llm.frames import (
 )
 from marketspark.llm.units import Units, scramble, window_fingerprints, window_starts
 from marketspark.operators.joins import lookup, stack
-from marketspark.session import shuffle_partitions
 from marketspark.sources.workspace import Scratch, scratch_table
 
 # The units from ``start`` up to ``end`` of a document.
@@ -135,7 +135,8 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     found, most_parts = [], 2**31 - 1
     with Scratch() as scratch:
         while True:
-            routed = scratch.table(with_census(excerpts, search.report, search.route, _ROUTED))
+            routed = with_census(excerpts, search.report, search.route, _ROUTED, scratch)
+            routed = scratch.table(routed)
             shards, parts = _shards(routed, search.shard_units, most_parts, scratch)
             outcome = map_groups(shards, ["split_owner", "shard"], search.settle, _EXCERPTS)
             outcome = scratch.table(outcome, replacing=routed)
@@ -222,7 +223,7 @@ def _shards(
             "shard": F.coalesce(own_shard, F.pmod(F.xxhash64("owner"), shared)),
         }
     )
-    spread = shards.repartition(shuffle_partitions(spark), "split_owner", "shard")
+    spread = dealt(shards, ["split_owner", "shard"], shared)
     return spread, split.agg(F.max("parts")).first()[0] or 1
 
 
