@@ -13,15 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketspark.functions.values import named
-from marketspark.llm.arrays import binary_array, flat_bytes, row_numbers, row_sums
-from marketspark.llm.frames import Columns, map_batches, text_bytes, text_version
+from marketspark.llm.arrays import binary_array, expand, flat_bytes, row_numbers, row_sums
+from marketspark.llm.frames import Columns, map_batches, text_bytes, text_version, unfolded
 from marketspark.operators.joins import lookup
 from marketspark.sources.workspace import scratch_table
 
@@ -33,6 +32,32 @@ _PIECE_COUNTS = "pre_token binary, occurrences long, n_pieces int"
 _FREQUENCIES = "doc_id long, version long, pre_token binary, amount long, n_bytes long"
 
 
+class PieceTable:
+    """The piece counts of short pre-tokens, sorted once so that a batch costs only its lookups."""
+
+    def __init__(self, counts: pa.Table):
+        keys = self._keys_of(counts["pre_token"])
+        order = np.argsort(keys)
+        # One more key, above all others, gives every search a place to end.
+        self._keys = np.append(keys[order], b"\xff" * keys.itemsize)
+        self._n_pieces = np.pad(counts["n_pieces"].to_numpy()[order], (0, 1))
+
+    def n_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The count of each pre-token, or 0 if it is not in the table."""
+        at = np.searchsorted(self._keys, keys := self._keys_of(pre_tokens))
+        return np.where(self._keys[at] == keys, self._n_pieces[at], 0)
+
+    @staticmethod
+    def _keys_of(pre_tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Padded bytes and then the length. A long pre-token gets a length that no key has."""
+        data, offsets = flat_bytes(pre_tokens)
+        lengths, width = np.minimum(np.diff(offsets), _BROADCAST_BYTES + 1), _BROADCAST_BYTES + 2
+        keys = np.zeros((len(lengths), width), np.uint8)
+        keys[np.arange(width) < lengths[:, None]] = data[expand(offsets[:-1], lengths)]
+        keys[:, -1] = lengths
+        return keys.view(f"S{width}").ravel()
+
+
 def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens``.
 
@@ -47,7 +72,7 @@ def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22)
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     is_short = F.length("pre_token") <= _BROADCAST_BYTES
     is_frequent = is_short & (F.col("occurrences") > max(1, total // max_broadcast))
-    frequent = counts.where(is_frequent).select("pre_token", "n_pieces").toArrow()
+    frequent = PieceTable(counts.where(is_frequent).select("pre_token", "n_pieces").toArrow())
     tally = partial(_frequencies, frequent=docs.sparkSession.sparkContext.broadcast(frequent))
 
     texts = docs.select(
@@ -61,10 +86,10 @@ def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22)
 
     tokens = F.col("amount") * F.when(F.isnull("n_bytes"), F.col("n_pieces")).otherwise(1)
     sums = joined.groupBy("doc_id", "version").agg(
-        *named(n_bytes=F.max("n_bytes"), tokens=F.sum(tokens), rows=F.count("n_bytes"))
+        *named(n_bytes=F.max("n_bytes"), tokens=F.sum(tokens), repeats=F.count("n_bytes"))
     )
-    each_row = F.array_repeat(F.expr("tokens div rows"), F.col("rows").cast("int"))
-    return sums.select("doc_id", "n_bytes", F.explode(each_row).alias("n_tokens"))
+    n_tokens = F.expr("tokens div repeats").alias("n_tokens")
+    return unfolded(sums.select("doc_id", "n_bytes", n_tokens, "repeats"))
 
 
 def piece_counts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -123,7 +148,6 @@ def _count_pieces(batches: Iterable[pa.RecordBatch], model: bytes) -> Iterator[C
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iterator[Columns]:
-    known = frequent.value.combine_chunks()
     for batch in batches:
         pre_tokens, offsets = _pre_tokens(batch["text"])
         distinct, doc_ids, versions = pre_tokens.dictionary, batch["doc_id"], batch["version"]
@@ -131,8 +155,7 @@ def _frequencies(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iter
         pairs, frequency = np.unique(pairs, return_counts=True)
         rows, words = pairs >> 32, pairs & 0xFFFFFFFF
 
-        matches = pc.index_in(distinct, known["pre_token"].cast(distinct.type))
-        pieces = known["n_pieces"].take(matches).fill_null(0).to_numpy()[words]
+        pieces = frequent.value.n_pieces(distinct)[words]
         tokens = row_sums(pieces * frequency, np.searchsorted(rows, np.arange(len(offsets))))
         yield doc_ids, versions, pa.nulls(len(batch)), tokens, batch["n_bytes"]
 

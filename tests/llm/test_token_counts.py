@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from marketspark.llm import queries
-from marketspark.llm.token_counts import count_tokens, piece_counts
+from marketspark.llm.token_counts import PieceTable, count_tokens, piece_counts
 from tests.llm.corpora import awkward_docs, docs_frame
 from tests.support import assert_rows
 
@@ -37,6 +38,13 @@ def test_each_distinct_pre_token_is_listed_once(spark, model_path):
     assert_rows(piece_counts(docs, model_path), expected)
 
 
+def test_the_piece_table_tells_apart_pre_tokens_that_are_equal_when_padded_or_cut():
+    known = {b"a": 1, b"a\x00": 2, b"x" * 24: 3, b"\xff" * 24: 4}
+    table = PieceTable(pa.table({"pre_token": list(known), "n_pieces": list(known.values())}))
+    asked = [*known, b"a\x00\x00", b"x" * 23, b"x" * 25, b"x" * 280, b"\xff" * 40, b"\x00"]
+    assert list(table.n_pieces(pa.array(asked))) == [known.get(each, 0) for each in asked]
+
+
 def test_an_empty_table_has_no_counts(spark, model_path):
     assert_rows(count_tokens(docs_frame(spark, []), model_path), [])
 
