@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
-from marketspark.llm.arrays import list_array, offsets_of, run_offsets
+from marketspark.llm.arrays import list_array, offsets_of
 from marketspark.llm.frames import Columns, map_groups
 from marketspark.session import shuffle_partitions
 
@@ -59,7 +59,8 @@ def top_k(
 
     asking = named(is_query=F.lit(True), block=own(blocks), shard=every(shards))
     asked = named(is_query=F.lit(False), block=every(blocks), shard=own(shards))
-    paired = queries.select("*", *asking).union(corpus.select("*", *asked))
+    paired = _one_per_id(queries).select("*", *asking)
+    paired = paired.union(_one_per_id(corpus).select("*", *asked))
     paired = paired.repartition(shuffle_partitions(spark), "block", "shard")
     search = partial(_search_shard, k=k, exclude_self=exclude_self)
     lists = map_groups(paired, ["block", "shard"], search, _TOP_LISTS)
@@ -86,14 +87,19 @@ def _parts(rows: DataFrame, components: int) -> int:
     return ceil((rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / components)
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Rows that share an id are combined before the shuffle, as they could overfill a shard."""
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> Columns:
     vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(rows), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
     ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
-    query_ids, queries = _one_per_id(ids[is_query], matrix[is_query])
-    candidate_ids, candidates = _one_per_id(ids[~is_query], matrix[~is_query])
+    query_ids, queries = _by_id(ids[is_query], matrix[is_query])
+    candidate_ids, candidates = _by_id(ids[~is_query], matrix[~is_query])
 
     # One more than asked for, in case the query itself is among them.
     depth = min(k + 1, len(candidates))
@@ -109,12 +115,9 @@ def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> Columns:
     return query_ids, shard, list_array(hits, offsets_of(wanted.sum(axis=1)))
 
 
-def _one_per_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, each with its smallest vector."""
-    tie_breaks = vectors.T[::-1] if len(np.unique(ids)) < len(ids) else ()
-    order = np.lexsort([*tie_breaks, ids])
-    firsts = order[run_offsets(ids[order])[:-1]]
-    return ids[firsts], vectors[firsts]
+def _by_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids)
+    return ids[order], vectors[order]
 
 
 def _best(
