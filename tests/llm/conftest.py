@@ -1,3 +1,4 @@
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -13,6 +14,15 @@ def sample_docs(sample_dir) -> list[tuple]:
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+@pytest.fixture(scope="session")
+def sample_tables(sample_dir) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with views on the sample documents and embeddings."""
+    connection = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+    return connection
+
+
 @pytest.fixture(scope="session")
 def vocabulary() -> ByteBpe:
     return ByteBpe(vocabulary_path(BYTE_VOCABULARY))

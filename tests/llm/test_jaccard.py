@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from marketspark.definitions import definition
 from marketspark.llm import queries
 from marketspark.llm.jaccard import BlockSize, drop_near_duplicates, near_duplicates
 from marketspark.llm.overlaps import overlaps
@@ -67,3 +68,8 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_docs):
     assert_rows(queries.near_duplicate_classes(spark, sample_dir), jaccard_classes(sample_docs))
+
+
+def test_the_query_matches_its_definition(spark, sample_dir, sample_tables):
+    expected = sample_tables.sql(definition("near_duplicate_classes")).fetchall()
+    assert_rows(queries.near_duplicate_classes(spark, sample_dir), expected)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketspark.definitions import definition
 from marketspark.llm import queries
 from marketspark.llm.relative_lz import long_factors, remove_copied_passages
 from marketspark.llm.repeats import anchor_runs
@@ -108,3 +109,8 @@ def test_the_queries_on_the_sample_corpus(spark, sample_dir, sample_docs):
         expected = [(*row[:-1], sha256(row[-1])) for row in direct(sample_docs)]
         assert 0 < sum(row[2] > 0 for row in expected) < len(expected) / 2
         assert_rows(query(spark, sample_dir), expected)
+
+
+def test_the_passage_query_matches_its_definition(spark, sample_dir, sample_tables):
+    expected = sample_tables.sql(definition("copied_passages")).fetchall()
+    assert_rows(queries.copied_passages(spark, sample_dir), expected)
