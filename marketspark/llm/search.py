@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.llm.arrays import list_array, offsets_of
-from marketspark.llm.frames import Columns, map_groups
-from marketspark.session import shuffle_partitions
+from marketspark.llm.frames import Columns, dealt, map_groups
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LARGEST_SCORE = 2**63 - 1
@@ -61,7 +60,7 @@ def top_k(
     asked = named(is_query=F.lit(False), block=every(blocks), shard=own(shards))
     paired = _one_per_id(queries).select("*", *asking)
     paired = paired.union(_one_per_id(corpus).select("*", *asked))
-    paired = paired.repartition(shuffle_partitions(spark), "block", "shard")
+    paired = dealt(paired, ["block", "shard"], blocks * shards)
     search = partial(_search_shard, k=k, exclude_self=exclude_self)
     lists = map_groups(paired, ["block", "shard"], search, _TOP_LISTS)
 

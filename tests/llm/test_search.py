@@ -1,14 +1,15 @@
 import math
 import random
+import re
 
-import duckdb
 import pytest
 
 from marketspark.definitions import definition
 from marketspark.llm import queries
 from marketspark.llm.search import top_k
+from marketspark.session import shuffle_partitions
 from tests.llm.corpora import docs_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -59,8 +60,13 @@ def test_without_queries_or_candidates_nothing_is_found(spark):
         assert_rows(search(spark, asking, corpus), [])
 
 
-def test_the_query_matches_its_definition(spark, sample_dir):
-    database = duckdb.connect()
-    database.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-    expected = database.sql(definition("nearest_embeddings")).fetchall()
+def test_many_blocks_and_shards_get_more_tasks_than_the_session_names(spark):
+    rows = [(i, [1.0]) for i in range(300)]
+    plan = executed_plan(search(spark, rows, rows, block_components=20))
+    (n_tasks,) = re.findall(r"hashpartitioning\(block#\w+, shard#\w+, (\d+)\)", plan)
+    assert int(n_tasks) > 4 * shuffle_partitions(spark)
+
+
+def test_the_query_matches_its_definition(spark, sample_dir, sample_tables):
+    expected = sample_tables.sql(definition("nearest_embeddings")).fetchall()
     assert_rows(queries.nearest_embeddings(spark, sample_dir), expected)
