@@ -39,6 +39,13 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, sample_dir, toke
     assert len(given) > len(good) > len(distinct) and set(cut) != set(distinct)
 
 
+def test_rows_without_an_id_stay_unless_they_repeat_one_another(spark, sample_dir):
+    distinct = [(1, "a b"), (None, "a b"), (None, "c"), (None, None), (2, ""), (3, "")]
+    docs = documents(spark, [*distinct, (None, "a b"), (None, None)])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sample_dir)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(distinct)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_unfiltered_and_empty_input(spark, sample_dir, name):
     awkward = documents(spark, awkward_docs(long_words=3000))
