@@ -24,7 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, and one of any repeated rows.
 
-    Rows without an id or without words belong to no group and stay.
+    Rows are repeats if they agree in id and text, null matching null, whatever their other columns
+    hold. Apart from that, rows without an id or without words belong to no group and stay.
     """
     return jaccard.drop_near_duplicates(docs)
 
