@@ -89,10 +89,12 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.release(*self._folders)
 
-    def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    def table(
+        self, rows: DataFrame, replacing: DataFrame | None = None, **options: object
+    ) -> DataFrame:
         """Store ``rows``, and then release the table of the loop step before, if one is named."""
         folder = new_folder(rows.sparkSession, "temporary")
-        table = _written(rows, folder, self._spark or rows.sparkSession)
+        table = _written(rows, folder, self._spark or rows.sparkSession, **options)
         self._folders[table] = folder
         if replacing is not None:
             self.release(replacing)
