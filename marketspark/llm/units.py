@@ -1,13 +1,25 @@
 """A batch of texts as a sequence of bytes or of words, and fingerprints of runs of those."""
 
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from marketspark.llm.arrays import Ranges, binary_array, covered, offsets_of, true_runs
+from marketspark.llm.arrays import (
+    Ranges,
+    covered,
+    flat_bytes,
+    offsets_of,
+    row_numbers,
+    run_offsets,
+    true_runs,
+)
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Maps each byte to its lower case, or to 0 if it separates terms.
+_FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
 
 class Bytes:
@@ -41,17 +53,18 @@ class Words:
 
     def __init__(self, data: np.ndarray, byte_offsets: np.ndarray):
         self.data, self.byte_offsets = data, byte_offsets
-        self._in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        self._starts, self._ends = true_runs(self._in_word, byte_offsets)
-        self.offsets = np.searchsorted(self._starts, byte_offsets)
+        self._in_word = self._word_bytes()
+        position = np.int32 if len(data) < 2**31 else np.int64
+        bounds = true_runs(self._in_word, byte_offsets)
+        self.offsets = np.searchsorted(bounds[0], byte_offsets)
+        self._starts, self._ends = (bound.astype(position) for bound in bounds)
 
     def symbols(self) -> np.ndarray:
-        return self._encoded().indices.to_numpy()
+        return self.encoded().indices.to_numpy()
 
     def fingerprints(self) -> np.ndarray:
-        words = self._encoded()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+        words = self.encoded()
+        return fingerprints_of(words.dictionary)[words.indices.to_numpy()]
 
     def byte_ranges(self, starts: np.ndarray, ends: np.ndarray) -> Ranges:
         return self._starts[starts], self._ends[ends - 1]
@@ -59,14 +72,58 @@ class Words:
     def widened(self, starts: np.ndarray, ends: np.ndarray) -> Ranges:
         return starts, ends
 
-    def _encoded(self) -> pa.DictionaryArray:
+    def encoded(self) -> pa.DictionaryArray:
+        """The distinct words of the batch, and each word's place among them."""
         offsets = offsets_of(self._ends - self._starts)
-        return binary_array(self.data[self._in_word], offsets).dictionary_encode()
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[self._in_word])]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers)
+        return words.dictionary_encode()
+
+    def _word_bytes(self) -> np.ndarray:
+        return ~is_space(self.data)
+
+
+class Terms(Words):
+    """Words with A to Z in lower case, separated by all ASCII but letters and digits."""
+
+    def __init__(self, data: np.ndarray, byte_offsets: np.ndarray):
+        super().__init__(np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8), byte_offsets)
+
+    def _word_bytes(self) -> np.ndarray:
+        return self.data != 0
+
+
+class TermCounts(NamedTuple):
+    """How often each of the ``distinct`` terms occurs in each text, by term and then by row."""
+
+    distinct: pa.Array
+    terms: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        split = Terms(*flat_bytes(texts))
+        encoded = split.encoded()
+        pairs = row_numbers(split.offsets)
+        pairs |= np.left_shift(encoded.indices.to_numpy(), 32, dtype=np.int64)
+        pairs.sort()
+        runs = run_offsets(pairs)
+        return cls(encoded.dictionary, *np.divmod(pairs[runs[:-1]], 1 << 32), np.diff(runs))
 
 
 Units = Bytes | Words
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def fingerprints_of(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)
+
+
 def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     """Flags for the units from which ``width`` units of the same text follow."""
     return covered(offsets[:-1], offsets[1:] - (width - 1), offsets[-1])
