@@ -6,7 +6,7 @@ Vocabulary files are looked up in ``tokenizer_dir``, by default the one that TOK
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
@@ -14,13 +14,16 @@ from marketspark.llm import (
     bpe,
     chat,
     jaccard,
+    lexical,
     mixing,
     packing,
+    periodic,
     quality,
     relative_lz,
     search,
     suffix_array,
     token_counts,
+    toxicity,
 )
 from marketspark.llm.units import WORD_PATTERN
 from marketspark.operators.joins import stack
@@ -31,6 +34,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_TEXT = b"<|endoftext|>"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.7
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +66,7 @@ def chat_example_audit(turns: DataFrame) -> DataFrame:
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that earlier documents have."""
     cut = relative_lz.remove_copied_passages(read_table(spark, data_dir, "documents"))
-    words = F.array_join(F.regexp_extract_all("kept", F.lit(WORD_PATTERN), 0), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest("kept").alias("kept_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,43 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to see where it may have leaked."""
+    items = read_table(spark, data_dir, "benchmark").select(*named(query_id="item_id"), "text")
+    hits = lexical.search(items, read_table(spark, data_dir, "documents"))
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A third of the labels is held out, to check that by."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", *named(held_out=held_out, score="score", predicted=predicted))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the longest, and digests of all and of what they leave."""
+
+    def precedence(run: Column) -> Column:
+        return F.struct(-run["length"], run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    longest = F.array_min(F.transform("runs", precedence))["run"]
+    collapsed = periodic.collapse_runs(docs).withColumn("longest", longest)
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        _words_digest("kept").alias("collapsed_sha256"),
+    )
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -133,3 +173,7 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
+
+
+def _words_digest(text: str) -> Column:
+    return F.sha2(F.array_join(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), " "), 256)

@@ -1,5 +1,7 @@
 """What the operators compute, stated as directly as possible on lists of (id, text)."""
 
+import math
+import re
 from collections import Counter
 from itertools import combinations, groupby
 
@@ -96,3 +98,44 @@ def mix_targets(sizes: dict, max_copies: int = 3) -> dict:
         if not over:
             return full | shares
         full |= over
+
+
+def ranked_documents(queries, docs, k: int = 50, k1_tenths: int = 20, b: int = 50) -> list[tuple]:
+    def terms(text):
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    corpus = [(doc_id, own) for doc_id, text in docs if doc_id is not None and (own := terms(text))]
+    n_docs, n_terms = len(corpus), sum(own.total() for _, own in corpus)
+    holders, rows = Counter(term for _, own in corpus for term in own), []
+
+    def score(asked, own):
+        damping = k1_tenths * (100 - b + b * own.total() * n_docs // n_terms)
+        return sum(
+            math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * own[term] // (1000 * own[term] + damping))
+            for term in asked & own.keys()
+        )
+
+    for query_id in {query_id for query_id, _ in queries} - {None}:
+        asked = {term for other, text in queries if other == query_id for term in terms(text)}
+        hits = sorted((-score(asked, own), doc_id) for doc_id, own in corpus)[:k]
+        rows += [(query_id, rank, i, -cost) for rank, (cost, i) in enumerate(hits, 1) if cost]
+    return rows
+
+
+def runs_of(words, min_words: int = 12) -> list[tuple]:
+    """The start, length and smallest period of every run, by comparing all words at all lags."""
+    periods = {}
+    for lag in range(1, len(words) // 2 + 1):
+        start = 0
+        for same, group in groupby(a == b for a, b in zip(words, words[lag:])):
+            matches = len(list(group))
+            if same and matches + lag >= max(min_words, 2 * lag):
+                periods.setdefault((start, matches + lag), lag)
+            start += matches
+    return sorted(((*place, period) for place, period in periods.items()), key=lambda r: r[::2])
+
+
+def without_loops(words, runs) -> list:
+    gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in gone]

@@ -16,9 +16,9 @@ def sample_docs(sample_dir) -> list[tuple]:
 
 @pytest.fixture(scope="session")
 def sample_tables(sample_dir) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with views on the sample documents and embeddings."""
+    """An in-process DuckDB with views on the sample documents, embeddings and benchmark."""
     connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
+    for name in ("documents", "embeddings", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
     return connection
 
