@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import combinations, groupby
 
 from marketspark.llm.quality import RULES, Text
-from tests.llm.corpora import words_of
+from tests.llm.corpora import sha256, words_of
 
 
 def repeat_flags(docs, units_of, window: int, within_documents: bool) -> list[list[bool]]:
@@ -139,3 +139,12 @@ def runs_of(words, min_words: int = 12) -> list[tuple]:
 def without_loops(words, runs) -> list:
     gone = {at for start, length, period in runs for at in range(start + period, start + length)}
     return [word for at, word in enumerate(words) if at not in gone]
+
+
+def run_report(doc_id, text) -> tuple:
+    runs = runs_of(words := words_of(text))
+    longest = min(runs, key=lambda run: (-run[1], run), default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    left = " ".join(without_loops(words, runs))
+    return doc_id, len(runs), *described, sha256(listed), sha256(left)

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from marketspark.llm import queries
 from marketspark.llm.arrays import offsets_of
 from marketspark.llm.periodic import collapse_runs, periodic_runs, stable_segments
-from tests.llm.brute_force import runs_of, without_loops
-from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, prose, sha256, words_of
+from tests.llm.brute_force import run_report, runs_of
+from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, prose
 from tests.support import assert_rows, executed_plan
 
 loops = st.tuples(st.lists(st.integers(0, 3), max_size=9), st.integers(1, 7))
@@ -29,15 +29,6 @@ def fibonacci_word(length: int) -> list[int]:
     return word[:length]
 
 
-def report_row(doc_id, text) -> tuple:
-    runs = runs_of(words := words_of(text))
-    longest = min(runs, key=lambda run: (-run[1], run), default=None)
-    described = (*longest, 1000 * longest[1] // longest[2]) if runs else (None,) * 4
-    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
-    left = " ".join(without_loops(words, runs))
-    return doc_id, len(runs), *described, sha256(listed), sha256(left)
-
-
 @settings(deadline=None, max_examples=300)
 @given(st.lists(looping_texts, max_size=4), st.integers(2, 14))
 def test_every_run_is_found_and_none_reaches_into_the_next_text(texts, min_words):
@@ -101,16 +92,16 @@ def test_the_report_on_awkward_rows(spark):
     stretch = prose(rng, 700) + " "
     docs = [*awkward_docs(long_words=2000), (600, stretch * 3), (601, "a " * 11), (602, "a A " * 6)]
     docs += [(603, "x " * 12 + "y z " * 6), (604, ("ha " * 13 + "ho ") * 2)]
-    expected = [report_row(*doc) for doc in docs]
+    expected = [run_report(*doc) for doc in docs]
     assert_rows(queries.periodic_run_report(docs_frame(spark, docs)), expected)
 
 
 def test_tables_without_rows_or_words_have_no_runs(spark):
     for docs in ([], [(1, None), (2, " ")]):
         report = queries.periodic_run_report(docs_frame(spark, docs))
-        assert_rows(report, [report_row(*doc) for doc in docs])
+        assert_rows(report, [run_report(*doc) for doc in docs])
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_dir, sample_docs):
     report = queries.periodic_run_report(queries.read_table(spark, sample_dir, "documents"))
-    assert_rows(report, [report_row(*doc) for doc in sample_docs])
+    assert_rows(report, [run_report(*doc) for doc in sample_docs])
