@@ -4,6 +4,8 @@ These expressions are applied to every column of every export, so they are writt
 which reaches the JVM in one call instead of one per operator.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -15,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from marketspark.functions.time_formats import TimeFormat
+
 # What spreadsheets, databases and data frame libraries write in place of a missing value.
 MISSING_MARKERS = (
     "",
@@ -49,17 +53,18 @@ def null_if_missing(column: str) -> Column:
     return F.expr(f"if({column} IN ({markers}), NULL, {column})")
 
 
-def parse(column: str, data_type: DataType) -> Column:
+def parse(column: str, data_type: DataType, time_format: TimeFormat | None = None) -> Column:
     """Read a text column as one of the types that the input tables declare.
 
-    A time must be a valid ``yyyy-MM-dd HH:mm:ss``, and a double a finite decimal number, with or
-    without an exponent. An integer is such a number that is whole and fits: "4.0" and "004" are 4.
+    A time must be valid and in ``time_format``, by default ``yyyy-MM-dd HH:mm:ss``. A double is a
+    finite decimal number, with or without an exponent. An integer is such a number that is whole
+    and fits: "4.0" and "004" are 4.
     """
     match data_type:
         case StringType():
             return F.col(column)
         case TimestampNTZType():
-            return F.expr(_time(column))
+            return time_format.read(F.col(column)) if time_format else F.expr(_time(column))
         case DoubleType():
             return F.expr(_double(column))
         case IntegralType():
@@ -67,9 +72,12 @@ def parse(column: str, data_type: DataType) -> Column:
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
 
 
-def typed(text: DataFrame, schema: StructType) -> DataFrame:
+def typed(
+    text: DataFrame, schema: StructType, time_formats: Mapping[str, TimeFormat] | None = None
+) -> DataFrame:
     """The rows with each column of ``schema`` parsed as its type. Other columns pass through."""
-    return text.withColumns({field.name: parse(field.name, field.dataType) for field in schema})
+    format_of = (time_formats or {}).get
+    return text.withColumns({f.name: parse(f.name, f.dataType, format_of(f.name)) for f in schema})
 
 
 def inferred_type(column: str) -> Column:
