@@ -33,14 +33,15 @@ def load_lenient(exports: CsvExports, output_dir: str) -> DataFrame:
     """Store every declared table with unreadable values as null; report on each column.
 
     The report counts rows, nulls and rejected values, and gives sums and time ranges to reconcile
-    with the exporting system. The exports are read only once.
+    with the exporting system. The exports are parsed only once, unless formats are inferred.
     """
 
     def load(name: str) -> DataFrame:
         schema, given = MARKET_TABLES[name], Observation()
         counts = [F.count(column).alias(column) for column in schema.names]
         text = exports.text(name, schema.names).drop(SOURCE_FILE).observe(given, *counts)
-        stored = Table(exports.spark, f"{output_dir}/{name}").replace(typed(text, schema))
+        rows = typed(text, schema, exports.time_formats(name))
+        stored = Table(exports.spark, f"{output_dir}/{name}").replace(rows)
         n_given = given.get
         reports = [_column_report(name, field, n_given[field.name]) for field in schema]
         return summary_rows(stored, reports)
@@ -108,7 +109,8 @@ def _checked_fields(table: str) -> list[StructField]:
 def _bad_values(exports: CsvExports, table: str) -> DataFrame:
     fields = _checked_fields(table)
     names = [field.name for field in fields]
-    unread = {f.name: F.when(parse(f.name, f.dataType).isNull(), F.col(f.name)) for f in fields}
+    values = [parse(f.name, f.dataType, exports.time_formats(table).get(f.name)) for f in fields]
+    unread = {name: F.when(value.isNull(), F.col(name)) for name, value in zip(names, values)}
     return (
         exports.text(table, names)
         .withColumns(unread)

@@ -1,17 +1,20 @@
 """The input tables of one marketplace, under their names and with their declared types."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Mapping
+from functools import cache, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType, TimestampNTZType
 
 from marketspark.functions.values import quoted
+from marketspark.operators.joins import lookup, stack
 from marketspark.sources.schemas import ALL_TABLES
 
 # Tables that are stored under another name than their own.
 STORED_NAMES = {"orders": "market_orders"}
+# Tables whose undeclared columns can reach the feature tables.
+EXTENSIBLE_TABLES = ("products", "sellers")
 
 
 class MissingInputError(LookupError):
@@ -26,12 +29,14 @@ class Marketplace:
     nulls. NaN is turned into null here, so that no plan has to tell the two apart.
 
     Columns are cast to their declared types. With ``own_schema``, integer ids and 64-bit counts
-    stay as they are stored instead, and undeclared product columns reach the product tables.
+    stay as they are stored instead, and undeclared product and seller columns reach their tables.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], own_schema: bool = False):
         self._open_table = cache(open_table)
         self._own_schema = own_schema
+        self._is_bucketed = False
+        self._parts: list[Self] = []
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, own_schema: bool = False) -> Self:
@@ -67,6 +72,33 @@ class Marketplace:
 
         return type(self)(open_table, self._own_schema)
 
+    def in_buckets(self, usual: Mapping[str, DataFrame], crowded: Mapping[str, DataFrame]) -> Self:
+        """The same with tables that are bucketed by order, apart from any ``crowded`` orders."""
+        bucketed = self.replacing(**usual)
+        bucketed._is_bucketed = True
+        if not crowded:
+            return bucketed
+        whole = self.replacing(**{name: rows.union(crowded[name]) for name, rows in usual.items()})
+        whole._parts = [bucketed, self.replacing(**crowded)]
+        return whole
+
+    def per_order(self, plan: Callable[[Self], DataFrame]) -> DataFrame:
+        """Run a plan in which orders do not affect each other, on each stored part of them."""
+        return stack(map(plan, self._parts or [self]))
+
+    def join_on_order(self, rows: DataFrame, *facts: DataFrame, how: str = "inner") -> DataFrame:
+        """An "inner" or "left" join of rows to tables with one row per order.
+
+        In buckets, no order is hot and its rows lie together already. Elsewhere it is a ``lookup``.
+        """
+
+        def chained(tables: tuple[DataFrame, ...], kind: str) -> DataFrame:
+            return reduce(lambda left, right: left.join(right, "order_id", kind), tables)
+
+        if self._is_bucketed:
+            return chained((rows, *facts), how)
+        return lookup(rows, chained(facts, "full" if how == "left" else how), "order_id", how)
+
     def table(self, name: str, *columns: str, undeclared: bool = False) -> DataFrame:
         """With ``undeclared``, a marketplace with its own schema adds its further columns."""
         declared, rows = ALL_TABLES[name], self._open_table(name)

@@ -1,20 +1,26 @@
 """Restoring CSV exports that were archived as a table with one row per record."""
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import batched, groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators.joins import stack
-from marketspark.session import shuffle_partitions, small_frame
+from marketspark.session import shuffle_partitions
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import NAME_TOKENS
 from marketspark.sources.files import FILE_THREADS, Files, escape_glob
 from marketspark.sources.workspace import new_folder
 
 DROP_FOLDERS = "drop_*"
+_MOVES_AT_ONCE = 1024
 
 
 def restore_archive(
@@ -49,39 +55,62 @@ def restore_files(records: DataFrame, target: str, records_per_volume: int = 1_0
     with its header, so that no single task has to write or read all of it. Files appear whole or
     not at all, and those that are there already stay as they are.
     """
-    spark = records.sparkSession
-    volume = F.floor(F.col("record_no") / records_per_volume)
-    numbered = records.withColumns({"volume": volume, "piece": F.xxhash64("file_path", volume)})
-    # This is the listing of the files to be written, with one row for each.
-    pieces = numbered.select("file_path", "volume", "piece").distinct().collect()
-    for piece in pieces:
-        if ".." in piece.file_path.split("/"):
-            raise ValueError(f"the archived path {piece.file_path} leads out of its folder")
-
-    continued = [(piece.file_path, piece.piece) for piece in pieces if piece.volume > 0]
-    continuations = small_frame(spark, "file_path string, piece bigint", continued)
+    if stray := records.where(F.array_contains(F.split("file_path", "/"), "..")).first():
+        raise ValueError(f"the archived path {stray.file_path} leads out of its folder")
+    numbered = records.withColumn("volume", F.expr(f"record_no div {records_per_volume}"))
+    continued = numbered.where(F.col("record_no") >= records_per_volume)
+    continuations = continued.select("file_path", "volume").distinct()
     headers = records.where(F.col("record_no") == 0).join(continuations, "file_path")
-    staging = f"{target}/_staging-{uuid.uuid4().hex}"
-    files = Files(spark, target)
-
-    # Spark names its output files itself, so each one is given its own name afterwards.
-    def put_in_place(piece: Row) -> None:
-        path = f"{target}/volume_{piece.volume}/{piece.file_path}"
-        if not files.exists(path):
-            (written,) = files.matching(f"{escape_glob(staging)}/piece={piece.piece}/part-*")
-            files.move(written.path, path)
+    path = F.concat(F.lit("volume_"), F.col("volume").cast("string"), F.lit("/"), "file_path")
+    lines = stack([numbered, headers]).select(path.alias("path"), "record_no", "record_text")
 
+    files, staging = Files(records.sparkSession, target), f"_staging-{uuid.uuid4().hex}"
     try:
-        _write_pieces(stack([numbered, headers]), staging)
-        with ThreadPoolExecutor(FILE_THREADS) as pool:
-            list(pool.map(put_in_place, pieces))
+        if mounted := files.mounted_at(target):
+            _write_from_tasks(lines, Path(mounted), staging)
+        else:
+            _write_and_rename(lines, target, staging)
     finally:
-        files.remove(staging)
+        files.remove(f"{target}/{staging}")
     return f"{escape_glob(target)}/volume_*/{DROP_FOLDERS}"
 
 
-def _write_pieces(records: DataFrame, folder: str) -> None:
-    """One text file per piece, with its records in order."""
-    grouped = records.repartition(shuffle_partitions(records.sparkSession), "piece")
-    lines = grouped.sortWithinPartitions("piece", "record_no").select("piece", "record_text")
-    lines.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+def _in_order(lines: DataFrame, key: str) -> DataFrame:
+    grouped = lines.repartition(shuffle_partitions(lines.sparkSession), key)
+    return grouped.sortWithinPartitions(key, "record_no").select(key, "record_text")
+
+
+def _write_from_tasks(lines: DataFrame, target: Path, staging: str) -> None:
+    """In a folder that every machine has mounted, each task writes and names its own files."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, records in groupby(rows, itemgetter(0)):
+            draft, final = target / staging / uuid.uuid4().hex, target / path
+            if not final.exists():
+                for file in (draft, final):
+                    file.parent.mkdir(parents=True, exist_ok=True)
+                with draft.open("w", encoding="utf-8", newline="") as output:
+                    output.writelines(f"{text}\n" for _, text in records)
+                draft.rename(final)
+        return iter(())
+
+    _in_order(lines, "path").mapInArrow(write, "path string").collect()
+
+
+def _write_and_rename(lines: DataFrame, target: str, staging: str) -> None:
+    """Elsewhere only Spark can write, and it names files itself, so they are renamed afterwards."""
+    files, folder = Files(lines.sparkSession, target), f"{target}/{staging}"
+    pieces = lines.withColumn("piece", F.xxhash64("path"))
+    writer = _in_order(pieces, "piece").write.partitionBy("piece").option("maxRecordsPerFile", 0)
+    writer.text(folder, lineSep="\n")
+
+    def put_in_place(file: Row) -> None:
+        if not files.exists(path := f"{target}/{file.path}"):
+            (written,) = files.matching(f"{escape_glob(folder)}/piece={file.piece}/part-*")
+            files.move(written.path, path)
+
+    listing = pieces.select("piece", "path").distinct().toLocalIterator()
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        for some in batched(listing, _MOVES_AT_ONCE):
+            list(pool.map(put_in_place, some))

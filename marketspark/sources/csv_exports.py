@@ -1,17 +1,23 @@
 """Folders of CSV exports as a catalog of named tables."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from marketspark.functions.parsing import inferred_type, lossless_type, typed
+from marketspark.functions.parsing import inferred_type, lossless_type, parse
+from marketspark.functions.time_formats import TimeFormat
+from marketspark.operators.format_vote import elect_time_formats
 from marketspark.operators.joins import stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.session import run_concurrently, small_frame
-from marketspark.sources.catalog import Marketplace
+from marketspark.sources.catalog import EXTENSIBLE_TABLES, Marketplace
 from marketspark.sources.csv_files import CsvFiles
-from marketspark.sources.files import Files
+from marketspark.sources.csv_ranges import numbered
+from marketspark.sources.listing import Listing, Volume
 from marketspark.sources.schemas import ALL_TABLES
 
 # Removing these from a file's name leaves the name of its table.
@@ -25,8 +31,9 @@ _PROFILE_SCHEMA = (
 class CsvExports(Mapping[str, DataFrame]):
     """The non-empty ``*.csv`` files directly inside ``folders``, which is a path or a glob pattern.
 
-    ``exports[name]`` is a table with inferred types, whether or not a schema is declared for it.
-    The files of ``single_line_tables``, whose fields hold no line breaks, are split among tasks.
+    ``exports[name]`` is a table with inferred types, whether or not a schema is declared for it,
+    and ``manifest`` has a row for every file. Declared times must be ``yyyy-MM-dd HH:mm:ss``,
+    unless ``infer_times`` lets the values of each column decide on its format.
     """
 
     def __init__(
@@ -34,42 +41,78 @@ class CsvExports(Mapping[str, DataFrame]):
         spark: SparkSession,
         folders: str,
         name_tokens: Sequence[str] = NAME_TOKENS,
-        single_line_tables: Collection[str] = (),
+        *,
+        infer_times: bool = False,
     ):
         self.spark = spark
-        self.files = [f for f in Files(spark, folders).matching(f"{folders}/*.csv") if f.size]
-        self._single_line_tables = single_line_tables
-        self._opened: dict[str, CsvFiles] = {}
-        self._paths: dict[str, list[str]] = {}
-        for file in self.files:
-            self._paths.setdefault(table_name(file.path, name_tokens), []).append(file.path)
+        self._listing = Listing.directly_in(spark, folders, ".csv")
+        self._infer_times = infer_times
+        self.manifest = self._listing.manifest(spark)
+        self._volumes: dict[str, dict[str, Volume]] = {}
+        for name, *volume in self.manifest.groupBy("name").agg(*Volume.aggregates()).collect():
+            self._volumes.setdefault(table_name(name, name_tokens), {})[name] = Volume(*volume)
+        self.files, self.time_formats = cache(self.files), cache(self.time_formats)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._paths))
+        return iter(sorted(self._volumes))
 
     def __len__(self) -> int:
-        return len(self._paths)
+        return len(self._volumes)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._paths
+        return name in self._volumes
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(name)
-        fields = self._numbered_fields(name)
+        columns = self.files(name).columns
+        fields = self._numbered_fields(name, columns)
         kinds = fields.agg(*map(lossless_type, fields.columns)).first()
         values = [F.col(field).cast(kind) for field, kind in zip(fields.columns, kinds)]
-        return fields.select(*values).toDF(*self._open(name).columns)
+        return fields.select(*values).toDF(*columns)
+
+    def files(self, name: str) -> CsvFiles:
+        volumes = self._volumes.get(name, {})
+        volume = reduce(Volume.plus, volumes.values(), Volume())
+        return CsvFiles(self.spark, self._listing.only(volumes), volume)
 
     def text(self, name: str, columns: Sequence[str]) -> DataFrame:
         """These columns of a table, as ``CsvFiles.text`` gives them. Without files it is empty."""
-        return self._open(name).text(columns)
-
-    def marketplace(self) -> Marketplace:
-        """The declared tables, for running plans straight on the exports. Bad values are null."""
-        return Marketplace(
-            lambda name: typed(self.text(name, ALL_TABLES[name].names), ALL_TABLES[name])
-        )
+        return self.files(name).text(columns)
+
+    def time_formats(self, name: str) -> dict[str, TimeFormat]:
+        """The formats inferred for a declared table's time columns, if they are to be inferred."""
+        times = [field.name for field in ALL_TABLES[name] if field.dataType == TimestampNTZType()]
+        wanted = self._infer_times and times
+        return elect_time_formats(self.text(name, times), times) if wanted else {}
+
+    def marketplace(self, own_schema: bool = False) -> Marketplace:
+        """The declared tables, for running plans straight on the exports. Bad values are null.
+
+        With ``own_schema``, sellers and products keep their further columns, with inferred types.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            declared, formats = ALL_TABLES[name], self.time_formats(name)
+            given = self.files(name).columns if own_schema and name in EXTENSIBLE_TABLES else []
+            columns = list(dict.fromkeys([*declared.names, *given]))
+            rows = self._numbered_fields(name, columns)
+            known = zip(rows.columns, declared)
+            values = [parse(text, field.dataType, formats.get(field.name)) for text, field in known]
+            if further := rows.columns[len(values) :]:
+                kinds = [F.when(F.count(field) > 0, lossless_type(field)) for field in further]
+                found = zip(further, rows.agg(*kinds).first())
+                values += [F.col(field).cast(kind or "string") for field, kind in found]
+            return rows.select(*values).toDF(*columns)
+
+        return Marketplace(open_table, own_schema)
+
+    def fingerprint(self) -> str:
+        """A name that changes when any file does, or the way in which they are read."""
+        visible = self.manifest.where(~F.col("name").rlike("^[._]"))
+        (checksum,) = visible.agg(F.bit_xor(F.xxhash64(*visible.columns))).first()
+        described = checksum, self._listing.hidden, list(self), self._infer_times
+        return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
 
     def profile(self) -> DataFrame:
         """Per table and column, the type inferred from all values, the rows and the nulls."""
@@ -77,7 +120,8 @@ class CsvExports(Mapping[str, DataFrame]):
         return stack([small_frame(self.spark, _PROFILE_SCHEMA, []), *filter(None, profiles)])
 
     def _profile(self, name: str) -> DataFrame | None:
-        fields, table, n_rows = self._numbered_fields(name), F.lit(name), F.count("*")
+        columns, table, n_rows = self.files(name).columns, F.lit(name), F.count("*")
+        fields = self._numbered_fields(name, columns)
         summaries = [
             F.struct(
                 table.alias("table_name"),
@@ -86,22 +130,14 @@ class CsvExports(Mapping[str, DataFrame]):
                 n_rows.alias("n_rows"),
                 F.expr(f"count_if({field} IS NULL) AS n_missing"),
             )
-            for column, field in zip(self._open(name).columns, fields.columns)
+            for column, field in zip(columns, fields.columns)
         ]
         return summary_rows(fields, summaries) if summaries else None
 
-    def _numbered_fields(self, name: str) -> DataFrame:
-        """All columns of a table as text, under names that are safe to use in expressions."""
-        columns = self._open(name).columns
-        fields = [f"field_{index}" for index in range(len(columns))]
+    def _numbered_fields(self, name: str, columns: Sequence[str]) -> DataFrame:
+        fields = numbered(len(columns))
         return self.text(name, columns).toDF(*fields, "source").select(*fields)
 
-    def _open(self, name: str) -> CsvFiles:
-        if name not in self._opened:
-            multi_line = name not in self._single_line_tables
-            self._opened[name] = CsvFiles(self.spark, self._paths.get(name, []), multi_line)
-        return self._opened[name]
-
 
 def table_name(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> str:
     name = path.rsplit("/", 1)[-1]

@@ -1,126 +1,160 @@
-"""Reading CSV files whose headers differ.
+"""Reading CSV files of any number and size, whose headers differ and whose fields hold line breaks.
 
-The files of one table may order their columns differently, or lack some. Spark's reader matches
-columns by position, so files are grouped by their header, and each group is scanned on its own.
+Spark's CSV reader matches columns by position, and gives such a file to a single task. Here the
+files are scanned as lines, in byte ranges of a fixed size, and each task matches columns by the
+header that it meets. A range in the middle of a file lacks that header, and may begin inside a
+quoted field. So files that are split are surveyed first: each range reports how it would end in
+either case, and a prefix scan over a file's ranges settles which case is true.
 """
 
-import csv
-import io
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketspark.functions.parsing import null_if_missing
-from marketspark.operators.joins import stack
-from marketspark.session import small_frame
-from marketspark.sources.files import FILE_THREADS, Files, escape_glob
-from marketspark.sources.workspace import new_folder
+from marketspark.functions.values import named, total
+from marketspark.session import shuffle_partitions, size_setting, small_frame
+from marketspark.sources.csv_ranges import LINES, SURVEY, numbered, read_fields, survey
+from marketspark.sources.listing import Listing, Volume
+from marketspark.sources.workspace import scratch_table
 
 # An extra column with the folder and the name of the file that a row came from.
 SOURCE_FILE = "file_path"
+# If the notes for all ranges are larger than this, the lines are shuffled to them instead.
+MAX_BROADCAST_BYTES = 64 << 20
 
-_SOURCE = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
-_QUOTED_FIELD = r'(\A|,)"(?:[^"]++|"")*+"'
-_FIRST_READ_BYTES = 16_384
-# Spark passes over files whose names begin like this, even if it is given their paths.
-_HIDDEN = ("_", ".")
-_VISIBLE = "visible-"
+_RANGE_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
-class _Layout(NamedTuple):
-    columns: tuple[str, ...]
-    line_end: str
-    is_hidden: bool
+class _Cut(NamedTuple):
+    """The files' lines, and the settled ranges of those files that are split, if any are."""
+
+    lines: DataFrame
+    ranges: DataFrame | None
 
 
 class CsvFiles:
-    """The files of one table. Only their first lines are read before a job asks for the rest.
+    """The files of one table.
 
-    Since a quoted field may hold line breaks, each file is read by one task. If no field does, turn
-    ``multi_line`` off, and Spark splits the files however large they are.
+    Quotes count as they do for Python's ``csv`` module, and lines end as the header's does. After
+    the header, a blank line is a record without values.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], multi_line: bool = True):
-        self._spark = spark
-        self._multi_line = multi_line
-        self._paths: dict[_Layout, list[str]] = defaultdict(list)
-        for path, layout in zip(paths, _read_layouts(spark, paths)):
-            if layout.columns:
-                self._paths[layout].append(_visible_copy(spark, path) if layout.is_hidden else path)
+    def __init__(self, spark: SparkSession, listing: Listing, volume: Volume):
+        self._spark, self._listing, self._volume = spark, listing, volume
+
+    def headers(self) -> DataFrame:
+        """Per file, its ``path`` and its ``columns``. A repeated name gets .1, .2 and so on."""
+        lines, ranges = self._cut
+        unsplit = _surveyed(lines.where(~F.col("is_split"))).select("path", "columns")
+        return unsplit.union(ranges.where("start = 0")[unsplit.columns]) if ranges else unsplit
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """Every column in any header, in the order of first appearance."""
-        return list(dict.fromkeys(column for layout in self._paths for column in layout.columns))
+        places = self.headers().select("path", F.posexplode("columns").alias("place", "name"))
+        firsts = places.groupBy("name").agg(F.min(F.struct("path", "place")).alias("first"))
+        return [name for name, _ in sorted(firsts.collect(), key=lambda column: column.first)]
 
     def text(self, columns: Sequence[str]) -> DataFrame:
         """These columns as text, null where absent or marked missing, and then ``SOURCE_FILE``.
 
-        A record with more fields than its header fails the job.
+        A record with more fields than its header fails the job, as does a quote left open.
         """
-        # Headers may hold any text in any case, so the columns get their names last.
-        numbered = [f"field_{index}" for index in range(len(columns) + 1)]
-        scans = [self._scan(layout, columns).toDF(*numbered) for layout in self._paths]
-        rows = stack(scans) if scans else small_frame(self._spark, _text_schema(numbered), [])
-        return rows.toDF(*columns, SOURCE_FILE)
-
-    def _scan(self, layout: _Layout, columns: Sequence[str]) -> DataFrame:
-        positions = {column: f"_{index}" for index, column in enumerate(layout.columns)}
-        reader = self._spark.read.schema(_text_schema([*positions.values(), "_uneven"])).options(
-            header=True,
-            multiLine=self._multi_line,
-            escape='"',
-            charToEscapeQuoteEscaping='"',
-            lineSep=layout.line_end,
-            maxColumns=max(20_480, 2 * len(positions)),
-            # A record with too few or too many fields keeps its raw text, if all fields are parsed.
-            columnNameOfCorruptRecord="_uneven",
-            columnPruning=False,
+        (lines, notes), wanted = self._noted_lines, list(columns)
+        *fields, source = numbered(len(wanted) + 1)
+        schema = ", ".join(f"{name} string" for name in (*fields, source))
+        rows = lines.mapInArrow(lambda batches: read_fields(batches, wanted, notes.value), schema)
+        return rows.select(*map(null_if_missing, fields), source).toDF(*wanted, SOURCE_FILE)
+
+    @cached_property
+    def _cut(self) -> _Cut:
+        """Ranges are as long as Spark would make them, or longer if a record covers a whole one."""
+        spark, (n_files, n_bytes, largest) = self._spark, self._volume
+        open_cost = size_setting(spark, "spark.sql.files.openCostInBytes")
+        per_core = (n_bytes + n_files * open_cost) // spark.sparkContext.defaultParallelism
+        size = min(size_setting(spark, _RANGE_SETTING), max(open_cost, per_core, 1))
+        while size < largest:
+            lines = self._lines(size)
+            ranges = scratch_table(_settled(_surveyed(lines.where("is_split"))))
+            left_open = F.when(F.col("is_last") & F.col("ends_inside"), F.col("path"))
+            too_short = F.isnull("rest") | (F.length("header") == 0)
+            broken, must_grow = ranges.agg(F.min(left_open), F.bool_or(too_short)).first()
+            if broken:
+                raise ValueError(f"a quote in {broken} is never closed")
+            if not must_grow:
+                return _Cut(lines, ranges)
+            size *= 4
+        return _Cut(self._lines(size), None)
+
+    @cached_property
+    def _noted_lines(self) -> tuple[DataFrame, Broadcast]:
+        """The lines, and what tasks must know beyond them to read the ranges of split files."""
+        (lines, ranges), share = self._cut, self._spark.sparkContext.broadcast
+        if ranges is None:
+            return lines, share({})
+        note = F.when(F.col("start") == 0, F.col("header")).otherwise(F.col("begun"))
+        notes = ranges.select("path", "start", note.alias("note")).where(F.length("note") > 0)
+        if notes.agg(total(F.length("path") + F.length("note"))).first()[0] > MAX_BROADCAST_BYTES:
+            return _with_notes_first(lines, ranges), share({})
+        return lines, share({(path, start): bytes(note) for path, start, note in notes.collect()})
+
+    def _lines(self, range_bytes: int) -> DataFrame:
+        """A scan takes its ranges from the session that opened it, so it gets one of its own."""
+        pinned = self._spark.newSession()
+        inherited = dict(self._spark.conf.getAll.items() - pinned.conf.getAll.items())
+        fixed = {_RANGE_SETTING: range_bytes, "spark.sql.files.minPartitionNum": 1}
+        for key, value in (inherited | fixed).items():
+            pinned.conf.set(key, value)
+        start = "_metadata.file_block_start"
+        lines = self._listing.scan(pinned, "text", lineSep="\n").selectExpr(
+            "_metadata.file_path",
+            f"if({start} % {range_bytes} = 0, {start}, raise_error('a file was cut elsewhere'))",
+            f"_metadata.file_size > {range_bytes}",
+            "binary(value)",
         )
-        source = f"regexp_replace({_SOURCE}, '/{_VISIBLE}', '/')" if layout.is_hidden else _SOURCE
-        commas = f"regexp_count(regexp_replace(_uneven, r'{_QUOTED_FIELD}', '$1'), ',')"
-        complaint = f"format_string('surplus fields in %s, record starting with %s', {source}, _0)"
-        absent = F.expr("CAST(NULL AS string)")
-        fields = [null_if_missing(positions[c]) if c in positions else absent for c in columns]
-        return (
-            reader.csv([escape_glob(path) for path in self._paths[layout]])
-            .where(f"if({commas} >= {len(positions)}, raise_error({complaint}), true)")
-            .select(*fields, F.expr(source))
-        )
-
+        return small_frame(self._spark, LINES, []).union(lines)
 
-def _read_layouts(spark: SparkSession, paths: Sequence[str]) -> list[_Layout]:
-    if not paths:
-        return []
-    with ThreadPoolExecutor(FILE_THREADS) as pool:
-        return list(pool.map(partial(_read_layout, Files(spark, paths[0])), paths))
 
+def _surveyed(lines: DataFrame) -> DataFrame:
+    return lines.mapInArrow(survey, from_arrow_schema(SURVEY))
 
-def _read_layout(files: Files, path: str, n_bytes: int = _FIRST_READ_BYTES) -> _Layout:
-    head = files.first_bytes(path, n_bytes)
-    lines = io.StringIO(head.decode("utf-8-sig", errors="replace"), newline="")
-    columns = tuple(next(filter(None, csv.reader(lines)), ()))
-    if len(head) == n_bytes and not lines.read(1):
-        return _read_layout(files, path, 4 * n_bytes)
-    if len(set(columns)) < len(columns):
-        raise ValueError(f"the header of {path} names a column twice")
-    line_end = "\r\n" if head.partition(b"\n")[0].endswith(b"\r") else "\n"
-    return _Layout(columns, line_end, path.rpartition("/")[2].startswith(_HIDDEN))
 
+def _settled(surveyed: DataFrame) -> DataFrame:
+    """Per range, its file's ``header``, the record ``begun`` before it and the ``rest`` it leaves.
 
-def _visible_copy(spark: SparkSession, path: str) -> str:
-    """A copy in the shared folder that Spark will read, from whose path the real name follows."""
-    folder, (parent, name) = new_folder(spark, "visible"), path.split("/")[-2:]
-    copy = f"{folder}/{parent}/{_VISIBLE}{name}"
-    Files(spark, path).copy(path, copy)
-    Files(spark, folder).remove_on_exit(folder)
-    return copy
-
-
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
+    A range either passes on the state that it is entered in, or flips it, or ends alike in both.
+    So its true end follows from the last range of the third kind, and the flips since.
+    """
+    so_far = Window.partitionBy("path").orderBy("start")
+    rests = F.col("rest_from_outside"), F.col("rest_from_inside")
+    if_outside, if_inside = (~F.length(rest).eqNullSafe(0) for rest in rests)
+    flipped = F.col("n_flips") % 2 == 1
+    last_known = F.last(F.when(if_outside == if_inside, if_outside != flipped), ignorenulls=True)
+    true_rest = F.when(F.lag("ends_inside").over(so_far), rests[1]).otherwise(rests[0])
+    ranges = (
+        surveyed.withColumn("n_flips", F.count_if(if_outside & ~if_inside).over(so_far))
+        .withColumn("ends_inside", last_known.over(so_far) != flipped)
+        .withColumn("rest", true_rest)
+    )
+    neighbours = named(
+        header=F.first("header").over(so_far),
+        begun=F.lag("rest").over(so_far),
+        is_last=F.isnull(F.lead("start").over(so_far)),
+    )
+    return ranges.select("path", "start", "columns", "ends_inside", "rest", *neighbours)
+
+
+def _with_notes_first(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines in order, with those that a range lacks put before its own."""
+    lacking = F.concat("header", "begun")
+    line = F.substring(lacking, 1, F.length(lacking) - 1)
+    notes = ranges.where("start > 0").select("path", "start", F.lit(True), line, F.lit(-1))
+    both = lines.withColumn("place", F.monotonically_increasing_id()).union(notes)
+    dealt = both.repartition(shuffle_partitions(lines.sparkSession), "path", "start")
+    return dealt.sortWithinPartitions("path", "start", "place").drop("place")

@@ -1,4 +1,4 @@
-"""File names and headers on whichever file system Spark reads from: local, HDFS or object store."""
+"""Files and folders on whichever file system Spark reads from: local, HDFS or object store."""
 
 import re
 from typing import NamedTuple
@@ -46,12 +46,20 @@ class Files:
             if entry.isFile()
         )
 
-    def first_bytes(self, path: str, count: int) -> bytes:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
+    def count(self, pattern: str) -> int:
+        return len(self._system.globStatus(self._path(pattern)) or [])
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def depth(self, path: str) -> int:
+        """How many names lead from the root to a path, which may be relative."""
+        return self._system.makeQualified(self._path(path)).depth()
+
+    def mounted_at(self, path: str) -> str | None:
+        """The path as the operating system knows it, unless only Hadoop can reach it."""
+        address = self._system.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
 
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))

@@ -117,7 +117,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def files_per_batch(spark: SparkSession, pattern: str, batches: int) -> int:
     """The batch size that divides the files matching ``pattern`` into that many batches."""
-    n_files = len(Files(spark, pattern).matching(pattern))
+    n_files = Files(spark, pattern).count(pattern)
     return min(max(math.ceil(n_files / batches), 1), _MAX_FILES_PER_BATCH)
 
 

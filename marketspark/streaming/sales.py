@@ -13,6 +13,8 @@ from marketspark.session import small_frame
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import NAME_TOKENS, table_name
 from marketspark.sources.csv_files import CsvFiles
+from marketspark.sources.files import escape_glob
+from marketspark.sources.listing import Listing, Volume
 from marketspark.sources.schemas import ORDER_ITEMS, PURCHASED_AT
 from marketspark.sources.workspace import Scratch
 from marketspark.streaming.lookups import BatchLog, FixedTable, RunningTotals
@@ -67,11 +69,13 @@ def seller_sales_from_files(
 
     def store(listing: DataFrame, label: str) -> None:
         # A batch names at most files_per_batch files.
-        landed = [file.path for file in listing.collect()]
-        paths = [path for path in landed if table_name(path, name_tokens) == "order_items"]
-        if not paths:
+        landed = [f for f in listing.collect() if table_name(f.path, name_tokens) == "order_items"]
+        if not landed:
             return
-        records = typed(CsvFiles(spark, paths).text(ORDER_ITEMS.names), ORDER_ITEMS)
+        paths, sizes = zip(*landed)
+        volume = Volume(len(sizes), sum(sizes), max(sizes))
+        files = CsvFiles(spark, Listing(list(map(escape_glob, paths))), volume)
+        records = typed(files.text(ORDER_ITEMS.names), ORDER_ITEMS)
         sold = items.append(records, label).dropna(subset=["seller_id"])
         is_unit = F.col("order_id").isNotNull().cast("int")
         new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
@@ -87,7 +91,7 @@ def seller_sales_from_files(
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     # By default, Spark would ignore a file that lands with a time stamp over a week old.
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    query = job.start(arrivals.load(f"{folders}/*.csv").select("path"), "append", store)
+    query = job.start(arrivals.load(f"{folders}/*.csv").select("path", "length"), "append", store)
     return LiveTable(query, sales.read)
 
 
