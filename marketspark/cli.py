@@ -46,11 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         help="what to remove from a file's name to get its table (default: %(default)s)",
     )
     exports.add_argument(
-        "--single-line",
-        nargs="+",
-        default=(),
-        metavar="TABLE",
-        help="tables without line breaks in their fields, whose large files can be read in parts",
+        "--infer-times",
+        action="store_true",
+        help="let each time column's values decide on its format (default: yyyy-MM-dd HH:mm:ss)",
     )
 
     load = commands.add_parser("ingest", parents=[exports], help="store CSV as typed tables")
@@ -58,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_ingest)
 
     build = commands.add_parser("build", parents=[exports], help="build feature tables from CSV")
+    build.add_argument("--buckets", action="store_true", help="keep the inputs bucketed by order")
     build.set_defaults(command=_build)
     return parser
 
@@ -91,12 +90,14 @@ def _ingest(arguments: argparse.Namespace) -> int:
 
 
 def _build(arguments: argparse.Namespace) -> int:
-    FeatureBuild(_exports(arguments), arguments.output).run().show(_REPORT_ROWS, truncate=False)
+    totals = FeatureBuild(_exports(arguments), arguments.output, arguments.buckets).run()
+    totals.show(_REPORT_ROWS, truncate=False)
     return 0
 
 
 def _exports(arguments: argparse.Namespace) -> CsvExports:
-    exports = CsvExports(build_session(), arguments.input, arguments.strip, arguments.single_line)
+    spark = build_session()
+    exports = CsvExports(spark, arguments.input, arguments.strip, infer_times=arguments.infer_times)
     # A mistyped path must not replace the stored tables with empty ones.
     if not exports.keys() & MARKET_TABLES.keys():
         raise SystemExit(f"marketspark: no export of a known table in {arguments.input}")

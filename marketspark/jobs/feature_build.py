@@ -6,7 +6,6 @@ Every table is labelled with a fingerprint of the input files. A run that finds
 with the right label keeps it, so a restart does only what is left, and new exports rebuild all.
 """
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from marketspark.operators.joins import join_nulls_equal, stack
 from marketspark.operators.statistics import summary_rows
 from marketspark.plans import categories, orders, products, reviews, sellers
 from marketspark.session import run_concurrently
+from marketspark.sources.buckets import OrderBuckets
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_exports import CsvExports
 from marketspark.sources.schemas import MARKET_TABLES, UNIQUE_KEYS
@@ -41,15 +41,20 @@ def build_feature_tables(spark: SparkSession, input_folders: str, output_dir: st
 
 
 class FeatureBuild:
-    def __init__(self, exports: CsvExports, output_dir: str):
+    """With ``in_buckets``, the plans share one shuffle by order, which is kept in ``by_order``."""
+
+    def __init__(self, exports: CsvExports, output_dir: str, in_buckets: bool = False):
+        self._in_buckets = in_buckets
         self._spark = exports.spark
         self._raw = exports.marketplace()
         self._output_dir = output_dir
-        self._fingerprint = hashlib.sha256(repr(exports.files).encode()).hexdigest()[:16]
+        self._fingerprint = exports.fingerprint()
 
     def run(self) -> DataFrame:
         inputs = run_concurrently(self._spark, self._validated, MARKET_TABLES)
         market = Marketplace.from_frames(**dict(zip(MARKET_TABLES, inputs)))
+        if self._in_buckets:
+            market = self._bucketed(market)
 
         def feature_table(name: str) -> DataFrame:
             return self._step(name, lambda: _FEATURE_PLANS[name](market))
@@ -67,6 +72,12 @@ class FeatureBuild:
             return table.read()
         return table.replace(plan(), self._fingerprint)
 
+    def _bucketed(self, market: Marketplace) -> Marketplace:
+        buckets = OrderBuckets(self._spark, f"{self._output_dir}/by_order")
+        if buckets.last_label() == self._fingerprint:
+            return buckets.open(market)
+        return buckets.store(market, label=self._fingerprint)
+
     def _validated(self, name: str) -> DataFrame:
         typed = self._step(f"typed/{name}", lambda: self._raw.table(name))
         key = UNIQUE_KEYS.get(name)

@@ -70,27 +70,29 @@ def distance(market: Marketplace) -> DataFrame:
 
     Every unit counts once for each listing of its seller.
     """
-    destinations = places.with_destination(market, market.orders("order_id", "customer_id"))
-    shipments = lookup(_shipments(market), destinations, "order_id", "left")
-    return places.from_each_site(market, shipments).groupBy("order_id").agg(_mean_km())
+    legs = places.legs(market, _shipments(market), market.orders("order_id", "customer_id"))
+    return legs.groupBy("order_id").agg(_mean_km())
 
 
 def training(
-    market: Marketplace, *, delivered_only: bool = True, with_distance: bool = False
+    market: Marketplace, *further: str, delivered_only: bool = True, with_distance: bool = False
 ) -> DataFrame:
     """The order feature table: waits, score and basket totals, without any missing value.
 
     There is one row per scored review, so an order with two reviews appears twice, and summing
-    ``price`` over this table counts that order twice.
+    ``price`` over this table counts that order twice. ``further`` columns of the orders come last,
+    and may be null. Without distances, a marketplace in buckets needs no shuffle for this table.
     """
-    scores = review_score(market).where(F.col("review_score").isNotNull())
-    if with_distance:
-        per_order = _with_basket_and_distance(market, _dated(market, delivered_only, "customer_id"))
-    else:
-        per_order = _dated(market, delivered_only).join(item_totals(market), "order_id")
-    basket = [name for name in per_order.columns if name not in _WAIT_COLUMNS]
-    rows = lookup(scores, per_order, "order_id")
-    return rows.select(*_WAIT_COLUMNS, *scores.columns[1:], *basket)
+
+    def plan(part: Marketplace) -> DataFrame:
+        scores = review_score(part).where(F.col("review_score").isNotNull())
+        waits = _dated(part, delivered_only, *further, *["customer_id"] * with_distance)
+        facts = [_with_distance(part, waits)] if with_distance else [waits, item_totals(part)]
+        basket = [name for name in facts[-1].columns if name not in waits.columns]
+        rows = part.join_on_order(scores, *facts)
+        return rows.select(*_WAIT_COLUMNS, *scores.columns[1:], *basket, *further)
+
+    return market.per_order(plan)
 
 
 def _waits(orders: DataFrame, delivered_only: bool, *further: str) -> DataFrame:
@@ -102,18 +104,17 @@ def _waits(orders: DataFrame, delivered_only: bool, *further: str) -> DataFrame:
 def _dated(market: Marketplace, delivered_only: bool, *further: str) -> DataFrame:
     """The waits of the orders without a gap. Unlike ``dropna``, this filter reaches the scan."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in WAIT_INPUTS)
-    complete = market.orders(*WAIT_INPUTS, *further).where(is_complete)
-    return _waits(complete, delivered_only, *further)
+    complete = market.orders(*dict.fromkeys([*WAIT_INPUTS, *further])).where(is_complete)
+    return _waits(complete, delivered_only, *dict.fromkeys(further))
 
 
-def _with_basket_and_distance(market: Marketplace, waits: DataFrame) -> DataFrame:
-    """The waits travel with the shipments, so no distance is computed for an order that goes."""
-    destinations = places.with_destination(market, waits)
-    shipments = lookup(_shipments(market, *_AMOUNTS), destinations, "order_id")
-    once = {name: F.when(F.col("is_first"), F.col(name)) for name in ("seller_id", *_AMOUNTS)}
-    legs = places.from_each_site(market, shipments).withColumns(once)
+def _with_distance(market: Marketplace, orders: DataFrame) -> DataFrame:
+    """The orders whose distance is known, with it and their basket totals from the same pass."""
+    once = {c: F.when(F.col("is_first"), F.col(c)) for c in ("seller_id", *_AMOUNTS)}
+    legs = places.legs(market, _shipments(market, *_AMOUNTS), orders).withColumns(once)
+    described = [F.col("order")[name].alias(name) for name in orders.columns[1:]]
     units = F.when(F.col("is_first"), F.col("units"))
-    baskets = legs.groupBy(*_WAIT_COLUMNS).agg(*_totals(units), _mean_km())
+    baskets = legs.groupBy("order_id", *described).agg(*_totals(units), _mean_km())
     return baskets.where(F.col("distance_seller_customer").isNotNull())
 
 

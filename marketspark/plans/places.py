@@ -3,11 +3,11 @@
 A customer or a seller is placed at the centroid of its zip prefix.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
-from marketspark.operators.joins import lookup, salted_join, salted_lookup
+from marketspark.operators.joins import lookup, salted_join, stack
 from marketspark.sources.catalog import Marketplace
 
 ZIP = "geolocation_zip_code_prefix"
@@ -58,29 +58,39 @@ def route_distance(market: Marketplace) -> DataFrame:
     return routes.withColumn("distance_km", distance_km(SELLER_POSITION, CUSTOMER_POSITION))
 
 
-def with_destination(market: Marketplace, orders: DataFrame) -> DataFrame:
-    """The orders whose customer can be placed, with that position in place of the customer."""
-    homes = located(market, market.customers("customer_id", CUSTOMER_ZIP), "customer")
-    return lookup(orders, homes.drop(CUSTOMER_ZIP), "customer_id").drop("customer_id")
+def legs(market: Marketplace, shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of ``from_each_site``, each with its ``km`` and the struct ``order``, if known.
 
+    Of the rows of one shipment, exactly one ``is_first``. Orders and shipments get their positions
+    from a single join, and then meet in a window that sees one row per seller and site of an order.
+    """
+    addressed = with_customer(market, orders, CUSTOMER_ZIP)
+    homes = addressed.select("order_id", F.struct(*orders.columns).alias("order"), CUSTOMER_ZIP)
+    stops = from_each_site(market, shipments, homes.withColumnRenamed(CUSTOMER_ZIP, ZIP))
+    sender = F.struct(F.isnull("order"), "seller_id")
+    home_first = Window.partitionBy("order_id").orderBy(F.isnull("order"), "seller_id")
+    whole = home_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def of_home(column: str) -> Column:
+        return F.first(F.when(F.isnotnull("order"), F.col(column))).over(whole)
+
+    is_first = ~F.lag(sender).over(home_first).eqNullSafe(sender)
+    marks = {"is_leg": F.isnull("order"), "is_first": is_first}
+    home = {"order": of_home("order")} | dict(zip(CUSTOMER_POSITION, map(of_home, SAMPLE_POINT)))
+    found = stops.withColumns(marks | home).where("is_leg")
+    return found.withColumn("km", distance_km(SAMPLE_POINT, CUSTOMER_POSITION))
 
-def from_each_site(market: Marketplace, shipments: DataFrame) -> DataFrame:
-    """Each shipment once per located prefix of its seller, with its ``listings`` and ``km``.
 
-    A shipment whose seller has no such prefix stays, with nulls. Of the rows of one shipment,
-    exactly one ``is_first``. A seller with many prefixes is spread over tasks by order.
+def from_each_site(market: Marketplace, shipments: DataFrame, *other_stops: DataFrame) -> DataFrame:
+    """Each shipment once per prefix of its seller, with its ``listings`` there and the centroid.
+
+    A shipment whose seller has no prefix stays, with nulls. ``other_stops`` have a prefix already.
+    The rows are dealt to tasks by order, which spreads those of a seller with many prefixes.
     """
-    listings = market.sellers("seller_id", SELLER_ZIP)
-    counts = listings.groupBy("seller_id", SELLER_ZIP).agg(F.count("*").alias("listings"))
-    # The window sees at most one row per prefix.
-    number = F.row_number().over(Window.partitionBy("seller_id").orderBy(SELLER_ZIP))
-    sites = located(market, counts, "seller").withColumn("site_no", number).drop(SELLER_ZIP)
-    return salted_lookup(shipments, sites, "seller_id", "left", by="order_id").withColumns(
-        {
-            "km": distance_km(SELLER_POSITION, CUSTOMER_POSITION),
-            "is_first": F.zeroifnull("site_no") <= 1,
-        }
-    )
+    listed = market.sellers("seller_id", SELLER_ZIP).dropna().withColumnRenamed(SELLER_ZIP, ZIP)
+    sites = listed.groupBy("seller_id", ZIP).agg(F.count("*").alias("listings"))
+    stops = stack([lookup(shipments, sites, "seller_id", "left"), *other_stops])
+    return lookup(stops, zip_centroids(market), ZIP, "left").repartition("order_id")
 
 
 def _order_prefixes(market: Marketplace) -> DataFrame:

@@ -129,10 +129,14 @@ def _unique_names(own: Sequence[str]) -> list[str]:
 
 def _performance(market: Marketplace, tariff: Tariff) -> DataFrame:
     """All metrics of the delivered and reviewed products, from one pass over each input."""
-    # Reviews count even if their order is unknown or undelivered, and waits count without a review.
-    facts = _deliveries(market).join(orders.tallied_reviews(market, tariff), "order_id", "full")
+
+    def with_order_facts(part: Marketplace) -> DataFrame:
+        # Reviews count even if their order is unknown or undelivered, and waits without a review.
+        facts = _deliveries(part), orders.tallied_reviews(part, tariff)
+        return part.join_on_order(turnover.order_lines(part, "product_id"), *facts, how="left")
+
     return (
-        lookup(turnover.order_lines(market, "product_id"), facts, "order_id", "left")
+        market.per_order(with_order_facts)
         .groupBy("product_id")
         .agg(
             (F.bool_or("delivered") & (F.sum("n_reviews") > 0)).alias("qualifies"),

@@ -32,8 +32,11 @@ _SHARE_COLUMNS = ("share_of_one_stars", "share_of_five_stars")
 
 
 def features(market: Marketplace) -> DataFrame:
-    """The distinct places of all sellers. A seller listed in two cities keeps both rows."""
-    return market.sellers(*PLACE_COLUMNS).distinct()
+    """The distinct places of all sellers. A seller listed in two cities keeps both rows.
+
+    The further columns of a marketplace with its own schema count as part of the place.
+    """
+    return market.table("sellers", *PLACE_COLUMNS, undeclared=True).distinct()
 
 
 def delay_and_wait(market: Marketplace) -> DataFrame:
@@ -90,16 +93,15 @@ def training(market: Marketplace) -> DataFrame:
 
     A seller needs a delivered and an approved order. Without reviews its review metrics are null.
     """
-    rows = lookup(features(market), _performance(market, STANDARD_TARIFF), "seller_id")
-    return rows.select(
-        *PLACE_COLUMNS, *_TIMING_COLUMNS, *_VOLUME_COLUMNS, "review_score", *_SHARE_COLUMNS
-    )
+    metrics = *_TIMING_COLUMNS, *_VOLUME_COLUMNS, "review_score", *_SHARE_COLUMNS
+    return _per_place(market, STANDARD_TARIFF, *metrics)
 
 
 def economics(market: Marketplace, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """The seller feature table with the platform's revenue, review cost and profit per seller."""
-    return lookup(features(market), _performance(market, tariff), "seller_id").select(
-        *PLACE_COLUMNS,
+    return _per_place(
+        market,
+        tariff,
         *_TIMING_COLUMNS,
         *_SHARE_COLUMNS,
         "review_score",
@@ -126,15 +128,24 @@ def tenure() -> list[Column]:
     )
 
 
+def _per_place(market: Marketplace, tariff: Tariff, *metrics: str) -> DataFrame:
+    chosen = _performance(market, tariff).select("seller_id", *metrics)
+    return lookup(features(market), chosen, "seller_id")
+
+
 def _performance(market: Marketplace, tariff: Tariff) -> DataFrame:
     """All metrics of the sellers that have a delivered and an approved order."""
-    times = market.orders(*ORDER_INPUTS).select("order_id", APPROVED_AT, *_delivery_facts())
-    # Reviews count even if their order is unknown, and orders count without a review.
-    facts = times.join(orders.tallied_reviews(market, tariff), "order_id", "full")
-    items = market.items("order_id", "seller_id", "shipping_limit_date", "price")
-    shipments = _shipments(items, F.sum("price").alias("sales"))
+
+    def with_order_facts(part: Marketplace) -> DataFrame:
+        times = part.orders(*ORDER_INPUTS).select("order_id", APPROVED_AT, *_delivery_facts())
+        items = part.items("order_id", "seller_id", "shipping_limit_date", "price")
+        shipments = _shipments(items, F.sum("price").alias("sales"))
+        # Reviews count even if their order is unknown, and orders count without a review.
+        tallies = orders.tallied_reviews(part, tariff)
+        return part.join_on_order(shipments, times, tallies, how="left")
+
     metrics = (
-        lookup(shipments, facts, "order_id", "left")
+        market.per_order(with_order_facts)
         .groupBy("seller_id")
         .agg(
             F.bool_or("delivered").alias("delivered"),

@@ -71,6 +71,12 @@ def test_a_seller_with_thousands_of_sites_is_spread_over_tasks(spark, as_on_a_cl
     assert sum(loads) == 1_000_000 and max(loads) < 400_000
 
 
+def test_the_table_with_distances_needs_at_most_twelve_shuffles(sample, as_on_a_cluster):
+    plan = executed_plan(orders.training(sample, with_distance=True))
+    assert plan.count("Exchange") <= 12 and len(scanned_tables(plan)) == 6
+    assert "Generate" not in plan, "no seller is copied"
+
+
 def test_status_filter_reaches_the_scan(sample):
     plan = executed_plan(orders.wait_time(sample))
     assert re.search(r"PushedFilters: \[[^]]*\(order_status,delivered\)", plan)
