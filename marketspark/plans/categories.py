@@ -9,10 +9,11 @@ from pyspark.sql.types import NumericType
 
 from marketspark.functions.values import quoted, rounded, total
 from marketspark.operators.joins import stack
+from marketspark.operators.mergeable import Mergeable, merged
 from marketspark.operators.ordered import column_medians
 from marketspark.sources.workspace import materialize
 
-Aggregate = Callable[[str], Column]
+Aggregate = Callable[[str], Column] | Mergeable
 
 # Aggregates with a fixed-size state. Standard deviation and variance are the sample forms.
 _FOLDS: dict[str, Aggregate] = {
@@ -33,7 +34,8 @@ _DISTINCT_DECIMALS = 6
 def summary(product_economics: DataFrame, aggregate: str | Aggregate = "mean") -> DataFrame:
     """Per category, one aggregate of every numeric product column; ``quantity`` is always summed.
 
-    ``aggregate`` is one of ``AGGREGATES``, or a function from a column name to a Spark aggregate.
+    ``aggregate`` is one of ``AGGREGATES``, a function from a column name to a Spark aggregate, or
+    for whatever Spark cannot express a ``Mergeable`` written with pandas.
     """
     summarised = _summarise(_measures(product_economics, [aggregate]), aggregate)
     return summarised.toDF("category", *_numeric_columns(product_economics))
@@ -61,7 +63,7 @@ def column_report(product_economics: DataFrame, category_summary: DataFrame) ->
 def _measures(products: DataFrame, aggregates: Sequence[str | Aggregate]) -> DataFrame:
     """The category and the numeric columns, without NaN and under names that need no quoting."""
     for aggregate in aggregates:
-        if not callable(aggregate) and aggregate not in AGGREGATES:
+        if isinstance(aggregate, str) and aggregate not in AGGREGATES:
             raise ValueError(f"unknown aggregate {aggregate!r}; choose from {AGGREGATES}")
 
     def measure(number: int, name: str) -> Column:
@@ -70,7 +72,7 @@ def _measures(products: DataFrame, aggregates: Sequence[str | Aggregate]) -> Dat
 
     measures = starmap(measure, enumerate(_numeric_columns(products)))
     rows = products.where(F.col("category").isNotNull()).select("category", *measures)
-    read_once = len(aggregates) == 1 and aggregates[0] not in ("median", "nunique")
+    read_once = len(aggregates) == 1 and (callable(aggregates[0]) or aggregates[0] in _FOLDS)
     return rows if read_once else materialize(rows)
 
 
@@ -83,6 +85,9 @@ def _summarise(rows: DataFrame, aggregate: str | Aggregate) -> DataFrame:
         result = categories.agg(quantity).join(medians, "category")
     elif aggregate == "nunique":
         result = categories.agg(quantity).join(_distinct_counts(rows, measures), "category")
+    elif isinstance(aggregate, Mergeable):
+        results = merged(rows, "category", measures, aggregate)
+        result = categories.agg(quantity).join(results, "category")
     else:
         fold = aggregate if callable(aggregate) else _FOLDS[aggregate]
         result = categories.agg(quantity, *[fold(c).cast("double").alias(c) for c in measures])

@@ -8,9 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketspark.operators.mergeable import mean_of_largest
 from marketspark.plans import categories, customers, orders, places, products, reviews, sellers
+from marketspark.sources.buckets import OrderBuckets
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.tables import publish
+from marketspark.sources.workspace import result_folder
 
 
 def order_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,15 @@ def order_training(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(rows, "order_training", data_dir, output_dir)
 
 
+def order_training_bucketed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store orders, items and reviews in buckets, and join them to the feature table in place."""
+    folder = result_folder(spark, "order_buckets", data_dir, output_dir)
+    market = OrderBuckets(spark, folder).store(Marketplace.from_parquet(spark, data_dir))
+    return publish(orders.training(market), "order_training_bucketed", data_dir, output_dir)
+
+
 def order_training_all(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,6 +180,12 @@ def category_summary_aggregates(
     return categories.summaries(economics, aggregates)
 
 
+def category_summary_leaders(spark: SparkSession, data_dir: str, n_leaders: int = 10) -> DataFrame:
+    """What it takes to lead a category: the mean of the ten highest values of every column."""
+    economics = products.economics(Marketplace.from_parquet(spark, data_dir))
+    return categories.summary(economics, mean_of_largest(n_leaders))
+
+
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cities and states of each seller."""
     return sellers.features(Marketplace.from_parquet(spark, data_dir))

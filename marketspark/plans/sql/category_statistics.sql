@@ -12,7 +12,8 @@ WITH statistics AS (
            stddev_samp(value) AS "std",
            var_samp(value) AS "var",
            count(value)::DOUBLE AS "count",
-           count(DISTINCT round(value, 6))::DOUBLE AS "nunique"
+           count(DISTINCT round(value, 6))::DOUBLE AS "nunique",
+           list_avg(max(value, 10)) AS "leaders"
     FROM category_measures
     GROUP BY category, measure
 )
@@ -37,6 +38,7 @@ SELECT category,
        max(value) FILTER (measure = 'revenues') AS revenues,
        max(value) FILTER (measure = 'profits') AS profits
 FROM statistics UNPIVOT INCLUDE NULLS (
-    value FOR agg IN ("mean", "median", "sum", "min", "max", "std", "var", "count", "nunique")
+    value FOR agg
+    IN ("mean", "median", "sum", "min", "max", "std", "var", "count", "nunique", "leaders")
 )
 GROUP BY category, agg
