@@ -7,34 +7,59 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.operators.effects import additive_effects
+from marketspark.operators.fixed_effects import significant_with_effects
 from marketspark.operators.joins import lookup, stack
 from marketspark.operators.regression import (
     grouped_lines,
     significant_coefficients,
     significant_with_levels,
 )
-from marketspark.plans import orders, products
+from marketspark.plans import orders, places, products
 from marketspark.session import run_concurrently
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.workspace import materialize
 
-ORDER_FEATURES = (
+WAIT_AND_BASKET = (
     "wait_time",
     "delay_vs_expected",
     "number_of_items",
     "number_of_sellers",
     "price",
     "freight_value",
-    "distance_seller_customer",
 )
+ORDER_FEATURES = (*WAIT_AND_BASKET, "distance_seller_customer")
 
 
 def score_regression(
-    market: Marketplace, features: Sequence[str] = ORDER_FEATURES, alpha: float = 0.05
+    market: Marketplace,
+    features: Sequence[str] = ORDER_FEATURES,
+    alpha: float = 0.05,
+    cluster: str | None = None,
 ) -> DataFrame:
-    """The order features that move the review score significantly, in stars per unit."""
+    """The order features that move the review score significantly, in stars per unit.
+
+    With "order_id" as the ``cluster``, the reviews of one order are not taken for independent.
+    """
     rows = orders.training(market, with_distance=True)
-    return significant_coefficients(rows, "review_score", features, alpha=alpha)
+    return significant_coefficients(rows, "review_score", features, cluster=cluster, alpha=alpha)
+
+
+def one_star_fixed_effects(
+    market: Marketplace, features: Sequence[str] = WAIT_AND_BASKET, alpha: float = 0.05
+) -> DataFrame:
+    """The order features that move the log odds of one star for the same seller and location.
+
+    Every review is paired with each seller of its order, and the errors allow for all pairs of an
+    order being alike. Equal reviews are counted before they meet the sellers, not multiplied.
+    """
+    label, factors = "dim_is_one_star", ["seller_id", places.CUSTOMER_ZIP]
+    reviews = orders.training(market, "customer_id")
+    counted = reviews.groupBy("order_id", "customer_id", label, *features).count()
+    placed = places.with_customer(market, counted, places.CUSTOMER_ZIP)
+    pairs = lookup(orders.parties(market, "seller_id"), placed, "order_id")
+    options = {"alpha": alpha, "cluster": "order_id", "copies": "count"}
+    terms = significant_with_effects(pairs, label, features, factors, **options)
+    return terms.withColumnRenamed("n_rows", "n_pairs")
 
 
 def star_odds_regression(

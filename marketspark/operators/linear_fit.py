@@ -9,11 +9,12 @@ A design is a materialized table of doubles: a column of ones, then the features
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Transform = Callable[[np.ndarray], np.ndarray]
@@ -34,17 +35,24 @@ class UnfittableError(ValueError):
 
 
 class Fit(NamedTuple):
+    """``root`` times its transpose is the inverse of the features' weighted sums of products."""
+
     coefs: np.ndarray
-    std_errors: np.ndarray
+    root: np.ndarray
+    noise: float
     n_rows: int
 
+    @property
+    def std_errors(self) -> np.ndarray:
+        return self.noise * np.linalg.norm(self.root, axis=1)
+
 
 def least_squares(design: DataFrame) -> Fit:
     """Ordinary least squares with classical standard errors, from one pass."""
     factor = triangular_factor(design)
     inputs, n_rows = _checked_inputs(factor)
     noise = abs(factor[-1, -1]) / math.sqrt(n_rows - len(inputs))
-    return Fit(np.linalg.solve(inputs, factor[:-1, -1]), noise * _unit_errors(inputs), n_rows)
+    return Fit(np.linalg.solve(inputs, factor[:-1, -1]), np.linalg.inv(inputs), noise, n_rows)
 
 
 def within_groups(
@@ -78,10 +86,26 @@ def logistic(design: DataFrame) -> Fit:
         coefs, least_loss, weighted = coefs + step, loss, factor[:size, :size]
         step = np.linalg.solve(weighted, factor[:size, size])
         if np.linalg.norm(inputs @ step) / math.sqrt(n_rows) < _SETTLED_BELOW:
-            return Fit(coefs + step, _unit_errors(weighted), n_rows)
+            return Fit(coefs + step, np.linalg.inv(weighted), 1.0, n_rows)
     raise UnfittableError("the likelihood has no maximum: the features separate the outcomes")
 
 
+def sandwich_errors(
+    rows: DataFrame, scores: Sequence[Column], cluster: str | None, *to_coefs: np.ndarray
+) -> np.ndarray:
+    """Standard errors that allow for any dependence within a cluster (Liang and Zeger, 1986).
+
+    ``scores`` are the slopes of a row's likelihood, which the matrices ``to_coefs`` turn into its
+    pull on the coefficients. They are summed per cluster before the shuffle, however large one is.
+    """
+    if cluster:
+        sums = rows.groupBy(cluster).agg(*map(F.sum, scores)).drop(cluster)
+    else:
+        sums = rows.select(*scores)
+    factor = triangular_factor(sums.toDF(*(f"s{i}" for i in range(len(scores)))))
+    return np.linalg.norm(reduce(np.matmul, to_coefs, factor), axis=0)
+
+
 def triangular_factor(
     rows: DataFrame, transform: Transform = np.asarray, width: int | None = None
 ) -> np.ndarray:
@@ -143,7 +167,3 @@ def _check_finite(factor: np.ndarray) -> None:
 def _check_independent(inputs: np.ndarray, lengths: np.ndarray) -> None:
     if (np.abs(np.diag(inputs)) <= _COLLINEAR_BELOW * lengths).any():
         raise UnfittableError("a feature is constant or a linear combination of others")
-
-
-def _unit_errors(inputs: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(np.linalg.inv(inputs), axis=1)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.values import ColumnOrName, as_column, named, weighted_mean
 from marketspark.operators.joins import lookup
-from marketspark.operators.linear_fit import least_squares, logistic, within_groups
+from marketspark.operators.linear_fit import (
+    Fit,
+    least_squares,
+    logistic,
+    sandwich_errors,
+    within_groups,
+)
 from marketspark.operators.ordered import scan
 from marketspark.operators.statistics import without_gaps
 from marketspark.session import small_frame
@@ -36,31 +42,43 @@ def significant_coefficients(
     features: Features,
     *,
     family: str = "gaussian",
+    cluster: str | None = None,
     alpha: float = 0.05,
 ) -> DataFrame:
     """Fit ``label`` on ``features``, and return the terms with a p-value below ``alpha``."""
-    return significant_terms(rows.sparkSession, fit_terms(rows, label, features, family), alpha)
+    terms = fit_terms(rows, label, features, family, cluster)
+    return significant_terms(rows.sparkSession, terms, alpha)
 
 
 def fit_terms(
-    rows: DataFrame, label: str, features: Features, family: str = "gaussian"
+    rows: DataFrame,
+    label: str,
+    features: Features,
+    family: str = "gaussian",
+    cluster: str | None = None,
 ) -> list[Term]:
     """All terms of a regression on the rows without gaps, with an intercept and no penalty.
 
     The family "gaussian" is ordinary least squares with t tests, and "binomial" is logistic
     regression with Wald tests. Rows that have no single best fit raise ``UnfittableError``.
+
+    Those tests take the rows for independent, which the reviews of one order are not. Given a
+    ``cluster`` column, z tests on ``sandwich_errors`` take their place.
     """
     if family not in _FAMILIES:
         raise ValueError(f"unknown family {family!r}; choose from {tuple(_FAMILIES)}")
     values = [F.lit(1), *(features.values() if isinstance(features, Mapping) else features), label]
     numbers = [as_column(value).cast("double").alias(f"x{i}") for i, value in enumerate(values)]
-    design = materialize(without_gaps(rows.select(*numbers)))
+    given = rows.select(*numbers, *named(cluster=cluster or F.lit(0)))
+    stored = materialize(without_gaps(given, "cluster"))
+    design = stored.drop("cluster")
     if family == "binomial" and not design.where(~design[-1].isin(0, 1)).isEmpty():
         raise ValueError(f"a binomial label must be 0 or 1, but {label} has other values")
     fit = _FAMILIES[family](design)
 
-    scores = abs(fit.coefs / fit.std_errors).tolist()
-    if family == "gaussian":
+    errors = _clustered_errors(stored, fit, family) if cluster else fit.std_errors
+    scores = abs(fit.coefs / errors).tolist()
+    if family == "gaussian" and not cluster:
         p_values = _student_tails(rows.sparkSession, scores, fit.n_rows - len(scores))
     else:
         p_values = [math.erfc(score / math.sqrt(2)) for score in scores]
@@ -90,9 +108,6 @@ def significant_with_levels(
     design = materialize(lookup(points, levels, "level").select(*centred).toDF(*names))
     slopes, root, noise = within_groups(design, lengths, freedom)
 
-    def times(values: Sequence[Column], weights: np.ndarray) -> Column:
-        return sum((value * weight for value, weight in zip(values, weights.tolist())), F.lit(0.0))
-
     # The least level gives the intercept, and every other is measured from it.
     is_base = F.col("level") == base.level
     offset = (~is_base).cast("double")
@@ -100,8 +115,8 @@ def significant_with_levels(
     variance = noise**2 * (1 / F.col("n") + offset / base.n)
     level_terms = levels.select(
         F.when(is_base, INTERCEPT).otherwise(F.concat(F.lit(f"{factor}="), "level")),
-        outcome_gap - times(gaps, slopes),
-        F.sqrt(variance + sum(times(gaps, column) ** 2 for column in root.T)),
+        outcome_gap - _times(gaps, slopes),
+        F.sqrt(variance + sum(_times(gaps, column) ** 2 for column in root.T)),
     )
     slope_terms = zip(features, slopes.tolist(), np.linalg.norm(root, axis=1).tolist())
     schema = "variable string, coef double, error double"
@@ -161,6 +176,19 @@ def grouped_lines(rows: DataFrame, group: str, x: str, y: str, copies: str) -> D
     )
 
 
+def _times(values: Sequence[Column], weights: np.ndarray) -> Column:
+    return sum((value * weight for value, weight in zip(values, weights.tolist())), F.lit(0.0))
+
+
+def _clustered_errors(rows: DataFrame, fit: Fit, family: str) -> np.ndarray:
+    *inputs, outcome, _ = map(F.col, rows.columns)
+    predicted = _times(inputs, fit.coefs)
+    residual = outcome - (1 / (1 + F.exp(-predicted)) if family == "binomial" else predicted)
+    scores = [F.col("residual") * value for value in inputs]
+    with_residuals = rows.withColumn("residual", residual)
+    return sandwich_errors(with_residuals, scores, "cluster", fit.root, fit.root.T)
+
+
 def _student_tails(spark: SparkSession, scores: Sequence[float], freedom: int) -> list[float]:
     """Two-sided t test p-values, from the Commons Math library that Spark ships with."""
     student = spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(freedom))

@@ -51,14 +51,15 @@ def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(_z_scores(rows.agg(*map(_moments, columns)).first()))
 
 
-def without_gaps(numbers: DataFrame) -> DataFrame:
-    """The rows of a table of doubles in which nothing is null or NaN.
+def without_gaps(numbers: DataFrame, *keys: str) -> DataFrame:
+    """The rows in which nothing is null or NaN. All columns but the ``keys`` are doubles.
 
     ``dropna`` makes one condition of all columns, from which the optimizer derives a number of
     constraints that doubles with each column. A condition per column keeps wide tables plannable.
     """
     # In Spark, NaN is greater than every number.
-    return numbers.where(" AND ".join(f"`{name}` < double('NaN')" for name in numbers.columns))
+    checks = dict.fromkeys(numbers.columns, "< double('NaN')") | dict.fromkeys(keys, "IS NOT NULL")
+    return numbers.where(" AND ".join(f"`{name}` {check}" for name, check in checks.items()))
 
 
 def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketspark.sources.files import Files, escape_glob
 
@@ -100,6 +100,12 @@ class Scratch:
             self.release(replacing)
         return table
 
+    def observed(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Store ``rows``, which must not be empty, and take some aggregates as they pass."""
+        seen, numbered = Observation(), [a.alias(str(i)) for i, a in enumerate(aggregates)]
+        table = self.table(rows.observe(seen, *numbered))
+        return table, [seen.get[str(i)] for i in range(len(numbered))]
+
     def release(self, *tables: DataFrame) -> None:
         for table in tables:
             folder = self._folders.pop(table)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(500)
 
@@ -85,3 +86,20 @@ def _student_tails(t, freedom):
 def _unit_vectors(positions):
     lat, lng = np.moveaxis(np.radians(np.asarray(positions, dtype=float)), -1, 0)
     return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=-1)
+
+
+def sandwich_fit(design, outcome, clusters, family: str = "binomial"):
+    """The coefficients of a full design matrix, and their errors when rows come in clusters."""
+    design, outcome = np.asarray(design, float), np.asarray(outcome, float)
+    coefs, ridge = np.zeros(design.shape[1]), 1e-11 * np.eye(design.shape[1])
+    for _ in range(60):
+        fitted = design @ coefs
+        mean = np.exp(-np.logaddexp(0, -fitted)) if family == "binomial" else fitted
+        weights = mean * (1 - mean) if family == "binomial" else 1.0
+        information, slope = design.T * weights @ design + ridge, design.T @ (outcome - mean)
+        step = np.linalg.solve(information, slope)
+        if step @ slope < 1e-13:
+            break
+        coefs += step / max(1, np.abs(step).max() / 4)
+    sums = pd.DataFrame(design * (outcome - mean)[:, None]).groupby(np.asarray(clusters)).sum()
+    return coefs, np.linalg.norm(np.linalg.solve(information, sums.to_numpy().T), axis=1)
