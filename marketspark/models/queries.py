@@ -9,7 +9,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.models import churn, delivery_forecast, score_factors, segments, sentiment, topics
+from marketspark.models import (
+    churn,
+    delivery_forecast,
+    drift,
+    score_factors,
+    segments,
+    sentiment,
+    topics,
+)
 from marketspark.models import one_star_risk as risk
 from marketspark.models.training import CUTOFF, ModelStore, is_before
 from marketspark.sources.catalog import Marketplace
@@ -27,6 +35,22 @@ def significant_coefficients_logit(spark: SparkSession, data_dir: str) -> DataFr
     return score_factors.star_odds_regression(Marketplace.from_parquet(spark, data_dir))
 
 
+def significant_coefficients_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order features that still move the score when an order's reviews count as dependent."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return score_factors.score_regression(market, cluster="order_id")
+
+
+def one_star_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes the odds of one star once every seller and customer location is allowed for."""
+    return score_factors.one_star_fixed_effects(Marketplace.from_parquet(spark, data_dir))
+
+
+def order_feature_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How far each order feature has moved, month by month, since the models were trained."""
+    return drift.order_feature_drift(Marketplace.from_parquet(spark, data_dir), cutoff)
+
+
 def category_score_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that are rated significantly better or worse at equal wait and price."""
     return score_factors.category_regression(Marketplace.from_parquet(spark, data_dir))
