@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketspark.functions.lifecycle import is_delivered, wait_columns
 from marketspark.functions.scores import has_score, review_tallies
 from marketspark.functions.values import ColumnOrName, named, total, weighted_mean
-from marketspark.operators.joins import lookup
 from marketspark.plans import places
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
