@@ -12,16 +12,21 @@ def has_score(stars: int) -> Column:
     return F.col("review_score").eqNullSafe(stars).cast("int")
 
 
+def review_counts(tariff: Tariff = STANDARD_TARIFF) -> dict[str, Column]:
+    """What a single review adds to each tally."""
+    return {
+        "n_reviews": F.lit(1),
+        "n_scored": F.isnotnull("review_score").cast("int"),
+        "score_sum": F.col("review_score"),
+        "n_one_star": has_score(1),
+        "n_five_star": has_score(5),
+        "review_cost": tariff.review_cost(F.col("review_score")),
+    }
+
+
 def review_tallies(tariff: Tariff = STANDARD_TARIFF) -> list[Column]:
     """Aggregates over review rows. Being plain sums, they can stand in for the rows in a join."""
-    return named(
-        n_reviews=F.count("*"),
-        n_scored=F.count("review_score"),
-        score_sum=F.sum("review_score"),
-        n_one_star=F.sum(has_score(1)),
-        n_five_star=F.sum(has_score(5)),
-        review_cost=F.sum(tariff.review_cost(F.col("review_score"))),
-    )
+    return [F.sum(count).alias(name) for name, count in review_counts(tariff).items()]
 
 
 def mean_score() -> Column:

@@ -7,6 +7,7 @@ Given the same ``output_dir`` again, a job resumes.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketspark.functions.times import clock_time
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.csv_archive import restore_archive
 from marketspark.sources.schemas import ANSWERED_AT, DELIVERED_AT, PURCHASED_AT
@@ -56,6 +57,18 @@ def stream_seller_review_cost(
     return reviews.seller_review_cost(job, stream, market).final()
 
 
+def stream_seller_review_cost_seeded(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str = "2023-09-01"
+) -> DataFrame:
+    """Start each seller's review cost from the stored reviews, and stream only the recent ones."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    job = StreamJob(spark, job_folder(spark, "stream_seller_review_cost_seeded", output_dir))
+    stored = market.reviews("order_id", "review_score", ANSWERED_AT)
+    is_recent = (stored[ANSWERED_AT] >= clock_time(since)).eqNullSafe(True)
+    stream, history = job.replay("reviews", stored[is_recent], BATCHES), stored[~is_recent]
+    return reviews.seller_review_cost(job, stream, market, history=history).final()
+
+
 def stream_seller_one_star_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

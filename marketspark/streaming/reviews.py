@@ -1,51 +1,68 @@
 """What arriving reviews mean for the sellers of their orders."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from itertools import chain
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.scores import review_metrics, review_tallies
+from marketspark.functions.scores import review_counts, review_metrics
 from marketspark.functions.times import SECONDS_PER_DAY, days, epoch_seconds
 from marketspark.functions.values import named
 from marketspark.operators.joins import lookup, stack
 from marketspark.plans import orders
+from marketspark.session import small_frame
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT
 from marketspark.sources.workspace import Scratch
-from marketspark.streaming.lookups import BatchLog, FixedTable, RunningTotals
-from marketspark.streaming.runtime import LiveTable, StreamJob, first_arrivals
+from marketspark.streaming.runtime import LiveTable, Relay, StreamJob
+from marketspark.streaming.state import combined, folded, with_earlier
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 # What makes rows the same review, even under different orders.
 _REVIEW = ("review_id", ANSWERED_AT)
+_PERIOD = "period long, first timestamp_ntz, last timestamp_ntz, n_reviews long"
 
 
 def seller_review_cost(
-    job: StreamJob, reviews: DataFrame, market: Marketplace, tariff: Tariff = STANDARD_TARIFF
+    job: StreamJob,
+    reviews: DataFrame,
+    market: Marketplace,
+    tariff: Tariff = STANDARD_TARIFF,
+    history: DataFrame | None = None,
 ) -> LiveTable:
     """Per seller, the count, mean score, star shares and cost of the scored reviews of its orders.
 
-    A batch is tallied per order before it meets the sellers, so an order with many reviews and many
-    sellers costs their sum and not their product. The tallies are then added to the stored ones.
+    The sellers of all orders and each seller's tallies are kept in keyed state, so a batch reads
+    only its own orders and sellers. The tallies start from the stored reviews in ``history``, which
+    need not be replayed. Reviews are tallied per order before they meet the sellers, so an order
+    with many of both costs their sum and not their product.
     """
-    shipments = FixedTable(orders.parties(market, "seller_id"), ["order_id"])
-    table = job.keyed_table("seller_review_cost", ["seller_id"])
+    shipments, counts = orders.parties(market, "seller_id"), review_counts(tariff)
+    sums = [F.sum(name).alias(name) for name in counts]
+    table, seed = job.keyed_table("seller_review_cost", ["seller_id"]), job.table("seed/tallies")
 
-    def store(batch: DataFrame, label: str) -> None:
-        with Scratch(job.spark) as scratch:
-            tallies = scratch.table(batch.groupBy("order_id").agg(*review_tallies(tariff)))
-            sums = [F.sum(name).alias(name) for name in tallies.columns[1:]]
-            reached = lookup(shipments.matching(tallies), tallies, "order_id")
-            gains = scratch.table(reached.groupBy("seller_id").agg(*sums))
-            totals = RunningTotals(job, "tallies", table.key, sums).add(gains, label)
-            metrics = totals.groupBy("seller_id").agg(*sums, *review_metrics(count_unscored=False))
-            table.merge(metrics, label=label)
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=["order_id", "review_score"]).select("order_id", *named(**counts))
+
+    def metrics(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("seller_id").agg(sums[0], *review_metrics(count_unscored=False))
+
+    def add_up(so_far: tuple | None, gains: Iterator[Row]) -> tuple:
+        return tuple(map(sum, zip(*filter(None, [so_far]), *(gain[1:] for gain in gains))))
 
-    def read() -> DataFrame:
-        metrics = ["review_score", "share_of_one_stars", "share_of_five_stars", "cost_of_reviews"]
-        return table.read().select("seller_id", "n_reviews", *metrics)
+    def store(changes: DataFrame, label: str) -> None:
+        table.merge(metrics(changes.select("seller_id", "after.*")), label=label)
 
-    scored = reviews.select("order_id", "review_score").dropna()
-    return LiveTable(job.start(scored, "append", store), read)
+    if not table.exists():
+        earlier = history or small_frame(job.spark, reviews.schema, [])
+        reached = lookup(shipments, counted(earlier).groupBy("order_id").agg(*sums), "order_id")
+        table.replace(metrics(seed.replace(reached.groupBy("seller_id").agg(*sums))))
+
+    by_order = combined(counted(reviews), ["order_id"])
+    reached = by_order.join(job.seed("shipments", shipments), "order_id").drop("order_id")
+    changes = folded(combined(reached, ["seller_id"]), seed.read(), add_up)
+    return LiveTable(job.start(changes, "append", store), table.read)
 
 
 def one_star_bursts(
@@ -58,39 +75,49 @@ def one_star_bursts(
     periods. That is how a late review can join two alerts into one, and a large seller stays cheap.
     A batch looks up its own reviews, orders and sellers, once each, and reads no others.
     """
-    sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
-
-    def by_period(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("seller_id", "period").agg(*sums)
-
-    shipments = FixedTable(orders.parties(market, "seller_id"), ["order_id"])
-    history = BatchLog(job, "one_star_reviews", _REVIEW)
-    periods = BatchLog(job, "periods", ["seller_id"], by_period)
-    alerts = job.keyed_table("alerts", ["seller_id", "first_review_at"])
+    shipments = job.seed("shipments", orders.parties(market, "seller_id"))
+    one_stars = reviews.where(F.col("review_score") == 1).select("order_id", *_REVIEW).dropna()
+    copies = with_earlier(one_stars, _REVIEW)
+    sellers = combined(copies.select("order_id"), ["order_id"]).join(shipments, "order_id")
+    relay = Relay(job, "bursts", f"seller_id {dict(shipments.dtypes)['seller_id']}, {_PERIOD}")
+
+    def gains(batch: DataFrame, label: str, scratch: Scratch) -> DataFrame:
+        reviewed = batch.where(F.isnull("seller_id")).groupBy("order_id", *_REVIEW)
+        period = F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY)).cast("long")
+        known = scratch.table(reviewed.agg(*named(is_new=F.bool_and("is_new"), period=period)))
+        parties = scratch.table(batch.select("order_id", "seller_id").dropna().distinct())
+        span = named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
+        by_order = known.where("is_new").groupBy("order_id", "period").agg(*span)
+        changes = stack([lookup(parties, by_order, "order_id"), _double_counts(known, parties)])
+        sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
+        return changes.groupBy("seller_id", "period").agg(*sums)
+
+    return relay.feed(_alerts(relay, gap_days), stack([copies, sellers]), gains)
+
+
+def _alerts(gains: Relay, gap_days: int) -> LiveTable:
+    """Keep each seller's periods, and revise its alerts whenever they gain reviews."""
+    alerts = gains.job.keyed_table("alerts", ["seller_id", "first_review_at"])
+
+    def add_up(so_far: tuple | None, rows: Iterator[Row]) -> tuple:
+        periods = {}
+        for period, first, last, count in chain(*so_far or (), (row[1:] for row in rows)):
+            _, earliest, latest, before = periods.get(period, (period, first, last, 0))
+            periods[period] = period, min(first, earliest), max(last, latest), before + count
+        return (list(periods.values()),)
 
     def store(batch: DataFrame, label: str) -> None:
-        with Scratch(job.spark) as scratch:
-            news = scratch.table(batch)
-            known = history.earlier(news, label).withColumn("is_new", F.lit(False))
-            copies = scratch.table(stack([news.withColumn("is_new", F.lit(True)), known]))
-            sellers = scratch.table(shipments.matching(copies))
-            by_order = news.groupBy("order_id", "period").agg(
-                *named(first=F.min(ANSWERED_AT), last=F.max(ANSWERED_AT), n_reviews=F.count("*"))
+        with Scratch(gains.job.spark) as scratch:
+            changes = scratch.table(batch)
+            before, after = (
+                _bursts(changes.select("seller_id", F.inline(f"{state}.periods")), gap_days)
+                for state in ("before", "after")
             )
-            changes = [lookup(sellers, by_order, "order_id"), _double_counts(copies, sellers)]
-            gains = scratch.table(by_period(stack(changes)))
-            before = by_period(periods.earlier(gains, label))
-            after = by_period(stack([before, gains]))
-            revised = _revised_alerts(_bursts(before, gap_days), _bursts(after, gap_days))
-            alerts.merge(revised, F.col("n_reviews").isNull(), label)
-            history.add(news, label)
-            periods.add(gains, label)
-
-    columns = ["order_id", *_REVIEW]
-    one_stars = reviews.where(F.col("review_score") == 1).select(*columns).dropna()
-    period = F.floor(epoch_seconds(ANSWERED_AT) / (gap_days * SECONDS_PER_DAY))
-    stream = first_arrivals(one_stars, columns).withColumn("period", period)
-    return LiveTable(job.start(stream, "append", store), alerts.read)
+            alerts.merge(_revised_alerts(before, after), F.col("n_reviews").isNull(), label)
+
+    state = f"seller_id {gains.stream.dtypes[0][1]}, periods array<struct<{_PERIOD}>>"
+    changes = folded(gains.stream, small_frame(gains.job.spark, state, []), add_up)
+    return LiveTable(gains.job.start(changes, "append", store), alerts.read)
 
 
 def _double_counts(copies: DataFrame, shipments: DataFrame) -> DataFrame:

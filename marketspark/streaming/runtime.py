@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.sources.files import Files, escape_glob
 from marketspark.sources.tables import KeyedTable, Table
+from marketspark.sources.workspace import Scratch
 
 # Over how many tasks the rows of one hot key are spread.
 SALTS = 64
@@ -26,10 +27,13 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This format keeps both sides of a join in one store instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 # However large the table, a batch of a replay holds no more files than this.
 _MAX_FILES_PER_BATCH = 1000
+_RELAY_INTERVAL = "200 milliseconds"
 
 
 class LiveTable(NamedTuple):
@@ -37,12 +41,20 @@ class LiveTable(NamedTuple):
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    follower: StreamingQuery | None = None
 
     def final(self) -> DataFrame:
         """Wait until the job ends, and return its result."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.stop()
         return self.read()
 
+    def stop(self) -> None:
+        for query in filter(None, (self.query, self.follower)):
+            query.stop()
+
 
 class StreamJob:
     """The folder with the progress and the tables of one job. Starting it again resumes it.
@@ -99,6 +111,53 @@ class StreamJob:
         reader = self.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", size)
         return reader.parquet(pattern)
 
+    def seed(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stream whose first batch is a whole table. Joining it puts the table in keyed state."""
+        copy = self.table(f"seed/{name}")
+        if not copy.exists():
+            copy.replace(rows)
+        return self.spark.readStream.schema(rows.schema).parquet(escape_glob(copy.folders()[0]))
+
+
+class Relay:
+    """Hands what a job has worked out in a batch to a second query, which can keep state on it.
+
+    That query is started by ``job`` on ``stream``, and keeps in step with the first.
+    """
+
+    def __init__(self, sender: StreamJob, name: str, schema: str):
+        spark, folder = sender.spark, f"{sender.folder}/{name}"
+        self.job = StreamJob(spark, folder, _RELAY_INTERVAL)
+        self._sender, self._inbox, self._files = sender, f"{folder}/inbox", Files(spark, folder)
+        self._files.touch(f"{self._inbox}/_open")
+        self.stream = spark.readStream.schema(schema).parquet(escape_glob(self._inbox))
+
+    def feed(
+        self,
+        follower: LiveTable,
+        stream: DataFrame,
+        work: Callable[[DataFrame, str, Scratch], DataFrame],
+    ) -> LiveTable:
+        """Start the first query, which sends on what ``work`` makes of each batch, exactly once."""
+
+        def store(batch: DataFrame, label: str) -> None:
+            outbox = self.job.table(f"outbox/{label}")
+            with Scratch(self.job.spark) as scratch:
+                # A batch saves its state only if it is computed, even one that was sent before.
+                arrived = scratch.table(batch)
+                if not outbox.exists():
+                    outbox.replace(work(arrived, label, scratch))
+            for file in self._files.matching(f"{escape_glob(outbox.folders()[0])}/part-*"):
+                self._files.move(file.path, f"{self._inbox}/{file.path.rpartition('/')[2]}")
+            follower.query.processAllAvailable()
+
+        try:
+            query = self._sender.start(stream, "append", store)
+        except Exception:
+            follower.stop()
+            raise
+        return LiveTable(query, follower.read, follower.query)
+
 
 def batch_number(label: str) -> int:
     """How many batches came before the one with this label."""

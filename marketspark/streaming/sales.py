@@ -17,10 +17,10 @@ from marketspark.sources.files import escape_glob
 from marketspark.sources.listing import Listing, Volume
 from marketspark.sources.schemas import ORDER_ITEMS, PURCHASED_AT
 from marketspark.sources.workspace import Scratch
-from marketspark.streaming.lookups import BatchLog, FixedTable, RunningTotals
-from marketspark.streaming.runtime import LiveTable, StreamJob
+from marketspark.streaming.runtime import LiveTable, Relay, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_SHIPMENTS = "seller_id string, order_id string, quantity bigint, sales double"
 _SELLER_SALES = "seller_id string, n_orders bigint, quantity bigint, sales double"
 
 
@@ -33,21 +33,19 @@ def rolling_category_sales(
     """
     items = products.with_category(market, market.items("order_id", "product_id", "price"))
     amounts = named(quantity=F.count("*"), sales=F.sum("price"))
-    baskets = FixedTable(items.groupBy("order_id", "category").agg(*amounts), ["order_id"])
+    baskets = job.seed("baskets", items.groupBy("order_id", "category").agg(*amounts))
     table = job.keyed_table("category_sales", ["window_start", "category"])
     windows = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
 
     def store(batch: DataFrame, label: str) -> None:
+        daily = batch.withColumn("n_orders", F.lit(1)).groupBy("day", "category").agg(*_sums())
+        gains = daily.withColumn("window_start", windows).groupBy(*table.key).agg(*_sums())
         with Scratch(job.spark) as scratch:
-            bought = scratch.table(batch)
-            sold = baskets.matching(bought).join(bought, "order_id")
-            daily = sold.withColumn("n_orders", F.lit(1)).groupBy("day", "category").agg(*_sums())
-            gains = daily.withColumn("window_start", windows).groupBy(*table.key).agg(*_sums())
             # The table has a row per day and category, however many orders there are.
             table.accumulate(scratch.table(gains), _sums(), label)
 
     days = order_stream.select("order_id", F.to_date(PURCHASED_AT).alias("day")).dropna()
-    return LiveTable(job.start(days, "append", store), table.read)
+    return LiveTable(job.start(days.join(baskets, "order_id"), "append", store), table.read)
 
 
 def seller_sales_from_files(
@@ -57,42 +55,34 @@ def seller_sales_from_files(
 
     Columns are matched by each file's own header, which a CSV stream cannot do. So the stream
     carries just the names of the new files, and each batch scans them. The typed rows go to the
-    table ``order_items``. ``seller_orders`` remembers which orders were counted already, since an
-    order may be spread over several files.
+    table ``order_items``. A second query keeps the totals, and remembers which orders were counted
+    already, since an order may be spread over several files.
     """
-    spark = job.spark
-    items, sales = job.table("order_items"), job.keyed_table("seller_sales", ["seller_id"])
-    counted = BatchLog(job, "seller_orders", ["seller_id", "order_id"])
-    totals = RunningTotals(job, "seller_totals", sales.key, _sums())
+    spark, relay = job.spark, Relay(job, "totals", _SHIPMENTS)
+    sales = relay.job.keyed_table("seller_sales", ["seller_id"])
     if not sales.exists():
         sales.replace(small_frame(spark, _SELLER_SALES, []))
 
-    def store(listing: DataFrame, label: str) -> None:
+    def shipments(listing: DataFrame, label: str, _: Scratch) -> DataFrame:
         # A batch names at most files_per_batch files.
         landed = [f for f in listing.collect() if table_name(f.path, name_tokens) == "order_items"]
-        if not landed:
-            return
-        paths, sizes = zip(*landed)
-        volume = Volume(len(sizes), sum(sizes), max(sizes))
-        files = CsvFiles(spark, Listing(list(map(escape_glob, paths))), volume)
+        sizes = [file.length for file in landed]
+        volume = Volume(len(sizes), sum(sizes), max(sizes, default=0))
+        files = CsvFiles(spark, Listing([escape_glob(file.path) for file in landed]), volume)
         records = typed(files.text(ORDER_ITEMS.names), ORDER_ITEMS)
-        sold = items.append(records, label).dropna(subset=["seller_id"])
-        is_unit = F.col("order_id").isNotNull().cast("int")
-        new_units = sold.select("seller_id", *named(quantity=is_unit, sales="price"))
-        with Scratch(job.spark) as scratch:
-            pairs = sold.select("seller_id", "order_id").dropna().distinct()
-            unseen = pairs.join(counted.earlier(pairs, label), pairs.columns, "left_anti")
-            new_orders = scratch.table(unseen)
-            news = stack([new_orders.withColumn("n_orders", F.lit(1)), new_units])
-            gains = scratch.table(news.groupBy("seller_id").agg(*_sums()))
-            sales.merge(totals.add(gains, label), label=label)
-            counted.add(new_orders, label)
+        sold = job.table("order_items").append(records, label).dropna(subset=["seller_id"])
+        amounts = named(quantity=F.count("order_id"), sales=F.sum("price"))
+        return sold.groupBy("seller_id", "order_id").agg(*amounts)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     # By default, Spark would ignore a file that lands with a time stamp over a week old.
     arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    query = job.start(arrivals.load(f"{folders}/*.csv").select("path", "length"), "append", store)
-    return LiveTable(query, sales.read)
+    listings = arrivals.load(f"{folders}/*.csv").select("path", "length")
+
+    orders = relay.stream.select("seller_id", "order_id").dropna().dropDuplicates()
+    news = stack([orders.withColumn("n_orders", F.lit(1)), relay.stream])
+    totals = relay.job.maintain("seller_sales", sales.key, news.groupBy("seller_id").agg(*_sums()))
+    return relay.feed(totals, listings, shipments)
 
 
 def _sums() -> list[Column]:

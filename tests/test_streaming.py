@@ -1,28 +1,30 @@
 """The streaming jobs under crashes, restarts and late arrivals."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from marketspark import Marketplace
 from marketspark.registry import QUERIES
 from marketspark.sources.schemas import ALL_TABLES
 from marketspark.streaming import orders, reviews, sales
 from marketspark.streaming.deliveries import delivery_reviews
-from marketspark.streaming.lookups import BatchLog, FixedTable
 from marketspark.streaming.runtime import StreamJob
 from tests.support import (
     assert_matches_definition,
     assert_rows,
     at,
-    frame,
     market_of,
     settings,
     write_files,
     write_table,
 )
 
+IN_TWO_STAGES = ("stream_csv_seller_sales", "stream_seller_one_star_bursts")
+
 
 def day(number: float):
     return at("2024-01-01") + timedelta(days=number)
@@ -61,22 +63,24 @@ def job(spark, tmp_path):
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(
     spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    start, labels = StreamJob.start, []
+    start, labels = StreamJob.start, defaultdict(list)
 
     def start_crashing(job, stream, output_mode, store):
         def store_then_crash(batch, label):
             store(batch, label)
-            labels.append(label)
-            if len(labels) == 2:
+            labels[job.folder].append(label)
+            if len(labels[job.folder]) == 2:
                 raise RuntimeError("crashed")
 
         return start(job, stream, output_mode, store_then_crash)
 
     monkeypatch.setattr(StreamJob, "start", start_crashing)
-    with pytest.raises(StreamingQueryException, match="crashed"):
-        QUERIES[name](spark, awkward_dir, str(tmp_path))
+    for _ in range(2 if name in IN_TWO_STAGES else 1):
+        with pytest.raises(StreamingQueryException, match="crashed"):
+            QUERIES[name](spark, awkward_dir, str(tmp_path))
     assert_matches_definition(QUERIES[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
-    assert labels == ["batch0", "batch1", "batch1", "batch2"]
+    assert set(map(tuple, labels.values())) == {("batch0", "batch1", "batch1", "batch2")}
+    assert spark.streams.active == []
 
 
 def test_a_running_job_applies_corrections_but_not_stale_changes(spark, tmp_path):
@@ -150,36 +154,53 @@ def test_deliveries_and_reviews_meet_whichever_arrives_first(spark, tmp_path, jo
     assert_rows(matches_after("second", ("first", 14), ("first", 14)), expected)
 
 
-def test_an_order_that_turns_hot_after_the_start_is_spread_over_files(spark, tmp_path, job):
+def test_an_order_that_turns_hot_after_the_start_is_spread_over_tasks(spark, tmp_path, job):
     deliveries, answers = Inbox(spark, tmp_path, "orders"), Inbox(spark, tmp_path, "order_reviews")
     deliveries.receive(*[(name, "c", "delivered", None, None, None, day(0)) for name in "ab"])
-    delivery_reviews(job, deliveries.stream, answers.receive(("r", "a", 4, None, day(1)))).final()
-    for part in range(4):
-        answers.receive(*[(f"r{part}-{n}", "b", 1, None, day(2)) for n in range(5000)])
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
-        result = delivery_reviews(job, deliveries.stream, answers.stream).final()
+    answers.receive(("r", "a", 4, None, day(1)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+        delivery_reviews(job, deliveries.stream, answers.stream).final()
+    answers.receive(*[(f"r{n}", "b", 1, None, day(2)) for n in range(20_000)])
+    result = delivery_reviews(job, deliveries.stream, answers.stream).final()
     assert_rows(result.groupBy("order_id").count(), [("a", 1), ("b", 20_000)])
-    assert len(job.table("reviews/up_to_2").read().inputFiles()) >= 4
-
-
-def test_a_log_folds_its_batches_and_a_replay_sees_only_earlier_ones(spark, job):
-    log = BatchLog(job, "log", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
-    numbers = [0, 1, 3, 7, 7, 8, 14, 16]
-    for number in numbers:
-        rows = frame(spark, "key string, n long", [("a", 1 << number), (f"k{number}", 1)])
-        earlier = log.earlier(rows, f"batch{number}").collect()
-        assert sum(row.n for row in earlier) == sum(1 << n for n in set(numbers) if n < number)
-        log.add(rows, f"batch{number}")
-    assert sorted(row.n for row in earlier) == [0b10001011, 1 << 8, 1 << 14]
-
-
-def test_a_small_batch_reads_a_small_part_of_a_fixed_table(spark):
-    table = FixedTable(spark.range(1_000_000).selectExpr("string(id) AS key", "id"), ["key"])
-    found = table.matching(frame(spark, "key string", [(str(n),) for n in (5, 5, 77, None)]))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert_rows(found, [("5", 5), ("77", 77)])
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 2 <= scan.metrics().apply("numOutputRows").value() <= 150_000
+    written = spark.read.parquet(job.table("delivery_reviews").folders()[-1])
+    assert max(n for _, n in written.groupBy("_metadata.file_name").count().collect()) < 7000
+
+
+@pytest.mark.parametrize(
+    ("keep", "n_orders", "reads_per_order"),
+    [(reviews.seller_review_cost, 3_000_000, 10), (reviews.one_star_bursts, 300_000, 60)],
+)
+def test_a_batch_of_a_thousand_orders_reads_only_their_keys(
+    spark, tmp_path, job, keep, n_orders, reads_per_order
+):
+    items = spark.range(n_orders).selectExpr("string(id) order_id", "string(id % 499) seller_id")
+    market = Marketplace.from_frames(order_items=items)
+    inbox = Inbox(spark, tmp_path, "order_reviews")
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        keep(job, inbox.receive(), market).final()
+    batch = [(f"r{n}", str(n * 293), 1, None, day(0)) for n in range(1000)]
+    live = keep(job, inbox.receive(*batch), market)
+    assert live.final().agg(F.sum("n_reviews")).first()[0] == 1000
+
+    def counted(metric: str) -> int:
+        return sum(step.customMetrics[metric] for step in live.query.lastProgress.stateOperators)
+
+    (seed,) = [each for each in live.query.lastProgress.sources if "/seed/" in each.description]
+    assert seed.numInputRows == 0 and counted("rocksdbTotalBytesReadThroughIterator") == 0
+    assert 1000 <= counted("rocksdbGetCount") <= 1000 * reads_per_order
+
+
+def test_tallies_start_from_the_history_only_once(spark, tmp_path, job):
+    stored = [("r", "o1", 1), ("r", "o2", 5)]
+    items = [("o1", "p", "busy"), ("o2", "p", "quiet")]
+    market = market_of(spark, order_items=items, order_reviews=stored)
+    inbox = Inbox(spark, tmp_path, "order_reviews")
+    for score, n_reviews, cost in [(2, 2, 150), (3, 3, 190)]:
+        stream = inbox.receive(("r", "o1", score))
+        result = reviews.seller_review_cost(job, stream, market, history=market.reviews()).final()
+        expected = [("busy", n_reviews, cost), ("quiet", 1, 0)]
+        assert_rows(result.select("seller_id", "n_reviews", "cost_of_reviews"), expected)
 
 
 def test_each_item_file_is_loaded_once_and_an_order_may_span_files(tmp_path, job):
