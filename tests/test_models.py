@@ -247,6 +247,38 @@ def test_topics_account_for_every_complaint_however_many_words_there_are(spark):
     assert_rows(unthemed, [("terse", None, 4, 0.25), ("odd", None, 1, 1)])
 
 
+def made_up_words(stem: str, count: int) -> list[str]:
+    return [stem + "".join(end) for end in islice(product(ascii_lowercase, repeat=2), count)]
+
+
+def test_followup_topics_find_causes_among_product_words_and_more_words_than_slots(spark, caplog):
+    # The messages are made up for the test, from words for a cause, for a product and for nothing.
+    causes = [made_up_words(stem, 8) for stem in ("late", "broken", "wrong")]
+    goods = {name: made_up_words(name, 8) for name in ("sofa", "lamp", "bike", "book")}
+    generator, rare, orders = random.Random(4), made_up_words("rare", 200), {}
+    for number in range(600):
+        category = list(goods)[number % 4]
+        parts = (causes[number % 3], 4), (goods[category], 6), (rare, 2)
+        said = [word for choices, count in parts for word in generator.sample(choices, count)]
+        orders[str(number)] = category, " ".join(said)
+    market = market_of(
+        spark,
+        order_reviews=[(order, order, 1) for order in orders],
+        review_followups=[(int(order), order, None, text) for order, (_, text) in orders.items()],
+        order_items=[(order, category) for order, (category, _) in orders.items()],
+        products=[(name, name) for name in goods],
+    )
+    result = topics.followup_topics(market, n_topics=3, slots=32).toPandas()
+    assert sorted(sorted(top.split(", ")) for top in set(result.top_words)) == sorted(causes)
+    assert result.weight.between(0.28, 0.38).all() and "share 32 slots" in caplog.text
+
+
+def test_no_rare_word_takes_the_slot_of_a_common_one(spark):
+    places = spark.range(100)
+    slots = [slot for (slot,) in places.select(topics.word_slot(places.id, 8)).collect()]
+    assert slots[:16] == list(range(16)) and set(slots[16:]) == set(range(8, 16))
+
+
 def test_each_followup_of_a_bad_review_counts_once(spark, sample_dir):
     [(expected,)] = database(sample_dir).sql(
         "SELECT count(DISTINCT followup_id) FROM review_followups JOIN order_reviews"
