@@ -2,7 +2,11 @@
 
 Every write goes to a new, numbered folder inside the table's folder, and counts once Spark has put
 its ``_SUCCESS`` marker there. A job that stops midway therefore leaves the table as it was, and a
-job may read a table while it writes the next version. Nothing is overwritten or deleted.
+job may read a table while it writes the next version.
+
+Nothing is overwritten, and nothing of an earlier run is deleted. A run does clear away the
+unlabelled snapshots that it has itself written and replaced: the latest of them when it ends, as
+someone may still be reading it, and the others at once.
 """
 
 import re
@@ -21,6 +25,8 @@ from marketspark.sources.workspace import result_folder
 _SNAPSHOT, _APPEND, _MERGE = "snapshot", "append", "merge"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_APPEND}|{_MERGE})-[0-9a-f]+(?:-(.+))?")
 _DELETED = "_deleted"
+# For each table, the unlabelled snapshots that this run has written and not yet removed.
+_OWN_SNAPSHOTS: dict[str, list[str]] = {}
 
 
 class _Version(NamedTuple):
@@ -72,8 +78,18 @@ class _VersionedTable:
         folder = f"{self.path}/{name}-{label}" if label else f"{self.path}/{name}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.options(**options).parquet(folder)
+        if kind == _SNAPSHOT and not label:
+            self._expire_before(folder)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
+    def _expire_before(self, written: str) -> None:
+        own = sorted([*_OWN_SNAPSHOTS.get(self.path, []), written])
+        _OWN_SNAPSHOTS[self.path] = own[-2:]
+        for folder in own[:-2]:
+            self._files.remove(folder)
+        for folder in own[-2:-1]:
+            self._files.remove_on_exit(folder)
+
     def _read(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"no finished table in {self.path}")

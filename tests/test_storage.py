@@ -141,3 +141,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_run_clears_away_only_the_snapshots_that_it_wrote_and_replaced(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/000000001-snapshot-0a")
+    table = Table(spark, str(tmp_path))
+    *_, replaced, latest = (table.replace(spark.range(n_rows)) for n_rows in (2, 3, 4, 5))
+    assert sorted(int(path.name[:9]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    assert (replaced.count(), latest.count(), table.read().count()) == (4, 5, 5)
