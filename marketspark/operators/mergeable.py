@@ -45,7 +45,10 @@ def mean_of_largest(count: int) -> Mergeable:
     def largest(*values: Sequence[float]) -> np.ndarray:
         return np.sort(np.concatenate(values))[-count:]
 
-    return Mergeable(lambda some: largest(some.dropna()), largest, lambda top: pd.Series(top).mean())
+    def mean(values: np.ndarray) -> float | None:
+        return values.mean() if len(values) else None
+
+    return Mergeable(lambda some: largest(some.dropna()), largest, mean)
 
 
 def merged(rows: DataFrame, key: str, columns: Sequence[str], aggregate: Mergeable) -> DataFrame:
@@ -66,7 +69,8 @@ def merged(rows: DataFrame, key: str, columns: Sequence[str], aggregate: Mergeab
 
         for batch in batches:
             keys = batch[0].dictionary_encode(null_encoding="encode")
-            for code, part in batch.drop_columns("key").to_pandas().groupby(keys.indices.to_numpy()):
+            numbers = batch.drop_columns("key").to_pandas()
+            for code, part in numbers.groupby(keys.indices.to_numpy()):
                 group, states = keys.dictionary[code].as_py(), [partial(part[c]) for c in part]
                 held[group] = combined(held[group], states) if group in held else states
             if len(held) >= _GROUPS_HELD:
@@ -84,8 +88,8 @@ def merged(rows: DataFrame, key: str, columns: Sequence[str], aggregate: Mergeab
         results = np.array(list(map(finish, states_of(group))), float)
         return pa.table({"key": group["key"][:1], "results": [results]})
 
-    numbers = [F.col(quoted(name)).cast("double").alias(f"v{i}") for i, name in enumerate(columns)]
-    values = rows.select(F.col(quoted(key)).alias("key"), *numbers)
+    doubles = [F.col(quoted(name)).cast("double").alias(f"v{i}") for i, name in enumerate(columns)]
+    values = rows.select(F.col(quoted(key)).alias("key"), *doubles)
     keyed = f"key {values.schema['key'].dataType.simpleString()}"
     states = StructType.fromDDL(f"{keyed}, states binary")
     lanes = values.mapInArrow(condense, states).withColumn("lane", F.spark_partition_id() % _LANES)

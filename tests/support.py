@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
+import subprocess
+import sys
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -8,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +35,7 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+_INSTALLED = 77
 
 
 def at(text: str) -> datetime:
@@ -126,6 +131,26 @@ def scratch_folders(spark) -> set[Path]:
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("marketspark/*"))
 
 
+def run_without_package_on_workers(folder: Path, code: str) -> None:
+    """Run ``code`` with a session ``spark`` whose Python workers cannot import the library."""
+    script = f"""
+import importlib.util, sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from marketspark.session import build_session, run_concurrently
+options = {{"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": {str(folder)!r}}}
+spark = build_session("local[4]", options | {{"spark.driver.memory": "3g"}})
+found = spark.sparkContext.range(1).map(lambda _: bool(importlib.util.find_spec("marketspark")))
+if found.first():
+    sys.exit({_INSTALLED})
+{code}"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", script]
+    done = subprocess.run(command, cwd=folder, env=environment, capture_output=True, timeout=900)
+    if done.returncode == _INSTALLED:
+        pytest.skip("the library is installed, so every worker has it")
+    assert done.returncode == 0, done.stderr.decode()[-4000:]
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

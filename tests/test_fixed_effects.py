@@ -123,8 +123,9 @@ def test_clustered_errors_with_one_huge_order(spark, family, label):
 
 
 def test_the_score_regression_clustered_by_order(spark, sample_dir):
-    rows, names = defined_rows("order_training_distance", sample_dir), ["Intercept", *ORDER_FEATURES]
-    fit = sandwich_fit(rows.assign(Intercept=1)[names], rows.review_score, rows.order_id, "gaussian")
+    rows = defined_rows("order_training_distance", sample_dir).assign(Intercept=1)
+    names = ["Intercept", *ORDER_FEATURES]
+    fit = sandwich_fit(rows[names], rows.review_score, rows.order_id, "gaussian")
     terms = [(name, p_value(coef, error), coef) for name, coef, error in zip(names, *fit)]
     result = queries.significant_coefficients_clustered(spark, sample_dir)
     assert_rows(result.drop("coef_rank"), [term for term in terms if term[1] < 0.05], 1e-7)

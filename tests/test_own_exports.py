@@ -9,6 +9,7 @@ from marketspark.jobs.seller_table import build_seller_table
 from marketspark.operators.format_vote import elect_time_formats
 from marketspark.plans import sellers
 from marketspark.sources.csv_exports import CsvExports
+from marketspark.sources.schemas import SELLERS
 from marketspark.sources.tables import Table
 from tests.support import assert_rows, at, frame, write_files
 
@@ -63,9 +64,8 @@ def test_loads_infer_formats_only_if_asked(spark, tmp_path):
 
 
 def test_further_seller_columns_stay_and_tell_listings_apart(spark):
-    schema = "seller_id string, seller_zip_code_prefix long, seller_city string, seller_state string"
     rows = [("s", 1, "c", "X", None), ("s", 2, "c", "X", None), ("s", 2, "c", "X", 7)]
-    listings = frame(spark, f"{schema}, `floor.no` int", rows)
+    listings = frame(spark, f"{SELLERS.toDDL()}, `floor.no` int", rows)
     own = sellers.features(Marketplace.from_frames(own_schema=True, sellers=listings))
     assert_rows(own, [("s", "c", "X", None), ("s", "c", "X", 7)])
     assert_rows(sellers.features(Marketplace.from_frames(sellers=listings)), [("s", "c", "X")])
