@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +33,24 @@ _PIECE_COUNTS = "pre_token binary, occurrences long, n_pieces int"
 _FREQUENCIES = "doc_id long, version long, pre_token binary, amount long, n_bytes long"
 
 
-class PieceTable:
+class PieceTable(NamedTuple):
     """The piece counts of short pre-tokens, sorted once so that a batch costs only its lookups."""
 
-    def __init__(self, counts: pa.Table):
-        keys = self._keys_of(counts["pre_token"])
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table) -> Self:
+        keys = cls._keys_of(counts["pre_token"])
         order = np.argsort(keys)
         # One more key, above all others, gives every search a place to end.
-        self._keys = np.append(keys[order], b"\xff" * keys.itemsize)
-        self._n_pieces = np.pad(counts["n_pieces"].to_numpy()[order], (0, 1))
+        closed = np.append(keys[order], b"\xff" * keys.itemsize)
+        return cls(closed, np.pad(counts["n_pieces"].to_numpy()[order], (0, 1)))
 
     def n_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
         """The count of each pre-token, or 0 if it is not in the table."""
-        at = np.searchsorted(self._keys, keys := self._keys_of(pre_tokens))
-        return np.where(self._keys[at] == keys, self._n_pieces[at], 0)
+        at = np.searchsorted(self.keys, keys := self._keys_of(pre_tokens))
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
 
     @staticmethod
     def _keys_of(pre_tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -63,7 +68,7 @@ def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22)
 
     No begin or end token is counted, and control strings such as ``<s>`` are ordinary text. A null
     or empty text has no tokens. Rows with a null or repeated id are each counted on their own, and
-    other columns are ignored.
+    other columns are ignored. A task needs up to 30 times its longest text in memory.
 
     A pre-token is broadcast if it has at most 24 bytes and makes up more than one in
     ``max_broadcast`` of all occurrences, so there are fewer than that many in any corpus.
@@ -72,8 +77,10 @@ def count_tokens(docs: DataFrame, model_path: str, max_broadcast: int = 1 << 22)
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     is_short = F.length("pre_token") <= _BROADCAST_BYTES
     is_frequent = is_short & (F.col("occurrences") > max(1, total // max_broadcast))
-    frequent = PieceTable(counts.where(is_frequent).select("pre_token", "n_pieces").toArrow())
-    tally = partial(_frequencies, frequent=docs.sparkSession.sparkContext.broadcast(frequent))
+    frequent = PieceTable.of(counts.where(is_frequent).select("pre_token", "n_pieces").toArrow())
+    # A broadcast would refer to the class by name, which executors may be unable to import.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(frequent))
+    tally = partial(_frequencies, frequent=shared)
 
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -155,7 +162,7 @@ def _frequencies(batches: Iterable[pa.RecordBatch], frequent: Broadcast) -> Iter
         pairs, frequency = np.unique(pairs, return_counts=True)
         rows, words = pairs >> 32, pairs & 0xFFFFFFFF
 
-        pieces = frequent.value.n_pieces(distinct)[words]
+        pieces = PieceTable(*frequent.value).n_pieces(distinct)[words]
         tokens = row_sums(pieces * frequency, np.searchsorted(rows, np.arange(len(offsets))))
         yield doc_ids, versions, pa.nulls(len(batch)), tokens, batch["n_bytes"]
 

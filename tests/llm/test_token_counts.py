@@ -40,7 +40,7 @@ def test_each_distinct_pre_token_is_listed_once(spark, model_path):
 
 def test_the_piece_table_tells_apart_pre_tokens_that_are_equal_when_padded_or_cut():
     known = {b"a": 1, b"a\x00": 2, b"x" * 24: 3, b"\xff" * 24: 4}
-    table = PieceTable(pa.table({"pre_token": list(known), "n_pieces": list(known.values())}))
+    table = PieceTable.of(pa.table({"pre_token": list(known), "n_pieces": list(known.values())}))
     asked = [*known, b"a\x00\x00", b"x" * 23, b"x" * 25, b"x" * 280, b"\xff" * 40, b"\x00"]
     assert list(table.n_pieces(pa.array(asked))) == [known.get(each, 0) for each in asked]
 
