@@ -40,7 +40,7 @@ TOXIC_FROM = 0.7
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product, for every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+    return search.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, unique_ids=True)
 
 
 def packed_sequences(

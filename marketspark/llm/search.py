@@ -18,7 +18,6 @@ from marketspark.llm.arrays import list_array, offsets_of
 from marketspark.llm.frames import Columns, dealt, map_groups
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
-_LARGEST_SCORE = 2**63 - 1
 # The cost is the negated score, so that ascending order is best first with ties to the smaller id.
 _TOP_LISTS = "query_id long, shard long, hits array<struct<cost: long, vec_id: long>>"
 
@@ -30,6 +29,7 @@ def top_k(
     *,
     scale: float = 1024,
     exclude_self: bool = True,
+    unique_ids: bool = False,
     block_components: int = 1 << 21,
     fan_in: int = 16,
 ) -> DataFrame:
@@ -37,16 +37,17 @@ def top_k(
 
     Both inputs have a ``vec_id`` and an ``embedding``; other columns are ignored. A component x
     becomes ``floor(scale * x)`` and the score is the integer inner product, so it does not depend
-    on the order of summation. Values beyond 64 bits saturate. Ties go to the smaller id.
+    on the order of summation. A value beyond 64 bits is an error. Ties go to the smaller id.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter
-    vector counts as padded with zeros. Of rows that share an id, the smallest vector stands for it.
-    A block or shard holds about ``block_components`` numbers.
+    vector counts as padded with zeros. Of rows that share an id, the smallest vector stands for it;
+    promising ``unique_ids`` saves the shuffle that this takes. A block or shard holds about
+    ``block_components`` numbers.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")
     spark = corpus.sparkSession
-    queries, corpus = _quantized(queries, scale), _quantized(corpus, scale)
+    queries, corpus = _usable(queries), _usable(corpus)
     blocks = _parts(queries, block_components)
     shards = max(_parts(corpus, block_components), spark.sparkContext.defaultParallelism // blocks)
 
@@ -58,10 +59,11 @@ def top_k(
 
     asking = named(is_query=F.lit(True), block=own(blocks), shard=every(shards))
     asked = named(is_query=F.lit(False), block=every(blocks), shard=own(shards))
-    paired = _one_per_id(queries).select("*", *asking)
-    paired = paired.union(_one_per_id(corpus).select("*", *asked))
+    if not unique_ids:
+        queries, corpus = _one_per_id(queries), _one_per_id(corpus)
+    paired = queries.select("*", *asking).union(corpus.select("*", *asked))
     paired = dealt(paired, ["block", "shard"], blocks * shards)
-    search = partial(_search_shard, k=k, exclude_self=exclude_self)
+    search = partial(_search_shard, k=k, scale=scale, exclude_self=exclude_self)
     lists = map_groups(paired, ["block", "shard"], search, _TOP_LISTS)
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
@@ -74,12 +76,10 @@ def top_k(
     )
 
 
-def _quantized(rows: DataFrame, scale: float) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    integers = F.transform(vector, lambda x: F.floor(x * scale))
+def _usable(rows: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     usable = rows.where(F.col("vec_id").isNotNull() & finite)
-    return usable.select(*named(vec_id=F.col("vec_id").cast("long"), vector=integers))
+    return usable.select(*named(vec_id=F.col("vec_id").cast("long"), vector="embedding"))
 
 
 def _parts(rows: DataFrame, components: int) -> int:
@@ -91,11 +91,12 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _search_shard(rows: pa.Table, k: int, exclude_self: bool) -> Columns:
+def _search_shard(rows: pa.Table, k: int, scale: float, exclude_self: bool) -> Columns:
     vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(rows), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
+    components = np.floor(vectors.flatten().to_numpy().astype(float) * scale)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = _in_64_bits(components)
     ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
     query_ids, queries = _by_id(ids[is_query], matrix[is_query])
     candidate_ids, candidates = _by_id(ids[~is_query], matrix[~is_query])
@@ -138,8 +139,13 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     a, b = left.astype(float), right.astype(float)
     if np.abs(a).sum(axis=1).max() * np.abs(b).max(initial=0) < 2**52:
         return (a @ b.T).astype(np.int64)
-    exact = left.astype(object) @ right.astype(object).T
-    return exact.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+    return _in_64_bits(left.astype(object) @ right.astype(object).T)
+
+
+def _in_64_bits(values: np.ndarray) -> np.ndarray:
+    if np.abs(values).max(initial=0) >= 2**63:
+        raise OverflowError("a component or a score does not fit into 64 bits; lower the scale")
+    return values.astype(np.int64)
 
 
 def _select(scores: np.ndarray, ids: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PythonException
 
 from marketspark.definitions import definition
 from marketspark.llm import queries
@@ -49,9 +50,12 @@ def test_unusable_rows_take_no_part_and_an_id_counts_once(spark):
     assert sorted(map(tuple, search(spark, rows, rows).collect())) == ranked(good, good, 10)
 
 
-def test_scores_beyond_64_bits_saturate(spark):
-    rows = [(1, [1e30]), (2, [1e30]), (3, [-1e30])]
-    assert_rows(search(spark, rows[:1], rows), [(1, 1, 2, 2**63 - 1), (1, 2, 3, 1 - 2**63)])
+def test_scores_are_exact_up_to_64_bits_and_an_error_beyond(spark):
+    rows = [(1, [2e6, 1.0]), (2, [2e6, 0.001]), (3, [2e6, 0.002])]
+    assert sorted(map(tuple, search(spark, rows[:1], rows).collect())) == ranked(rows[:1], rows, 10)
+    for huge in ([(1, [1e7]), (2, [1e7])], [(1, [0.0]), (2, [-1e30])]):
+        with pytest.raises(PythonException, match="does not fit into 64 bits"):
+            search(spark, huge[:1], huge).collect()
 
 
 def test_without_queries_or_candidates_nothing_is_found(spark):
@@ -70,3 +74,9 @@ def test_many_blocks_and_shards_get_more_tasks_than_the_session_names(spark):
 def test_the_query_matches_its_definition(spark, sample_dir, sample_tables):
     expected = sample_tables.sql(definition("nearest_embeddings")).fetchall()
     assert_rows(queries.nearest_embeddings(spark, sample_dir), expected)
+
+
+def test_the_query_equals_a_full_search(spark, sample_dir, sample_tables):
+    corpus = sample_tables.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    asking = [row for row in corpus if row[0] % 100 == 0]
+    assert_rows(queries.nearest_embeddings(spark, sample_dir), ranked(asking, corpus, 10))
