@@ -4,11 +4,16 @@ Only documents longer than a row are split. The pieces are placed longest first,
 fullest row that still has room for it, which a segment tree over the free capacities finds in
 logarithmic time. Every partition packs its own documents in pools of bounded size, so nothing is
 shuffled; a pool of a few hundred rows already leaves almost no padding.
+
+All pieces can also be one pool. Pieces of equal length are placed together, so the whole plan
+follows from how many there are of each length, and the pieces are then shuffled to their rows.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,16 @@ from marketspark.llm.arrays import (
     list_array,
     offsets_of,
     row_sums,
+    rows_at,
     run_offsets,
 )
-from marketspark.llm.frames import Columns, map_batches
+from marketspark.llm.frames import Columns, dealt, map_batches, map_groups, with_computed
+from marketspark.operators.ordered import scan
 from marketspark.sources.tables import Table
+from marketspark.sources.workspace import temporary_table
 
+POOL_TOKENS = 1 << 21
+_PIECES = "doc_id long, offset long, tokens binary, length long"
 _PACKS = """
     shard int, row long, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>
@@ -49,6 +59,11 @@ class PackFormat:
         if self.length < 1 or not all(0 <= marker < self.vocabulary_size for marker in markers):
             raise ValueError("length must be positive, and pad_id and end_id in the vocabulary")
 
+    @classmethod
+    def of(cls, packs: DataFrame) -> Self:
+        """The format of stored packs, which their schema carries in every Parquet file."""
+        return cls(**packs.schema["input_ids"].metadata)
+
     @property
     def dtype(self) -> np.dtype:
         """Ids and positions are little-endian and unsigned, in 16 bits if that is enough."""
@@ -59,7 +74,7 @@ class PackFormat:
         return flat_bytes(column)[0].view(self.dtype).reshape(-1, self.length)
 
 
-def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int = 1 << 21) -> DataFrame:
+def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int | None = POOL_TOKENS) -> DataFrame:
     """Pack the ``token_ids`` of each ``doc_id`` into rows, which ``shard`` and ``row`` identify.
 
     ``input_ids`` is a row of the id matrix and ``position_ids`` counts from 0 in each segment; both
@@ -70,52 +85,84 @@ def pack(docs: DataFrame, layout: PackFormat, pool_tokens: int = 1 << 21) -> Dat
     A null list is empty and null tokens are skipped. An empty document takes only its ``end_id``,
     if there is one. Rows with a null or repeated id are packed like any other, pieces of equal
     length go in input order, and other columns are ignored. An id outside the vocabulary is an
-    error, since it could not be stored faithfully.
+    error, since it could not be stored faithfully. Without ``pool_tokens``, there is one pool.
     """
     tokens = docs.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return map_batches(tokens, partial(_pack_partition, layout=layout, limit=pool_tokens), _PACKS)
-
-
-def write_packs(docs: DataFrame, layout: PackFormat, folder: str) -> DataFrame:
-    """Store the packs as the table in ``folder``, one Parquet file per shard, and read them."""
-    return Table(docs.sparkSession, folder).replace(pack(docs, layout), **_WRITER_OPTIONS)
+    if pool_tokens:
+        work = partial(_pack_partition, layout=layout, limit=pool_tokens)
+        packs = map_batches(tokens, work, _PACKS)
+    else:
+        packs = _pack_together(tokens, layout)
+    return packs.withMetadata("input_ids", asdict(layout))
+
+
+def write_packs(
+    docs: DataFrame, layout: PackFormat, folder: str, pool_tokens: int | None = POOL_TOKENS
+) -> DataFrame:
+    """Store what ``pack`` makes as the table in ``folder``, and read it."""
+    packs = pack(docs, layout, pool_tokens)
+    return Table(docs.sparkSession, folder).replace(packs, **_WRITER_OPTIONS)
+
+
+class Placement(NamedTuple):
+    """From each of the ``ranks`` on, the longest pieces fill the ``rows``, so many ``per_row``."""
+
+    ranks: np.ndarray
+    rows: np.ndarray
+    per_row: np.ndarray
+
+    @classmethod
+    def best_fit(cls, counts: dict[int, int], capacity: int) -> Self:
+        """The plan for so many pieces of each length, none empty or longer than ``capacity``.
+
+        A row that takes a piece stays the best fit for as long as another of that length fits.
+        """
+        free, steps, rank = _FreeSpace(capacity), [], 0
+        free.add(range(sum(counts.values())), capacity)
+        for length, left in sorted(counts.items(), reverse=True):
+            while left:
+                rows, room = free.take(length)
+                per_row = min(room // length, left)
+                n_rows = min(len(rows), left // per_row)
+                free.add(rows[n_rows:], room)
+                free.add(rows[:n_rows], room - per_row * length)
+                steps.append((rank, rows.start, per_row))
+                rank, left = rank + n_rows * per_row, left - n_rows * per_row
+        return cls(*np.array(steps, np.int64).reshape(-1, 3).T)
+
+    def rows_of(self, ranks: np.ndarray) -> np.ndarray:
+        steps = rows_at(self.ranks, ranks)
+        return self.rows[steps] + (ranks - self.ranks[steps]) // self.per_row[steps]
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The row of each piece. No piece may be empty or longer than ``capacity``."""
-    rows, n_rows, free = np.empty(len(lengths), np.int64), 0, _FreeSpace(capacity)
-    order = np.argsort(-lengths, kind="stable")
-    for piece, length in zip(order.tolist(), lengths[order].tolist()):
-        row, room = free.take(length) or (n_rows, capacity)
-        rows[piece], n_rows = row, max(n_rows, row + 1)
-        if room > length:
-            free.add(row, room - length)
-    return rows
+    """The row of each piece."""
+    ranks = np.argsort(np.argsort(-lengths, kind="stable"))
+    return Placement.best_fit(Counter(lengths.tolist()), capacity).rows_of(ranks)
 
 
 class _FreeSpace:
-    """The open rows by their room. Each node of the tree holds the most room found below it."""
+    """Ranges of rows by their room. Each node of the tree holds the most room found below it."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
         self._most = [0] * (2 * self._leaves)
-        self._rows: dict[int, list[int]] = {}
+        self._rows: dict[int, list[range]] = {}
 
-    def add(self, row: int, room: int) -> None:
-        self._rows.setdefault(room, []).append(row)
-        self._update(room)
+    def add(self, rows: range, room: int) -> None:
+        if rows and room:
+            self._rows.setdefault(room, []).append(rows)
+            self._update(room)
 
-    def take(self, length: int) -> tuple[int, int] | None:
-        """Remove the row with the least room that suffices, and return it with that room."""
-        if self._most[1] < length:
-            return None
+    def take(self, length: int) -> tuple[range, int]:
+        """Remove some rows with the least room that suffices, and return them with that room."""
         node = 1
         while node < self._leaves:
             node = 2 * node + (self._most[2 * node] < length)
         room = node - self._leaves
-        row = self._rows[room].pop()
+        rows = self._rows[room].pop()
         self._update(room)
-        return row, room
+        return rows, room
 
     def _update(self, room: int) -> None:
         node = self._leaves + room
@@ -129,10 +176,33 @@ def _pack_partition(
 ) -> Iterator[Columns]:
     shard, n_rows = TaskContext.get().partitionId(), 0
     for pool in _pools(batches, layout, limit):
-        packs = _pack_pool(pool, layout)
-        rows = np.arange(n_rows, n_rows + len(packs[0]))
-        n_rows += len(rows)
-        yield np.full(len(rows), shard), rows, *packs
+        lengths = np.array([len(piece) for _, _, piece in pool])
+        rows = n_rows + best_fit_decreasing(lengths, layout.length)
+        n_rows = rows.max() + 1
+        yield _filled(shard, rows, pool, layout)
+
+
+def _pack_together(tokens: DataFrame, layout: PackFormat) -> DataFrame:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for pool in _pools(batches, layout, POOL_TOKENS):
+            doc_ids, offsets, parts = map(list, zip(*pool))
+            yield doc_ids, offsets, [part.tobytes() for part in parts], list(map(len, parts))
+
+    def fill(shard: pa.Table) -> Columns:
+        shard = shard.sort_by("place")
+        parts = [np.frombuffer(part, layout.dtype) for part in shard["tokens"].to_pylist()]
+        pool = list(zip(shard["doc_id"].to_pylist(), shard["offset"].to_pylist(), parts))
+        return _filled(shard["shard"][0].as_py(), shard["row"].to_numpy(), pool, layout)
+
+    numbered = map_batches(tokens, cut, _PIECES).withColumn("age", -F.monotonically_increasing_id())
+    with temporary_table(numbered) as pieces:
+        plan = Placement.best_fit(dict(pieces.groupBy("length").count().collect()), layout.length)
+        ranked = scan(pieces, [], ["length", "age"], descending=True, running={"place": F.lit(1)})
+        n_shards = (pieces.agg(F.sum("length")).first()[0] or 0) // POOL_TOKENS
+    ranks = [F.col("place") - 1]
+    placed = with_computed(ranked, lambda own: [plan.rows_of(own.to_numpy())], ranks, "row long")
+    shards = placed.withColumn("shard", F.expr(f"row div {POOL_TOKENS // layout.length + 1}"))
+    return map_groups(dealt(shards, ["shard"], n_shards), ["shard"], fill, _PACKS)
 
 
 def _pools(
@@ -165,9 +235,10 @@ def _documents(batch: pa.RecordBatch, layout: PackFormat) -> list[np.ndarray]:
     return np.split(tokens, np.cumsum(lengths)[:-1])
 
 
-def _pack_pool(pool: list[tuple], layout: PackFormat) -> Columns:
+def _filled(shard: int, rows: np.ndarray, pool: list[tuple], layout: PackFormat) -> Columns:
+    """The packs that result from putting each piece of a pool into its row."""
     lengths = np.array([len(piece) for _, _, piece in pool])
-    rows = best_fit_decreasing(lengths, layout.length)
+    names, rows = np.unique(rows, return_inverse=True)
     order = np.lexsort([-lengths, rows])
     doc_ids, doc_offsets, pieces = zip(*(pool[number] for number in order))
     rows, lengths = rows[order], lengths[order]
@@ -180,6 +251,8 @@ def _pack_pool(pool: list[tuple], layout: PackFormat) -> Columns:
         ids[row, start:end], positions[row, start:end] = piece, np.arange(len(piece))
     numbers = np.arange(len(segments))
     return (
+        np.full(len(names), shard),
+        names,
         np.diff(totals[segments]),
         binary_array(ids.ravel(), numbers * layout.length),
         binary_array(positions.ravel(), numbers * layout.length),

@@ -7,8 +7,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from marketspark.llm import queries
+from marketspark.llm import packing, queries
 from marketspark.llm.packing import PackFormat, best_fit_decreasing, pack, write_packs
+from marketspark.sources.tables import Table
 from tests.llm.corpora import docs_frame
 
 TOKENS = "doc_id long, token_ids array<int>"
@@ -29,16 +30,31 @@ def segments(packs, layout) -> list[tuple]:
     return found
 
 
-@given(st.lists(st.integers(1, 16), max_size=60))
-def test_the_tree_finds_the_rows_that_a_full_search_finds(lengths):
+def best_fit_loads(lengths, capacity: int) -> list[int]:
     loads = []
     for length in sorted(lengths, reverse=True):
-        if fitting := [load for load in loads if load + length <= 16]:
+        if fitting := [load for load in loads if load + length <= capacity]:
             loads[loads.index(max(fitting))] += length
         else:
             loads.append(length)
+    return sorted(loads)
+
+
+@given(st.lists(st.integers(1, 16), max_size=60))
+def test_the_tree_finds_the_rows_that_a_full_search_finds(lengths):
     rows = best_fit_decreasing(np.array(lengths, int), 16)
-    assert sorted(np.bincount(rows, lengths)) == sorted(loads)
+    assert sorted(np.bincount(rows, lengths)) == best_fit_loads(lengths, 16)
+
+
+def test_one_pool_over_all_partitions_equals_a_single_best_fit(
+    spark, tmp_path, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(packing, "POOL_TOKENS", 3000)
+    lengths = np.random.default_rng(0).integers(1, 70, 900).tolist()
+    docs = docs_frame(spark, [(i, [i] * n) for i, n in enumerate(lengths)], TOKENS).repartition(6)
+    packs = write_packs(docs, PackFormat(100, 1000), str(tmp_path), pool_tokens=None)
+    assert sorted(row.n_tokens for row in packs.collect()) == best_fit_loads(lengths, 100)
+    assert packs.select("shard").distinct().count() > 5
 
 
 @pytest.mark.parametrize("layout", [PackFormat(8, 1000, 7, 999), PackFormat(8, 100_000)])
@@ -50,12 +66,16 @@ def test_only_overlong_documents_are_split_and_no_token_is_lost(spark, tmp_path,
         tokens = [token for token in [*(listed or []), layout.end_id] if token is not None]
         expected += [(doc_id, at, tokens[at : at + 8]) for at in range(0, len(tokens), 8)]
     rows = docs_frame(spark, docs, TOKENS)
-    for packs in (write_packs(rows, layout, str(tmp_path)), pack(rows.coalesce(1), layout, 50)):
+    write_packs(rows, layout, str(tmp_path))
+    stored = Table(spark, str(tmp_path)).read()
+    for packs in (stored, pack(rows.coalesce(1), layout, 50), pack(rows, layout, None)):
+        assert PackFormat.of(packs) == layout
         assert sorted(segments(packs, layout), key=str) == sorted(expected, key=str)
 
 
 def test_an_empty_table_has_no_packs(spark, tmp_path):
     assert write_packs(docs_frame(spark, [], TOKENS), PackFormat(8, 10), str(tmp_path)).isEmpty()
+    assert pack(docs_frame(spark, [], TOKENS), PackFormat(8, 10), None).isEmpty()
 
 
 def test_an_id_that_does_not_fit_is_an_error(spark):
