@@ -50,7 +50,7 @@ def collapse_runs(docs: DataFrame, min_words: int = 12) -> DataFrame:
     Words are separated by ASCII white space and compared exactly, and stretches of them by 64-bit
     fingerprint. Each row is judged by its whole text alone, so ids do not matter and repeated rows
     agree. A null or empty text has no run and keeps the empty string. A text of n words takes time
-    of the order n log n, and up to 30 times its size in memory.
+    of the order n log n, and some 70 bytes of memory per word.
     """
     if min_words < 2:
         raise ValueError("a run needs at least two words")
@@ -87,9 +87,11 @@ def stable_segments(symbols: np.ndarray, offsets: np.ndarray, min_length: int) -
 
     def lone(start: int, end: int, reach: int) -> np.ndarray:
         middle = min(start + reach, end)
-        places = np.append(np.arange(start, middle), np.arange(max(middle, end - reach), end))
-        found = places[(before[places] < start) & (after[places] >= end)]
-        return found if len(found) or len(places) == end - start else lone(start, end, 2 * reach)
+        sides = slice(start, middle), slice(max(middle, end - reach), end)
+        found = np.concatenate(
+            [s.start + np.flatnonzero((before[s] < start) & (after[s] >= end)) for s in sides]
+        )
+        return found if len(found) or 2 * reach >= end - start else lone(start, end, 2 * reach)
 
     def long_enough(starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
         return np.column_stack([starts, ends])[ends - starts >= min_length].tolist()
@@ -120,7 +122,8 @@ def _other_occurrences(symbols: np.ndarray) -> Ranges:
 def _lag_scan(symbols: np.ndarray, offsets: np.ndarray, min_length: int) -> np.ndarray:
     """The runs of all segments, from probes that are extended for as long as their lag holds."""
     equal, runs = _Stretches(symbols).equal, np.empty((3, 0), np.int64)
-    for at, lags, segments in _probes(offsets, min_length):
+    lengths = np.diff(offsets)
+    for at, lags, segments in _probes(offsets, lengths, min_length):
         hopeful = (symbols[at] == symbols[at + lags]) & ~_deep_inside(runs, at, lags)
         if not hopeful.any():
             continue
@@ -133,6 +136,8 @@ def _lag_scan(symbols: np.ndarray, offsets: np.ndarray, min_length: int) -> np.n
         ahead = _longest(lambda i, n: equal(at[i], lags[i], n), room)
         is_run = (ahead > 0) & (back + ahead >= needed)
         runs = np.hstack([runs, np.stack([at - back, at + ahead + lags, lags])[:, is_run]])
+        # A segment that is all one run holds none of a longer period, and needs no more probes.
+        lengths[segments[is_run & (back + ahead + lags == lengths[segments])]] = 0
     # A run is found again at multiples of its period.
     runs = runs[:, np.lexsort(runs[::-1])]
     return runs[:, run_offsets(runs[0], runs[1])[:-1]]
@@ -143,9 +148,9 @@ def _matches_needed(lags: np.ndarray, min_length: int) -> np.ndarray:
     return np.maximum(min_length - lags, lags)
 
 
-def _probes(offsets: np.ndarray, min_length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _probes(offsets: np.ndarray, lengths: np.ndarray, min_length: int) -> Iterator[tuple]:
     """Places, lags and segments, short lags first, so close that no run fits between two."""
-    lengths, low = np.diff(offsets), 1
+    low = 1
     while 2 * low <= lengths.max(initial=0):
         high = low + min(low, _PROBES_AT_ONCE)
         n_lags = (np.minimum(lengths // 2 + 1, high) - low).clip(0)
