@@ -10,11 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
-from marketspark.llm.frames import Columns, text_bytes, with_computed
+from marketspark.llm.frames import Columns, valid_text, with_computed
 from marketspark.llm.merges import N_BYTES, Merges
 from marketspark.llm.pre_tokens import word_offsets
 
@@ -80,13 +80,14 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     No special token is added, but its string inside a text is encoded as that token. A null or
     empty text has no tokens, and invalid UTF-8 counts as U+FFFD. Each row is encoded on its own,
-    repeated or not, and only ``text`` is read.
+    repeated or not, and only ``text`` is read. A task needs up to 35 times its longest text in
+    memory, and more if megabytes of it are a single word.
     """
 
     def compute(texts: pa.Array) -> Columns:
         return [vocabulary.encode(texts)]
 
-    return with_computed(docs, compute, [_valid_text()], "token_ids array<int>")
+    return with_computed(docs, compute, [valid_text()], "token_ids array<int>")
 
 
 def decode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -108,11 +109,7 @@ def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
         token_ids = vocabulary.encode(texts)
         return token_ids, vocabulary.decode(token_ids)
 
-    return with_computed(docs, compute, [_valid_text()], "token_ids array<int>, decoded string")
-
-
-def _valid_text() -> Column:
-    return F.make_valid_utf8(text_bytes().cast("string"))
+    return with_computed(docs, compute, [valid_text()], "token_ids array<int>, decoded string")
 
 
 def _is_plain_byte_level(description: dict) -> bool:

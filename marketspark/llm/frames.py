@@ -40,6 +40,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def valid_text() -> Column:
+    """The text with any bytes that are not UTF-8 replaced, empty if it is null."""
+    return F.make_valid_utf8(text_bytes().cast("string"))
+
+
 def text_version() -> Column:
     """Tells apart rows that share a ``doc_id`` but not their text."""
     return F.xxhash64(text_bytes())

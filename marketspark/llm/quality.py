@@ -1,23 +1,25 @@
 """Quality rules, applied as a short-circuit cascade.
 
 Each rule is first tried on a sample, to learn what it costs and how much it rejects. On the corpus
-the rules then run in order of rejections per second, and a document leaves at the first that it
-fails. The order changes the work done and the rule that is named, but never the verdict.
+the rules then run in order of rejections per second, each on the documents of a batch that are
+still left. The order changes the work done and the rule that is named, but never the verdict.
 """
 
 import time
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
-from itertools import pairwise
-from typing import NamedTuple
+from functools import wraps
+from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
-from marketspark.llm.frames import Columns, map_batches, spare_name, text_bytes, with_computed
+from marketspark.llm.arrays import flat_bytes, offsets_of, row_numbers, row_sums
+from marketspark.llm.frames import Columns, map_batches, spare_name, valid_text, with_computed
+from marketspark.llm.units import WORD_PATTERN, Lines, Words, window_fingerprints, window_starts
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -25,82 +27,120 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 
-class Text:
-    """The measures of one text, each computed when a rule first asks for it.
+def _measure(compute: Callable[["Texts"], np.ndarray]) -> property:
+    """A count per text that is computed when first asked for, and then handed on to subsets."""
 
-    Words are separated by ASCII white space, and lines by line feeds.
-    """
+    @wraps(compute)
+    def known(texts: "Texts") -> np.ndarray:
+        if compute.__name__ not in texts.measured:
+            texts.measured[compute.__name__] = compute(texts)
+        return texts.measured[compute.__name__]
 
-    def __init__(self, raw: bytes):
-        self.raw = raw
+    return property(known)
 
-    @cached_property
-    def words(self) -> list[bytes]:
-        return self.raw.split()
 
-    @cached_property
-    def decoded_words(self) -> list[str]:
-        return b" ".join(self.words).decode(errors="replace").split(" ") if self.words else []
+class Texts(NamedTuple):
+    """A batch of texts, each split into the ``words`` between two ``offsets``, and their measures.
 
-    @cached_property
-    def lines(self) -> list[bytes]:
-        """The lines that have a word."""
-        return [line for line in self.raw.split(b"\n") if line.strip()]
+    Words are separated by ASCII white space, and given by their place in the ``vocabulary``.
+    """
+
+    raw: pa.Array
+    words: np.ndarray
+    offsets: np.ndarray
+    vocabulary: pa.Array
+    measured: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, raw: pa.Array) -> Self:
+        split = Words(*flat_bytes(raw))
+        encoded = split.encoded()
+        vocabulary = encoded.dictionary.cast(pa.large_string())
+        return cls(raw, encoded.indices.to_numpy(), split.offsets, vocabulary, {})
+
+    def only(self, wanted: np.ndarray) -> Self:
+        words, sizes = self.words[np.repeat(wanted, self.n_words)], self.n_words[wanted]
+        measured = {name: values[wanted] for name, values in self.measured.items()}
+        return Texts(self.raw.filter(wanted), words, offsets_of(sizes), self.vocabulary, measured)
 
     @property
-    def n_words(self) -> int:
-        return len(self.words)
+    def n_words(self) -> np.ndarray:
+        return np.diff(self.offsets)
 
-    @cached_property
-    def word_chars(self) -> int:
-        return len(b"".join(self.words).decode(errors="replace"))
+    @_measure
+    def word_chars(self) -> np.ndarray:
+        return self._summed(pc.utf8_length(self.vocabulary))
 
-    @cached_property
-    def n_symbols(self) -> int:
-        return len(self.raw) - len(self.raw.translate(None, SYMBOLS))
+    @_measure
+    def n_symbols(self) -> np.ndarray:
+        data, offsets = flat_bytes(self.vocabulary)
+        return self._summed(_counted(np.isin(np.arange(256), list(SYMBOLS))[data], offsets))
+
+    @property
+    def n_lines(self) -> np.ndarray:
+        """The lines that have a word."""
+        return self._line_counts[:, 0]
 
-    @cached_property
-    def n_dup_lines(self) -> int:
-        """The lines that equal an earlier one."""
-        return len(self.lines) - len(set(self.lines))
+    @property
+    def n_dup_lines(self) -> np.ndarray:
+        """Those of them that equal an earlier one."""
+        return self._line_counts[:, 1]
 
-    @cached_property
-    def n_repeat_words(self) -> int:
+    @_measure
+    def n_repeat_words(self) -> np.ndarray:
         """The words in runs of eight that occur twice or more, the first occurrence included."""
-        windows = list(zip(*(self.words[shift:] for shift in range(REPEAT_WINDOW))))
-        if len(counts := Counter(windows)) == len(windows):
-            return 0
-        starts = [start for start, window in enumerate(windows) if counts[window] > 1]
-        return REPEAT_WINDOW + sum(min(b - a, REPEAT_WINDOW) for a, b in pairwise(starts))
-
-    @cached_property
-    def n_stutters(self) -> int:
+        prints = window_fingerprints(self.words, REPEAT_WINDOW)
+        prints += row_numbers(self.offsets).view(np.uint64)[: len(prints)]
+        starts = window_starts(self.offsets, REPEAT_WINDOW)
+        prints = prints[starts[: len(prints)]]
+        starts[starts.copy()] = _occur_again(prints)
+        inside = starts.copy()
+        for shift in range(1, REPEAT_WINDOW):
+            inside[shift:] |= starts[:-shift]
+        return _counted(inside, self.offsets)
+
+    @_measure
+    def n_stutters(self) -> np.ndarray:
         """The words that equal the word before."""
-        return sum(map(bytes.__eq__, self.words, self.words[1:]))
+        same = self.words[:-1] == self.words[1:]
+        return _counted(same & window_starts(self.offsets, 2)[:-1], self.offsets)
+
+    @_measure
+    def n_upper_words(self) -> np.ndarray:
+        return self._summed(pc.utf8_is_upper(self.vocabulary))
+
+    @_measure
+    def n_letterless_words(self) -> np.ndarray:
+        return self.n_words - self._summed(pc.match_substring_regex(self.vocabulary, r"\pL"))
 
-    @cached_property
-    def n_upper_words(self) -> int:
-        return sum(map(str.isupper, self.decoded_words))
+    @_measure
+    def _line_counts(self) -> np.ndarray:
+        split = Lines(*flat_bytes(self.raw))
+        lines = split.encoded()
+        keys = row_numbers(split.offsets) << 32 | lines.indices.to_numpy()
+        has_word = np.asarray(pc.match_substring_regex(lines.dictionary, WORD_PATTERN))
+        keys = keys[has_word[lines.indices.to_numpy()]]
+        keys.sort()
+        offsets = np.searchsorted(keys, np.arange(len(split.offsets)) << 32)
+        return np.column_stack([np.diff(offsets), _counted(keys[:-1] == keys[1:], offsets)])
 
-    @cached_property
-    def n_letterless_words(self) -> int:
-        mixed = (word for word in self.decoded_words if not word.isalpha())
-        return sum(not any(map(str.isalpha, word)) for word in mixed)
+    def _summed(self, per_word: pa.Array | np.ndarray) -> np.ndarray:
+        return row_sums(np.asarray(per_word, np.int32)[self.words], self.offsets)
 
 
 class Rule(NamedTuple):
     name: str
-    rejects: Callable[[Text], bool]
+    rejects: Callable[[Texts], np.ndarray]
 
 
 # Heuristics for prose in any language that separates its words, after Rae and others (2021).
 RULES = (
     Rule("too_short", lambda t: t.n_words < MIN_WORDS),
     Rule("repeated_phrases", lambda t: 100 * t.n_repeat_words > MAX_REPEAT_PERCENT * t.n_words),
-    Rule("repeated_lines", lambda t: 100 * t.n_dup_lines > 50 * len(t.lines)),
+    Rule("repeated_lines", lambda t: 100 * t.n_dup_lines > 50 * t.n_lines),
     Rule("stuttering", lambda t: 100 * t.n_stutters > 30 * t.n_words),
-    Rule("symbols", lambda t: t.n_symbols > 0 and 100 * t.n_symbols > 10 * t.n_words),
-    Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 15 * t.n_words),
+    Rule("symbols", lambda t: 100 * t.n_symbols > 10 * t.n_words),
+    Rule("word_length", lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words)),
     Rule("shouting", lambda t: 100 * t.n_upper_words > 50 * t.n_words),
     Rule("few_letters", lambda t: 100 * t.n_letterless_words > 30 * t.n_words),
 )
@@ -109,22 +149,26 @@ RULES = (
 def profile(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """Per ``rule``, the share it ``rejects`` of some ``sample_rows`` texts, and its mean time."""
+    """Per ``rule``, the share it ``rejects`` of some ``sample_rows`` texts, and its mean time.
+
+    Splitting a text into words is done once for all rules, and counts for none of them.
+    """
 
     def try_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
+            texts = Texts.of(batch["text"])
             for rule in rules:
                 started = time.thread_time()
-                rejected = sum(rule.rejects(Text(raw)) for raw in texts)
-                yield [rule.name], [len(texts)], [rejected], [time.thread_time() - started]
+                rejected = rule.rejects(texts._replace(measured={})).sum()
+                yield [rule.name], [len(batch)], [rejected], [time.thread_time() - started]
 
     def per_text(total: str) -> Column:
         return F.sum(total) / F.sum("tried")
 
     fraction = min(1.0, sample_rows / max(1, docs.count()))
-    sample = docs.select(text_bytes().alias("text")).sample(fraction=fraction, seed=seed)
-    trials = map_batches(sample, try_rules, "rule string, tried long, rejected long, spent double")
+    sample = docs.select("text").sample(fraction=fraction, seed=seed)
+    columns = "rule string, tried long, rejected long, spent double"
+    trials = map_batches(sample.select(valid_text().alias("text")), try_rules, columns)
     means = named(rejects=per_text("rejected"), seconds=per_text("spent"))
     return trials.groupBy("rule").agg(*means)
 
@@ -141,22 +185,26 @@ def cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2
 def judge(
     docs: DataFrame, rules: Sequence[Rule] = RULES, measures: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the named counts of ``Text``, the rule that a row was ``rejected_by``, and ``kept``.
+    """Add the named counts of ``Texts``, the rule that a row was ``rejected_by``, and ``kept``.
 
     Each row is judged by its whole text alone, so null ids do not matter and repeated rows agree.
-    A null or empty text measures 0 throughout, and the default rules reject it as too short.
+    A null or empty text measures 0 throughout, and the default rules reject it as too short. Runs
+    of words are compared by 64-bit fingerprint. A task needs up to 25 times its longest text in
+    memory.
     """
     ordered = cascade(docs, rules)
 
-    def compute(texts: pa.Array) -> Columns:
-        rows = [
-            (*(getattr(text, name) for name in measures), _first_failed(text, ordered))
-            for text in map(Text, texts.to_pylist())
-        ]
-        return [list(column) for column in zip(*rows)]
+    def compute(raw: pa.Array) -> Columns:
+        texts, rows, rejected_by = Texts.of(raw), np.arange(len(raw)), np.full(len(raw), None)
+        counts = [getattr(texts, name) for name in measures]
+        for rule in ordered:
+            if len(rows) and (fails := rule.rejects(texts)).any():
+                rejected_by[rows[fails]] = rule.name
+                texts, rows = texts.only(~fails), rows[~fails]
+        return *counts, rejected_by
 
     columns = ", ".join([*(f"{name} long" for name in measures), "rejected_by string"])
-    judged = with_computed(docs, compute, [text_bytes()], columns)
+    judged = with_computed(docs, compute, [valid_text()], columns)
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
@@ -167,5 +215,16 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return judged.where("kept").select(f"{original}.*")
 
 
-def _first_failed(text: Text, rules: Sequence[Rule]) -> str | None:
-    return next((rule.name for rule in rules if rule.rejects(text)), None)
+def _counted(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+
+
+def _occur_again(values: np.ndarray) -> np.ndarray:
+    """Flags for the values that equal another. They are sorted in the process."""
+    order = np.argsort(values)
+    values.sort()
+    ties = np.zeros(len(values) + 1, bool)
+    ties[1:-1] = values[1:] == values[:-1]
+    flags = np.empty(len(values), bool)
+    flags[order] = ties[1:] | ties[:-1]
+    return flags

@@ -13,13 +13,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named
 from marketspark.llm.arrays import expand, list_array, offsets_of, row_sums, run_offsets
 from marketspark.llm.factorization import Machine, SparseRows, Training, fit, probability
-from marketspark.llm.frames import Columns, map_batches, with_computed
+from marketspark.llm.frames import Columns, map_batches, valid_text, with_computed
 from marketspark.llm.units import TermCounts, fingerprints_of
 from marketspark.operators.joins import lookup, stack
 from marketspark.session import small_frame
@@ -73,7 +73,7 @@ def train(
     """
     with Scratch() as scratch:
         sample, correction = _sample(docs, labels, max_examples // 2, training.seed, scratch)
-        texts = docs.select(F.col("doc_id").cast("long"), _valid_text().alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
         chosen = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
         examples = scratch.table(chosen.agg(F.min("text").alias("text")).drop("doc_id").distinct())
         slots, spreads = _telling_slots(examples, max_slots)
@@ -92,7 +92,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(texts: pa.Array) -> Columns:
         return [probability(model.machine.log_odds(features(texts, model.slots)))]
 
-    return with_computed(docs, compute, [_valid_text()], "score double")
+    return with_computed(docs, compute, [valid_text()], "score double")
 
 
 def features(texts: pa.Array, slots: np.ndarray) -> SparseRows:
@@ -102,10 +102,6 @@ def features(texts: pa.Array, slots: np.ndarray) -> SparseRows:
     return SparseRows(offsets, np.searchsorted(slots, found), 2 * counts / (counts + 1))
 
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
 def _label_counts(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
 

@@ -4,6 +4,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from marketspark.llm.arrays import (
@@ -28,6 +30,12 @@ class Bytes:
     def __init__(self, data: np.ndarray, byte_offsets: np.ndarray):
         self.data, self.byte_offsets, self.offsets = data, byte_offsets, byte_offsets
 
+    @staticmethod
+    def excerpts(text: Column, step: int, overlap: int) -> Column:
+        """An array with the stretches of ``step + overlap`` units that start every ``step``."""
+        starts = F.sequence(F.lit(1), F.length(text), F.lit(step))
+        return F.transform(starts, lambda start: F.substring(text, start, step + overlap))
+
     def symbols(self) -> np.ndarray:
         """A small number per unit, equal exactly for equal units of this batch."""
         return self.data
@@ -59,6 +67,12 @@ class Words:
         self.offsets = np.searchsorted(bounds[0], byte_offsets)
         self._starts, self._ends = (bound.astype(position) for bound in bounds)
 
+    @staticmethod
+    def excerpts(text: Column, step: int, overlap: int) -> Column:
+        ahead, passed = (rf"(?:\s*+\S++){{1,{most}}}+" for most in (step + overlap, step))
+        found = F.regexp_extract_all(text.cast("string"), F.lit(rf"\G(?=({ahead})){passed}"))
+        return found.cast("array<binary>")
+
     def symbols(self) -> np.ndarray:
         return self.encoded().indices.to_numpy()
 
@@ -80,7 +94,14 @@ class Words:
         return words.dictionary_encode()
 
     def _word_bytes(self) -> np.ndarray:
-        return ~is_space(self.data)
+        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+
+
+class Lines(Words):
+    """The lines that are not empty."""
+
+    def _word_bytes(self) -> np.ndarray:
+        return self.data != 0x0A
 
 
 class Terms(Words):
@@ -115,10 +136,6 @@ class TermCounts(NamedTuple):
 Units = Bytes | Words
 
 
-def is_space(data: np.ndarray) -> np.ndarray:
-    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-
-
 def fingerprints_of(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)
@@ -135,7 +152,9 @@ def window_fingerprints(values: np.ndarray, width: int) -> np.ndarray:
     prints, span = values.astype(np.uint64) * next(multipliers), 1
     while span < width:
         step = min(span, width - span)
-        prints, span = prints[:-step] * next(multipliers) + prints[step:], span + step
+        longer = prints[:-step] * next(multipliers)
+        longer += prints[step:]
+        prints, span = longer, span + step
     return prints
 
 

@@ -3,9 +3,8 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
-from marketspark.llm.quality import RULES, Text
 from tests.llm.corpora import sha256, words_of
 
 
@@ -84,7 +83,18 @@ def quality_measures(text: str | None) -> tuple:
 
 
 def passes_every_rule(text: str | None) -> bool:
-    return not any(rule.rejects(Text((text or "").encode())) for rule in RULES)
+    words = words_of(text)
+    n_words, n_chars, n_symbols, n_copies, n_repeats = quality_measures(text)
+    shares = [
+        (n_repeats, n_words, 30),
+        (n_copies, sum(bool(words_of(line)) for line in (text or "").split("\n")), 50),
+        (sum(a == b for a, b in pairwise(words)), n_words, 30),
+        (n_symbols, n_words, 10),
+        (sum(map(str.isupper, words)), n_words, 50),
+        (sum(not any(map(str.isalpha, word)) for word in words), n_words, 30),
+    ]
+    within_limits = all(100 * part <= percent * whole for part, whole, percent in shares)
+    return within_limits and n_words >= 20 and 2 * n_words <= n_chars <= 15 * n_words
 
 
 def mix_targets(sizes: dict, max_copies: int = 3) -> dict:

@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from marketspark.llm import quality, queries
-from marketspark.llm.quality import RULES, Rule, Text
+from marketspark.llm.quality import RULES, Rule, Texts
 from tests.llm.brute_force import passes_every_rule, quality_measures
 from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, prose
 from tests.support import assert_rows
@@ -36,7 +37,7 @@ def between_refrains(n_words: int) -> str:
     ],
 )
 def test_each_rule_rejects_its_own_kind_of_junk(text, failed):
-    assert [rule.name for rule in RULES if rule.rejects(Text(text.encode()))] == failed
+    assert [rule.name for rule in RULES if rule.rejects(Texts.of(pa.array([text])))] == failed
 
 
 def test_the_cascade_agrees_with_trying_every_rule_on_awkward_documents(spark):
@@ -53,15 +54,22 @@ def test_rules_run_by_rejections_per_cost_and_stop_at_the_first_failure(spark):
     rng = random.Random(0)
     docs = docs_frame(spark, [(n, prose(rng, n)) for n in range(100)])
     rules = [
-        Rule("idle", lambda text: False),
-        Rule("slow", lambda text: sum(range(100_000)) > 0 and text.n_words < 80),
-        Rule("quick", lambda text: text.n_words < 50),
+        Rule("idle", lambda texts: texts.n_words < 0),
+        Rule("slow", lambda texts: texts.n_words < min(80, sum(range(1_000_000)))),
+        Rule("quick", lambda texts: texts.n_words < 50),
     ]
     assert [rule.name for rule in quality.cascade(docs, rules)] == ["quick", "slow", "idle"]
     verdicts = quality.judge(docs, rules).groupBy("rejected_by").count()
     assert_rows(verdicts, [("quick", 50), ("slow", 30), (None, 20)])
 
 
+def test_a_rule_sees_only_the_texts_that_are_left(spark, monkeypatch):
+    rules = [RULES[0], Rule("saw a short text", lambda t: t.n_words * 0 + t.n_words.min() < 20)]
+    monkeypatch.setattr(quality, "cascade", lambda docs, given: given)
+    docs = docs_frame(spark, [(n, numbered("w{}", n)) for n in range(30)]).coalesce(1)
+    assert quality.keep_good(docs, rules).count() == 10
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert_rows(quality.keep_good(docs_frame(spark, [])), [])
 
@@ -71,7 +79,8 @@ def test_the_query_measures_the_sample_corpus(spark, sample_dir, sample_docs):
     measured = [(doc_id, *quality_measures(text)) for doc_id, text in sample_docs]
     expected = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured]
     assert_rows(verdicts.drop("kept"), expected)
-    assert verdicts.where("base_failed AND kept").isEmpty()
+    passing = [(doc_id, passes_every_rule(text)) for doc_id, text in sample_docs]
+    assert_rows(verdicts.select("doc_id", "kept"), passing)
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
