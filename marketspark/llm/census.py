@@ -4,6 +4,9 @@ As rows of a join, fingerprints would take many times the room of the text. Here
 dealt into blocks of a few megabytes. A block tallies its own fingerprints and sends them to the
 buckets of the hash space as packed arrays, and a bucket answers only for those that occur more than
 once. However common a fingerprint is, its bucket hears of it at most once per block.
+
+With very many blocks, a message from each to each bucket would hold next to nothing. They are then
+exchanged in two steps, through a relay for every group of blocks and group of buckets.
 """
 
 from collections.abc import Callable
@@ -25,7 +28,9 @@ from marketspark.sources.workspace import Scratch
 BLOCK_BYTES = 4 << 20
 # What a row weighs besides its text, so that empty texts fill a block too.
 _ROW_BYTES = 64
-_MESSAGES = "block long, bucket long, keys binary, counts binary, tags binary"
+# With more blocks than this, messages hardly outweigh their envelopes, and go through relays.
+DIRECT_BLOCKS = 1 << 14
+_MESSAGES = "block long, bucket long, places binary, keys binary, counts binary, tags binary"
 _LARGEST_COUNT = 2**32 - 1
 
 
@@ -40,6 +45,38 @@ class Tally(NamedTuple):
 Lookup = Callable[[np.ndarray], Tally]
 
 
+class _Bundles(NamedTuple):
+    """Messages that each concern so many neighbouring blocks or buckets, but not several of both.
+
+    They are named after the first of these, and an entry's place says which one it belongs to.
+    """
+
+    blocks: int = 1
+    buckets: int = 1
+
+    def packed(self, blocks: np.ndarray, tally: Tally) -> Columns:
+        """One message per run of entries that belong into the same."""
+        buckets = tally.keys >> 32
+        firsts = blocks // self.blocks * self.blocks, buckets // self.buckets * self.buckets
+        runs, places = run_offsets(*firsts), blocks + buckets - sum(firsts)
+        arrays = [places.astype(self._place_type), *(part.astype(np.uint32) for part in tally)]
+        return *(first[runs[:-1]] for first in firsts), *(binary_array(a, runs) for a in arrays)
+
+    def unpacked(self, messages: pa.Table) -> tuple[np.ndarray, Tally]:
+        keys, counts, tags = (flat_bytes(messages[n])[0].view(np.uint32) for n in Tally._fields)
+        places, offsets = flat_bytes(messages["places"])
+        sizes, places = np.diff(offsets) // self._place_type.itemsize, places.view(self._place_type)
+        blocks, buckets = (
+            np.repeat(messages[name].to_numpy(), sizes) + places * (span > 1)
+            for name, span in zip(("block", "bucket"), self)
+        )
+        return blocks, Tally(buckets << 32 | keys, counts, tags)
+
+    @property
+    def _place_type(self) -> np.dtype:
+        return np.min_scalar_type(max(self))
+
+
 def with_census(
     docs: DataFrame,
     report: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
@@ -61,11 +98,12 @@ def with_census(
     # From a few terabytes on, blocks grow, so that there are never more than one has fingerprints.
     parts = min(ceil(n_bytes / BLOCK_BYTES), isqrt(n_bytes // 8))
     parts = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
-    layout = Layout(columns)
+    span = isqrt(parts) if parts > DIRECT_BLOCKS else 1
+    layout, of_block, of_bucket = Layout(columns), _Bundles(buckets=span), _Bundles(blocks=span)
 
     def blocks() -> DataFrame:
         """Both readers plan the same shuffle, which Spark runs once."""
-        block = F.pmod(F.xxhash64("doc_id", "version"), parts).alias("block")
+        block = F.pmod(F.xxhash64(*docs.drop("text", "repeats").columns), parts).alias("block")
         return dealt(docs.select("*", block), ["block"], parts)
 
     def keys_of(fingerprints: np.ndarray) -> np.ndarray:
@@ -74,10 +112,16 @@ def with_census(
     def ask(block: pa.Table) -> Columns:
         fingerprints, tags = report(block)
         own, _ = _combined(Tally(keys_of(fingerprints), np.ones(len(tags), np.uint32), tags))
-        return _packed(np.full(len(own.keys), block["block"][0].as_py()), own)
+        return of_block.packed(np.full(len(own.keys), block["block"][0].as_py()), own)
+
+    def answer(questions: pa.Table) -> Columns:
+        askers, reported = of_bucket.unpacked(questions)
+        totals, places = _combined(reported)
+        shared = totals.counts[places] > 1
+        return of_bucket.packed(askers[shared], Tally(*(part[places[shared]] for part in totals)))
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, shared = _unpacked(answers)
+        _, shared = of_block.unpacked(answers)
         index = pd.Index(shared.keys)
 
         def look_up(fingerprints: np.ndarray) -> Tally:
@@ -87,7 +131,9 @@ def with_census(
         return layout.table(use(block, look_up))
 
     questions = map_groups(blocks(), ["block"], ask, _MESSAGES)
-    answers = map_groups(dealt(questions, ["bucket"], parts), ["bucket"], _answer, _MESSAGES)
+    questions = _relayed(questions, of_block, of_bucket, parts)
+    answers = map_groups(dealt(questions, ["bucket"], parts), ["bucket"], answer, _MESSAGES)
+    answers = _relayed(answers, of_bucket, of_block, parts)
     together = blocks().groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(receive, layout.spark)
 
@@ -115,11 +161,19 @@ def folded(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     return rows, loads.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def _answer(questions: pa.Table) -> Columns:
-    blocks, reported = _unpacked(questions)
-    totals, places = _combined(reported)
-    shared = totals.counts[places] > 1
-    return _packed(blocks[shared], Tally(*(column[places[shared]] for column in totals)))
+def _relayed(messages: DataFrame, given: _Bundles, wanted: _Bundles, parts: int) -> DataFrame:
+    """The same entries in other bundles. A relay handles about as many as one block has."""
+    if given == wanted:
+        return messages
+
+    def rebundle(received: pa.Table) -> Columns:
+        blocks, tally = given.unpacked(received)
+        order = np.argsort(tally.keys if wanted.buckets == 1 else blocks)
+        return wanted.packed(blocks[order], Tally(*(part[order] for part in tally)))
+
+    relay = {f"{name}s": F.expr(f"{name} div {max(given)}") for name in ("block", "bucket")}
+    addressed = dealt(messages.withColumns(relay), list(relay), parts)
+    return map_groups(addressed, list(relay), rebundle, _MESSAGES)
 
 
 def _combined(tally: Tally) -> tuple[Tally, np.ndarray]:
@@ -131,19 +185,3 @@ def _combined(tally: Tally) -> tuple[Tally, np.ndarray]:
     places[order] = row_numbers(runs)
     sums = np.minimum(row_sums(counts, runs), _LARGEST_COUNT)
     return Tally(keys[runs[:-1]], sums, np.minimum.reduceat(tags, runs[:-1])), places
-
-
-def _packed(blocks: np.ndarray, tally: Tally) -> Columns:
-    """One message per run of entries with the same block and bucket."""
-    buckets = tally.keys >> 32
-    runs = run_offsets(blocks, buckets)
-    arrays = [binary_array(column.astype(np.uint32), runs) for column in tally]
-    return blocks[runs[:-1]], buckets[runs[:-1]], *arrays
-
-
-def _unpacked(messages: pa.Table) -> tuple[np.ndarray, Tally]:
-    (keys, offsets), (counts, _), (tags, _) = (flat_bytes(messages[name]) for name in Tally._fields)
-    rows = row_numbers(offsets // 4)
-    keys = messages["bucket"].to_numpy()[rows] << 32 | keys.view(np.uint32)
-    tally = Tally(keys, counts.view(np.uint32), tags.view(np.uint32))
-    return messages["block"].to_numpy()[rows], tally
