@@ -28,6 +28,8 @@ def remove_copied_passages(
     A null or empty text has no words and keeps the empty string. A row with a null id is compared
     with nothing and keeps its text. Rows that share an id are each returned, and never remove
     anything from one another. A reference block holds about ``shard_words`` words.
+
+    Long texts are searched in pieces. Cutting one takes up to 20 times its size in memory.
     """
     search = RepeatSearch(Words, long_factors, window, window * 2 // 3 or 1, shard_words)
     return cut_out(docs, repeated_spans(docs, search), Words, "n_words")

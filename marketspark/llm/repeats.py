@@ -128,11 +128,7 @@ class RepeatSearch:
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """The ranges of units that repeats cover, per ``doc_id`` and ``version``. Some overlap."""
-    excerpts = docs.where(F.isnotnull("doc_id")).select(
-        F.col("doc_id").cast("long"),
-        *named(version=text_version(), start=F.lit(0).cast("long"), text=text_bytes()),
-    )
-    found, most_parts = [], 2**31 - 1
+    excerpts, found, most_parts = _excerpts(docs, search), [], 2**31 - 1
     with Scratch() as scratch:
         while True:
             routed = with_census(excerpts, search.report, search.route, _ROUTED, scratch)
@@ -208,6 +204,18 @@ def cut_out(
     return cut.withColumn("kept", F.col("kept").cast("string")) if whole_characters else cut
 
 
+def _excerpts(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The texts, long ones in pieces that overlap just enough for each window to lie in one."""
+    text, step = F.col("text"), search.shard_units // 2
+    texts = docs.where(F.isnotnull("doc_id")).select(
+        F.col("doc_id").cast("long"), *named(version=text_version(), text=text_bytes())
+    )
+    pieces = F.when(F.length(text) > step, search.units.excerpts(text, step, search.window - 1))
+    cut = texts.select("doc_id", "version", F.posexplode(pieces.otherwise(F.array(text))))
+    start = F.col("pos").cast("long") * step
+    return cut.select("doc_id", "version", *named(start=start, text="col"))
+
+
 def _shards(
     routed: DataFrame, shard_units: int, most_parts: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:

@@ -30,6 +30,8 @@ def remove_repeated_bytes(
     A null text is empty. A row with a null id is compared with nothing and keeps its text. Repeated
     rows are one document and all get its result. Different texts under one id are ordered by a
     hash of the text. A suffix array covers about ``shard_bytes`` bytes.
+
+    Long texts are searched in pieces. Cutting one takes up to 10 times its size in memory.
     """
     search = RepeatSearch(Bytes, repeated_strings, length, length * 2 // 3 or 1, shard_bytes)
     return cut_out(docs, repeated_spans(docs, search), Bytes, "n_bytes", whole_characters)
