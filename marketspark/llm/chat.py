@@ -140,11 +140,12 @@ def audit(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataF
 
 
 def _spread(conversations: DataFrame, step: int) -> DataFrame:
-    """Each conversation once for every ``step`` of its targets, dealt out over tasks."""
+    """Each conversation once for every ``step`` of its targets, as far as these reach."""
     firsts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(step)))
     return (
         conversations.withColumn("first", firsts)
         .withColumn("targets", F.slice("targets", F.col("first"), step))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("targets.n_turns")))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
     )
 
