@@ -12,8 +12,8 @@ import numpy as np
 
 from marketspark.llm.arrays import expand, offsets_of, row_numbers
 
-# So many of its best intervals does each query split at once, which keeps the arrays long.
-_SPLITS_PER_STEP = 32
+# Each query splits its best intervals so many at once, or fewer if that takes too many lookups.
+_SPLITS_PER_STEP, _LOOKUPS_PER_STEP = 32, 1 << 19
 
 
 class PostingLists:
@@ -98,6 +98,7 @@ def search_shard(
         columns = (column.ravel() for column in (edges[:, :-1], edges[:, 1:], *answers))
         return _Intervals(np.repeat(queries, edges.shape[1] - 1), *columns)
 
+    n_splits = np.clip(_LOOKUPS_PER_STEP // (len(lists) + 1), 1, _SPLITS_PER_STEP)
     asking = np.flatnonzero(np.diff(offsets))
     pending, n_scored = between(asking, np.tile([0, len(doc_ids)], (len(asking), 1))), 0
     while len(pending.query):
@@ -108,7 +109,7 @@ def search_shard(
         is_open = (pending.end - pending.start > 1) & (pending.bound >= best.floors[pending.query])
         pending = pending.only(is_open)
         order = np.lexsort([-pending.bound, pending.query])
-        is_next = _ranks(pending.query[order]) < _SPLITS_PER_STEP
+        is_next = _ranks(pending.query[order]) < n_splits
         cut, waiting = pending.only(order[is_next]), pending.only(order[~is_next])
         parts = between(cut.query, np.column_stack([cut.start, cut.peak, cut.peak + 1, cut.end]))
         pending = _Intervals(*map(np.append, waiting, parts))
