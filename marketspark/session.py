@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch or loop step generates more classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python tasks need many times their batch in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -41,6 +45,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A second session with the settings of the first and some changes, which stay out of that."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # A builder may have left settings of the whole application there, which no session can set.
+        with suppress(AnalysisException):
+            other.conf.set(key, value)
+    for key, value in changes.items():
+        other.conf.set(key, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

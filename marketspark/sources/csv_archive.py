@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.joins import stack
 from marketspark.session import shuffle_partitions
 from marketspark.sources.catalog import Marketplace
-from marketspark.sources.csv_exports import NAME_TOKENS
+from marketspark.sources.csv_exports import table_name_of
 from marketspark.sources.files import FILE_THREADS, Files, escape_glob
 from marketspark.sources.workspace import new_folder
 
@@ -32,8 +31,7 @@ def restore_archive(
     """
     records = Marketplace.from_parquet(spark, data_dir).table("csv_records")
     if table:
-        name = F.substring_index("file_path", "/", -1)
-        records = records.where(reduce(F.replace, map(F.lit, NAME_TOKENS), name) == table)
+        records = records.where(table_name_of("file_path") == table)
     if target:
         return restore_files(records, target)
     folder = new_folder(spark, "exports")

@@ -4,18 +4,16 @@ import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from marketspark.functions.parsing import inferred_type, lossless_type, parse
 from marketspark.functions.time_formats import TimeFormat
+from marketspark.functions.values import named, total
 from marketspark.operators.format_vote import elect_time_formats
-from marketspark.operators.joins import stack
-from marketspark.operators.statistics import summary_rows
-from marketspark.session import run_concurrently, small_frame
 from marketspark.sources.catalog import EXTENSIBLE_TABLES, Marketplace
-from marketspark.sources.csv_files import CsvFiles
+from marketspark.sources.csv_files import SOURCE_FILE, CsvFiles
 from marketspark.sources.csv_ranges import numbered
 from marketspark.sources.listing import Listing, Volume
 from marketspark.sources.schemas import ALL_TABLES
@@ -23,10 +21,6 @@ from marketspark.sources.schemas import ALL_TABLES
 # Removing these from a file's name leaves the name of its table.
 NAME_TOKENS = (".csv", "_dataset", "shop_")
 
-_PROFILE_SCHEMA = (
-    "table_name string, column_name string, inferred_type string, n_rows bigint, n_missing bigint"
-)
-
 
 class CsvExports(Mapping[str, DataFrame]):
     """The non-empty ``*.csv`` files directly inside ``folders``, which is a path or a glob pattern.
@@ -46,7 +40,7 @@ class CsvExports(Mapping[str, DataFrame]):
     ):
         self.spark = spark
         self._listing = Listing.directly_in(spark, folders, ".csv")
-        self._infer_times = infer_times
+        self._name_tokens, self._infer_times = name_tokens, infer_times
         self.manifest = self._listing.manifest(spark)
         self._volumes: dict[str, dict[str, Volume]] = {}
         for name, *volume in self.manifest.groupBy("name").agg(*Volume.aggregates()).collect():
@@ -73,8 +67,7 @@ class CsvExports(Mapping[str, DataFrame]):
 
     def files(self, name: str) -> CsvFiles:
         volumes = self._volumes.get(name, {})
-        volume = reduce(Volume.plus, volumes.values(), Volume())
-        return CsvFiles(self.spark, self._listing.only(volumes), volume)
+        return CsvFiles(self.spark, self._listing.only(volumes), Volume.of(volumes.values()))
 
     def text(self, name: str, columns: Sequence[str]) -> DataFrame:
         """These columns of a table, as ``CsvFiles.text`` gives them. Without files it is empty."""
@@ -116,23 +109,19 @@ class CsvExports(Mapping[str, DataFrame]):
 
     def profile(self) -> DataFrame:
         """Per table and column, the type inferred from all values, the rows and the nulls."""
-        profiles = run_concurrently(self.spark, self._profile, self)
-        return stack([small_frame(self.spark, _PROFILE_SCHEMA, []), *filter(None, profiles)])
-
-    def _profile(self, name: str) -> DataFrame | None:
-        columns, table, n_rows = self.files(name).columns, F.lit(name), F.count("*")
-        fields = self._numbered_fields(name, columns)
-        summaries = [
-            F.struct(
-                table.alias("table_name"),
-                F.lit(column).alias("column_name"),
-                inferred_type(field).alias("inferred_type"),
-                n_rows.alias("n_rows"),
-                F.expr(f"count_if({field} IS NULL) AS n_missing"),
-            )
-            for column, field in zip(columns, fields.columns)
-        ]
-        return summary_rows(fields, summaries) if summaries else None
+        volumes = [volume for table in self._volumes.values() for volume in table.values()]
+        files, count = CsvFiles(self.spark, self._listing, Volume.of(volumes)), F.col("count")
+        table = table_name_of(SOURCE_FILE, self._name_tokens).alias("table_name")
+        columns = files.value_counts(table).groupBy("table_name", "column_name")
+        columns = columns.agg(
+            inferred_type("value").alias("inferred_type"),
+            total(F.when(F.col("place") == 0, count)).alias("n_begun"),
+            total(F.when(F.isnotnull("value"), count)).alias("n_values"),
+        )
+        # Every record begins with a field of exactly one column.
+        n_rows = F.sum("n_begun").over(Window.partitionBy("table_name"))
+        gaps = named(n_rows=n_rows, n_missing=n_rows - F.col("n_values"))
+        return columns.select("table_name", "column_name", "inferred_type", *gaps)
 
     def _numbered_fields(self, name: str, columns: Sequence[str]) -> DataFrame:
         fields = numbered(len(columns))
@@ -144,3 +133,8 @@ def table_name(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> str:
     for token in name_tokens:
         name = name.replace(token, "")
     return name
+
+
+def table_name_of(path: str, name_tokens: Sequence[str] = NAME_TOKENS) -> Column:
+    """The same for a column of paths."""
+    return reduce(F.replace, map(F.lit, name_tokens), F.substring_index(path, "/", -1))

@@ -12,14 +12,22 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketspark.functions.parsing import null_if_missing
 from marketspark.functions.values import named, total
-from marketspark.session import shuffle_partitions, size_setting, small_frame
-from marketspark.sources.csv_ranges import LINES, SURVEY, numbered, read_fields, survey
+from marketspark.session import session_with, shuffle_partitions, size_setting, small_frame
+from marketspark.sources.csv_ranges import (
+    COUNTS,
+    LINES,
+    SURVEY,
+    count_values,
+    numbered,
+    read_fields,
+    survey,
+)
 from marketspark.sources.listing import Listing, Volume
 from marketspark.sources.workspace import scratch_table
 
@@ -39,7 +47,7 @@ class _Cut(NamedTuple):
 
 
 class CsvFiles:
-    """The files of one table.
+    """Some CSV files, as a rule those of one table.
 
     Quotes count as they do for Python's ``csv`` module, and lines end as the header's does. After
     the header, a blank line is a record without values.
@@ -72,6 +80,18 @@ class CsvFiles:
         rows = lines.mapInArrow(lambda batches: read_fields(batches, wanted, notes.value), schema)
         return rows.select(*map(null_if_missing, fields), source).toDF(*wanted, SOURCE_FILE)
 
+    def value_counts(self, label: Column) -> DataFrame:
+        """Per ``column_name`` and its ``place`` in a header, each ``value`` with a ``count``.
+
+        The ``label`` is derived from ``SOURCE_FILE``. This takes one pass without knowing any
+        header, and a value may be listed several times.
+        """
+        (lines, notes), schema = self._noted_lines, from_arrow_schema(COUNTS)
+        rows = lines.mapInArrow(lambda batches: count_values(batches, notes.value), schema)
+        rows = rows.select(label, "column_name", "place", "counts")
+        cells = rows.select(*rows.columns[:-1], F.inline_outer("counts").alias("value", "count"))
+        return cells.withColumn("value", null_if_missing("value"))
+
     @cached_property
     def _cut(self) -> _Cut:
         """Ranges are as long as Spark would make them, or longer if a record covers a whole one."""
@@ -106,11 +126,8 @@ class CsvFiles:
 
     def _lines(self, range_bytes: int) -> DataFrame:
         """A scan takes its ranges from the session that opened it, so it gets one of its own."""
-        pinned = self._spark.newSession()
-        inherited = dict(self._spark.conf.getAll.items() - pinned.conf.getAll.items())
         fixed = {_RANGE_SETTING: range_bytes, "spark.sql.files.minPartitionNum": 1}
-        for key, value in (inherited | fixed).items():
-            pinned.conf.set(key, value)
+        pinned = session_with(self._spark, fixed)
         start = "_metadata.file_block_start"
         lines = self._listing.scan(pinned, "text", lineSep="\n").selectExpr(
             "_metadata.file_path",

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, count, groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
@@ -33,11 +34,24 @@ SURVEY = pa.schema(
         "columns": pa.list_(pa.string()),
     }
 )
+# How often each value occurs in some records of a file, for the column at this ``place``.
+COUNTS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "column_name": pa.string(),
+        "place": pa.int32(),
+        "counts": pa.list_(pa.struct({"values": pa.string(), "counts": pa.int64()})),
+    }
+)
 # Put before the name of a hidden file's copy, since Spark reads no file whose name hides it.
 UNHIDDEN = "hidden="
 
 _QUOTE, _COMMA, _RETURN, _FEED = b'",\r\n'
 
+# For a split file's path and 0, its header. For its path and the start of a later range, the lines
+# of the record that was under way there, if one was.
+Notes = Mapping[tuple[str, int], bytes]
+
 
 def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of ``SURVEY`` for each range in the batches of ``LINES``."""
@@ -51,33 +65,23 @@ def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_fields(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str], notes: Mapping[tuple, bytes]
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], notes: Notes
 ) -> Iterator[pa.RecordBatch]:
-    """The named fields of each record that ends in one of the ranges, and then its file.
+    """The named fields of each record that ends in one of the ranges, and then its file."""
+    for source, places, records in _tables(batches, notes):
+        arrays = [records.column(places.get(column, len(places))) for column in columns]
+        arrays.append(pa.repeat(source, len(records.widths)))
+        yield pa.record_batch(arrays, numbered(len(arrays)))
 
-    ``notes`` maps a split file's path and 0 to its header, and its path and the start of a range
-    to the lines of the record that was under way there.
-    """
-    for (path, start, is_split), texts in _ranges(batches):
-        folder, name = map(unquote, path.split("/")[-2:])
-        source, cutter, header = f"{folder}/{name.removeprefix(UNHIDDEN)}", _Cutter(), b""
-        noted = [notes.get((path, at), b"") for at in (0, start) if start]
-        for whole in map(cutter.records, chain(noted, texts)):
-            if not header:
-                header, whole = _first_record(whole)
-                places = {name: place for place, name in enumerate(_column_names(header))}
-            if not whole:
-                continue
-            fields, firsts, widths = _fields(whole, header.endswith(b"\r\n"))
-            if widths.max() > len(places):
-                begin = fields[firsts[widths.argmax()]]
-                raise ValueError(f"surplus fields in {source}, record starting with {begin}")
-            wanted = (places.get(column, len(places)) for column in columns)
-            arrays = [fields.take(pa.array(firsts + at, mask=widths <= at)) for at in wanted]
-            arrays.append(pa.repeat(source, len(firsts)))
-            yield pa.record_batch(arrays, numbered(len(arrays)))
-        if cutter.rest and not is_split:
-            raise ValueError(f"a quote in {source} is never closed")
+
+def count_values(batches: Iterable[pa.RecordBatch], notes: Notes) -> Iterator[pa.RecordBatch]:
+    """Rows of ``COUNTS`` for the same records, whatever their columns are."""
+    for source, places, records in _tables(batches, notes):
+        counts = [records.column(place).value_counts() for place in places.values()]
+        offsets = np.cumsum([0, *map(len, counts)])
+        listed = pa.ListArray.from_arrays(offsets, pa.concat_arrays(counts))
+        described = [source] * len(places), list(places), list(places.values())
+        yield pa.record_batch([*described, listed], schema=COUNTS)
 
 
 def numbered(n_fields: int) -> list[str]:
@@ -112,6 +116,17 @@ class _Quotes:
         return self._places[np.arange(len(ends)) < ends]
 
 
+class _Records(NamedTuple):
+    """All ``fields`` of some records end to end, and each one's first field and width."""
+
+    fields: pa.Array
+    firsts: np.ndarray
+    widths: np.ndarray
+
+    def column(self, place: int) -> pa.Array:
+        return self.fields.take(pa.array(self.firsts + place, mask=self.widths <= place))
+
+
 class _Cutter:
     """Cuts lines into whole records. Their ``rest`` is None while its beginning lies elsewhere."""
 
@@ -128,6 +143,28 @@ class _Cutter:
         return whole
 
 
+def _tables(
+    batches: Iterable[pa.RecordBatch], notes: Notes
+) -> Iterator[tuple[str, dict[str, int], _Records]]:
+    """The records of the ranges in portions, each with its file and the places of its columns."""
+    for (path, start, is_split), texts in _ranges(batches):
+        folder, name = map(unquote, path.split("/")[-2:])
+        source, cutter, header = f"{folder}/{name.removeprefix(UNHIDDEN)}", _Cutter(), b""
+        noted = [notes.get((path, at), b"") for at in (0, start) if start]
+        for whole in map(cutter.records, chain(noted, texts)):
+            if not header:
+                header, whole = _first_record(whole)
+                places = {name: place for place, name in enumerate(_column_names(header))}
+            records = _split(whole, header.endswith(b"\r\n"))
+            if records.widths.max(initial=0) > len(places):
+                begin = records.column(0)[records.widths.argmax()]
+                raise ValueError(f"surplus fields in {source}, record starting with {begin}")
+            if header:
+                yield source, places, records
+        if cutter.rest and not is_split:
+            raise ValueError(f"a quote in {source} is never closed")
+
+
 def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
     """The ``path``, ``start`` and ``is_split`` of each range, and its text in pieces."""
 
@@ -155,8 +192,7 @@ def _first_record(records: bytes) -> tuple[bytes, bytes]:
     return records[:cut], records[cut:]
 
 
-def _fields(records: bytes, with_returns: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All fields end to end, and for each record the place of its first and their number."""
+def _split(records: bytes, with_returns: bool) -> _Records:
     data = np.frombuffer(records.decode(errors="replace").encode(), np.uint8)
     quotes = _Quotes(data, inside=False)
     ends = quotes.outside((data == _COMMA) | (data == _FEED))
@@ -168,12 +204,12 @@ def _fields(records: bytes, with_returns: bool) -> tuple[pa.Array, np.ndarray, n
     content = np.delete(data, np.append(ends, markup))
     fields = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(content))
     widths = np.diff(lasts, prepend=-1)
-    return fields, lasts + 1 - widths, widths
+    return _Records(fields, lasts + 1 - widths, widths)
 
 
 def _column_names(header: bytes) -> list[str]:
     """A name that comes again gets the first of the suffixes .1, .2 and so on that is free."""
-    given, names = _fields(header, with_returns=True)[0].to_pylist(), {}
+    given, names = _split(header, with_returns=True).fields.to_pylist(), {}
     taken = set(given)
     for name in given:
         if name in names:

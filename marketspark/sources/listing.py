@@ -15,17 +15,18 @@ from marketspark.sources.workspace import new_folder
 class Volume(NamedTuple):
     """How much some files hold."""
 
-    n_files: int = 0
-    n_bytes: int = 0
-    largest: int = 0
+    n_files: int
+    n_bytes: int
+    largest: int
 
     @staticmethod
     def aggregates() -> list[Column]:
         return named(n_files=F.count("*"), n_bytes=total("size"), largest=F.max("size"))
 
-    def plus(self, other: Self) -> Self:
-        sums = self.n_files + other.n_files, self.n_bytes + other.n_bytes
-        return Volume(*sums, max(self.largest, other.largest))
+    @classmethod
+    def of(cls, parts: Iterable[tuple[int, int, int]]) -> Self:
+        n_files, n_bytes, largest = zip((0, 0, 0), *parts)
+        return cls(sum(n_files), sum(n_bytes), max(largest))
 
 
 class Listing(NamedTuple):

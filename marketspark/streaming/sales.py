@@ -66,8 +66,7 @@ def seller_sales_from_files(
     def shipments(listing: DataFrame, label: str, _: Scratch) -> DataFrame:
         # A batch names at most files_per_batch files.
         landed = [f for f in listing.collect() if table_name(f.path, name_tokens) == "order_items"]
-        sizes = [file.length for file in landed]
-        volume = Volume(len(sizes), sum(sizes), max(sizes, default=0))
+        volume = Volume.of((1, file.length, file.length) for file in landed)
         files = CsvFiles(spark, Listing([escape_glob(file.path) for file in landed]), volume)
         records = typed(files.text(ORDER_ITEMS.names), ORDER_ITEMS)
         sold = job.table("order_items").append(records, label).dropna(subset=["seller_id"])

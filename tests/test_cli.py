@@ -30,3 +30,9 @@ def test_a_folder_without_exports_replaces_nothing(spark, tmp_path):
     with pytest.raises(SystemExit, match="no export"):
         cli.main(["build", "--input", f"{tmp_path}/typo", "--output", f"{tmp_path}/out"])
     assert not (tmp_path / "out").exists()
+
+
+def test_a_strict_ingest_accepts_other_time_formats_only_if_told_to_infer_them(spark, tmp_path):
+    exports = write_files(tmp_path / "in", {"order_items.csv": "shipping_limit_date\n5.1.2023\n"})
+    command = ["ingest", "--input", exports, "--output", f"{tmp_path}/out", "--strict"]
+    assert (cli.main(command), cli.main([*command, "--infer-times"])) == (cli.REFUSED, 0)
