@@ -88,9 +88,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     It depends on the whole text and on nothing else, so repeated rows agree. A null or empty text
     gets the score of the model's bias. A task needs up to 30 times its longest text in memory.
     """
+    # The model's class uses parts of the library that executors need not have.
+    slots, machine = model
 
     def compute(texts: pa.Array) -> Columns:
-        return [probability(model.machine.log_odds(features(texts, model.slots)))]
+        return [probability(machine.log_odds(features(texts, slots)))]
 
     return with_computed(docs, compute, [valid_text()], "score double")
 
