@@ -1,8 +1,8 @@
 """Taking the effects of several factors out of some columns, without building any indicator.
 
 Subtracting each level's weighted mean absorbs one factor. With more, these projections alternate
-until no level of any factor has a mean left, and conjugate gradients choose how far each round
-goes (Correia, 2016). A round is a few sums by level and joins back to the rows, so the levels may
+until no level of any factor has a mean left, and conjugate gradients choose how far each sweep
+goes (Correia, 2016). A sweep is a few sums by level and joins back to the rows, so the levels may
 be any number, and any one may hold most of the rows.
 
 The rows have a ``weight`` and a ``score``. The last column stands for itself plus their quotient,
@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from marketspark.operators.joins import lookup
 from marketspark.sources.workspace import Scratch
 
-# One call goes on until no more than this share of the imbalance is left, or for so many rounds.
+# One call goes on until no more than this share of the imbalance is left, or for so many sweeps.
 _REDUCTION = 1e-2
-_MAX_ROUNDS = 200
-_NEXT_WAY = "({c} + {step} * change_{c}) / weight + {kept} * way_{c} AS way_{c}"
+_MAX_SWEEPS = 200
+_UPDATES = (
+    "{c} + {step} * change_{c} AS {c}",
+    "effect_{c} + {step} * way_{c} AS effect_{c}",
+    "({c} + {step} * change_{c}) / weight + {kept} * way_{c} AS way_{c}",
+)
 
 
 def absorbed(
@@ -41,11 +45,15 @@ def absorbed(
         return _centred(rows, first, columns), np.zeros(len(columns))
 
     def each(template: str, **numbers: np.ndarray) -> list[str]:
-        values = [{name: f"{array[i]:.17e}" for name, array in numbers.items()} for i in places]
-        return [template.format(c=column, **own) for column, own in zip(columns, values)]
-
-    def stored(state: DataFrame, *templates: str) -> tuple[DataFrame, np.ndarray]:
-        sums = [F.expr(f"array({', '.join(each(f'sum({term})'))})") for term in templates]
+        """The SQL once per column, with its name for ``{c}`` and its own of any ``numbers``."""
+        return [
+            template.format(c=column, **{name: f"{of[place]:.17e}" for name, of in numbers.items()})
+            for place, column in enumerate(columns)
+        ]
+
+    def stored(state: DataFrame, *terms: str) -> tuple[DataFrame, np.ndarray]:
+        """The state as a table, and each term's sum over all levels."""
+        sums = [F.expr(f"array({', '.join(each(f'sum({term})'))})") for term in terms]
         table, totals = scratch.observed(state, *sums)
         return table, np.array(totals)
 
@@ -55,13 +63,13 @@ def absorbed(
             base = _less(base, effects, factor, columns)
         return _centred(base, first, columns)
 
-    places = range(len(columns))
-    blank = rows.selectExpr(*factors, "weight", "0e0 AS score", *each("0e0 AS {c}"))
+    # Per level and column, the state has the sum that is left, the effect so far and the way on.
     start = _level_sums(_centred(rows, first, columns), others, columns)
     start = start.selectExpr("*", *each("0e0 AS effect_{c}"), *each("{c} / weight AS way_{c}"))
     state, (imbalance,) = stored(start, "{c} * {c} / weight")
     goal, table = np.maximum(imbalance * _REDUCTION, negligible), state
-    for _ in range(_MAX_ROUNDS):
+    blank = rows.selectExpr(*factors, "weight", "0e0 AS score", *each("0e0 AS {c}"))
+    for _ in range(_MAX_SWEEPS):
         if not (is_open := imbalance > goal).any():
             break
         moved = _level_sums(without(blank, state, "way"), others, columns)
@@ -71,16 +79,12 @@ def absorbed(
         scratch.release(table)
         table, moving = state, is_open & (slope < 0)
 
+        goal[~moving] = np.inf
         step = np.divide(imbalance, -slope, out=np.zeros_like(slope), where=moving)
         left = (imbalance + 2 * step * cross + step**2 * square).clip(0)
         kept = np.divide(left, imbalance, out=np.zeros_like(left), where=moving)
-        imbalance, state = left, state.selectExpr(
-            "level",
-            "weight",
-            *each("{c} + {step} * change_{c} AS {c}", step=step),
-            *each("effect_{c} + {step} * way_{c} AS effect_{c}", step=step),
-            *each(_NEXT_WAY, step=step, kept=kept),
-        )
+        updates = [sql for update in _UPDATES for sql in each(update, step=step, kept=kept)]
+        imbalance, state = left, state.selectExpr("level", "weight", *updates)
     return without(rows, state, "effect"), imbalance
 
 

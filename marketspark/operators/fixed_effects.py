@@ -145,7 +145,6 @@ class _Solver:
         self, table: DataFrame, xs: list[str], factors: list[str], family: _Family, scratch: Scratch
     ):
         self._xs, self._factors, self._family, self._scratch = xs, factors, family, scratch
-        self._table, self._rows = table, table.withColumn("fitted", F.lit(0.0))
         squares = [total(F.expr(f"copies * {x} * {x}")) for x in ("1", "outcome", *xs)]
         self.n_rows, self._scale, *squares = table.agg(*squares).first()
         self._lengths = np.sqrt(squares)
@@ -153,7 +152,9 @@ class _Solver:
             raise UnfittableError("no row is left to fit")
         if not np.isfinite([self._scale, *squares]).all():
             raise UnfittableError("some values are infinite")
-        self.coefs, self._basis, self._damping = np.zeros(len(xs)), np.eye(len(xs)), 0.0
+        self.coefs, self._damping, self._table = np.zeros(len(xs)), 0.0, table
+        self._basis = np.diag(1 / np.where(self._lengths, self._lengths, 1))
+        self._rows = self._turned(self._basis, fitted="0e0")
 
     def step(self) -> bool:
         """Take a Newton step, and tell whether it was too small to matter."""
@@ -168,9 +169,7 @@ class _Solver:
         change = f"({_combined(self._xs, turn @ move)} - y)"
         length, gain = self._best_length(change)
         self.coefs += length * self._basis @ move
-        turned = {x: F.expr(_combined(self._xs, column)) for x, column in zip(self._xs, turn.T)}
-        fitted = F.expr(f"fitted + {length:e} * {change}")
-        self._rows = self._table.withColumns(turned | {"fitted": fitted})
+        self._rows = self._turned(turn, fitted=f"fitted + {length:e} * {change}")
 
         unexplained = (gain + imbalance[-1]) / (self._scale or 1)
         self._damping = min(unexplained, 0.1)
@@ -188,6 +187,10 @@ class _Solver:
         scores = [F.expr(f"{count} * {residual} * {x}") for x in self._xs]
         return sandwich_errors(self._rows, scores, cluster, np.linalg.inv(gram), self._basis.T)
 
+    def _turned(self, turn: np.ndarray, fitted: str) -> DataFrame:
+        columns = {x: F.expr(_combined(self._xs, mix)) for x, mix in zip(self._xs, turn.T)}
+        return self._table.withColumns(columns | {"fitted": F.expr(fitted)})
+
     def _absorb(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Reweight, absorb and store the rows. Return their imbalance and their normal equations.
 

@@ -4,6 +4,7 @@ import math
 import os
 import subprocess
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -131,6 +132,12 @@ def scratch_folders(spark) -> set[Path]:
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("marketspark/*"))
 
 
+def side_by_side(work, cases) -> dict[object, Future]:
+    """The finished work on each case. Small jobs leave cores idle, so several run at once."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def run_without_package_on_workers(folder: Path, code: str) -> None:
     """Run ``code`` with a session ``spark`` whose Python workers cannot import the library."""
     script = f"""

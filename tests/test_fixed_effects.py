@@ -12,8 +12,9 @@ from marketspark.models.score_factors import ORDER_FEATURES, WAIT_AND_BASKET
 from marketspark.operators.fixed_effects import fit_with_effects
 from marketspark.operators.linear_fit import UnfittableError
 from marketspark.operators.regression import fit_terms
+from marketspark.session import session_with
 from tests.brute_force import sandwich_fit
-from tests.support import assert_rows, database, defined_rows, scratch_folders
+from tests.support import assert_rows, database, defined_rows, scratch_folders, side_by_side
 
 
 def p_value(coef: float, error: float) -> float:
@@ -51,38 +52,57 @@ def assert_fit(fit, expected) -> None:
     assert fit.std_errors == pytest.approx(errors, rel=1e-6)
 
 
-def test_two_factors_of_a_thousand_levels_and_one_huge_cluster(spark):
-    rows, before = panel(9000, 1000), scratch_folders(spark)
-    fit = fit_with_effects(spark.createDataFrame(rows), "y", "ab", "fg", cluster="cluster")
-    assert_fit(fit, with_indicators(rows, "y", "ab", "fg", "cluster"))
-    assert fit.n_rows < len(rows) and scratch_folders(spark) == before
-
-
-def test_a_linear_fit_with_three_weakly_linked_factors_and_counted_rows(spark, as_on_a_cluster):
-    rows = panel(400, 8, seed=1)
-    rows = rows.assign(g=rows.f + rows.g % 2, n=1 + rows.h % 3)
-    gaps = pd.concat([rows, rows[:5].assign(a=np.nan)])
-    options = {"family": "gaussian", "copies": "n"}
-    fit = fit_with_effects(spark.createDataFrame(gaps), "amount", "ab", "fgh", **options)
-    single = rows.loc[rows.index.repeat(rows.n)].assign(cluster=range(rows.n.sum()))
-    assert_fit(fit, with_indicators(single, "amount", "ab", "fgh", "cluster", "gaussian"))
-
-
-@pytest.mark.parametrize(
-    ("third", "factors", "complaint"),
-    [
-        ("2 * a - b", "fg", "follows from"),
-        ("f + g * g", "fg", "follows from"),
-        ("amount", "f", "separate"),
-        ("(amount > 2) * 1", "f", "separate"),
-        ("a / 0", "f", "infinite"),
-    ],
-)
-def test_features_without_one_finite_coefficient_are_an_error(spark, third, factors, complaint):
-    rows = panel(300, 4)
-    table = spark.createDataFrame(rows.assign(c=rows.eval(third)))
-    with pytest.raises(UnfittableError, match=complaint):
-        fit_with_effects(table, "y", "abc", factors)
+CROSSED = panel(9000, 1000)
+CHAINED = panel(400, 6, seed=1).eval("g = f + g % 2").eval("n = 1 + h % 3")
+# A third feature, the factors, and what is wrong with it.
+UNFITTABLE = [
+    ("2 * a - b", "fg", "follows from"),
+    ("f + g * g", "fg", "follows from"),
+    ("a * 0", "f", "follows from"),
+    ("amount", "f", "separate"),
+    ("(amount > 2) * 1", "f", "separate"),
+    ("a / 0", "f", "infinite"),
+]
+
+
+@pytest.fixture(scope="module")
+def fits(spark, sample_dir):
+    def fit(case):
+        if case == "query":
+            return queries.one_star_fixed_effects(spark, sample_dir)
+        if case == "crossed":
+            table = spark.createDataFrame(CROSSED)
+            return fit_with_effects(table, "y", "ab", "fg", cluster="cluster")
+        if case == "chained":
+            with_gaps = pd.concat([CHAINED, CHAINED[:5].assign(a=np.nan)])
+            shuffling = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+            table = shuffling.createDataFrame(with_gaps)
+            return fit_with_effects(table, "amount", "ab", "fgh", family="gaussian", copies="n")
+        table = spark.createDataFrame(panel(300, 4).eval(f"c = {case[0]}")).coalesce(1)
+        return fit_with_effects(table, "y", "abc", case[1])
+
+    before = scratch_folders(spark)
+    finished = side_by_side(fit, ["query", "crossed", "chained", *UNFITTABLE])
+    assert scratch_folders(spark) == before
+    return finished
+
+
+def test_two_factors_of_a_thousand_levels_and_one_huge_cluster(fits):
+    fit = fits["crossed"].result()
+    assert_fit(fit, with_indicators(CROSSED, "y", "ab", "fg", "cluster"))
+    assert fit.n_rows < len(CROSSED)
+
+
+def test_a_linear_fit_with_three_weakly_linked_factors_and_counted_rows(fits):
+    single = CHAINED.loc[CHAINED.index.repeat(CHAINED.n)].assign(cluster=range(CHAINED.n.sum()))
+    expected = with_indicators(single, "amount", "ab", "fgh", "cluster", "gaussian")
+    assert_fit(fits["chained"].result(), expected)
+
+
+@pytest.mark.parametrize("case", UNFITTABLE, ids=lambda case: case[0])
+def test_features_without_one_finite_coefficient_are_an_error(fits, case):
+    with pytest.raises(UnfittableError, match=case[2]):
+        fits[case].result()
 
 
 def test_dropping_constant_levels_may_leave_nothing(spark, empty_dir):
@@ -93,7 +113,7 @@ def test_dropping_constant_levels_may_leave_nothing(spark, empty_dir):
         queries.one_star_fixed_effects(spark, empty_dir)
 
 
-def test_the_odds_of_one_star_per_seller_and_location(spark, sample_dir):
+def test_the_odds_of_one_star_per_seller_and_location(fits, sample_dir):
     pairs = database(sample_dir).sql(
         f"""SELECT reviewed.*, seller_id, customer_zip_code_prefix AS zip
             FROM ({definition("order_training")}) reviewed
@@ -104,7 +124,7 @@ def test_the_odds_of_one_star_per_seller_and_location(spark, sample_dir):
     *fit, n_pairs = with_indicators(pairs.df().dropna(), *arguments)
     terms = [(name, p_value(*own), *own) for name, *own in zip(WAIT_AND_BASKET, *fit)]
     ranked = sorted((term for term in terms if term[1] < 0.05), key=lambda term: -term[2])
-    result = queries.one_star_fixed_effects(spark, sample_dir)
+    result = fits["query"].result()
     assert result.columns == ["variable", "p_value", "coef", "std_error", "coef_rank", "n_pairs"]
     assert_rows(result, [(*term, rank, n_pairs) for rank, term in enumerate(ranked, 1)], 1e-7)
 
