@@ -15,7 +15,13 @@ from marketspark.sources.workspace import materialize
 
 Aggregate = Callable[[str], Column] | Mergeable
 
-# Aggregates with a fixed-size state. Standard deviation and variance are the sample forms.
+
+def _skewness(column: str) -> Column:
+    n = F.count(column).cast("double")
+    return F.when(n > 2, F.zeroifnull(F.skewness(column)) * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+# Aggregates with a fixed-size state. Measures of spread and skew are the sample forms.
 _FOLDS: dict[str, Aggregate] = {
     "mean": F.avg,
     "sum": total,
@@ -23,7 +29,11 @@ _FOLDS: dict[str, Aggregate] = {
     "max": F.max,
     "std": F.stddev_samp,
     "var": F.var_samp,
+    "sem": lambda column: F.try_divide(F.stddev_samp(column), F.sqrt(F.count(column))),
+    "skew": _skewness,
+    "prod": lambda column: F.coalesce(F.product(column), F.lit(1.0)),
     "count": F.count,
+    "size": lambda column: F.count("*"),
 }
 AGGREGATES = (*_FOLDS, "median", "nunique")
 

@@ -1,2 +1,2 @@
 -- uses: category_statistics
-SELECT * FROM category_statistics WHERE agg NOT IN ('mean', 'median')
+SELECT * FROM category_statistics WHERE agg NOT IN ('mean', 'median', 'leaders')

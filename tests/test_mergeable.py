@@ -32,6 +32,15 @@ def test_a_category_summary_in_python_matches_pandas(sample, sample_dir):
     assert_rows(summary, expected.replace(np.nan, None).itertuples(), 1e-6)
 
 
+@pytest.mark.parametrize("name", ["sem", "skew", "prod", "size"])
+def test_further_named_aggregates_match_pandas(spark, name):
+    values = {"varied": [1.0, 2.0, 7.0, None], "level": [3.0] * 3, "one": [2.0], "none": [None]}
+    rows = [(category, value, 1) for category in values for value in values[category]]
+    table = frame(spark, "category string, price double, quantity long", rows)
+    expected = table.toPandas().groupby("category").agg({"price": name, "quantity": "sum"})
+    assert_rows(categories.summary(table, name), expected.replace(np.nan, None).itertuples())
+
+
 @pytest.mark.parametrize("groups_held", [2, 10_000])
 def test_no_step_sees_a_whole_group_and_only_states_are_shuffled(spark, monkeypatch, groups_held):
     monkeypatch.setattr(mergeable, "_GROUPS_HELD", groups_held)
