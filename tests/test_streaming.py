@@ -19,10 +19,13 @@ from tests.support import (
     at,
     market_of,
     settings,
+    side_by_side,
     write_files,
     write_table,
 )
 
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 IN_TWO_STAGES = ("stream_csv_seller_sales", "stream_seller_one_star_bursts")
 
 
@@ -50,7 +53,7 @@ class Inbox:
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, FEW_PARTITIONS):
         yield
 
 
@@ -59,10 +62,9 @@ def job(spark, tmp_path):
     return StreamJob(spark, str(tmp_path / "job"))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(
-    spark, awkward_dir, tmp_path, monkeypatch, name
-):
+@pytest.fixture(scope="module")
+def crashed_runs(spark, awkward_dir, tmp_path_factory):
+    """Per query, its result and its stages' batches, after each stage crashed in its second."""
     start, labels = StreamJob.start, defaultdict(list)
 
     def start_crashing(job, stream, output_mode, store):
@@ -74,12 +76,25 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(
 
         return start(job, stream, output_mode, store_then_crash)
 
-    monkeypatch.setattr(StreamJob, "start", start_crashing)
-    for _ in range(2 if name in IN_TWO_STAGES else 1):
-        with pytest.raises(StreamingQueryException, match="crashed"):
-            QUERIES[name](spark, awkward_dir, str(tmp_path))
-    assert_matches_definition(QUERIES[name](spark, awkward_dir, str(tmp_path)), name, awkward_dir)
-    assert set(map(tuple, labels.values())) == {("batch0", "batch1", "batch1", "batch2")}
+    def run(name: str):
+        folder = str(root / name)
+        for _ in range(2 if name in IN_TWO_STAGES else 1):
+            with pytest.raises(StreamingQueryException, match="crashed"):
+                QUERIES[name](spark, awkward_dir, folder)
+        result = QUERIES[name](spark, awkward_dir, folder)
+        return result, [seen for job, seen in dict(labels).items() if job.startswith(f"{folder}/")]
+
+    root = tmp_path_factory.mktemp("crashes")
+    with pytest.MonkeyPatch.context() as patch, settings(spark, FEW_PARTITIONS):
+        patch.setattr(StreamJob, "start", start_crashing)
+        return side_by_side(run, STREAMS)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, awkward_dir, crashed_runs, name):
+    result, stages = crashed_runs[name].result()
+    assert_matches_definition(result, name, awkward_dir)
+    assert set(map(tuple, stages)) == {("batch0", "batch1", "batch1", "batch2")}
     assert spark.streams.active == []
 
 
