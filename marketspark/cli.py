@@ -62,8 +62,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(arguments: argparse.Namespace) -> int:
+    width = max(map(len, QUERIES)) + 2
     for name, query in sorted(QUERIES.items()):
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:{width}}{inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
