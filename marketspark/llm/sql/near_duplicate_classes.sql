@@ -25,6 +25,5 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
-       (SELECT min(reached) FROM reachable WHERE doc_id = d.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+       (SELECT min(reached) FROM reachable WHERE doc_id = d.doc_id) AS component_id
 FROM documents d

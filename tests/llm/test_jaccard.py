@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from marketspark.definitions import definition
-from marketspark.llm import queries
+from marketspark.llm import jaccard, queries
 from marketspark.llm.jaccard import BlockSize, drop_near_duplicates, near_duplicates
 from marketspark.llm.overlaps import overlaps
 from tests.llm.brute_force import jaccard_classes
 from tests.llm.corpora import assert_extras_kept, awkward_docs, docs_frame, edited, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def near_copies() -> list[tuple]:
@@ -29,14 +29,16 @@ def test_a_tile_with_sparse_and_dense_columns_equals_the_plain_product():
 
 def test_awkward_documents_and_a_large_group_in_many_tiles(spark, as_on_a_cluster):
     docs = awkward_docs() + near_copies()
-    classes = near_duplicates(docs_frame(spark, docs), size=BlockSize(16))
+    classes = near_duplicates(docs_frame(spark, docs), size=BlockSize(16), count_links=True)
     assert_rows(classes, jaccard_classes(docs))
 
 
 def test_sets_of_all_sizes_that_meet_in_many_groups(spark):
     rng, letters = random.Random(2), "abcdefghijklmnopqrstuv"
     docs = [(i, " ".join(rng.sample(letters, rng.randint(1, 20)))) for i in range(150)]
-    assert_rows(near_duplicates(docs_frame(spark, docs), 1, 0.6), jaccard_classes(docs, 1, 60))
+    rows, expected = docs_frame(spark, docs), jaccard_classes(docs, 1, 60)
+    assert_rows(near_duplicates(rows, 1, 0.6, count_links=True), expected)
+    assert_rows(near_duplicates(rows, 1, 0.6, BlockSize(8)), [row[:3] for row in expected])
 
 
 def test_exactly_the_threshold_links_and_links_chain(spark):
@@ -45,7 +47,7 @@ def test_exactly_the_threshold_links_and_links_chain(spark):
 
     docs = [(4, text(125)), (3, text(100)), (2, text(80)), (1, text(63))]
     expected = [(4, 125, 2, 1), (3, 100, 2, 2), (2, 80, 2, 1), (1, 63, 1, 0)]
-    assert_rows(near_duplicates(docs_frame(spark, docs)), expected)
+    assert_rows(near_duplicates(docs_frame(spark, docs), count_links=True), expected)
 
 
 @pytest.mark.parametrize("size", [BlockSize(), BlockSize(8)], ids=["one block", "skipped tiles"])
@@ -57,6 +59,28 @@ def test_one_row_of_each_class_stays(spark, size):
     assert_extras_kept(kept)
 
 
+def test_which_of_two_equal_texts_stays_does_not_depend_on_their_order(spark):
+    rows, schema = [(1, "same", "news"), (1, "same", "blog")], "doc_id long, text string, s string"
+    for ordered in (rows, rows[::-1]):
+        assert_rows(drop_near_duplicates(frame(spark, schema, ordered)), rows[1:])
+
+
+def test_the_work_for_a_group_of_near_copies_grows_in_proportion_to_it(spark, monkeypatch):
+    shuffled, map_groups = [], jaccard.map_groups
+
+    def counting(tiles, *arguments):
+        shuffled[-1] += tiles.count()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    common = " ".join(f"w{number}" for number in range(30))
+    for n_copies in (4000, 32_000):
+        shuffled.append(0)
+        docs = spark.range(n_copies).selectExpr("id AS doc_id", f"'{common} ' || id AS text")
+        assert_rows(near_duplicates(docs).groupBy("component_id").count(), [(0, n_copies)])
+        assert n_copies <= shuffled[-1] < 2.5 * n_copies
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(near_duplicates(docs_frame(spark, [])), [])
 
@@ -67,7 +91,8 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 
 def test_the_query_on_the_sample_corpus(spark, sample_dir, sample_docs):
-    assert_rows(queries.near_duplicate_classes(spark, sample_dir), jaccard_classes(sample_docs))
+    expected = [row[:3] for row in jaccard_classes(sample_docs)]
+    assert_rows(queries.near_duplicate_classes(spark, sample_dir), expected)
 
 
 def test_the_query_matches_its_definition(spark, sample_dir, sample_tables):
