@@ -5,7 +5,9 @@ values are tallied by their date and the shape of their clock, which leaves a fe
 any table. Each of these votes for every form that can read it.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +23,18 @@ def elect_time_formats(text: DataFrame, columns: Sequence[str]) -> dict[str, Tim
     """
     date = F.regexp_extract("value", r"\A[\d./-]*", 0)
     clock = F.translate(F.substr("value", F.length(date) + 1), "123456789", "0" * 9)
-    values = text.unpivot([], list(columns), "column", "value")
+    values = text.select(F.posexplode(F.array(*columns)).alias("column", "value"))
     ballots = values.groupBy("column", *named(date=date, clock=clock)).count()
 
+    # A filter on these would be moved ahead of the tally, and so try every form on every value.
     dates = [F.isnotnull(TimeFormat(form, "").read(F.col("date"))) for form in DATES]
+    dated = ballots.withColumn("clock", F.when(reduce(operator.or_, dates), F.col("clock")))
     clocks = [F.col("clock").rlike(rf"\A{pattern_of(form)}\z") for form in CLOCKS]
-    marked = ballots.withColumn("dates", F.array(*dates)).where(F.array_contains("dates", True))
-    by_date = _votes([F.col("dates")[place] for place in range(len(DATES))])
+    results = dated.groupBy("column").agg(_votes(dates), _votes(clocks)).collect()
     return {
-        column: TimeFormat(_winner(DATES, for_dates), _winner(CLOCKS, for_clocks))
-        for column, for_dates, for_clocks in (
-            marked.groupBy("column").agg(by_date, _votes(clocks)).collect()
-        )
+        columns[place]: TimeFormat(_winner(DATES, for_dates), _winner(CLOCKS, for_clocks))
+        for place, for_dates, for_clocks in results
+        if any(for_dates)
     }
 
 
