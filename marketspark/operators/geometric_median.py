@@ -6,8 +6,10 @@ grow with their distance from the group's middle, which leaves some twenty thous
 very most, whatever the size of the group. Weiszfeld's iteration then runs on the cells, for a whole
 batch of groups at a time.
 
-The spread inside the cells bounds what condensing has cost. The rare group for which that is too
-much is condensed again, more finely and around the centre that was found.
+The spread inside the cells bounds what condensing has cost. If the best place lies among cells that
+are too coarse for that, one on the way back to the middle may be provably good enough. The rare
+group without such a place is condensed again around the most promising one. Cells get finer only
+twice, so no group ever has more than sixteen times as many, or about 13 MB.
 """
 
 import sys
@@ -28,9 +30,13 @@ from marketspark.sources.workspace import scratch_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AXES = ("x", "y", "z")
+_MIDDLE = ("middle_x", "middle_y", "middle_z")
 _METRE = 0.001 / EARTH_RADIUS_KM
-# At first, a cell's edge is at most this fraction of its distance from the middle, or a metre.
-_CELL_FRACTION = 1 / 8
+# A cell's edge is at most a fraction of its distance from the middle, or a metre.
+_CELL_FRACTION, _FINEST_FRACTION = 1 / 8, 1 / 32
+_MAX_PASSES = 24
+# The places that are tried, as parts of the way from the cells' median back to their middle.
+_WAY_BACK = (0, 0.03, 0.1, 0.3, 0.6, 0.9, 0.999)
 # Condensing may add this fraction to the least mean distance, or else two metres.
 _CELL_ERROR = 0.003
 # The mean distance exceeds its minimum by at most twice the remaining slope, relatively.
@@ -42,35 +48,42 @@ _REGIONS_PER_RADIUS = 3
 
 
 def geometric_medians(points: DataFrame, group: str, position: Position) -> DataFrame:
-    """Per group, the ``centre_lat`` and ``centre_lng`` nearest to its points on average."""
+    """Per group, the ``centre_lat`` and ``centre_lng`` nearest to its points on average.
+
+    The mean distance exceeds the least possible by no more than 0.5% or five metres. A centre for
+    which that cannot be shown is an ``ArithmeticError``.
+    """
     vectors = points.select(group, *named(**dict(zip(_AXES, unit_vector(position)))))
     kind = points.schema[group].dataType.simpleString()
     schema = f"{group} {kind}, x double, y double, z double, is_close boolean"
     medians = [F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in _AXES]
     middles = scratch_table(vectors.groupBy(group).agg(*medians))
     fraction, found = _CELL_FRACTION, []
-    while not found or not middles.isEmpty():
+    for _ in range(_MAX_PASSES):
         cells = _condensed(vectors, middles, fraction)
         centres = scratch_table(cells.mapInArrow(_solve_batches, schema))
         found.append(centres.where("is_close"))
-        middles, fraction = centres.where("NOT is_close").drop("is_close"), fraction / 2
-    centre = position_of(*_AXES)
-    return stack(found).select(group, *named(centre_lat=centre.lat, centre_lng=centre.lng))
+        middles = centres.where("NOT is_close").drop("is_close")
+        if middles.isEmpty():
+            centre = position_of(*_AXES)
+            return stack(found).select(group, *named(centre_lat=centre.lat, centre_lng=centre.lng))
+        fraction = max(fraction / 2, _FINEST_FRACTION)
+    raise ArithmeticError(f"{middles.count()} centres did not settle in {_MAX_PASSES} passes")
 
 
 def _condensed(vectors: DataFrame, middles: DataFrame, fraction: float) -> DataFrame:
-    """Per group with a middle, an array with the mean vector, weight and spread of its cells."""
+    """Each group's middle, and an array with the mean vector, weight and spread of its cells."""
     group = middles.columns[0]
-    offset = F.sqrt(sum((F.col(axis) - F.col(f"middle_{axis}")) ** 2 for axis in _AXES))
+    offset = F.sqrt(sum((F.col(axis) - F.col(middle)) ** 2 for axis, middle in zip(_AXES, _MIDDLE)))
     edge = F.pow(2, F.floor(F.log2(F.greatest(offset * fraction, F.lit(_METRE)))))
     cell = [F.floor(F.col(axis) / F.col("edge")).alias(f"cell_{axis}") for axis in _AXES]
     sizes = named(weight=F.count("*"), spread=F.sqrt(sum(map(F.var_pop, _AXES))))
     return (
-        lookup(vectors, middles.toDF(group, *(f"middle_{axis}" for axis in _AXES)), group)
+        lookup(vectors, middles.toDF(group, *_MIDDLE), group)
         .withColumn("edge", edge)
-        .groupBy(group, "edge", *cell)
+        .groupBy(group, *_MIDDLE, "edge", *cell)
         .agg(F.struct(*[F.avg(axis).alias(axis) for axis in _AXES], *sizes).alias("cell"))
-        .groupBy(group)
+        .groupBy(group, *_MIDDLE)
         .agg(F.collect_list("cell").alias("cells"))
     )
 
@@ -81,12 +94,18 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         *axes, weights, spreads = cells
         owner = batch["cells"].value_parent_indices().to_numpy()
         points, shares = _normalised(np.array(axes)), weights / np.bincount(owner, weights)[owner]
-        centres = _solve(points, shares, owner)
-        angles = _angles(centres[:, owner], points)
-        lower, upper = (np.bincount(owner, shares * d) for d in (angles, np.hypot(angles, spreads)))
-        is_close = ~(upper - lower > np.maximum(_CELL_ERROR * lower, 2 * _METRE))
+        medians = _solve(points, shares, owner)
+        least = np.bincount(owner, shares * _angles(medians[:, owner], points))
+        allowed = least + np.maximum(_CELL_ERROR * least, 2 * _METRE)
+
+        middles = np.array([batch[axis].to_numpy() for axis in _MIDDLE])
+        places = np.array([_normalised(medians + part * (middles - medians)) for part in _WAY_BACK])
+        reaches = (np.hypot(_angles(place[:, owner], points), spreads) for place in places)
+        excess = np.array([np.bincount(owner, shares * reach) - allowed for reach in reaches])
+        # The first place that is good enough, or else the best.
+        centres = np.choose(excess.clip(0).argmin(axis=0), places)
         names = [batch.schema.names[0], *_AXES, "is_close"]
-        yield pa.record_batch([batch[0], *centres, is_close], names=names)
+        yield pa.record_batch([batch[0], *centres, excess.min(axis=0) <= 0], names=names)
 
 
 def _solve(points: np.ndarray, shares: np.ndarray, owner: np.ndarray) -> np.ndarray:

@@ -230,6 +230,30 @@ def test_a_centre_is_refined_where_coarse_cells_hide_too_much(spark, monkeypatch
     assert found <= 1.005 * brute_force.least_mean_distance(points)
 
 
+def test_twin_towns_settle_without_ever_finer_cells(spark, monkeypatch):
+    """The heavier town lies in a few coarse cells, since the middle is in neither."""
+    monkeypatch.setattr("marketspark.operators.geometric_median._CELL_FRACTION", 1 / 4)
+    monkeypatch.setattr("marketspark.operators.geometric_median._FINEST_FRACTION", 1 / 4)
+    generator = np.random.default_rng(8)
+    towns = np.repeat([(10.0, 20.0), (11.0, 19.0), (12.0, 21.0)], (500, 490, 20), axis=0)
+    groups = [towns + generator.normal(0, width, towns.shape) for width in (0.003, 0.01, 0.03, 0.1)]
+    rows = [(number, *point) for number, points in enumerate(groups) for point in points.tolist()]
+    centres = geometric_medians(frame(spark, "g int, lat double, lng double", rows), "g", ORIGIN)
+    assert centres.count() == len(groups)
+    for number, *centre in centres.collect():
+        found = brute_force.great_circle_km(centre, groups[number]).mean()
+        assert found <= 1.005 * brute_force.least_mean_distance(groups[number].tolist())
+
+
+def test_a_centre_that_the_finest_cells_cannot_vouch_for_is_an_error(spark, monkeypatch):
+    for name, value in {"_CELL_FRACTION": 8, "_FINEST_FRACTION": 8, "_MAX_PASSES": 2}.items():
+        monkeypatch.setattr(f"marketspark.operators.geometric_median.{name}", value)
+    points = np.random.default_rng(7).exponential(size=(500, 2)).tolist()
+    rows = frame(spark, "g int, lat double, lng double", [(0, *point) for point in points])
+    with pytest.raises(ArithmeticError, match="1 centres did not settle in 2 passes"):
+        geometric_medians(rows, "g", ORIGIN)
+
+
 def test_heavy_hitters_among_more_values_than_the_sketch_tracks(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 99 = 1 THEN -2 WHEN id % 210 = 2 THEN -3 END"
     rows = spark.range(0, 198_000, 1, 8).selectExpr(f"string(coalesce({value}, id)) AS value")
