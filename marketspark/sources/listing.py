@@ -1,12 +1,17 @@
 """Finding files with Spark's own file index, so that their number is no burden to Python."""
 
-from collections.abc import Iterable, Sequence
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from pathlib import Path
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named, total
+from marketspark.session import small_frame
 from marketspark.sources.csv_ranges import UNHIDDEN
 from marketspark.sources.files import FileInfo, Files, escape_glob
 from marketspark.sources.workspace import new_folder
@@ -45,7 +50,7 @@ class Listing(NamedTuple):
         """
         files = Files(spark, folders)
         hidden = files.matching(f"{folders}/[._]*{suffix}")
-        copies = [escape_glob(_visible_copy(spark, file.path)) for file in hidden]
+        copies = [_visible_copies(spark, [file.path for file in hidden])] if hidden else []
         locations = [folders, *copies] if files.count(folders) else []
         return cls(locations, f"*{suffix}", files.depth(folders) + 1, hidden)
 
@@ -70,10 +75,37 @@ class Listing(NamedTuple):
         return self.scan(spark, "binaryFile").select("path", *described).where("size > 0")
 
 
-def _visible_copy(spark: SparkSession, path: str) -> str:
-    """A copy in the shared folder that Spark will read, from whose path the real name follows."""
-    folder, (parent, name) = new_folder(spark, "visible"), path.split("/")[-2:]
-    copy = f"{folder}/{parent}/{UNHIDDEN}{name}"
-    Files(spark, path).copy(path, copy)
-    Files(spark, folder).remove_on_exit(folder)
-    return copy
+def _visible_copies(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A pattern for copies that Spark will read, from whose paths the real names follow.
+
+    Python tasks can reach only mounted folders, so elsewhere the session itself has to copy.
+    """
+    folder = new_folder(spark, "visible")
+    origin, shared = Files(spark, paths[0]), Files(spark, folder)
+    copies = {}
+    for number, path in enumerate(paths):
+        parent, name = path.split("/")[-2:]
+        copies[path] = f"{folder}/{number:09}/{parent}/{UNHIDDEN}{name}"
+    if origin.mounted_at(paths[0]) and shared.mounted_at(folder):
+        pairs = zip(map(origin.mounted_at, copies), map(shared.mounted_at, copies.values()))
+        _copy_in_tasks(small_frame(spark, "source string, target string", pairs))
+    else:
+        for path, copy in copies.items():
+            origin.copy(path, copy)
+    shared.remove_on_exit(folder)
+    return f"{escape_glob(folder)}/*/*/{UNHIDDEN}*"
+
+
+def _copy_in_tasks(pairs: DataFrame) -> None:
+    """Each copy gets its name only when it is whole, so a task may be lost or run twice."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, target in zip(*batch.to_pydict().values()):
+                draft = Path(target).with_name(f".{uuid.uuid4().hex}")
+                draft.parent.mkdir(parents=True, exist_ok=True)
+                shutil.copyfile(source, draft)
+                draft.rename(target)
+        return iter(())
+
+    pairs.mapInArrow(copy, "target string").collect()
