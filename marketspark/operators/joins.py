@@ -35,11 +35,14 @@ def join_nulls_equal(
     return _join_on_copies(rows, table, on, [F.struct(*on)], how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], salts: int = 16) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salts: int | Column = 16
+) -> DataFrame:
     """An inner join for keys with many rows on both sides.
 
     Adaptive execution does not split a key whose input is small, however large its output. This
-    spreads every key over ``salts`` tasks, at the price of as many copies of ``table``.
+    spreads every key over ``salts`` tasks, at the price of as many copies of ``table``. That
+    number may differ from key to key, if it follows from the columns ``on``.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

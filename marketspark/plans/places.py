@@ -1,14 +1,19 @@
 """Where customers and sellers are, and how far goods travel between them.
 
-A customer or a seller is placed at the centroid of its zip prefix.
+A customer or a seller is placed at the centroid of its zip prefix. Nearly every seller has one such
+site, and is simply looked up. A chain has so many that its shipments must not be multiplied by
+them: it is measured once per place that it serves, in a number of tasks that grows with its sites.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.sphere import Position, distance_km
+from marketspark.functions.values import named, weighted_mean
 from marketspark.operators.joins import lookup, salted_join, stack
+from marketspark.session import shuffle_partitions
 from marketspark.sources.catalog import Marketplace
+from marketspark.sources.workspace import scratch_table
 
 ZIP = "geolocation_zip_code_prefix"
 SELLER_ZIP = "seller_zip_code_prefix"
@@ -18,6 +23,10 @@ SAMPLE_POINT = Position(lat="geolocation_lat", lng="geolocation_lng")
 SELLER_POSITION = Position(lat="seller_lat", lng="seller_lng")
 CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 
+# A seller with more prefixes than this is a chain.
+MAX_SITES = 8
+_SITES_PER_SALT = 32
+
 
 def zip_centroids(market: Marketplace) -> DataFrame:
     """Per zip prefix, the mean latitude and the mean longitude of its points, outliers included."""
@@ -51,8 +60,11 @@ def route_distance(market: Marketplace) -> DataFrame:
     shipments = market.items("order_id", "seller_id")
     destinations = lookup(shipments, _order_prefixes(market), "order_id")
     served = destinations.select("seller_id", CUSTOMER_ZIP).distinct()
-    sites = market.sellers("seller_id", SELLER_ZIP).dropna().distinct()
-    routes = salted_join(served, sites, ["seller_id"]).select(SELLER_ZIP, CUSTOMER_ZIP).distinct()
+    chains = _chains(market)
+    routes = lookup(served, _sites(market, without=chains), "seller_id")
+    if chains:
+        routes = stack([routes, _with_chain_sites(served, _sites(market), chains)])
+    routes = routes.select(F.col(ZIP).alias(SELLER_ZIP), CUSTOMER_ZIP).distinct()
     routes = lookup(routes, centroids_of(market, "seller"), SELLER_ZIP, "left")
     routes = lookup(routes, centroids_of(market, "customer"), CUSTOMER_ZIP, "left")
     return routes.withColumn("distance_km", distance_km(SELLER_POSITION, CUSTOMER_POSITION))
@@ -63,10 +75,12 @@ def legs(market: Marketplace, shipments: DataFrame, orders: DataFrame) -> DataFr
 
     Of the rows of one shipment, exactly one ``is_first``. Orders and shipments get their positions
     from a single join, and then meet in a window that sees one row per seller and site of an order.
+    A chain's shipment is a single row, with the mean ``km`` over all its placed ``listings``.
     """
-    addressed = with_customer(market, orders, CUSTOMER_ZIP)
-    homes = addressed.select("order_id", F.struct(*orders.columns).alias("order"), CUSTOMER_ZIP)
-    stops = from_each_site(market, shipments, homes.withColumnRenamed(CUSTOMER_ZIP, ZIP))
+    addressed, chains = with_customer(market, orders, CUSTOMER_ZIP), _chains(market)
+    order = F.struct(*orders.columns).alias("order")
+    homes = addressed.select("order_id", order, F.col(CUSTOMER_ZIP).alias(ZIP))
+    stops = from_each_site(market, shipments, homes, without=chains)
     sender = F.struct(F.isnull("order"), "seller_id")
     home_first = Window.partitionBy("order_id").orderBy(F.isnull("order"), "seller_id")
     whole = home_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,19 +92,59 @@ def legs(market: Marketplace, shipments: DataFrame, orders: DataFrame) -> DataFr
     marks = {"is_leg": F.isnull("order"), "is_first": is_first}
     home = {"order": of_home("order")} | dict(zip(CUSTOMER_POSITION, map(of_home, SAMPLE_POINT)))
     found = stops.withColumns(marks | home).where("is_leg")
-    return found.withColumn("km", distance_km(SAMPLE_POINT, CUSTOMER_POSITION))
+    found = found.withColumn("km", distance_km(SAMPLE_POINT, CUSTOMER_POSITION))
+    return _with_chain_means(market, scratch_table(found), chains) if chains else found
 
 
-def from_each_site(market: Marketplace, shipments: DataFrame, *other_stops: DataFrame) -> DataFrame:
+def from_each_site(
+    market: Marketplace,
+    shipments: DataFrame,
+    *other_stops: DataFrame,
+    without: DataFrame | None = None,
+) -> DataFrame:
     """Each shipment once per prefix of its seller, with its ``listings`` there and the centroid.
 
-    A shipment whose seller has no prefix stays, with nulls. ``other_stops`` have a prefix already.
-    The rows are dealt to tasks by order, which spreads those of a seller with many prefixes.
+    A shipment stays, with nulls, if its seller has no prefix or is listed in ``without``.
+    ``other_stops`` have a prefix already. The rows are dealt to tasks by order.
     """
+    stops = stack([lookup(shipments, _sites(market, without), "seller_id", "left"), *other_stops])
+    return lookup(stops, zip_centroids(market), ZIP, "left").repartition("order_id")
+
+
+def _sites(market: Marketplace, without: DataFrame | None = None) -> DataFrame:
+    """Per seller and prefix, the number of ``listings``."""
     listed = market.sellers("seller_id", SELLER_ZIP).dropna().withColumnRenamed(SELLER_ZIP, ZIP)
     sites = listed.groupBy("seller_id", ZIP).agg(F.count("*").alias("listings"))
-    stops = stack([lookup(shipments, sites, "seller_id", "left"), *other_stops])
-    return lookup(stops, zip_centroids(market), ZIP, "left").repartition("order_id")
+    return lookup(sites, without, "seller_id", "left_anti") if without else sites
+
+
+def _chains(market: Marketplace) -> DataFrame | None:
+    """The chains with the number of ``salts`` of each, or None if there is none."""
+    chains = _sites(market).groupBy("seller_id").count().where(F.col("count") > MAX_SITES)
+    if chains.isEmpty():
+        return None
+    n_tasks = F.lit(shuffle_partitions(chains.sparkSession))
+    salts = F.least(F.ceil(F.col("count") / _SITES_PER_SALT), n_tasks)
+    return scratch_table(chains.select("seller_id", salts.alias("salts")))
+
+
+def _with_chain_sites(served: DataFrame, sites: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each place that a chain has ``served``, once with each of that chain's ``sites``."""
+    served, sites = (lookup(rows, chains, "seller_id") for rows in (served, sites))
+    return salted_join(served.distinct(), sites, ["seller_id", "salts"], F.col("salts"))
+
+
+def _with_chain_means(market: Marketplace, found: DataFrame, chains: DataFrame) -> DataFrame:
+    """Fill in the legs of chains. Their distances are summed in the tasks that compute them."""
+    route = ["seller_id", *CUSTOMER_POSITION]
+    sites = lookup(_sites(market), zip_centroids(market), ZIP)
+    pairs = _with_chain_sites(found.select(route), sites, chains)
+    pairs = pairs.withColumn("km", distance_km(SAMPLE_POINT, CUSTOMER_POSITION))
+    placed = F.sum(F.when(F.isnotnull("km"), F.col("listings")))
+    mean = F.struct(*named(km=weighted_mean("km", F.col("listings")), listings=placed))
+    means = pairs.groupBy(route).agg(mean.alias("chain"))
+    filled = {name: F.coalesce(F.col("chain")[name], name) for name in ("km", "listings")}
+    return lookup(found, means, route, "left").withColumns(filled).drop("chain")
 
 
 def _order_prefixes(market: Marketplace) -> DataFrame:
