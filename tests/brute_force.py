@@ -88,8 +88,14 @@ def _unit_vectors(positions):
     return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=-1)
 
 
+def _restart_blas_threads() -> None:
+    """Starting Spark forks, which stops them. OpenBLAS 0.3.30 hangs if a solve must start them."""
+    np.matmul(np.ones((512, 512)), np.ones((512, 512)))
+
+
 def sandwich_fit(design, outcome, clusters, family: str = "binomial"):
     """The coefficients of a full design matrix, and their errors when rows come in clusters."""
+    _restart_blas_threads()
     design, outcome = np.asarray(design, float), np.asarray(outcome, float)
     coefs, ridge = np.zeros(design.shape[1]), 1e-11 * np.eye(design.shape[1])
     for _ in range(60):
