@@ -273,6 +273,28 @@ def test_followup_topics_find_causes_among_product_words_and_more_words_than_slo
     assert result.weight.between(0.28, 0.38).all() and "share 32 slots" in caplog.text
 
 
+def test_a_followup_looks_up_its_category_once_and_not_per_word_or_theme(spark, monkeypatch):
+    looked_up, with_main_category = [], topics.reviews.with_main_category
+
+    def counting(market, rows):
+        looked_up.append(rows.count())
+        return with_main_category(market, rows)
+
+    monkeypatch.setattr(topics.reviews, "with_main_category", counting)
+    # The messages are made up for the test.
+    message = " ".join(made_up_words("late", 12))
+    market = market_of(
+        spark,
+        order_reviews=[(f"r{n}", "o", 1) for n in range(20)],
+        review_followups=[(n, f"r{n}", None, message) for n in range(20)],
+        order_items=[("o", "p")],
+        products=[("p", "sofa")],
+    )
+    totals = topics.followup_topics(market, 2).groupBy("product_category_name", "n_reviews")
+    assert_rows(totals.sum("weight"), [("sofa", 20, 1)])
+    assert looked_up == [20]
+
+
 def test_no_rare_word_takes_the_slot_of_a_common_one(spark):
     places = spark.range(100)
     slots = [slot for (slot,) in places.select(topics.word_slot(places.id, 8)).collect()]
