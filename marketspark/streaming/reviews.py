@@ -1,5 +1,6 @@
 """What arriving reviews mean for the sellers of their orders."""
 
+import json
 from collections.abc import Iterator
 from itertools import chain
 
@@ -15,13 +16,19 @@ from marketspark.session import small_frame
 from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT
 from marketspark.sources.workspace import Scratch
+from marketspark.streaming.directory import Directory
 from marketspark.streaming.runtime import LiveTable, Relay, StreamJob
 from marketspark.streaming.state import combined, folded, with_earlier
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
 # What makes rows the same review, even under different orders.
 _REVIEW = ("review_id", ANSWERED_AT)
-_PERIOD = "period long, first timestamp_ntz, last timestamp_ntz, n_reviews long"
+# Each key of Python state costs several round trips, so this many sellers share one on average.
+_SELLERS_PER_GROUP = 32
+# A group's tallies as JSON. To come back unchanged, ids are in hex and times in microseconds.
+_TALLIES = "array<struct<seller string, period long, first long, last long, n_reviews long>>"
+_GROUPS = "group long, tallies string"
+_EPOCH, _MICROSECOND = "TIMESTAMP_NTZ '1970-01-01 00:00:00'", "INTERVAL '0.000001' SECOND"
 
 
 def seller_review_cost(
@@ -60,7 +67,7 @@ def seller_review_cost(
         table.replace(metrics(seed.replace(reached.groupBy("seller_id").agg(*sums))))
 
     by_order = combined(counted(reviews), ["order_id"])
-    reached = by_order.join(job.seed("shipments", shipments), "order_id").drop("order_id")
+    reached = Directory(job, "shipments", shipments, "order_id").join(by_order).drop("order_id")
     changes = folded(combined(reached, ["seller_id"]), seed.read(), add_up)
     return LiveTable(job.start(changes, "append", store), table.read)
 
@@ -73,13 +80,14 @@ def one_star_bursts(
     Reviews within one period of that length always belong to the same run, so only a tally per
     seller and period is kept. The runs of the sellers in a batch are then put together from their
     periods. That is how a late review can join two alerts into one, and a large seller stays cheap.
-    A batch looks up its own reviews, orders and sellers, once each, and reads no others.
+    A batch looks up its own reviews, and the small groups in which its orders and sellers are kept.
     """
-    shipments = job.seed("shipments", orders.parties(market, "seller_id"))
+    shipments = orders.parties(market, "seller_id")
+    n_groups = _seller_groups(job, market)
     one_stars = reviews.where(F.col("review_score") == 1).select("order_id", *_REVIEW).dropna()
     copies = with_earlier(one_stars, _REVIEW)
-    sellers = combined(copies.select("order_id"), ["order_id"]).join(shipments, "order_id")
-    relay = Relay(job, "bursts", f"seller_id {dict(shipments.dtypes)['seller_id']}, {_PERIOD}")
+    with_sellers = Directory(job, "shipments", shipments, "order_id").beside(copies)
+    relay = Relay(job, "bursts", _GROUPS)
 
     def gains(batch: DataFrame, label: str, scratch: Scratch) -> DataFrame:
         reviewed = batch.where(F.isnull("seller_id")).groupBy("order_id", *_REVIEW)
@@ -90,33 +98,64 @@ def one_star_bursts(
         by_order = known.where("is_new").groupBy("order_id", "period").agg(*span)
         changes = stack([lookup(parties, by_order, "order_id"), _double_counts(known, parties)])
         sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
-        return changes.groupBy("seller_id", "period").agg(*sums)
+        return _packed(changes.groupBy("seller_id", "period").agg(*sums), n_groups)
 
-    return relay.feed(_alerts(relay, gap_days), stack([copies, sellers]), gains)
+    alerts = _alerts(relay, dict(shipments.dtypes)["seller_id"], gap_days)
+    return relay.feed(alerts, with_sellers, gains)
 
 
-def _alerts(gains: Relay, gap_days: int) -> LiveTable:
+def _seller_groups(job: StreamJob, market: Marketplace) -> int:
+    """In how many groups the job keeps its sellers. That is settled when it first starts."""
+    stored = job.table("seed/seller_groups")
+    if not stored.exists():
+        needed = F.ceil(F.approx_count_distinct("seller_id") / _SELLERS_PER_GROUP)
+        stored.replace(market.items("seller_id").agg(F.greatest(needed, F.lit(1)).alias("count")))
+    return stored.read().first()[0]
+
+
+def _packed(periods: DataFrame, n_groups: int) -> DataFrame:
+    """One row per ``group`` of sellers, with the ``tallies`` of their periods."""
+    seller = F.hex(F.col("seller_id").cast("string"))
+    times = {end: F.expr(f"(`{end}` - {_EPOCH}) div {_MICROSECOND}") for end in ("first", "last")}
+    tally = F.struct(seller.alias("seller"), "period", *named(**times), "n_reviews")
+    group = F.pmod(F.xxhash64(seller), F.lit(n_groups)).alias("group")
+    return periods.groupBy(group).agg(F.to_json(F.collect_list(tally)).alias("tallies"))
+
+
+def _unpacked(groups: DataFrame, id_type: str) -> DataFrame:
+    """The ``tallies`` as rows again, beside any other columns."""
+    times = {end: F.expr(f"{_EPOCH} + {_MICROSECOND} * `{end}`") for end in ("first", "last")}
+    seller = {"seller_id": F.unhex("seller").cast("string").cast(id_type)}
+    periods = groups.select("*", F.inline(F.from_json("tallies", _TALLIES)))
+    return periods.withColumns(times | seller).drop("tallies", "seller")
+
+
+def _alerts(gains: Relay, id_type: str, gap_days: int) -> LiveTable:
     """Keep each seller's periods, and revise its alerts whenever they gain reviews."""
     alerts = gains.job.keyed_table("alerts", ["seller_id", "first_review_at"])
 
     def add_up(so_far: tuple | None, rows: Iterator[Row]) -> tuple:
         periods = {}
-        for period, first, last, count in chain(*so_far or (), (row[1:] for row in rows)):
-            _, earliest, latest, before = periods.get(period, (period, first, last, 0))
-            periods[period] = period, min(first, earliest), max(last, latest), before + count
-        return (list(periods.values()),)
+        for tally in chain(*map(json.loads, chain(so_far or (), (row[1] for row in rows)))):
+            kept = periods.setdefault((tally["seller"], tally["period"]), tally)
+            if kept is not tally:
+                kept["first"] = min(kept["first"], tally["first"])
+                kept["last"] = max(kept["last"], tally["last"])
+                kept["n_reviews"] += tally["n_reviews"]
+        return (json.dumps(list(periods.values()), separators=(",", ":")),)
 
     def store(batch: DataFrame, label: str) -> None:
+        states = batch.select(*named(before="before.tallies", after="after.tallies"))
         with Scratch(gains.job.spark) as scratch:
-            changes = scratch.table(batch)
+            groups = states.unpivot([], states.columns, "state", "tallies")
+            periods = scratch.table(_unpacked(groups, id_type))
             before, after = (
-                _bursts(changes.select("seller_id", F.inline(f"{state}.periods")), gap_days)
-                for state in ("before", "after")
+                _bursts(periods.where(F.col("state") == state), gap_days)
+                for state in states.columns
             )
             alerts.merge(_revised_alerts(before, after), F.col("n_reviews").isNull(), label)
 
-    state = f"seller_id {gains.stream.dtypes[0][1]}, periods array<struct<{_PERIOD}>>"
-    changes = folded(gains.stream, small_frame(gains.job.spark, state, []), add_up)
+    changes = folded(gains.stream, small_frame(gains.job.spark, _GROUPS, []), add_up)
     return LiveTable(gains.job.start(changes, "append", store), alerts.read)
 
 

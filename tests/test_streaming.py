@@ -206,6 +206,23 @@ def test_a_batch_of_a_thousand_orders_reads_only_their_keys(
     assert 1000 <= counted("rocksdbGetCount") <= 1000 * reads_per_order
 
 
+def test_orders_and_sellers_share_entries_of_the_state(spark, tmp_path, job):
+    # Order 0 has all sellers, and each of the other orders has one.
+    columns = "string(greatest(id - 2999, 0)) order_id", "string(id % 3000) seller_id"
+    market = Marketplace.from_frames(order_items=spark.range(60_000).selectExpr(*columns))
+    first, last = at("1969-12-31 23:59:59.999999"), at("1970-01-03 02:30:00.000001")
+    rows = ("a", "0", 1, None, first), ("b", "0", 1, None, last), ("c", "8", 1, None, last)
+    stream = Inbox(spark, tmp_path, "order_reviews").receive(*rows, ("d", "none", 1, None, last))
+    live = reviews.one_star_bursts(job, stream, market)
+    assert_rows(live.final(), [(str(n), first, last, 2 + (n == 7)) for n in range(3000)])
+
+    def entries(query) -> int:
+        batches = query.recentProgress
+        return sum(step.numRowsUpdated for batch in batches for step in batch.stateOperators)
+
+    assert 0 < entries(live.query) < 60_000 / 8 and 0 < entries(live.follower) < 3000 / 8
+
+
 def test_tallies_start_from_the_history_only_once(spark, tmp_path, job):
     stored = [("r", "o1", 1), ("r", "o2", 5)]
     items = [("o1", "p", "busy"), ("o2", "p", "quiet")]
