@@ -50,6 +50,22 @@ def test_exactly_the_threshold_links_and_links_chain(spark):
     assert_rows(near_duplicates(docs_frame(spark, docs), count_links=True), expected)
 
 
+def test_skipped_tiles_lose_no_link_on_which_a_class_depends(spark):
+    # The texts are made up for the test: crowds of near copies, joined by chains in which only
+    # neighbours link, at exactly the threshold. One chain has a gap.
+    def text(start: int) -> str:
+        return " ".join(f"w{number}" for number in range(start, start + 49))
+
+    chain = [text(5 * step) for step in range(60) if step != 40]
+    crowds = [f"{text(5 * step)} x{copy}" for step in (0, 9, 11, 30, 59) for copy in range(80)]
+    texts = chain + crowds
+    random.Random(3).shuffle(texts)
+    docs = list(enumerate(texts))
+    expected = [row[:3] for row in jaccard_classes(docs)]
+    assert len({component for *_, component in expected}) == 2
+    assert_rows(near_duplicates(docs_frame(spark, docs), size=BlockSize(8)), expected)
+
+
 @pytest.mark.parametrize("size", [BlockSize(), BlockSize(8)], ids=["one block", "skipped tiles"])
 def test_one_row_of_each_class_stays(spark, size):
     docs = awkward_docs() + near_copies()
