@@ -5,6 +5,8 @@ site, and is simply looked up. A chain has so many that its shipments must not b
 them: it is measured once per place that it serves, in a number of tasks that grows with its sites.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ CUSTOMER_POSITION = Position(lat="customer_lat", lng="customer_lng")
 # A seller with more prefixes than this is a chain.
 MAX_SITES = 8
 _SITES_PER_SALT = 32
+# A task sorts its stops and sums them up per order, so it gets at most so many orders and items.
+STOPS_PER_TASK = 1 << 18
 
 
 def zip_centroids(market: Marketplace) -> DataFrame:
@@ -80,7 +84,8 @@ def legs(market: Marketplace, shipments: DataFrame, orders: DataFrame) -> DataFr
     addressed, chains = with_customer(market, orders, CUSTOMER_ZIP), _chains(market)
     order = F.struct(*orders.columns).alias("order")
     homes = addressed.select("order_id", order, F.col(CUSTOMER_ZIP).alias(ZIP))
-    stops = from_each_site(market, shipments, homes, without=chains)
+    n_tasks = _tasks_for_stops(market)
+    stops = from_each_site(market, shipments, homes, without=chains, n_tasks=n_tasks)
     sender = F.struct(F.isnull("order"), "seller_id")
     home_first = Window.partitionBy("order_id").orderBy(F.isnull("order"), "seller_id")
     whole = home_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -101,14 +106,24 @@ def from_each_site(
     shipments: DataFrame,
     *other_stops: DataFrame,
     without: DataFrame | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Each shipment once per prefix of its seller, with its ``listings`` there and the centroid.
 
     A shipment stays, with nulls, if its seller has no prefix or is listed in ``without``.
-    ``other_stops`` have a prefix already. The rows are dealt to tasks by order.
+    ``other_stops`` have a prefix already. The rows are dealt by order, to ``n_tasks`` if given.
     """
     stops = stack([lookup(shipments, _sites(market, without), "seller_id", "left"), *other_stops])
-    return lookup(stops, zip_centroids(market), ZIP, "left").repartition("order_id")
+    placed = lookup(stops, zip_centroids(market), ZIP, "left")
+    return placed.repartition(n_tasks, "order_id") if n_tasks else placed.repartition("order_id")
+
+
+def _tasks_for_stops(market: Marketplace) -> int | None:
+    """How many tasks the marketplace's stops need, or None if Spark would use as many anyway."""
+    rows = market.items("order_id").select().union(market.orders("order_id").select())
+    needed, spark = ceil(rows.count() / STOPS_PER_TASK), rows.sparkSession
+    usual = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return needed if needed > usual else None
 
 
 def _sites(market: Marketplace, without: DataFrame | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import os
 import subprocess
 import sys
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -128,6 +129,23 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that is filled, when the block ends, with the metrics of the stages that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, numbers)
+    stages.extend(map(inner.statusStore().lastStageAttempt, known))
+
+
 def scratch_folders(spark) -> set[Path]:
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("marketspark/*"))
 

@@ -1,5 +1,7 @@
 """Distances of sellers with many sites. The marketplaces are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,15 @@ def test_a_chain_is_measured_once_per_place_in_many_tasks(spark, monkeypatch):
 
 def test_routes_copy_no_seller_unless_it_is_a_chain(sample):
     assert "Generate" not in executed_plan(places.route_distance(sample))
+
+
+def test_more_orders_are_measured_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(places, "STOPS_PER_TASK", 400)
+    ids = [str(number) for number in range(4000)]
+    market = market_of(
+        spark, orders=[(name, "c") for name in ids], order_items=[(name, "p", "s") for name in ids]
+    )
+    shipments = market.items("order_id", "seller_id")
+    legs = places.legs(market, shipments, market.orders("order_id", "customer_id"))
+    loads = legs.selectExpr("spark_partition_id() AS task", "is_first").collect()
+    assert len(loads) == 4000 and max(Counter(loads).values()) <= 400

@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marketspark.functions.sphere import Position
+from marketspark.operators import statistics
 from marketspark.operators.clustering import Clustering
 from marketspark.operators.components import connected_components
 from marketspark.operators.cooccurrence import linking_pairs, repeated_pairs
@@ -20,7 +22,7 @@ from marketspark.operators.spatial import nearest, pairs_within
 from marketspark.operators.statistics import correlations, standardized
 from marketspark.sources.workspace import Scratch
 from tests import brute_force
-from tests.support import assert_rows, frame, scratch_folders
+from tests.support import assert_rows, frame, recorded_stages, scratch_folders
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -95,6 +97,17 @@ def test_correlations_of_a_wide_table_leave_out_incomplete_rows(spark):
     assert_rows(correlations(rows, names).drop("spearman"), expected)
 
 
+def test_ranking_more_values_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "VALUES_PER_TASK", 10_000)
+    values = pd.DataFrame(np.random.default_rng(8).random((80_000, 4)).round(5), columns=[*"abcd"])
+    rows = spark.createDataFrame(values)
+    with recorded_stages(spark) as stages:
+        linear, by_rank = values.corr(), values.rank().corr()
+        expected = [(a, b, linear[a][b], by_rank[a][b]) for a, b in combinations("abcd", 2)]
+        assert_rows(correlations(rows, rows.columns), expected)
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 20_000
+
+
 @pytest.mark.parametrize(("bins", "tolerance"), [(None, 1e-7), (64, 0.01)])
 def test_density_curves(spark, bins, tolerance):
     generator = np.random.default_rng(3)
