@@ -2,108 +2,310 @@
 
 Subtracting each level's weighted mean absorbs one factor. With more, these projections alternate
 until no level of any factor has a mean left, and conjugate gradients choose how far each sweep
-goes (Correia, 2016). A sweep is a few sums by level and joins back to the rows, so the levels may
-be any number, and any one may hold most of the rows.
+goes (Correia, 2016).
+
+The rows are dealt into blocks by their first factor, once, and stay there. A block takes the means
+of its own levels out by itself. Every other level is shared: it has a home partition, which hears
+one sum per sweep from each block that holds it. A level of the first factor with very many rows is
+spread over the blocks and shared too, so the levels may be any number and of any size.
 
 The rows have a ``weight`` and a ``score``. The last column stands for itself plus their quotient,
 which is never formed: for a row that a model gets badly wrong, it would swamp all other digits.
 """
 
-from collections.abc import Sequence
+import pickle
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+from math import ceil
+from typing import Self
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketspark.operators.joins import lookup
-from marketspark.sources.workspace import Scratch
+from marketspark.sources.workspace import shared_folder
+
+# Tasks carry this module's code with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Arrays by name, whose last axis runs over the rows of a block or over the levels of a home.
+Block = dict[str, np.ndarray]
+Message = tuple[int, np.ndarray]
 
+BLOCK_ROWS = 1 << 19
+# Blocks are made up to this many times smaller to keep all cores busy.
+_FINEST = 32
+_BLOCKS_PER_HOME = 4
+_CHECKPOINT_EVERY = 10
 # One call goes on until no more than this share of the imbalance is left, or for so many sweeps.
 _REDUCTION = 1e-2
 _MAX_SWEEPS = 200
-_UPDATES = (
-    "{c} + {step} * change_{c} AS {c}",
-    "effect_{c} + {step} * way_{c} AS effect_{c}",
-    "({c} + {step} * change_{c}) / weight + {kept} * way_{c} AS way_{c}",
-)
-
-
-def absorbed(
-    rows: DataFrame,
-    factors: Sequence[str],
-    columns: Sequence[str],
-    negligible: np.ndarray,
-    scratch: Scratch,
-) -> tuple[DataFrame, np.ndarray]:
-    """The rows with most of the effects taken out of the ``columns``, and each one's imbalance.
-
-    That is the weighted sum of squares which its level means still explain. No two factors may
-    share the name of a level. The result rests on tables in ``scratch``.
+
+
+class Panel:
+    """The rows of a stored table as blocks, which are cached until the ``with`` block ends.
+
+    A block has an array for each column but the factors: a NumPy one for doubles, else an Arrow
+    one. No two factors may share the name of a level.
     """
-    first, *others = factors
-    if not others:
-        return _centred(rows, first, columns), np.zeros(len(columns))
-
-    def each(template: str, **numbers: np.ndarray) -> list[str]:
-        """The SQL once per column, with its name for ``{c}`` and its own of any ``numbers``."""
-        return [
-            template.format(c=column, **{name: f"{of[place]:.17e}" for name, of in numbers.items()})
-            for place, column in enumerate(columns)
-        ]
-
-    def stored(state: DataFrame, *terms: str) -> tuple[DataFrame, np.ndarray]:
-        """The state as a table, and each term's sum over all levels."""
-        sums = [F.expr(f"array({', '.join(each(f'sum({term})'))})") for term in terms]
-        table, totals = scratch.observed(state, *sums)
-        return table, np.array(totals)
-
-    def without(base: DataFrame, state: DataFrame, effect: str) -> DataFrame:
-        for factor in others:
-            effects = state.selectExpr(f"level AS {factor}", *each(f"{effect}_{{c}} AS less_{{c}}"))
-            base = _less(base, effects, factor, columns)
-        return _centred(base, first, columns)
-
-    # Per level and column, the state has the sum that is left, the effect so far and the way on.
-    start = _level_sums(_centred(rows, first, columns), others, columns)
-    start = start.selectExpr("*", *each("0e0 AS effect_{c}"), *each("{c} / weight AS way_{c}"))
-    state, (imbalance,) = stored(start, "{c} * {c} / weight")
-    goal, table = np.maximum(imbalance * _REDUCTION, negligible), state
-    blank = rows.selectExpr(*factors, "weight", "0e0 AS score", *each("0e0 AS {c}"))
-    for _ in range(_MAX_SWEEPS):
-        if not (is_open := imbalance > goal).any():
-            break
-        moved = _level_sums(without(blank, state, "way"), others, columns)
-        state = state.join(moved.selectExpr("level", *each("{c} AS change_{c}")), "level")
-        terms = "way_{c} * change_{c}", "{c} * change_{c} / weight", "pow(change_{c}, 2) / weight"
-        state, (slope, cross, square) = stored(state, *terms)
-        scratch.release(table)
-        table, moving = state, is_open & (slope < 0)
-
-        goal[~moving] = np.inf
-        step = np.divide(imbalance, -slope, out=np.zeros_like(slope), where=moving)
-        left = (imbalance + 2 * step * cross + step**2 * square).clip(0)
-        kept = np.divide(left, imbalance, out=np.zeros_like(left), where=moving)
-        updates = [sql for update in _UPDATES for sql in each(update, step=step, kept=kept)]
-        imbalance, state = left, state.selectExpr("level", "weight", *updates)
-    return without(rows, state, "effect"), imbalance
-
-
-def _weighted_sums(columns: Sequence[str]) -> dict[str, str]:
-    sums = {column: f"sum(weight * {column})" for column in columns}
-    return sums | {columns[-1]: f"sum(weight * {columns[-1]} + score)"}
-
-
-def _centred(rows: DataFrame, factor: str, columns: Sequence[str]) -> DataFrame:
-    means = [f"{total} / sum(weight) AS less_{c}" for c, total in _weighted_sums(columns).items()]
-    return _less(rows, rows.groupBy(factor).agg(*map(F.expr, means)), factor, columns)
-
-
-def _less(rows: DataFrame, amounts: DataFrame, factor: str, columns: Sequence[str]) -> DataFrame:
-    values = [f"{c} - less_{c} AS {c}" if c in columns else c for c in rows.columns]
-    return lookup(rows, amounts, factor).selectExpr(*values)
-
-
-def _level_sums(rows: DataFrame, factors: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    sums = {"weight": "sum(weight)"} | _weighted_sums(columns)
-    by_level = rows.withColumn("level", F.explode(F.array(*factors))).groupBy("level")
-    return by_level.agg(*[F.expr(f"{total} AS {name}") for name, total in sums.items()])
+
+    def __init__(self, rows: DataFrame, factors: Sequence[str]):
+        self._spark, n_rows = rows.sparkSession, rows.count()
+        shared_folder(self._spark)
+        busy = min(self._spark.sparkContext.defaultParallelism, n_rows * _FINEST // BLOCK_ROWS)
+        self._n_blocks = max(ceil(n_rows / BLOCK_ROWS), busy, 1)
+        self._n_homes = n_homes = ceil(self._n_blocks / _BLOCKS_PER_HOME)
+        tables = _dealt(rows, factors, self._n_blocks)
+        self._blocks = tables.mapValues(lambda table: _block(table, factors, n_homes))
+        names = tables.mapValues(lambda table: _shared_levels(table, factors, n_homes))
+        self._homes = _posted(names, n_homes).groupByKey(n_homes).mapValues(_home)
+        self._cached_blocks, self._cached_homes = _Versions(), _Versions()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cached_blocks.release()
+        self._cached_homes.release()
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        self._blocks = self._blocks.mapValues(change)
+
+    def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+        return self._blocks.values().map(measure).sum()
+
+    def frame(self, columns: Callable[[Block], list], schema: StructType) -> DataFrame:
+        """The ``columns`` of all blocks as a table."""
+
+        def packed(block: Block) -> tuple[bytes]:
+            return (pickle.dumps(pa.record_batch(columns(block), names=schema.names)),)
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pickle.loads(rows.as_py()) for batch in batches for rows in batch[0])
+
+        blocks = self._spark.createDataFrame(self._blocks.values().map(packed), "rows binary")
+        return blocks.mapInArrow(unpacked, schema)
+
+    def absorb(self, negligible: np.ndarray) -> np.ndarray:
+        """Take most of the effects out of the matrix ``columns``, and return each one's imbalance.
+
+        That is the weighted sum of squares which its level means still explain.
+        """
+        self._blocks = self._cached_blocks.add(self._blocks.mapValues(_centred))
+        self._tell_homes(self._blocks.mapValues(_weights_and_sums), _started)
+        imbalance = np.zeros(len(negligible)) + self._homes.values().map(_imbalance).sum()
+        goal = np.maximum(imbalance * _REDUCTION, negligible)
+        if (imbalance <= goal).all():
+            return imbalance
+
+        # Corrections travel in single precision, in this unit. The next call mends their rounding.
+        unit = np.sqrt(np.where(imbalance, imbalance, 1))[:, None]
+        for _ in range(_MAX_SWEEPS):
+            if not (is_open := imbalance > goal).any():
+                break
+            slope, cross, square = self._sweep(is_open, unit[is_open])
+            moving = is_open & (slope < 0)
+            goal[~moving] = np.inf
+            step = np.divide(imbalance, -slope, out=np.zeros_like(slope), where=moving)
+            left = (imbalance + 2 * step * cross + step**2 * square).clip(0)
+            self._move(step, np.divide(left, imbalance, out=np.zeros_like(left), where=moving))
+            imbalance = left
+
+        def without(block: Block, effects: np.ndarray) -> Block:
+            return _centred(block | {"columns": block["columns"] - effects * unit})
+
+        absorbed = self._tell_blocks(lambda home: home["effect"], unit, without)
+        self._blocks = self._cached_blocks.add(absorbed)
+        return imbalance
+
+    def _sweep(self, is_open: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """Find the ``change`` in the open columns' sums along the ``way``, and three totals."""
+
+        def changes(block: Block, ways: np.ndarray) -> list[Message]:
+            sums = _level_sums(block, _weighted(_centred(block | {"columns": -ways, "score": 0})))
+            return _by_home(block, sums.astype(np.float32))
+
+        def changed(home: Block, sums: np.ndarray) -> Block:
+            change = np.zeros_like(home["way"])
+            change[is_open] = sums * unit
+            return home | {"change": change}
+
+        def totals(home: Block) -> np.ndarray:
+            relative = home["change"] / home["weight"]
+            terms = home["way"] * home["change"], home["sum"] * relative, home["change"] * relative
+            return np.sum(terms, axis=-1)
+
+        answers = self._tell_blocks(lambda home: home["way"][is_open], unit, changes)
+        self._tell_homes(answers, changed)
+        return self._homes.values().map(totals).sum()
+
+    def _move(self, step: np.ndarray, kept: np.ndarray) -> None:
+        def moved(home: Block) -> Block:
+            left = home["sum"] + step[:, None] * home["change"]
+            effect = home["effect"] + step[:, None] * home["way"]
+            way = left / home["weight"] + kept[:, None] * home["way"]
+            return home | {"sum": left, "effect": effect, "way": way}
+
+        self._homes = self._homes.mapValues(moved)
+
+    def _tell_blocks(self, amounts_of: Callable, unit: np.ndarray, use: Callable) -> RDD:
+        """What ``use`` makes of each block and, per row, the sum of its shared levels' amounts."""
+
+        def sent(home: Block) -> list[Message]:
+            amounts = (amounts_of(home) / unit).astype(np.float32)
+            return [(block, amounts[:, places]) for block, places in home["places"].items()]
+
+        def received(block: Block, messages: list[Message]) -> object:
+            nothing = np.zeros((len(unit), 1))
+            amounts = np.hstack([*(part for _, part in messages), nothing])
+            return use(block, sum(amounts.take(places, axis=1) for places in block["shared"]))
+
+        return _joined(self._blocks, self._homes.mapValues(sent), self._n_blocks, received)
+
+    def _tell_homes(self, messages: RDD, use: Callable[[Block, np.ndarray], Block]) -> None:
+        """Replace each home by what ``use`` makes of it and of its levels' sums over all blocks."""
+
+        def received(home: Block, messages: list[Message]) -> Block:
+            places = np.concatenate([home["places"][block] for block, _ in messages])
+            return use(home, _sums(places, np.hstack([part for _, part in messages])))
+
+        homes = _joined(self._homes, messages, self._n_homes, received)
+        self._homes = self._cached_homes.add(homes)
+
+
+class _Versions:
+    """Caches the last two versions of a loop's RDD, and cuts their lineage now and then."""
+
+    def __init__(self):
+        self._cached: list[RDD] = []
+        self._count = 0
+
+    def add(self, version: RDD) -> RDD:
+        if len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        self._cached.append(version.persist(StorageLevel.MEMORY_AND_DISK))
+        self._count += 1
+        if self._count % _CHECKPOINT_EVERY == 0:
+            version.checkpoint()
+        return version
+
+    def release(self) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
+
+
+def _dealt(rows: DataFrame, factors: Sequence[str], n_blocks: int) -> RDD:
+    """An Arrow table per block. A level of the first factor is in ``own`` unless it is shared."""
+    first, is_shared = factors[0], F.isnotnull("count")
+    rows = rows.withColumns({factor: F.col(factor).cast("binary") for factor in factors})
+    # There are only a few of these per block.
+    crowded = rows.groupBy(first).count().where(F.col("count") > BLOCK_ROWS // _FINEST)
+    number = F.when(is_shared, F.monotonically_increasing_id()).otherwise(F.xxhash64(first))
+    levels = {"own": F.when(~is_shared, F.col(first)), first: F.when(is_shared, F.col(first))}
+    marked = lookup(rows, F.broadcast(crowded), first, "left")
+    placed = marked.withColumns(levels | {"block": F.pmod(number, F.lit(n_blocks))}).drop("count")
+
+    def packed(key: tuple, table: pa.Table) -> pa.Table:
+        data = pickle.dumps(table.drop_columns("block").combine_chunks())
+        return pa.table({"block": [key[0].as_py()], "rows": [data]})
+
+    tables = placed.groupBy("block").applyInArrow(packed, "block long, rows binary")
+    return tables.rdd.map(tuple).partitionBy(n_blocks).mapValues(pickle.loads)
+
+
+def _shared_levels(table: pa.Table, factors: Sequence[str], n_homes: int) -> list[Message]:
+    """The sorted names of a block's shared levels, home by home."""
+    chunks = [chunk for factor in factors for chunk in table[factor].chunks]
+    names = pa.concat_arrays(chunks).unique().drop_null().sort()
+    homes = np.fromiter(map(crc32, names.to_pylist()), np.int64) % n_homes
+    order = np.argsort(homes, kind="stable")
+    numbers, starts = np.unique(homes[order], return_index=True)
+    return list(zip(numbers.tolist(), map(names.take, np.split(order, starts[1:]))))
+
+
+def _block(table: pa.Table, factors: Sequence[str], n_homes: int) -> Block:
+    """Levels become places: ``own`` is 0 for none, and ``shared`` is past the last for none."""
+    levels = _shared_levels(table, factors, n_homes)
+    names = pa.chunked_array([names for _, names in levels], table["own"].type)
+    shared = [pc.index_in(table[factor], names).fill_null(len(names)) for factor in factors]
+    own = table["own"].combine_chunks().dictionary_encode().indices.fill_null(-1)
+    others = table.drop_columns([*factors, "own"])
+    block = {
+        name: column.to_numpy() if column.type == pa.float64() else column.combine_chunks()
+        for name, column in zip(others.column_names, others.columns)
+    }
+    return block | {
+        "own": own.to_numpy() + 1,
+        "shared": np.array([places.to_numpy() for places in shared]),
+        "homes": np.array([home for home, _ in levels]),
+        "bounds": np.cumsum([0, *(len(names) for _, names in levels)]),
+    }
+
+
+def _home(messages: Iterable[Message]) -> Block:
+    """For each block, the ``places`` of its levels among those of this home."""
+    lists = dict(messages)
+    listed = pa.concat_arrays(list(lists.values()))
+    places = pc.index_in(listed, listed.unique().sort()).to_numpy()
+    return {"places": dict(zip(lists, np.split(places, np.cumsum([*map(len, lists.values())]))))}
+
+
+def _posted(outboxes: RDD, n_receivers: int) -> RDD:
+    """Each sender's messages in the partitions of their receivers, now named after the sender."""
+    letters = outboxes.flatMap(lambda box: [(to, (box[0], content)) for to, content in box[1]])
+    return letters.partitionBy(n_receivers)
+
+
+def _joined(receivers: RDD, outboxes: RDD, n_receivers: int, use: Callable) -> RDD:
+    """What ``use`` makes of each receiver and its messages. Only the messages are shuffled."""
+    together = receivers.cogroup(_posted(outboxes, n_receivers), n_receivers)
+    return together.mapValues(lambda both: use(*both[0], sorted(both[1], key=lambda m: m[0])))
+
+
+def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
+    return np.array([np.bincount(places, column, size) for column in values])
+
+
+def _weighted(block: Block) -> np.ndarray:
+    weighted = block["columns"] * block["weight"]
+    weighted[-1] += block["score"]
+    return weighted
+
+
+def _centred(block: Block) -> Block:
+    """The block without the means of its own levels."""
+    weights = np.bincount(block["own"], block["weight"])
+    weights[0] = np.inf
+    means = _sums(block["own"], _weighted(block)) / weights
+    return block | {"columns": block["columns"] - means.take(block["own"], axis=1)}
+
+
+def _level_sums(block: Block, values: np.ndarray) -> np.ndarray:
+    return sum(_sums(places, values, block["bounds"][-1] + 1) for places in block["shared"])
+
+
+def _by_home(block: Block, sums: np.ndarray) -> list[Message]:
+    parts = (sums[:, start:end] for start, end in pairwise(block["bounds"]))
+    return list(zip(block["homes"].tolist(), parts))
+
+
+def _weights_and_sums(block: Block) -> list[Message]:
+    return _by_home(block, _level_sums(block, np.vstack([block["weight"], _weighted(block)])))
+
+
+def _started(home: Block, totals: np.ndarray) -> Block:
+    """Per level and column, a home has the sum that is left, the effect so far and the way on."""
+    weight, sums = totals[0], totals[1:]
+    state = {"weight": weight, "sum": sums, "effect": np.zeros_like(sums), "way": sums / weight}
+    return {"places": home["places"]} | state
+
+
+def _imbalance(home: Block) -> np.ndarray:
+    return (home["sum"] * home["way"]).sum(axis=1)

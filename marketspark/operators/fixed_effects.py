@@ -8,16 +8,16 @@ orthonormal ones, so that their sums of products keep their digits when one huge
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.values import named, total
-from marketspark.operators.absorption import absorbed
-from marketspark.operators.joins import lookup
+from marketspark.operators.absorption import Block, Panel
+from marketspark.operators.joins import lookup, stack
 from marketspark.operators.linear_fit import UnfittableError, sandwich_errors
 from marketspark.operators.statistics import without_gaps
 from marketspark.session import small_frame
@@ -39,19 +39,19 @@ _TERMS = """
 
 
 class _Family(NamedTuple):
-    """SQL for a row's loss at the prediction ``{0}``, and its two derivatives at ``fitted``."""
+    """The loss of outcomes at their predictions, and its two derivatives."""
 
-    loss: str
-    residual: str
-    variance: str
+    loss: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    residual: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    variance: Callable[[np.ndarray], np.ndarray]
 
 
 _FAMILIES = {
-    "gaussian": _Family("pow(outcome - {0}, 2) / 2", "(outcome - fitted)", "1e0"),
+    "gaussian": _Family(lambda y, fitted: (y - fitted) ** 2 / 2, np.subtract, np.ones_like),
     "binomial": _Family(
-        "(greatest((1 - 2 * outcome) * {0}, 0) + log1p(exp(-abs({0}))))",
-        "(2 * outcome - 1) / (1 + exp((2 * outcome - 1) * fitted))",
-        "greatest(1 / (2 + 2 * cosh(fitted)), 1e-14)",
+        lambda y, fitted: np.maximum((1 - 2 * y) * fitted, 0) + np.log1p(np.exp(-abs(fitted))),
+        lambda y, fitted: (2 * y - 1) / (1 + np.exp(np.minimum((2 * y - 1) * fitted, 700))),
+        lambda fitted: np.maximum(1 / (2 + 2 * np.cosh(fitted.clip(-700, 700))), 1e-14),
     ),
 }
 
@@ -118,33 +118,43 @@ def fit_with_effects(
             if not table.where("outcome NOT IN (0, 1)").isEmpty():
                 raise ValueError(f"a binomial label must be 0 or 1, but {label} has other values")
             table = _without_constant_levels(table, fs, scratch)
-        solver = _Solver(table, xs, fs, _FAMILIES[family], scratch)
-        if not any(solver.step() for _ in range(_MAX_STEPS)):
-            raise UnfittableError(f"the fit has not settled after {_MAX_STEPS} steps")
-        errors = solver.std_errors(clustered=bool(cluster))
+        with Panel(table, fs) as panel:
+            solver = _Solver(table, panel, xs, _FAMILIES[family])
+            if not any(solver.step() for _ in range(_MAX_STEPS)):
+                raise UnfittableError(f"the fit has not settled after {_MAX_STEPS} steps")
+            errors = solver.std_errors(clustered=bool(cluster))
     return EffectsFit(features, solver.coefs.tolist(), errors.tolist(), round(solver.n_rows))
 
 
 def _without_constant_levels(rows: DataFrame, factors: list[str], scratch: Scratch) -> DataFrame:
+    """The levels are found from the factors and outcomes alone, so whole rows are stored once."""
+
+    def without(table: DataFrame, levels: DataFrame) -> DataFrame:
+        for factor in factors:
+            table = lookup(table, levels.toDF(factor), factor, "left_anti")
+        return table
+
+    left, dropped = rows.select(*factors, "outcome"), []
     while True:
-        levels = rows.withColumn("level", F.explode(F.array(*factors))).groupBy("level")
+        levels = left.withColumn("level", F.explode(F.array(*factors))).groupBy("level")
         spans = levels.agg((F.max("outcome") - F.min("outcome")).alias("span"))
         constant = scratch.table(spans.where("span = 0").select("level"))
         if constant.isEmpty():
-            return rows
-        left = rows
-        for factor in factors:
-            left = lookup(left, constant.toDF(factor), factor, "left_anti")
-        rows = scratch.table(left, replacing=rows)
+            return scratch.table(without(rows, stack(dropped)), replacing=rows) if dropped else rows
+        left = scratch.table(without(left, constant), replacing=left if dropped else None)
+        dropped.append(constant)
 
 
 class _Solver:
-    """The state of a fit. Its columns are the absorbed features times the matrix ``_basis``."""
+    """The state of a fit, whose ``panel`` holds the rows of ``table``.
+
+    Its columns are the absorbed features times the matrix ``_basis``, and then the working outcome.
+    What it hands to the panel uses nothing of this module, which executors need not have.
+    """
 
-    def __init__(
-        self, table: DataFrame, xs: list[str], factors: list[str], family: _Family, scratch: Scratch
-    ):
-        self._xs, self._factors, self._family, self._scratch = xs, factors, family, scratch
+    def __init__(self, table: DataFrame, panel: Panel, xs: list[str], family: _Family):
+        self._xs, self._panel, self._family = xs, panel, family
+        self._scores = table.select("cluster", *xs).schema.toNullable()
         squares = [total(F.expr(f"copies * {x} * {x}")) for x in ("1", "outcome", *xs)]
         self.n_rows, self._scale, *squares = table.agg(*squares).first()
         self._lengths = np.sqrt(squares)
@@ -152,9 +162,16 @@ class _Solver:
             raise UnfittableError("no row is left to fit")
         if not np.isfinite([self._scale, *squares]).all():
             raise UnfittableError("some values are infinite")
-        self.coefs, self._damping, self._table = np.zeros(len(xs)), 0.0, table
+        self.coefs, self._damping = np.zeros(len(xs)), 0.0
         self._basis = np.diag(1 / np.where(self._lengths, self._lengths, 1))
-        self._rows = self._turned(self._basis, fitted="0e0")
+
+        def stacked(block: Block) -> Block:
+            zeros = np.zeros_like(block["outcome"])
+            rest = {name: values for name, values in block.items() if name not in xs}
+            return rest | {"columns": np.vstack([*map(block.get, xs), zeros]), "fitted": zeros}
+
+        panel.update(stacked)
+        self._advance(self._basis, np.zeros(len(xs) + 1))
 
     def step(self) -> bool:
         """Take a Newton step, and tell whether it was too small to matter."""
@@ -166,10 +183,10 @@ class _Solver:
             raise UnfittableError("a feature follows from the others and the factors")
 
         move = turn.T @ pulls
-        change = f"({_combined(self._xs, turn @ move)} - y)"
+        change = np.append(turn @ move, -1)
         length, gain = self._best_length(change)
         self.coefs += length * self._basis @ move
-        self._rows = self._turned(turn, fitted=f"fitted + {length:e} * {change}")
+        self._advance(turn, length * change)
 
         unexplained = (gain + imbalance[-1]) / (self._scale or 1)
         self._damping = min(unexplained, 0.1)
@@ -179,42 +196,66 @@ class _Solver:
 
     def std_errors(self, clustered: bool) -> np.ndarray:
         _, residual, variance = self._family
-        telling = self._rows.where(f"{variance} > {_CERTAIN_BELOW}")
-        gram = np.array(telling.agg(_products(self._xs, f"copies * {variance}")).first()[0])
+
+        def products(block: Block) -> np.ndarray:
+            xs, spread = block["columns"][:-1], variance(block["fitted"])
+            return (xs * (block["copies"] * spread * (spread > _CERTAIN_BELOW))) @ xs.T
+
+        def scores(block: Block) -> list:
+            count = block["copies"] if clustered else np.sqrt(block["copies"])
+            pull = count * residual(block["outcome"], block["fitted"])
+            return [block["cluster"], *(block["columns"][:-1] * pull)]
+
+        gram = self._panel.total(products)
         if np.linalg.eigvalsh(gram).min() < 0.5:
             raise UnfittableError("the likelihood has no maximum: features separate the outcomes")
-        count, cluster = ("copies", "cluster") if clustered else ("sqrt(copies)", None)
-        scores = [F.expr(f"{count} * {residual} * {x}") for x in self._xs]
-        return sandwich_errors(self._rows, scores, cluster, np.linalg.inv(gram), self._basis.T)
+        rows, cluster = self._panel.frame(scores, self._scores), "cluster" if clustered else None
+        columns = [F.col(x) for x in self._xs]
+        return sandwich_errors(rows, columns, cluster, np.linalg.inv(gram), self._basis.T)
+
+    def _advance(self, turn: np.ndarray, change: np.ndarray) -> None:
+        """Add this mix of the columns to the predictions, and ``turn`` the features."""
 
-    def _turned(self, turn: np.ndarray, fitted: str) -> DataFrame:
-        columns = {x: F.expr(_combined(self._xs, mix)) for x, mix in zip(self._xs, turn.T)}
-        return self._table.withColumns(columns | {"fitted": F.expr(fitted)})
+        def advanced(block: Block) -> Block:
+            columns, fitted = block["columns"], block["fitted"]
+            turned = np.vstack([turn.T @ columns[:-1], np.zeros_like(fitted)])
+            return block | {"columns": turned, "fitted": fitted + change @ columns}
+
+        self._panel.update(advanced)
 
     def _absorb(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Reweight, absorb and store the rows. Return their imbalance and their normal equations.
+        """Reweight and absorb the rows. Return their imbalance and their normal equations.
 
         While the fit is far off, rows that it gets wrong weigh more, which holds back wild steps.
         """
-        _, residual, variance = self._family
-        weight = f"greatest({variance}, {self._damping:e} * least(abs({residual}), 1))"
-        values = {"weight": f"copies * {weight}", "score": f"copies * {residual}", "y": "0e0"}
-        weighted = self._rows.withColumns({name: F.expr(sql) for name, sql in values.items()})
+        (_, residual, variance), damping = self._family, self._damping
+
+        def reweighted(block: Block) -> Block:
+            error = residual(block["outcome"], block["fitted"])
+            weight = np.maximum(variance(block["fitted"]), damping * np.minimum(abs(error), 1))
+            return block | {"weight": block["copies"] * weight, "score": block["copies"] * error}
+
+        def equations(block: Block) -> np.ndarray:
+            xs, y, weight = block["columns"][:-1], block["columns"][-1], block["weight"]
+            return np.vstack([(xs * weight) @ xs.T, xs @ (weight * y + block["score"])])
+
+        self._panel.update(reweighted)
         negligible = _SETTLED_SHARE / 2 * np.append(np.ones(len(self._xs)), self._scale)
-        pulls = F.array(*[F.expr(f"sum({x} * (weight * y + score))") for x in self._xs])
-        with Scratch() as levels:
-            rows, left = absorbed(weighted, self._factors, [*self._xs, "y"], negligible, levels)
-            table, equations = self._scratch.observed(rows, _products(self._xs, "weight"), pulls)
-        self._scratch.release(self._table)
-        self._table = table
-        return left, *map(np.array, equations)
-
-    def _best_length(self, change: str) -> tuple[float, float]:
+        left = self._panel.absorb(negligible)
+        totals = self._panel.total(equations)
+        return left, totals[:-1], totals[-1]
+
+    def _best_length(self, change: np.ndarray) -> tuple[float, float]:
         """The multiple of a change that lowers the loss most, and the change's sum of squares."""
-        loss = self._family.loss.format
-        trials = [f"{loss(f'(fitted + {n} * {change})')} - {loss('fitted')}" for n in _STEP_LENGTHS]
-        sums = [f"sum(weight * pow({change}, 2))", *(f"sum(copies * ({rise}))" for rise in trials)]
-        gain, *rises = self._table.selectExpr(*sums).first()
+        loss = self._family.loss
+
+        def trials(block: Block) -> np.ndarray:
+            y, fitted, shift = block["outcome"], block["fitted"], change @ block["columns"]
+            now = loss(y, fitted)
+            rises = [block["copies"] @ (loss(y, fitted + n * shift) - now) for n in _STEP_LENGTHS]
+            return np.array([block["weight"] @ shift**2, *rises])
+
+        gain, *rises = self._panel.total(trials)
         return _STEP_LENGTHS[np.argmin(rises) if gain > _SETTLED_SHARE * self._scale else 0], gain
 
 
@@ -223,12 +264,3 @@ def _orthonormalising(gram: np.ndarray) -> np.ndarray:
     if not gram.diagonal().all():
         raise UnfittableError("a feature follows from the others and the factors")
     return np.linalg.inv(np.linalg.cholesky(gram + np.diag(1e-12 * gram.diagonal())).T)
-
-
-def _products(columns: Sequence[str], weight: str) -> Column:
-    sums = [[f"zeroifnull(sum({weight} * ({a} * {b})))" for a in columns] for b in columns]
-    return F.array(*[F.expr(f"array({', '.join(row)})") for row in sums])
-
-
-def _combined(columns: Sequence[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{weight:.17e} * {column}" for column, weight in zip(columns, weights))

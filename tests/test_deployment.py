@@ -4,6 +4,7 @@ WITH_PYTHON_TASKS = """
 from marketspark.registry import QUERIES
 
 names = "stream_seller_review_cost csv_catalog category_summary_leaders significant_coefficients"
+names += " one_star_fixed_effects"
 jobs = [QUERIES[name] for name in names.split()]
 assert all(run_concurrently(spark, lambda job: job(spark, {data_dir!r}).collect(), jobs))
 """

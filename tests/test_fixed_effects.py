@@ -9,12 +9,20 @@ import pytest
 from marketspark.definitions import definition
 from marketspark.models import queries
 from marketspark.models.score_factors import ORDER_FEATURES, WAIT_AND_BASKET
+from marketspark.operators import absorption
 from marketspark.operators.fixed_effects import fit_with_effects
 from marketspark.operators.linear_fit import UnfittableError
 from marketspark.operators.regression import fit_terms
 from marketspark.session import session_with
 from tests.brute_force import sandwich_fit
-from tests.support import assert_rows, database, defined_rows, scratch_folders, side_by_side
+from tests.support import (
+    assert_rows,
+    database,
+    defined_rows,
+    recorded_stages,
+    scratch_folders,
+    side_by_side,
+)
 
 
 def p_value(coef: float, error: float) -> float:
@@ -105,6 +113,18 @@ def test_features_without_one_finite_coefficient_are_an_error(fits, case):
         fits[case].result()
 
 
+def test_sweeps_move_no_rows_even_if_a_level_spans_all_blocks(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(absorption, "BLOCK_ROWS", 200_000)
+    rows = panel(40_000, 30, seed=3)
+    rows.loc[rows.f < 10, "f"] = 0
+    table = spark.createDataFrame(rows)
+    with recorded_stages(spark) as stages:
+        fit = fit_with_effects(table, "y", "ab", "fg", cluster="cluster")
+    assert_fit(fit, with_indicators(rows, "y", "ab", "fg", "cluster"))
+    moved = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+    assert 0 < moved < 300 * len(rows)
+
+
 def test_dropping_constant_levels_may_leave_nothing(spark, empty_dir):
     ladder = pd.DataFrame({"f": [0, 1, 1, 2, 2], "g": [0, 0, 1, 1, 2], "y": [0, 1, 0, 1, 0]})
     with pytest.raises(UnfittableError, match="no row"):
