@@ -17,7 +17,7 @@ from marketspark.sources.catalog import Marketplace
 from marketspark.sources.schemas import ANSWERED_AT
 from marketspark.sources.workspace import Scratch
 from marketspark.streaming.directory import Directory
-from marketspark.streaming.runtime import LiveTable, Relay, StreamJob
+from marketspark.streaming.runtime import LiveTable, Relay, StreamJob, lean_state
 from marketspark.streaming.state import combined, folded, with_earlier
 from marketspark.tariff import STANDARD_TARIFF, Tariff
 
@@ -100,8 +100,9 @@ def one_star_bursts(
         sums = named(first=F.min("first"), last=F.max("last"), n_reviews=F.sum("n_reviews"))
         return _packed(changes.groupBy("seller_id", "period").agg(*sums), n_groups)
 
-    alerts = _alerts(relay, dict(shipments.dtypes)["seller_id"], gap_days)
-    return relay.feed(alerts, with_sellers, gains)
+    with lean_state(job.spark):
+        alerts = _alerts(relay, dict(shipments.dtypes)["seller_id"], gap_days)
+        return relay.feed(alerts, with_sellers, gains)
 
 
 def _seller_groups(job: StreamJob, market: Marketplace) -> int:

@@ -223,6 +223,32 @@ def test_orders_and_sellers_share_entries_of_the_state(spark, tmp_path, job):
     assert 0 < entries(live.query) < 60_000 / 8 and 0 < entries(live.follower) < 3000 / 8
 
 
+def test_the_state_is_written_without_being_read_first(spark, tmp_path, job):
+    market = market_of(spark, order_items=[(f"o{n}", "p", f"s{n % 5}") for n in range(500)])
+    rows = [(f"r{n}", f"o{n}", 1, None, day(0)) for n in range(500)]
+    stream = Inbox(spark, tmp_path, "order_reviews").receive(*rows)
+    live = reviews.one_star_bursts(job, stream, market)
+    assert_rows(live.final(), [(f"s{n}", day(0), day(0), 100) for n in range(5)])
+    steps = [step for batch in live.query.recentProgress for step in batch.stateOperators]
+    reads, writes = (
+        sum(step.customMetrics[metric] for step in steps)
+        for metric in ("rocksdbGetCount", "rocksdbPutCount")
+    )
+    assert 0 < reads < 1.5 * writes
+
+
+def test_bursts_skip_incomplete_reviews_and_count_repeats_once(spark, tmp_path, job):
+    items = [("o", "p", "s"), ("o", "p", "s"), ("o", "p", None), (None, "p", "t"), ("", "p", "")]
+    market = market_of(spark, order_items=items)
+    inbox = Inbox(spark, tmp_path, "order_reviews")
+    rows = [(f"r{n}", order, 1, None, day(n)) for n in (0, 1) for order in ("o", "", None, "none")]
+    rows += [("undated", "o", 1, None, None), ("unscored", "o", None, None, day(2))]
+    assert_rows(reviews.one_star_bursts(job, inbox.receive(), market).final(), [])
+    for _ in range(2):
+        result = reviews.one_star_bursts(job, inbox.receive(*rows, *rows), market).final()
+        assert_rows(result, [(seller, day(0), day(1), 2) for seller in ("s", "")])
+
+
 def test_tallies_start_from_the_history_only_once(spark, tmp_path, job):
     stored = [("r", "o1", 1), ("r", "o2", 5)]
     items = [("o1", "p", "busy"), ("o2", "p", "quiet")]
