Keep sellers in groups in the state of stream_seller_review_cost

Symptom: Python took almost half of the job's CPU just to add up six numbers per seller.
Evidence: The three stages that fold the tallies took half of all task time. Each seller cost several round trips to the state server in every batch, and about five rows per seller were converted one by one.
Fix: Sellers share state entries, 32 on average, as they do for bursts, and each seller's sums are added up before the fold. A batch still writes only the sellers it changes. The state has a new layout, so a job begun with an earlier version needs a new folder; it can start from its history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1583 -> 1180 s, shuffle 0.94 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.79 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5249 -> 2999 s, shuffle 5.62 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 4.90 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1639 -> 1238 s, shuffle 0.90 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -35,6 +35,7 @@ class Directory:
                 copy.replace(_bundled(stored, key))
         (self._n_bundles,) = copy.read().select("_n_bundles").first()
         self._bundles = job.seed(name, copy.read()).drop("_n_bundles")
+        self.rows = copy.read().select(F.inline("_rows"))
 
     def join(self, stream: DataFrame) -> DataFrame:
         """An inner join with a stream that has few rows per key in a batch."""

@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
+from operator import add
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ def seller_review_cost(
     """Per seller, the count, mean score, star shares and cost of the scored reviews of its orders.
 
     The sellers of all orders and each seller's tallies are kept in keyed state, so a batch reads
-    only its own orders and sellers. The tallies start from the stored reviews in ``history``, which
-    need not be replayed. Reviews are tallied per order before they meet the sellers, so an order
-    with many of both costs their sum and not their product.
+    only the small groups that hold its own orders and sellers. The tallies start from the stored
+    reviews in ``history``, which need not be replayed. Reviews are tallied per order before they
+    meet the sellers, so an order with many of both costs their sum and not their product.
     """
     shipments, counts = orders.parties(market, "seller_id"), review_counts(tariff)
     sums = [F.sum(name).alias(name) for name in counts]
@@ -56,19 +57,28 @@ def seller_review_cost(
         return tallies.groupBy("seller_id").agg(sums[0], *review_metrics(count_unscored=False))
 
     def add_up(so_far: tuple | None, gains: Iterator[Row]) -> tuple:
-        return tuple(map(sum, zip(*filter(None, [so_far]), *(gain[1:] for gain in gains))))
+        tallies = {seller: amounts for seller, *amounts in chain(*so_far or ())}
+        for _, seller, *amounts in gains:
+            tallies[seller] = list(map(add, tallies.get(seller, repeat(0)), amounts))
+        return ([(seller, *amounts) for seller, amounts in tallies.items()],)
 
     def store(changes: DataFrame, label: str) -> None:
-        table.merge(metrics(changes.select("seller_id", "after.*")), label=label)
+        changed = F.array_except("after.tallies", F.coalesce("before.tallies", F.array()))
+        table.merge(metrics(changes.select(F.inline(changed))), label=label)
 
     if not table.exists():
         earlier = history or small_frame(job.spark, reviews.schema, [])
         reached = lookup(shipments, counted(earlier).groupBy("order_id").agg(*sums), "order_id")
         table.replace(metrics(seed.replace(reached.groupBy("seller_id").agg(*sums))))
 
-    by_order = combined(counted(reviews), ["order_id"])
-    reached = Directory(job, "shipments", shipments, "order_id").join(by_order).drop("order_id")
-    changes = folded(combined(reached, ["seller_id"]), seed.read(), add_up)
+    directory = Directory(job, "shipments", shipments, "order_id")
+    reached = directory.join(combined(counted(reviews), ["order_id"])).drop("order_id")
+    # The fold reads rows one by one, so a seller's sums from all partitions are added up first.
+    gains = combined(combined(reached, ["seller_id"]).repartition("seller_id"), ["seller_id"])
+    group = F.pmod(F.xxhash64("seller_id"), F.lit(_seller_groups(job, directory.rows)))
+    tallies = F.collect_list(F.struct("seller_id", *counts)).alias("tallies")
+    groups = seed.read().groupBy(group.alias("group")).agg(tallies)
+    changes = folded(gains.select(group.alias("group"), "*"), groups, add_up)
     return LiveTable(job.start(changes, "append", store), table.read)
 
 
@@ -83,7 +93,7 @@ def one_star_bursts(
     A batch looks up its own reviews, and the small groups in which its orders and sellers are kept.
     """
     shipments = orders.parties(market, "seller_id")
-    n_groups = _seller_groups(job, market)
+    n_groups = _seller_groups(job, market.items("seller_id"))
     one_stars = reviews.where(F.col("review_score") == 1).select("order_id", *_REVIEW).dropna()
     copies = with_earlier(one_stars, _REVIEW)
     with_sellers = Directory(job, "shipments", shipments, "order_id").beside(copies)
@@ -105,12 +115,12 @@ def one_star_bursts(
         return relay.feed(alerts, with_sellers, gains)
 
 
-def _seller_groups(job: StreamJob, market: Marketplace) -> int:
+def _seller_groups(job: StreamJob, sales: DataFrame) -> int:
     """In how many groups the job keeps its sellers. That is settled when it first starts."""
     stored = job.table("seed/seller_groups")
     if not stored.exists():
         needed = F.ceil(F.approx_count_distinct("seller_id") / _SELLERS_PER_GROUP)
-        stored.replace(market.items("seller_id").agg(F.greatest(needed, F.lit(1)).alias("count")))
+        stored.replace(sales.agg(F.greatest(needed, F.lit(1)).alias("count")))
     return stored.read().first()[0]
 
 

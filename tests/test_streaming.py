@@ -249,6 +249,33 @@ def test_bursts_skip_incomplete_reviews_and_count_repeats_once(spark, tmp_path,
         assert_rows(result, [(seller, day(0), day(1), 2) for seller in ("s", "")])
 
 
+def test_tallies_share_entries_and_a_batch_writes_only_its_own_sellers(spark, tmp_path, job):
+    market = market_of(spark, order_items=[(f"o{n}", "p", f"s{n}") for n in range(800)])
+    inbox = Inbox(spark, tmp_path, "order_reviews")
+    stream = inbox.receive(*[("r", f"o{n}", 1) for n in range(800)])
+    live = reviews.seller_review_cost(job, stream, market)
+    assert_rows(live.final(), [(f"s{n}", 1, 1.0, 1.0, 0.0, 100.0) for n in range(800)])
+    steps = live.query.lastProgress.stateOperators
+    (tallies,) = [step for step in steps if "transformWithState" in step.operatorName]
+    assert 0 < tallies.numRowsUpdated < 800 / 8
+
+    live = reviews.seller_review_cost(job, inbox.receive(("r", "o7", 5)), market)
+    assert live.final().count() == 800
+    written = spark.read.parquet(job.table("seller_review_cost").folders()[-1])
+    assert_rows(written.drop("_deleted"), [("s7", 2, 3.0, 0.5, 0.5, 100.0)])
+
+
+def test_tallies_skip_nulls_and_count_repeats_and_odd_scores(spark, tmp_path, job):
+    items = [("o", "p", "s"), ("o", "p", "s"), ("o", "p", None), (None, "p", "t"), ("", "p", "")]
+    market = market_of(spark, order_items=items)
+    inbox = Inbox(spark, tmp_path, "order_reviews")
+    rows = [("r", "o", 1), ("r", "o", 1), ("r", "o", None), ("r", None, 1), ("r", "none", 1)]
+    assert_rows(reviews.seller_review_cost(job, inbox.receive(), market).final(), [])
+    stream = inbox.receive(*rows, ("r", "", -7), ("r", "", 7))
+    expected = [("s", 2, 1.0, 1.0, 0.0, 200.0), ("", 2, 0.0, 0.0, 0.0, 0.0)]
+    assert_rows(reviews.seller_review_cost(job, stream, market).final(), expected)
+
+
 def test_tallies_start_from_the_history_only_once(spark, tmp_path, job):
     stored = [("r", "o1", 1), ("r", "o2", 5)]
     items = [("o1", "p", "busy"), ("o2", "p", "quiet")]
